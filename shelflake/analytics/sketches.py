@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelflake.analytics.inputs import active_orders
 from shelflake.entities import ORDER_ITEMS, ORDERS
 from shelflake.functions.times import month_of
-from shelflake.operators.hot_keys import frequent_values, stacked
+from shelflake.operators.hot_keys import frequent_values
 from shelflake.sources.feeds import read_feed
 from shelflake.sources.lake import GOLD, Lake
 
@@ -56,9 +56,9 @@ def approx_order_value_quantiles(spark: SparkSession, feed_dir: str) -> DataFram
 def approx_dominant_ids(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The customers, stores and products on about 1% or more of the order feeds' rows."""
     orders, lines = (read_feed(spark, feed_dir, entity) for entity in (ORDERS, ORDER_ITEMS))
-    values = stacked({"customer_id": orders, "store_id": orders, "product_id": lines})
+    feeds = {"customer_id": orders, "store_id": orders, "product_id": lines}
     return (
-        frequent_values(values.where("value IS NOT NULL"))
+        frequent_values({name: feed.select(name).dropna() for name, feed in feeds.items()})
         .where(F.col("approx_rows") >= F.col("total_rows") * _DOMINANT_SHARE)
         .withColumnRenamed("value", "id_value")
     )

@@ -25,8 +25,7 @@ from shelflake.operators.frames import from_records, union_all
 from shelflake.operators.joins import having_keys
 from shelflake.operators.versions import latest
 from shelflake.plans.gold import order_facts
-from shelflake.plans.silver import stamped
-from shelflake.plans.wide import hot_references, wide_rows
+from shelflake.plans.wide import wide_rows_of_deliveries
 from shelflake.runs import YEAR_END
 from shelflake.sources.feeds import read_current, read_feed
 
@@ -105,20 +104,20 @@ def describe_silver_tables(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def fact_order_lookup(spark: SparkSession, feed_dir: str, order_id: int = 1) -> DataFrame:
     """All order fact rows of one order, reading from each feed only the ids that it leads to."""
-
-    def related(entity: Entity, to: DataFrame, column: str) -> DataFrame:
-        """All deliveries of the ids that ever had one of the values; the joins sort out the rest."""
-        feed = read_feed(spark, feed_dir, entity)
-        matching = having_keys(feed, to, column)
-        return matching if column == entity.key else having_keys(feed, matching, entity.key)
-
-    feeds = {ORDERS: read_feed(spark, feed_dir, ORDERS).where(F.col("order_id") == order_id)}
-    feeds[CUSTOMERS] = related(CUSTOMERS, feeds[ORDERS], "customer_id")
-    feeds[STORES] = related(STORES, feeds[ORDERS], "store_id")
-    feeds[EMPLOYEES] = related(EMPLOYEES, feeds[ORDERS], "store_id")
-    feeds[ORDER_ITEMS] = related(ORDER_ITEMS, feeds[ORDERS], "order_id")
-    feeds[PRODUCTS] = related(PRODUCTS, feeds[ORDER_ITEMS], "product_id")
-
-    silver = {e: stamped(latest(feed, e.key), YEAR_END.at) for e, feed in feeds.items()}
-    hot = hot_references(feeds[ORDERS], feeds[ORDER_ITEMS])
-    return order_facts(wide_rows(silver, YEAR_END.at, hot))
+    feeds = {entity: read_feed(spark, feed_dir, entity) for entity in ENTITIES}
+    feeds[ORDERS] = feeds[ORDERS].where(F.col(ORDERS.key) == order_id)
+    order = latest(feeds[ORDERS], ORDERS.key).first()
+
+    def refers_to(parent: Entity) -> Column:
+        return F.col(parent.key) == F.lit(order[parent.key] if order else None)
+
+    def ever_of(parent: Entity, child: Entity) -> DataFrame:
+        """All deliveries of the children that were ever the parent's; the joins sort out the rest."""
+        return having_keys(feeds[child], feeds[child].where(refers_to(parent)), child.key)
+
+    feeds[CUSTOMERS] = feeds[CUSTOMERS].where(refers_to(CUSTOMERS))
+    feeds[STORES] = feeds[STORES].where(refers_to(STORES))
+    feeds[EMPLOYEES] = ever_of(STORES, EMPLOYEES)
+    feeds[ORDER_ITEMS] = ever_of(ORDERS, ORDER_ITEMS)
+    feeds[PRODUCTS] = having_keys(feeds[PRODUCTS], feeds[ORDER_ITEMS], PRODUCTS.key)
+    return order_facts(wide_rows_of_deliveries(feeds, YEAR_END.at))

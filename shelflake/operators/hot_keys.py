@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+import math
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.operators.frames import union_all
 
 HOT_ROWS_SETTING = "spark.shelflake.hotKeyRows"
-_DEFAULT_HOT_ROWS = 100_000
+_DEFAULT_HOT_ROWS = 25_000
+
+# A hot value is cut into pieces of at most a quarter of a task's fair share of the rows.
+_PIECES_PER_TASK = 4
 
 # A sketch that tracks 4,096 values miscounts by at most 0.05% of the rows, and finds every value
 # that is on more than 0.1% of them. There can't be more than 1,000 such values.
@@ -18,21 +22,25 @@ _TRACKED_VALUES = 4096
 _REPORTED_VALUES = 1000
 _MERGE_GROUPS = 256
 
-HotKeys = Collection[object]
+# Each hot value, possibly None, with the number of pieces that its rows should be cut into.
+HotKeys = Mapping[object, int]
 
 
 def hot_row_limit(spark: SparkSession) -> int:
-    """The number of rows above which a key is spread over several tasks."""
+    """The number of rows that one task may always take, however unequal that leaves the tasks."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
 
 
-def frequent_values(values: DataFrame) -> DataFrame:
-    """For rows of `column_name` and `value`: each column's most frequent values.
+def frequent_values(columns: Mapping[str, DataFrame]) -> DataFrame:
+    """The most frequent values of several named frames, each of which has a single column.
 
     Returns `column_name`, `value`, `approx_rows` and the column's exact `total_rows`. Each task
     sends one sketch of fixed size, and the sketches are merged in two steps, so no row is shuffled
     and no task reads all sketches.
     """
+    values = union_all(
+        rows.toDF("value").withColumn("column_name", F.lit(name)) for name, rows in columns.items()
+    )
     sketches = (
         values.withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .groupBy("column_name", "merge_group")
@@ -53,32 +61,44 @@ def frequent_values(values: DataFrame) -> DataFrame:
     )
 
 
-def stacked(columns: Mapping[str, DataFrame]) -> DataFrame:
-    """The named column of each frame, as rows of `column_name` and `value`."""
-    return union_all(
-        rows.select(F.lit(name).alias("column_name"), F.col(name).alias("value"))
-        for name, rows in columns.items()
-    )
+def hot_keys_of(columns: Sequence[DataFrame]) -> list[HotKeys]:
+    """For each single-column frame, the values that fill more than half a task, null included.
 
+    A column has at most 1,000 of them, and at most eight pieces per shuffle partition in all. They
+    only decide how work is spread: every operator that takes them gives the same rows for any.
+    """
+    spark = columns[0].sparkSession
+    all_pieces = _PIECES_PER_TASK * _shuffle_partitions(spark)
+    frequent = frequent_values({str(place): rows for place, rows in enumerate(columns)})
+    found: list[dict[object, int]] = [{} for _ in columns]
+    for row in frequent.where(F.col("approx_rows") > hot_row_limit(spark)).collect():
+        pieces = all_pieces * row.approx_rows / row.total_rows
+        if pieces > _PIECES_PER_TASK / 2:
+            # Powers of two keep the expression in `pieces_of` short.
+            found[int(row.column_name)][row.value] = 2 ** math.ceil(math.log2(pieces))
+    return found
+
+
+def hot_keys(key: str, *frames: DataFrame) -> HotKeys:
+    """The hot values of one column, over the rows of all frames together."""
+    return hot_keys_of([union_all(rows.select(key) for rows in frames)])[0]
 
-def hot_keys_of(columns: Mapping[str, DataFrame]) -> dict[str, list[object]]:
-    """For each named column of a frame, the values on too many rows for one task, null included.
 
-    There are at most 1,000 per column. They only decide how work is spread: every operator that
-    takes them gives the same rows for any list.
-    """
-    values = stacked(columns)
-    limit = hot_row_limit(values.sparkSession)
-    found = frequent_values(values).where(F.col("approx_rows") > limit).collect()
-    return {name: [row.value for row in found if row.column_name == name] for name in columns}
+def is_among(key: str, values: Collection[object]) -> Column:
+    """Whether the row's key is one of `values`, which may include None; never null."""
+    listed = F.col(key).isin([value for value in values if value is not None])
+    return F.when(F.col(key).isNull(), None in values).otherwise(listed)
 
 
-def hot_keys(key: str, *frames: DataFrame) -> list[object]:
-    """The hot values of one column, over the rows of all frames together."""
-    return hot_keys_of({key: union_all(rows.select(key) for rows in frames)})[key]
+def pieces_of(key: str, hot: HotKeys) -> Column:
+    """The number of pieces for the row's key, which is 1 unless it is hot."""
+    pieces = F.lit(1)
+    for count in set(hot.values()):
+        values = [value for value in hot if hot[value] == count]
+        pieces = F.when(is_among(key, values), count).otherwise(pieces)
+    return pieces
 
 
-def is_among(key: str, keys: HotKeys) -> Column:
-    """Whether the row's key is one of `keys`, which may include None; never null."""
-    listed = F.col(key).isin([value for value in keys if value is not None])
-    return F.when(F.col(key).isNull(), None in keys).otherwise(listed)
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

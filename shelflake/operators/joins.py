@@ -6,15 +6,16 @@ threshold, and these functions shape the shuffle join that it uses beyond that s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.rows import or_zero
-from shelflake.operators.hot_keys import HotKeys, is_among
+from shelflake.operators.hot_keys import HotKeys, is_among, pieces_of
 from shelflake.operators.sequences import Sequences
 
-_SALT = "_salt"
-_SALTS_PER_PARTITION = 4
 _MOST_LISTED_KEYS = 1000
 
 
@@ -29,35 +30,64 @@ def skew_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -
     return rows.withColumn(key, copy).join(other.withColumn(key, copy), key, how)
 
 
-def salted_left_join(
-    rows: DataFrame, other: DataFrame, key: str, hot: HotKeys, spread_by: Column
-) -> DataFrame:
-    """Left join in which the `rows` of each hot key are dealt out over all tasks.
+@dataclass(frozen=True)
+class Salt:
+    """Cuts the rows of each hot `key` into pieces that join in different tasks.
 
     Adaptive execution judges a partition by the bytes it reads, which is too late for a join that
-    multiplies or widens its rows. `other` is repeated for the hot keys only.
+    multiplies or widens its rows. Join `deal(rows)` with `repeat(other)` on `columns` instead.
+    Rows are dealt by a hash of the columns `by`, so a retried task deals them out as before.
     """
-    if not hot:
-        return skew_join(rows, other, key, "left")
-    last_salt = F.when(is_among(key, hot), _salt_count(rows) - 1).otherwise(0)
-    repeated = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return _salted(rows, key, hot, spread_by).join(repeated, [key, _SALT], "left").drop(_SALT)
+
+    key: str
+    hot: HotKeys
+    by: Sequence[str]
+
+    @property
+    def piece(self) -> str:
+        return "_".join(["_piece", *self.by])
+
+    @property
+    def columns(self) -> list[str]:
+        return [self.key, self.piece] if self.hot else [self.key]
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Each row with the number of its piece."""
+        if not self.hot:
+            return rows
+        piece = F.pmod(F.xxhash64(*self.by), pieces_of(self.key, self.hot))
+        return rows.withColumn(self.piece, piece.cast("int"))
+
+    def repeat(self, other: DataFrame) -> DataFrame:
+        """Each row once for every piece of its key."""
+        if not self.hot:
+            return other
+        pieces = F.sequence(F.lit(0), pieces_of(self.key, self.hot) - 1)
+        return other.withColumn(self.piece, F.explode(pieces))
+
+
+def salted_left_join(rows: DataFrame, other: DataFrame, salt: Salt) -> DataFrame:
+    """Left join in which one key may be on a large share of the `rows`."""
+    return salt.deal(rows).join(salt.repeat(other), salt.columns, "left").drop(salt.piece)
 
 
 def left_join_children(
-    parents: DataFrame, children: DataFrame, key: str, hot: HotKeys, spread_by: Column
+    parents: DataFrame, children: DataFrame, salt: Salt, on: Sequence[str] | None = None
 ) -> DataFrame:
-    """Left join in which one parent may own a large share of the `children`.
+    """Left join in which one key may be on a large share of the `children`.
 
-    Spark can't split the right side of a left join. So a hot parent is repeated once for each salt
+    Spark can't split the right side of a left join. So a parent is repeated once for each piece
     that its children really have: no copy stays unmatched, and a childless parent stays single.
+    `on` is for sides that are salted the other way as well; it is the key alone by default.
     """
-    if not hot:
-        return parents.join(children, key, "left")
-    salted = _salted(children, key, hot, spread_by)
-    salts = salted.where(is_among(key, hot)).select(key, _SALT).distinct()
-    repeated = parents.join(salts, key, "left").withColumn(_SALT, or_zero(_SALT))
-    return repeated.join(salted, [key, _SALT], "left").drop(_SALT)
+    on = list(on or [salt.key])
+    if not salt.hot:
+        return parents.join(children, on, "left")
+    dealt = salt.deal(children)
+    # This has one row per piece, and their number is bounded by that of the shuffle partitions.
+    pieces = F.broadcast(dealt.where(is_among(salt.key, salt.hot)).select(salt.columns).distinct())
+    repeated = parents.join(pieces, salt.key, "left").withColumn(salt.piece, or_zero(salt.piece))
+    return repeated.join(dealt, [*on, salt.piece], "left").drop(salt.piece)
 
 
 def as_of_join(
@@ -68,7 +98,7 @@ def as_of_join(
     event_id: str,
     event_time: str,
     valid_from: str,
-    hot: HotKeys,
+    hot: Collection[object],
 ) -> DataFrame:
     """Each event with the columns of its key's version in force at `event_time`, or with nulls.
 
@@ -99,13 +129,3 @@ def having_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     if len(listed) > _MOST_LISTED_KEYS:
         return skew_join(rows, keys, key, "left_semi").select(*rows.columns)
     return rows.where(F.col(key).isin([row[key] for row in listed]))
-
-
-def _salt_count(rows: DataFrame) -> int:
-    return _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _salted(rows: DataFrame, key: str, hot: HotKeys, spread_by: Column) -> DataFrame:
-    """The salt is a hash, not a random number, so a retried task deals its rows out as before."""
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(_salt_count(rows))).cast("int")
-    return rows.withColumn(_SALT, F.when(is_among(key, hot), salt).otherwise(0))

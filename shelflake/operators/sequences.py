@@ -8,14 +8,14 @@ what it needs from its neighbours through a summary of one row per slice.
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelflake.functions.rows import or_zero
-from shelflake.operators.hot_keys import HotKeys, is_among
+from shelflake.operators.hot_keys import is_among
 from shelflake.session import materialize
 
 _SLICE = "_slice"
@@ -34,7 +34,10 @@ class Sequences:
     sliced: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str], hot: HotKeys) -> Sequences:
+    def of(
+        cls, rows: DataFrame, key: str, order: Sequence[str], hot: Collection[object]
+    ) -> Sequences:
+        """The sequences of `rows`, in which the `hot` values of the key are sliced."""
         if not hot:
             return cls(key, order, rows)
         is_hot = is_among(key, hot)

@@ -45,10 +45,14 @@ def with_taking_run(feed: DataFrame, runs: Sequence[Run]) -> DataFrame:
     After a run the cursor is the greatest time of change that the run saw, so one aggregate gives
     the cursors of all runs. They never fall, so only the first run to see a row can take it.
     """
-    cursors = feed.agg(*(F.max(F.when(r.sees(), F.col(UPDATED))).cast("string") for r in runs))
+    updated = F.col(UPDATED)
+    can_move_cursor = runs[0].sees() | (updated > moment(NO_CURSOR))
+    reached = (F.max(F.when(run.sees() & can_move_cursor, updated)) for run in runs)
+    cursors = feed.agg(*(cursor.cast("string") for cursor in reached)).first()
+
     taken_at = F.when(runs[0].sees(), moment(runs[0].at))
-    for run, cursor in zip(runs[1:], cursors.first(), strict=False):
-        is_ahead = F.col(UPDATED) > moment(cursor or NO_CURSOR)
+    for run, cursor in zip(runs[1:], cursors, strict=False):
+        is_ahead = updated > moment(cursor or NO_CURSOR)
         taken_at = taken_at.when(run.sees(), F.when(is_ahead, moment(run.at)))
     return feed.withColumn(PROCESSED, taken_at)
 

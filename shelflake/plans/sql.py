@@ -150,16 +150,13 @@ SELECT *, sum(violations) OVER (PARTITION BY run_at) = 0 AS gate_open FROM ({_SI
 # The wide table
 
 
-def _wide_side(entity: Entity, plain: str, prefixed: str = "") -> str:
+def _wide_side(entity: Entity, columns: str) -> str:
+    """The entity's columns in the wide table; a leading "+" marks those that gain its prefix."""
     table, prefix = entity.silver_name, entity.singular
-    renamed = [*prefixed.split(), "created_timestamp", "updated_timestamp", "is_active"]
-    return ", ".join(
-        [
-            *(f"{table}.{name}" for name in plain.split()),
-            *(f"{table}.{name} AS {prefix}_{name}" for name in renamed),
-            f"if({table}.{entity.key} IS NULL, NULL, {NEW_YEAR}) AS {prefix}_processed_at",
-        ]
-    )
+    listed = [*columns.split(), "+created_timestamp", "+updated_timestamp", "+is_active"]
+    named = [f"{table}.{name.lstrip('+')} AS {name.replace('+', f'{prefix}_')}" for name in listed]
+    stamp = f"if({table}.{entity.key} IS NULL, NULL, {NEW_YEAR}) AS {prefix}_processed_at"
+    return ", ".join([*named, stamp])
 
 
 _WIDE_WITH_DETAILS = "wide " + " ".join(
@@ -170,11 +167,11 @@ WIDE_ORDER_TABLE_SQL = f"""{with_current()}
 SELECT
     {_wide_side(ORDERS, "order_id store_id order_timestamp payment_method order_status total_amount")},
     {NEW_YEAR} AS obt_b_processed_at,
-    {_wide_side(CUSTOMERS, "customer_id", "first_name last_name email phone city province country")},
+    {_wide_side(CUSTOMERS, "customer_id +first_name +last_name +email +phone +city +province +country")},
     {_wide_side(ORDER_ITEMS, "order_item_id quantity unit_price line_amount")},
     {_wide_side(PRODUCTS, "product_id product_name category brand price")},
-    {_wide_side(EMPLOYEES, "employee_id job_title salary", "first_name last_name email")},
-    {_wide_side(STORES, "store_name", "city province country")}
+    {_wide_side(EMPLOYEES, "employee_id +first_name +last_name +email job_title salary")},
+    {_wide_side(STORES, "store_name +city +province +country")}
 FROM {_WIDE_WITH_DETAILS}"""
 
 _INCOMPLETE = """order_item_id IS NULL OR employee_id IS NULL OR store_id IS NULL

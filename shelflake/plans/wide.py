@@ -6,6 +6,7 @@ therefore has (lines, at least 1) x (employees, at least 1) rows, and its amount
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -22,13 +23,14 @@ from shelflake.entities import (
     ORDERS,
     PROCESSED,
     PRODUCTS,
+    RELATIONSHIPS,
     STORES,
     UPDATED,
     Entity,
 )
 from shelflake.functions.times import moment
 from shelflake.operators.hot_keys import HotKeys, hot_keys_of
-from shelflake.operators.joins import left_join_children, salted_left_join
+from shelflake.operators.joins import Salt, left_join_children, salted_left_join
 from shelflake.operators.versions import latest
 from shelflake.plans.silver import stamped
 from shelflake.runs import YEAR_END
@@ -40,6 +42,8 @@ WIDE_TABLE = "obt_b"
 WIDE_PROCESSED = "obt_b_processed_at"
 WIDE_KEY = ("order_id", "order_item_id", "employee_id")
 
+HotReferences = Mapping[tuple[Entity, Entity], HotKeys]
+
 # These columns gain their entity's prefix in the wide table; all others keep their names.
 _PREFIXED = frozenset(
     {"first_name", "last_name", "email", "phone", "city", "province", "country"}
@@ -54,45 +58,39 @@ def wide_side(rows: DataFrame, entity: Entity) -> DataFrame:
     return rows.select(*columns).toDF(*names)
 
 
-def hot_references(orders: DataFrame, lines: DataFrame) -> dict[str, HotKeys]:
-    """The ids that very many orders or lines refer to, by referring column."""
-    return hot_keys_of(
-        {"customer_id": orders, "store_id": orders, "order_id": lines, "product_id": lines}
-    )
+def hot_references(tables: Mapping[Entity, DataFrame]) -> HotReferences:
+    """For each pair of child and parent, the parent ids that very many children refer to."""
+    references = [tables[child].select(parent.key) for child, parent in RELATIONSHIPS]
+    return dict(zip(RELATIONSHIPS, hot_keys_of(references), strict=True))
 
 
-def wide_rows(
-    silver: Mapping[Entity, DataFrame], at: datetime, hot: Mapping[str, HotKeys]
-) -> DataFrame:
+def wide_rows(silver: Mapping[Entity, DataFrame], at: datetime, hot: HotReferences) -> DataFrame:
     """Join the six silver tables around the orders. No order is lost, and nulls never match.
 
-    Each lookup is made at the coarsest grain that has its key. Employees come last, so the
-    multiplied rows go straight to the writer and are never shuffled.
+    Customers and products are looked up before orders meet their lines. Stores and employees come
+    last and share one shuffle, so the multiplied rows go straight to the writer.
     """
     sides = {entity: wide_side(silver[entity], entity) for entity in ENTITIES}
     sides[ORDERS] = sides[ORDERS].withColumn(WIDE_PROCESSED, moment(at))
-    order_id, line_id = F.col(ORDERS.key), F.col(ORDER_ITEMS.key)
 
-    def with_parent(rows: DataFrame, child: Entity, parent: Entity) -> DataFrame:
+    def with_parent(child: Entity, parent: Entity) -> DataFrame:
         """Swap a reference for the parent's columns; an unknown one leaves even the id null."""
         return salted_left_join(
-            rows.withColumnRenamed(parent.key, "_parent"),
+            sides[child].withColumnRenamed(parent.key, "_parent"),
             sides[parent].withColumn("_parent", F.col(parent.key)),
-            "_parent",
-            hot[parent.key],
-            spread_by=F.col(child.key),
+            Salt("_parent", hot[child, parent], by=[child.key]),
         ).drop("_parent")
 
-    orders = with_parent(sides[ORDERS], ORDERS, CUSTOMERS)
-    orders = salted_left_join(orders, sides[STORES], "store_id", hot["store_id"], order_id)
-    lines = with_parent(sides[ORDER_ITEMS], ORDER_ITEMS, PRODUCTS)
-    order_lines = left_join_children(orders, lines, "order_id", hot["order_id"], line_id)
+    huge_orders = Salt(ORDERS.key, hot[ORDER_ITEMS, ORDERS], by=[ORDER_ITEMS.key])
+    busy_stores = Salt(STORES.key, _busy_stores(silver[ORDERS], hot), by=[ORDERS.key, ORDER_ITEMS.key])
+    large_staffs = Salt(STORES.key, hot[EMPLOYEES, STORES], by=[EMPLOYEES.key])
 
-    busy_stores = {*hot["store_id"], *_stores_of(silver[ORDERS], hot["order_id"])}
-    wide = salted_left_join(
-        order_lines, sides[EMPLOYEES], "store_id", busy_stores, F.coalesce(line_id, order_id)
-    )
-    return wide.select(
+    orders, lines = with_parent(ORDERS, CUSTOMERS), with_parent(ORDER_ITEMS, PRODUCTS)
+    rows = busy_stores.deal(left_join_children(orders, lines, huge_orders))
+    stores, employees = busy_stores.repeat(sides[STORES]), busy_stores.repeat(sides[EMPLOYEES])
+    rows = rows.join(stores, busy_stores.columns, "left")
+    rows = left_join_children(rows, employees, large_staffs, on=busy_stores.columns)
+    return rows.select(
         *sides[ORDERS].drop("customer_id").columns,
         *sides[CUSTOMERS].columns,
         *sides[ORDER_ITEMS].drop("order_id", "product_id").columns,
@@ -102,12 +100,14 @@ def wide_rows(
     )
 
 
-def _stores_of(orders: DataFrame, huge_orders: HotKeys) -> list[int | None]:
-    """An order with very many lines makes its store hot, once the lines are joined."""
-    if not huge_orders:
-        return []
-    stores = orders.where(F.col("order_id").isin(*huge_orders)).groupBy("order_id").max("store_id")
-    return [store_id for _, store_id in stores.collect()]
+def _busy_stores(orders: DataFrame, hot: HotReferences) -> HotKeys:
+    """The stores with very many order lines: through many orders, or through a huge one."""
+    pieces, huge_orders = Counter(hot[ORDERS, STORES]), hot[ORDER_ITEMS, ORDERS]
+    if huge_orders:
+        owners = orders.where(F.col("order_id").isin(*huge_orders)).groupBy("order_id").max("store_id")
+        for order_id, store_id in owners.collect():
+            pieces[store_id] += huge_orders[order_id]
+    return pieces
 
 
 def silver_tables(lake: Lake) -> dict[Entity, Table]:
@@ -124,15 +124,19 @@ def build_wide(lake: Lake, at: datetime) -> Table:
     """Rebuild the wide table in full from the lake's silver tables."""
     tables = silver_tables(lake)
     silver = {entity: table.read() for entity, table in tables.items()}
-    rows = wide_rows(silver, at, hot_references(silver[ORDERS], silver[ORDER_ITEMS]))
+    rows = wide_rows(silver, at, hot_references(silver))
     return lake.table(WIDE, WIDE_TABLE).replace(rows, built_at=str(at), inputs=versions_of(tables))
 
 
+def wide_rows_of_deliveries(deliveries: Mapping[Entity, DataFrame], at: datetime) -> DataFrame:
+    """The wide rows of each id's current delivery, without any table in between."""
+    silver = {entity: stamped(latest(rows, entity.key), at) for entity, rows in deliveries.items()}
+    return wide_rows(silver, at, hot_references(deliveries))
+
+
 def wide_rows_from_feeds(spark: SparkSession, feed_dir: str, at: datetime) -> DataFrame:
-    """The wide rows of the feeds' current rows, without any table in between."""
-    feeds = {entity: read_feed(spark, feed_dir, entity) for entity in ENTITIES}
-    silver = {entity: stamped(latest(feed, entity.key), at) for entity, feed in feeds.items()}
-    return wide_rows(silver, at, hot_references(feeds[ORDERS], feeds[ORDER_ITEMS]))
+    """The wide rows of everything that the feeds have delivered."""
+    return wide_rows_of_deliveries({e: read_feed(spark, feed_dir, e) for e in ENTITIES}, at)
 
 
 def wide_order_table(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -17,13 +17,20 @@ Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
 
+# A daily run plans hundreds of stages, and many of them repeat for each entity.
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "shelflake", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Master and resources come from `spark-submit` or `settings`."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return prepare(builder.config(map=dict(settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName(app_name)
+    return prepare(builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shelflake.entities import Entity
 from shelflake.functions.csv_fields import split_line, typed, unquoted
 
 LINE_COLUMNS = ("line_id", "file_name", "line_text")
 
-_LANDED_SCHEMA = "line_id bigint, source_table string, file_name string, line_text string"
+LANDED_SCHEMA = StructType(
+    [
+        StructField("line_id", LongType()),
+        StructField("source_table", StringType()),
+        StructField("file_name", StringType()),
+        StructField("line_text", StringType()),
+    ]
+)
 
 
 def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
@@ -24,7 +32,7 @@ def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_landed_lines(spark: SparkSession, feed_dir: str, entity: Entity) -> DataFrame:
     """The entity's lines in `csv_lines.parquet`, where extracts land beside the feeds."""
-    lines = spark.read.schema(_LANDED_SCHEMA).parquet(f"{feed_dir}/csv_lines.parquet")
+    lines = spark.read.schema(LANDED_SCHEMA).parquet(f"{feed_dir}/csv_lines.parquet")
     return lines.where(F.col("source_table") == entity.name).select(*LINE_COLUMNS)
 
 

@@ -47,6 +47,5 @@ class FeedSource:
         compared with it first.
         """
         path = feed_path(self.feed_dir, entity)
-        stored = self.spark.read.parquet(path)
-        require_columns(entity.feed_schema, stored.schema, path)
-        return stored.select(*entity.feed_columns).where(run.sees())
+        require_columns(entity.feed_schema, self.spark.read.parquet(path).schema, path)
+        return read_feed(self.spark, self.feed_dir, entity).where(run.sees())
