@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-import string
-
 from shelflake.entities import ACTIVE, CUSTOMERS, EMPLOYEES, ORDERS, PRODUCTS
-from shelflake.sql import hours, money, snapshot, union, versions, with_current
+from shelflake.sql import folded, hours, money, snapshot, union, versions, with_current
 
 _MONTH = "date_trunc('month', order_timestamp)::DATE"
 
-
-def _folded(column: str) -> str:
-    return f"translate(trim({column}, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-
-
 # History
 
 ACTIVE_CUSTOMER_VERSIONS_SQL = f"FROM ({snapshot(CUSTOMERS)}) WHERE is_active = 'Y'"
@@ -34,7 +27,7 @@ CUSTOMER_FIELD_CHANGES_SQL = union(
 ORDER_STATUS_TRANSITIONS_SQL = f"""
 WITH stretches AS (
     SELECT order_id, updated_timestamp AS entered,
-           coalesce(nullif({_folded("order_status")}, ''), 'unknown') AS status
+           coalesce(nullif({folded("order_status")}, ''), 'unknown') AS status
     FROM {versions(ORDERS)}
     QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY order_id ORDER BY entered)),
 moves AS (
@@ -143,7 +136,7 @@ FROM visits JOIN cohorts USING (cohort_month) GROUP BY cohort_month, months_sinc
 
 CUSTOMER_IDENTITY_CLUSTERS_SQL = f"""
 WITH RECURSIVE contacts AS (
-    SELECT customer_id, {_folded("email")} AS contact FROM raw_customers WHERE email LIKE '%@%'
+    SELECT customer_id, {folded("email")} AS contact FROM raw_customers WHERE email LIKE '%@%'
     UNION
     SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS contact
     FROM raw_customers WHERE length(contact) >= 7),

@@ -8,14 +8,26 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.entities import DIMENSIONS, ENTITIES, LOADED, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
+from shelflake.entities import (
+    ACTIVE,
+    DIMENSIONS,
+    ENTITIES,
+    LOADED,
+    ORDER_ITEMS,
+    ORDERS,
+    PROCESSED,
+    PRODUCTS,
+    Entity,
+)
 from shelflake.functions.rows import MONEY, is_active, money_total, or_zero, row_label
 from shelflake.operators.frames import from_records, union_all
 from shelflake.operators.joins import skew_join
 from shelflake.operators.versions import latest
 from shelflake.plans.gold import as_wide_orders, dimension, line_facts, order_attributes
 from shelflake.plans.silver import stamped
-from shelflake.runs import YEAR_END
+from shelflake.plans.snapshots import stored_by_runs
+from shelflake.runs import YEAR_END, YEAR_RUNS
+from shelflake.session import concurrently
 from shelflake.sources.feeds import read_current, read_feed
 
 
@@ -61,6 +73,31 @@ def layer_count_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reconcile_counts({e.name: Layers(bronze[e], silver[e], gold[e]) for e in ENTITIES})
 
 
+def silver_run_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per silver table and run of the year: the ids it inserted, updated, deactivated and revived.
+
+    The last two are those updates in which an id stopped being active, or became active again.
+    """
+    active = F.coalesce(is_active(), F.lit(False))
+
+    def stored(entity: Entity) -> DataFrame:
+        rows = stored_by_runs(read_feed(spark, feed_dir, entity), entity.key, YEAR_RUNS)
+        rows = rows.with_previous("was_active", active).rows()
+        return rows.select(F.lit(entity.silver_name).alias("table_name"), PROCESSED, ACTIVE, "was_active")
+
+    was_active = F.col("was_active")
+    return (
+        union_all(concurrently(spark, stored, ENTITIES))
+        .groupBy("table_name", PROCESSED)
+        .agg(
+            F.count_if(was_active.isNull()).alias("inserted"),
+            F.count(was_active).alias("updated"),
+            F.count_if(was_active & ~active).alias("deactivated"),
+            F.count_if(~was_active & active).alias("revived"),
+        )
+    )
+
+
 def order_total_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Active orders whose total isn't that of their active lines, or whose lines don't multiply."""
     orders = read_current(spark, feed_dir, ORDERS).where(is_active())

@@ -12,9 +12,46 @@ from shelflake.entities import (
     PRODUCTS,
     RELATIONSHIPS,
     STORES,
+    TEXT_LIMITS,
 )
 from shelflake.sql import hours, money, newest, union, with_current, with_runs
 
+# Sources
+
+_SOURCE_VIOLATIONS = (
+    *((name, "max_length", f"length({name}) > {limit}") for name, limit in TEXT_LIMITS.items()),
+    ("is_active", "accepted_values", "is_active NOT IN ('Y', 'N')"),
+    ("updated_timestamp", "not_before_creation", "updated_timestamp < created_timestamp"),
+    ("updated_timestamp", "not_after_delivery", "updated_timestamp > loaded_at"),
+)
+SOURCE_CONSTRAINT_REPORT_SQL = union(
+    f"""SELECT '{e.feed_name}' AS table_name, '{column}' AS column_name, '{check}' AS check_name,
+        count(*) AS rows_checked, count(*) FILTER ({violating}) AS violations,
+        if(violations = 0, 'pass', 'fail') AS status
+    FROM {e.feed_name}"""
+    for e in ENTITIES
+    for column, check, violating in _SOURCE_VIOLATIONS
+    if column in e.source_columns
+)
+
+_LOADS = union(
+    f"SELECT '{e.feed_name}' AS table_name, loaded_at::DATE AS day FROM {e.feed_name}"
+    for e in ENTITIES
+)
+DELIVERY_VOLUME_ANOMALIES_SQL = f"""
+WITH loads AS (SELECT table_name, day, count(*) AS n FROM ({_LOADS}) GROUP BY ALL),
+judged AS (
+    SELECT table_name, unnest(generate_series(first_day + 28, last_day, INTERVAL 1 DAY))::DATE AS load_date
+    FROM (SELECT table_name, min(day) AS first_day, (SELECT max(day) FROM loads) AS last_day
+          FROM loads GROUP BY table_name)),
+compared AS (
+    SELECT table_name, load_date, sum(if(day = load_date, n, 0))::BIGINT AS row_count,
+           sum(if(load_date - day IN (7, 14, 21, 28), n, 0)) / 4 AS usual_rows
+    FROM judged JOIN loads USING (table_name) GROUP BY ALL)
+SELECT *, if(row_count < usual_rows, 'fewer', 'more') AS direction FROM compared
+WHERE row_count NOT BETWEEN usual_rows / 2 AND usual_rows * 2
+  AND pow(row_count - usual_rows, 2) > 9 * greatest(usual_rows, 1)"""
+
 # The wide table's grain
 
 WIDE_REPEATED_EMPLOYEES_SQL = f"""{with_current()}
@@ -128,6 +165,18 @@ LAYER_COUNT_RECONCILIATION_SQL = with_current() + union(
     for e in ENTITIES
 )
 
+SILVER_RUN_CHANGES_SQL = union(
+    f"""{with_runs(e)}
+    SELECT '{e.silver_name}' AS table_name, processed_at, count(*) - count(was_active) AS inserted,
+           count(was_active) AS updated, count(*) FILTER (was_active > active) AS deactivated,
+           count(*) FILTER (was_active < active) AS revived
+    FROM (SELECT processed_at, is_active IS NOT DISTINCT FROM 'Y' AS active,
+                 lag(active) OVER (PARTITION BY {e.key} ORDER BY processed_at) AS was_active
+          FROM captured)
+    GROUP BY processed_at"""
+    for e in ENTITIES
+)
+
 ORDER_TOTAL_RECONCILIATION_SQL = f"""{with_current()}
 SELECT o.order_id, total_amount, count(order_item_id) AS line_count,
        {money("line_amount")} AS lines_total,

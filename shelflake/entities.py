@@ -144,6 +144,24 @@ ORDER_ITEMS = Entity(
 DIMENSIONS = (CUSTOMERS, STORES, PRODUCTS, EMPLOYEES)
 ENTITIES = (*DIMENSIONS, ORDERS, ORDER_ITEMS)
 
+# The most characters that the operational database allows in each text column.
+TEXT_LIMITS = {
+    "first_name": 100,
+    "last_name": 100,
+    "email": 255,
+    "phone": 50,
+    "city": 100,
+    "province": 100,
+    "country": 100,
+    "store_name": 255,
+    "product_name": 255,
+    "category": 100,
+    "brand": 100,
+    "job_title": 100,
+    "payment_method": 50,
+    "order_status": 50,
+}
+
 # Pairs of child and parent. The child's referring column is named like the parent's id.
 RELATIONSHIPS = (
     (ORDERS, CUSTOMERS),

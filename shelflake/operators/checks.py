@@ -74,6 +74,17 @@ def accepted_range(
     return holds(table, column, "accepted_range", " AND ".join(bounds))
 
 
+def accepted_values(table: str, column: str, values: Sequence[str]) -> RowCheck:
+    """Every value is exactly one of the given texts. Nulls pass."""
+    quoted = ("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
+    return holds(table, column, "accepted_values", f"{column} IN ({', '.join(quoted)})")
+
+
+def max_length(table: str, column: str, characters: int) -> RowCheck:
+    """No text is longer. Nulls pass."""
+    return holds(table, column, "max_length", f"length({column}) <= {characters}")
+
+
 def unique(table: str, column: str) -> QueryCheck:
     """No value is on several rows. Each such value is one violation; nulls pass."""
 

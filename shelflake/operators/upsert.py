@@ -62,13 +62,13 @@ def upsert(
     """Merge rows into the table by id, rewriting only the parts that they fall into.
 
     `progress` is a named aggregate over the written rows. It is committed with them, as is `state`.
-    Without incoming rows, an existing table stays as it is.
+    Without incoming rows or new columns, an existing table stays as it is.
     """
     incoming = incoming.withColumn(_ADDED_IN, F.lit(table.version + 1))
     if table.exists:
         incoming = _fit(incoming, table, on_new_column)
     parts = touched_parts(incoming, key)
-    if table.exists and not parts:
+    if table.exists and not parts and len(incoming.columns) == len(table.schema):
         return table
 
     merged = merge(table.read(parts, hidden=True) if table.exists else None, incoming, key)

@@ -16,8 +16,10 @@ from shelflake.functions.rows import or_zero
 from shelflake.operators.frames import from_records, union_all
 from shelflake.plans import gold
 from shelflake.plans.csv_loads import extract_table
+from shelflake.plans.milestones import ORDER_MILESTONES, order_milestones
 from shelflake.plans.silver import BY_CHANGE, SilverPolicy, update_silver
 from shelflake.plans.snapshots import take_snapshot
+from shelflake.plans.store_sales import STORE_SALES, update_store_sales
 from shelflake.plans.wide import WIDE_TABLE, build_wide
 from shelflake.runs import YEAR_RUNS, Run
 from shelflake.session import concurrently
@@ -74,7 +76,7 @@ class Build:
             return self.deliveries(entity)
         synced, extracts = self.lake.table(BRONZE, entity.name), extract_table(self.lake, entity)
         loaded = [table for table in (synced, extracts) if table.exists] or [synced]
-        return union_all(table.read().select(*entity.feed_columns) for table in loaded)
+        return union_all((t.read() for t in loaded), fill_missing=True).select(*entity.feed_columns)
 
     def silver(self, entity: Entity) -> Table:
         return self.lake.table(SILVER, entity.silver_name)
@@ -136,7 +138,11 @@ MODELS = (
 )
 
 # These are no part of the daily run, and are built only when selected by name.
-ON_REQUEST = (_gold_model(gold.CLEAN_ORDER_FACTS, _clean_order_facts),)
+ON_REQUEST = (
+    _gold_model(gold.CLEAN_ORDER_FACTS, _clean_order_facts),
+    _gold_model(ORDER_MILESTONES, lambda build: order_milestones(build.bronze(ORDERS))),
+    Model(GOLD, STORE_SALES, lambda build: update_store_sales(build.lake, build.at)),
+)
 
 
 def select_models(

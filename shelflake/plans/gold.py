@@ -102,6 +102,12 @@ def orders_in_wide(wide: Table, orders: Table) -> DataFrame:
     return rows.select(*_ORDER_LEVEL_COLUMNS).distinct()
 
 
+def publish_at_year_end(name: str, rows: DataFrame) -> DataFrame:
+    """Write the rows as a gold table of a new scratch lake, and read them back."""
+    table = Lake.scratch(rows.sparkSession).table(GOLD, name)
+    return table.replace(rows, built_at=str(YEAR_END.at)).read()
+
+
 def dim_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The customer dimension at the end of the year."""
     return _year_end_dimension(spark, feed_dir, CUSTOMERS)
@@ -125,32 +131,28 @@ def dim_employees(spark: SparkSession, feed_dir: str) -> DataFrame:
 def fact_order_items(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The line facts at the end of the year: one row per order line."""
     lines = stamped(read_current(spark, feed_dir, ORDER_ITEMS), YEAR_END.at)
-    return _published(LINE_FACTS, line_facts(lines, YEAR_END.at))
+    return publish_at_year_end(LINE_FACTS, line_facts(lines, YEAR_END.at))
 
 
 def fact_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The order facts at the end of the year: one row per order, line and store employee."""
-    return _published(ORDER_FACTS, order_facts(wide_rows_from_feeds(spark, feed_dir, YEAR_END.at)))
+    wide = wide_rows_from_feeds(spark, feed_dir, YEAR_END.at)
+    return publish_at_year_end(ORDER_FACTS, order_facts(wide))
 
 
 def fact_orders_clean(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The summable order facts at the end of the year: one row per order."""
     orders, lines = (read_current(spark, feed_dir, entity) for entity in (ORDERS, ORDER_ITEMS))
-    return _published(CLEAN_ORDER_FACTS, clean_order_facts(orders, lines, YEAR_END.at))
+    return publish_at_year_end(CLEAN_ORDER_FACTS, clean_order_facts(orders, lines, YEAR_END.at))
 
 
 def eph_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The attributes of every order at the end of the year."""
     orders = stamped(read_current(spark, feed_dir, ORDERS), YEAR_END.at)
     rows = order_attributes(as_wide_orders(orders, YEAR_END.at), YEAR_END.at)
-    return _published(ORDER_ATTRIBUTES, rows)
+    return publish_at_year_end(ORDER_ATTRIBUTES, rows)
 
 
 def _year_end_dimension(spark: SparkSession, feed_dir: str, entity: Entity) -> DataFrame:
     deliveries = stamped(read_feed(spark, feed_dir, entity), YEAR_END.at)
-    return _published(entity.dimension_name, dimension(deliveries, entity, YEAR_END.at))
-
-
-def _published(name: str, rows: DataFrame) -> DataFrame:
-    table = Lake.scratch(rows.sparkSession).table(GOLD, name)
-    return table.replace(rows, built_at=str(YEAR_END.at)).read()
+    return publish_at_year_end(entity.dimension_name, dimension(deliveries, entity, YEAR_END.at))

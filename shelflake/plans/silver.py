@@ -22,7 +22,9 @@ from shelflake.entities import (
 )
 from shelflake.functions.times import moment
 from shelflake.operators.upsert import OnNewColumn, keep_newest, replace_matched, upsert
-from shelflake.runs import NO_CURSOR, YEAR_RUNS
+from shelflake.operators.versions import latest
+from shelflake.runs import DAYS_AFTER_YEAR_END, NO_CURSOR, YEAR_RUNS
+from shelflake.session import materialize
 from shelflake.sources.feeds import read_feed
 from shelflake.sources.lake import SILVER, Lake
 from shelflake.sources.tables import Table
@@ -87,6 +89,19 @@ def update_silver(
     )
 
 
+def repair_silver(lake: Lake, entity: Entity, bronze: DataFrame, at: datetime) -> Table:
+    """Upsert the current bronze rows that silver lacks, and leave its cursor where it is.
+
+    This gives the values of a full refresh, but compares only ids and times, rewrites only the
+    parts that were wrong, and lets later tables catch up from these changes alone.
+    """
+    table, delivery = lake.table(SILVER, entity.silver_name), [entity.key, LOADED]
+    current = latest(bronze, entity.key).select(*delivery)
+    missed = materialize(current.join(table.read(), delivery, "left_anti"), "missed-deliveries")
+    rows = materialize(bronze.join(missed, delivery, "left_semi"), "missed-rows")
+    return upsert(table, stamped(rows, at), entity.key, built_at=str(at))
+
+
 def silver_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Silver customers after the year's incremental runs."""
     return _after_year_runs(spark, feed_dir, CUSTOMERS)
@@ -124,10 +139,21 @@ def silver_orders_lookback(
     return _after_year_runs(spark, feed_dir, ORDERS, SilverPolicy(lookback=lookback))
 
 
+def silver_orders_repaired(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Silver orders after the year's runs and a repair, some days later, of what they passed over."""
+    lake, feed = Lake.scratch(spark), read_feed(spark, feed_dir, ORDERS)
+    _run_through_year(lake, ORDERS, feed, BY_CHANGE)
+    return repair_silver(lake, ORDERS, feed, DAYS_AFTER_YEAR_END.at).read()
+
+
 def _after_year_runs(
     spark: SparkSession, feed_dir: str, entity: Entity, policy: SilverPolicy = BY_CHANGE
 ) -> DataFrame:
-    lake, feed = Lake.scratch(spark), read_feed(spark, feed_dir, entity)
+    feed = read_feed(spark, feed_dir, entity)
+    return _run_through_year(Lake.scratch(spark), entity, feed, policy).read()
+
+
+def _run_through_year(lake: Lake, entity: Entity, feed: DataFrame, policy: SilverPolicy) -> Table:
     for run in YEAR_RUNS:
         silver = update_silver(lake, entity, feed.where(run.sees()), run.at, policy)
-    return silver.read()
+    return silver

@@ -57,12 +57,17 @@ def with_taking_run(feed: DataFrame, runs: Sequence[Run]) -> DataFrame:
     return feed.withColumn(PROCESSED, taken_at)
 
 
-def snapshot_after(feed: DataFrame, key: str, runs: Sequence[Run]) -> DataFrame:
-    """The snapshot that the runs leave behind, derived from the feed without running them."""
+def stored_by_runs(feed: DataFrame, key: str, runs: Sequence[Run]) -> Sequences:
+    """Per id, the rows that the silver runs store in turn, derived without running them."""
     taken = with_taking_run(feed, runs).where(F.col(PROCESSED).isNotNull())
-    captured = first_per_group(taken, [key, PROCESSED], *newest_first())
-    # An id has at most one version per run, so none can be hot.
-    return with_periods(Sequences.of(captured, key, [PROCESSED], hot=())).drop("is_current")
+    stored = first_per_group(taken, [key, PROCESSED], *newest_first())
+    # An id has at most one row per run, so none can be hot.
+    return Sequences.of(stored, key, [PROCESSED], hot=())
+
+
+def snapshot_after(feed: DataFrame, key: str, runs: Sequence[Run]) -> DataFrame:
+    """The snapshot that the runs leave behind: each row that silver stores becomes a version."""
+    return with_periods(stored_by_runs(feed, key, runs)).drop("is_current")
 
 
 def full_history(deliveries: DataFrame, entity: Entity) -> DataFrame:

@@ -21,6 +21,7 @@ from shelflake.sql import (
     NEW_YEAR,
     OPEN_END,
     RUNS,
+    folded,
     hours,
     money,
     newest,
@@ -131,6 +132,10 @@ WITH silver_1 AS (
 {_LOOKBACK_RUNS}
 FROM silver_3"""
 
+SILVER_ORDERS_REPAIRED_SQL = f"""{with_runs(ORDERS)}
+SELECT truth.*, coalesce(processed_at, {JANUARY_5}) AS processed_at
+FROM (FROM raw_orders {newest(ORDERS)}) truth LEFT JOIN silver_3 USING (order_id, loaded_at)"""
+
 _SILVER_VIOLATIONS = (
     (ORDERS, "order_id_not_null", "WHERE order_id IS NULL"),
     (ORDERS, "order_id_unique", "GROUP BY order_id HAVING count(*) > 1"),
@@ -225,6 +230,16 @@ SELECT o.* EXCLUDE (loaded_at), count(order_item_id) AS line_count,
 FROM orders_t o LEFT JOIN order_items_t i USING (order_id)
 GROUP BY ALL"""
 
+_FIRST_TIMES = ", ".join(
+    f"min(updated_timestamp) FILTER ({folded('order_status')} = '{status}') AS {status}_at"
+    for status in ("shipped", "completed", "cancelled", "returned")
+)
+FACT_ORDER_MILESTONES_SQL = f"""
+SELECT order_id, min(order_timestamp) AS placed_at, {_FIRST_TIMES},
+       {hours("placed_at", "shipped_at")} AS hours_to_ship,
+       {hours("placed_at", "completed_at")} AS hours_to_complete
+FROM raw_orders GROUP BY order_id"""
+
 _GOLD_VIOLATIONS = (
     *((e, e.key, "unique", f"GROUP BY {e.key} HAVING count(*) > 1") for e in DIMENSIONS),
     *((e, e.key, "not_null", f"WHERE {e.key} IS NULL") for e in DIMENSIONS),

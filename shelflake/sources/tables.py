@@ -143,6 +143,19 @@ class Table:
         kept = {folder: part for folder, part in self.folders.items() if folder not in replaced}
         return dataclasses.replace(self, folders=kept).append(rows, observed, **state)
 
+    def expired_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that are still there, but that the last versions no longer use.
+
+        Deleting them is left to the storage's owner. Tables derived from this one read the version
+        that they last caught up with, so keep more versions than they can fall behind.
+        """
+        oldest_kept = max(self.version - max(keep_versions, 1) + 1, 0)
+        # A folder never returns once a version has dropped it.
+        earlier = {name for version in range(1, oldest_kept) for name in self.as_of(version).folders}
+        dropped = sorted(earlier - self.as_of(oldest_kept).folders.keys())
+        folder = Folder(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in dropped if folder.exists(name)]
+
     def _folders_with(self, parts: Collection[int]) -> list[str]:
         return [folder for folder, part in self.folders.items() if part is None or part in parts]
 

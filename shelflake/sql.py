@@ -6,6 +6,7 @@ and every wide row, with no regard for scale, and the tests hold the Spark jobs
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable
 
 from shelflake.entities import ENTITIES, Entity
@@ -41,6 +42,11 @@ def hours(start: str, end: str) -> str:
     return f"(epoch_us({end}) - epoch_us({start})) / 3.6e9"
 
 
+def folded(column: str) -> str:
+    """The text without outer spaces and with A to Z lowered."""
+    return f"translate(trim({column}, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 def newest(entity: Entity, then: str = "") -> str:
     """The clause that keeps each id's newest row."""
     return f"""QUALIFY row_number() OVER (PARTITION BY {entity.key}
