@@ -24,14 +24,14 @@ _FORMS = {
 def split_line(line: Column, field_count: int) -> Column:
     """The line's fields, still quoted; null if its quoting is broken or their number is wrong."""
     well_formed = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{field_count - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(well_formed, fields)
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(well_formed, F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ",")))
 
 
 def unquoted(field: Column) -> Column:
     """The text that a well-formed field stands for; null if it is empty, quoted or not."""
-    inner = F.regexp_replace(field, r'\A"|"\z', "")
-    return F.nullif(F.replace(inner, F.lit('""'), F.lit('"')), F.lit(""))
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
 
 
 def typed(text: Column, kind: DataType) -> Column:

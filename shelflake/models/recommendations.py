@@ -19,13 +19,15 @@ from shelflake.operators.hot_keys import hot_keys
 from shelflake.operators.joins import skew_join
 from shelflake.operators.sequences import Sequences
 from shelflake.operators.versions import first_per_group, top_per_group
-from shelflake.session import materialize
+from shelflake.session import materialize, shuffle_partitions
 
 _PROPAGATION_STEPS = 2
 
 # Overall popularity counts as much as this many members of the customer's own community.
 _PRIOR_MEMBERS = 10
 
+_PLACES_PER_ROW = 1024
+
 
 def recommend(purchases: DataFrame, count: int) -> DataFrame:
     """For rows of `customer_id` and `product_id`: each customer's `count` best new products."""
@@ -37,13 +39,7 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     bought = materialize(skew_join(bought, popularity, "product_id"), "bought")
 
     members = _communities(bought)
-    owned = bought.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    # A customer has at most `owned` of a ranking's products, so the first `owned + count` suffice.
-    wanted = (
-        members.join(owned, "customer_id")
-        .withColumn("community", F.explode(F.array("community", F.lit(None))))
-        .withColumn("better", F.explode(F.sequence(F.lit(0), F.col("owned") + count - 1)))
-    )
+    wanted = _places_to_try(bought, members, count)
     ranked = _rankings(bought, members, popularity).withColumnRenamed("community", "ranking")
     same_place = [F.col("community").eqNullSafe(F.col("ranking")), wanted.better == ranked.better]
     candidates = (
@@ -78,6 +74,24 @@ def _elect(votes: DataFrame, voter: str, weight: Column) -> DataFrame:
     return first_per_group(tally, [voter], F.desc("votes"), "community").drop("votes")
 
 
+def _places_to_try(bought: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """Per customer, the first places of their community's ranking and of the overall one.
+
+    Someone who owns n products finds `count` new ones among the first n + `count`. The walk-in
+    customer owns the whole catalogue, so places are dealt out in blocks before they are listed.
+    """
+    depths = bought.groupBy("customer_id").agg((F.count("*") + count - 1).alias("last_place"))
+    block_starts = F.sequence(F.lit(0), "last_place", F.lit(_PLACES_PER_ROW))
+    block_end = F.least(F.col("first_place") + _PLACES_PER_ROW - 1, "last_place")
+    return (
+        members.join(depths, "customer_id")
+        .withColumn("first_place", F.explode(block_starts))
+        .repartition(shuffle_partitions(bought.sparkSession), "customer_id", "first_place")
+        .withColumn("community", F.explode(F.array("community", F.lit(None))))
+        .withColumn("better", F.explode(F.sequence("first_place", block_end)))
+    )
+
+
 def _rankings(bought: DataFrame, members: DataFrame, popularity: DataFrame) -> DataFrame:
     """Per community, its members' products with `score` and the number of `better` ones.
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.operators.frames import union_all
+from shelflake.session import shuffle_partitions
 
 HOT_ROWS_SETTING = "spark.shelflake.hotKeyRows"
 _DEFAULT_HOT_ROWS = 25_000
@@ -68,7 +69,7 @@ def hot_keys_of(columns: Sequence[DataFrame]) -> list[HotKeys]:
     only decide how work is spread: every operator that takes them gives the same rows for any.
     """
     spark = columns[0].sparkSession
-    all_pieces = _PIECES_PER_TASK * _shuffle_partitions(spark)
+    all_pieces = _PIECES_PER_TASK * shuffle_partitions(spark)
     frequent = frequent_values({str(place): rows for place, rows in enumerate(columns)})
     found: list[dict[object, int]] = [{} for _ in columns]
     for row in frequent.where(F.col("approx_rows") > hot_row_limit(spark)).collect():
@@ -97,8 +98,3 @@ def pieces_of(key: str, hot: HotKeys) -> Column:
         values = [value for value in hot if hot[value] == count]
         pieces = F.when(is_among(key, values), count).otherwise(pieces)
     return pieces
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

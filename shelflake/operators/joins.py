@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelflake.functions.rows import or_zero
 from shelflake.operators.hot_keys import HotKeys, is_among, pieces_of
 from shelflake.operators.sequences import Sequences
+from shelflake.session import shuffle_partitions
 
 _MOST_LISTED_KEYS = 1000
 
@@ -72,22 +73,33 @@ def salted_left_join(rows: DataFrame, other: DataFrame, salt: Salt) -> DataFrame
 
 
 def left_join_children(
-    parents: DataFrame, children: DataFrame, salt: Salt, on: Sequence[str] | None = None
+    parents: DataFrame,
+    children: DataFrame,
+    salt: Salt,
+    *,
+    on: Sequence[str] | None = None,
+    spread: bool = False,
 ) -> DataFrame:
     """Left join in which one key may be on a large share of the `children`.
 
     Spark can't split the right side of a left join. So a parent is repeated once for each piece
     that its children really have: no copy stays unmatched, and a childless parent stays single.
     `on` is for sides that are salted the other way as well; it is the key alone by default.
+
+    Spark merges tasks by the size of their input. `spread` keeps them all, for rows that are about
+    to multiply.
     """
     on = list(on or [salt.key])
-    if not salt.hot:
-        return parents.join(children, on, "left")
-    dealt = salt.deal(children)
-    # This has one row per piece, and their number is bounded by that of the shuffle partitions.
-    pieces = F.broadcast(dealt.where(is_among(salt.key, salt.hot)).select(salt.columns).distinct())
-    repeated = parents.join(pieces, salt.key, "left").withColumn(salt.piece, or_zero(salt.piece))
-    return repeated.join(dealt, [*on, salt.piece], "left").drop(salt.piece)
+    if salt.hot:
+        children = salt.deal(children)
+        # This has one row per piece, and their number is bounded by that of the shuffle partitions.
+        pieces = children.where(is_among(salt.key, salt.hot)).select(salt.columns).distinct()
+        parents = parents.join(F.broadcast(pieces), salt.key, "left")
+        parents = parents.withColumn(salt.piece, or_zero(salt.piece))
+        on.append(salt.piece)
+    if spread:
+        parents = parents.repartition(shuffle_partitions(parents.sparkSession), *on)
+    return parents.join(children, on, "left").drop(salt.piece)
 
 
 def as_of_join(

@@ -13,6 +13,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflake.session import measure
 from shelflake.sources.tables import PART
 
 FIRST_PART_IDS = 2**20
@@ -28,7 +29,7 @@ def part_of(key: str) -> Column:
 
 def touched_parts(rows: DataFrame, key: str) -> set[int]:
     """The parts that the rows fall into; there are at most 4,096."""
-    return {row[PART] for row in rows.select(part_of(key).alias(PART)).distinct().collect()}
+    return set(measure(rows.select(key), parts=F.collect_set(part_of(key)))["parts"])
 
 
 def into_parts(rows: DataFrame, part: Column, expected: Collection[int]) -> DataFrame:

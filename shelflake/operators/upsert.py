@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from enum import Enum
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.operators.joins import skew_join
-from shelflake.operators.parts import into_parts, part_of, touched_parts
+from shelflake.operators.overlap import Overlap
 from shelflake.operators.versions import latest
 from shelflake.sources.tables import SchemaMismatch, Table, require_columns
 
@@ -67,18 +67,12 @@ def upsert(
     incoming = incoming.withColumn(_ADDED_IN, F.lit(table.version + 1))
     if table.exists:
         incoming = _fit(incoming, table, on_new_column)
-    parts = touched_parts(incoming, key)
-    if table.exists and not parts and len(incoming.columns) == len(table.schema):
+    overlap = Overlap.of(table, incoming, key)
+    if table.exists and not overlap.batch_rows and len(incoming.columns) == len(table.schema):
         return table
-
-    merged = merge(table.read(parts, hidden=True) if table.exists else None, incoming, key)
-    rows = into_parts(merged, part_of(key), parts)
-    observed = None
-    if progress is not None:
-        observed = Observation()
-        rows = rows.observe(observed, progress)
+    merged = merge(overlap.contested, incoming, key)
     started_in = table.state.get("started_in", table.version + 1)
-    return table.replace_parts(parts, rows, observed, started_in=started_in, **state)
+    return overlap.replace(merged, progress, started_in=started_in, **state)
 
 
 def _fit(incoming: DataFrame, table: Table, on_new_column: OnNewColumn) -> DataFrame:

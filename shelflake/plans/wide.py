@@ -86,7 +86,7 @@ def wide_rows(silver: Mapping[Entity, DataFrame], at: datetime, hot: HotReferenc
     large_staffs = Salt(STORES.key, hot[EMPLOYEES, STORES], by=[EMPLOYEES.key])
 
     orders, lines = with_parent(ORDERS, CUSTOMERS), with_parent(ORDER_ITEMS, PRODUCTS)
-    rows = busy_stores.deal(left_join_children(orders, lines, huge_orders))
+    rows = busy_stores.deal(left_join_children(orders, lines, huge_orders, spread=True))
     stores, employees = busy_stores.repeat(sides[STORES]), busy_stores.repeat(sides[EMPLOYEES])
     rows = rows.join(stores, busy_stores.columns, "left")
     rows = left_join_children(rows, employees, large_staffs, on=busy_stores.columns)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -24,6 +23,16 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# What the jobs need of any session, also of one that somebody else has started.
+_JOB_SETTINGS = {
+    # Spark 4.1 lets a union keep its inputs' partitioning, and then fails with "Can't zip RDDs with
+    # unequal numbers of partitions" when adaptive execution re-plans one of those inputs.
+    "spark.sql.unionOutputPartitioning": "false",
+    # The JVM never compiles a longer method. Spark generates one for the wide table's 58 columns,
+    # which makes reading them eight times slower than the split code that it falls back to.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(
     app_name: str = "shelflake", settings: Mapping[str, str] | None = None
@@ -34,21 +43,24 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the one setting that results depend on; readers call this on any session they get.
-
-    Spark 4.1 lets a union keep its inputs' partitioning, and then fails with "Can't zip RDDs with
-    unequal numbers of partitions" when adaptive execution re-plans one of those inputs.
-    """
-    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+    """Apply the settings that the jobs depend on; readers call this on any session they get."""
+    for name, value in _JOB_SETTINGS.items():
+        spark.conf.set(name, value)
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges any."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder that the cluster names in `spark.checkpoint.dir`."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="shelflake-"))
         shared = context.getCheckpointDir()
@@ -66,13 +78,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def measure(rows: DataFrame, /, **aggregates: Column) -> dict[str, Any]:
+    """Evaluate small, named aggregates in one stage. It reads all columns, so select them first."""
+    rows, observed = _observing(rows, aggregates)
+    rows.write.format("noop").mode("append").save()
+    return observed.get
+
+
 def materialize_and_measure(
-    rows: DataFrame, label: str, /, **measures: Column
+    rows: DataFrame, label: str, /, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate the named aggregates in the same pass."""
+    rows, observed = _observing(rows, aggregates)
+    return materialize(rows, label), observed.get
+
+
+def _observing(rows: DataFrame, aggregates: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
     observed = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observed, *named), label), observed.get
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return rows.observe(observed, *named), observed
 
 
 def concurrently(

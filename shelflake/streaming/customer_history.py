@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.entities import CUSTOMERS, LOADED, UPDATED
 from shelflake.operators.history import version_sequences, with_periods
-from shelflake.operators.parts import into_parts, part_of, touched_parts
+from shelflake.operators.overlap import Overlap
 from shelflake.sources.lake import SNAPSHOTS, Lake
 from shelflake.streaming.runner import Batch, StreamJob
 
@@ -16,17 +16,16 @@ CUSTOMER_HISTORY = "customers_history"
 def customer_history_job(lake: Lake) -> StreamJob:
     """Keep every dated version of every customer. A late one shortens the period it falls into.
 
-    Periods are derived again for the parts that a batch touches; all other parts stay.
+    Periods are derived again only where a batch overlaps the stored history.
     """
     key = CUSTOMERS.key
 
     def apply(batch: Batch, _: str) -> None:
-        table, versions = lake.table(SNAPSHOTS, CUSTOMER_HISTORY), batch[CUSTOMERS]
-        parts = touched_parts(versions, key)
-        if table.exists:
-            versions = versions.unionByName(table.read(parts).select(*CUSTOMERS.feed_columns))
-        history = with_periods(version_sequences(versions, key))
-        table.replace_parts(parts, into_parts(history, part_of(key), parts))
+        versions = batch[CUSTOMERS]
+        overlap = Overlap.of(lake.table(SNAPSHOTS, CUSTOMER_HISTORY), versions, key)
+        if overlap.contested is not None:
+            versions = versions.unionByName(overlap.contested.select(*CUSTOMERS.feed_columns))
+        overlap.replace(with_periods(version_sequences(versions, key)))
 
     return StreamJob(CUSTOMER_HISTORY, lake, [CUSTOMERS], apply)
 

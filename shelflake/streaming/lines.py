@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelflake.entities import LOADED, ORDER_ITEMS, PRODUCTS
 from shelflake.functions.times import date_of
 from shelflake.operators.joins import skew_join
-from shelflake.operators.parts import into_parts, part_of, touched_parts
+from shelflake.operators.overlap import Overlap
 from shelflake.session import concurrently, materialize
 from shelflake.sources.feeds import read_feed
 from shelflake.sources.lake import BRONZE, QUARANTINE, Lake
@@ -30,19 +30,17 @@ _FAULTS = {
 def line_versions_job(lake: Lake) -> StreamJob:
     """Append each different version of a line exactly once, however often or late it comes again.
 
-    A batch is compared with the stored parts that its ids fall into, so nothing has to expire.
+    A batch is compared with the stored versions of its ids, so nothing has to expire.
     """
-    key, columns = ORDER_ITEMS.key, ORDER_ITEMS.source_columns
+    columns = ORDER_ITEMS.source_columns
 
     def apply(batch: Batch, _: str) -> None:
-        table = lake.table(BRONZE, LINE_VERSIONS)
-        parts = touched_parts(batch[ORDER_ITEMS], key)
-        versions = batch[ORDER_ITEMS].select(*columns).distinct()
-        if table.exists:
-            stored = table.read(parts)
-            same_version = [versions[name].eqNullSafe(stored[name]) for name in columns]
-            versions = versions.join(stored, same_version, "left_anti")
-        table.append(into_parts(versions, part_of(key), parts))
+        rows = batch[ORDER_ITEMS].select(*columns, F.lit(False).alias("stored"))
+        overlap = Overlap.of(lake.table(BRONZE, LINE_VERSIONS), rows, ORDER_ITEMS.key)
+        if overlap.contested is not None:
+            rows = rows.unionByName(overlap.contested.withColumn("stored", F.lit(True)))
+        versions = rows.groupBy(*columns).agg(F.bool_or("stored").alias("stored"))
+        overlap.append(versions.where("NOT stored").drop("stored"))
 
     return StreamJob(LINE_VERSIONS, lake, [ORDER_ITEMS], apply)
 

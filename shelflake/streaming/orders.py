@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.entities import ORDER_ITEMS, ORDERS, PRODUCTS, Entity
+from shelflake.entities import ACTIVE, LOADED, ORDER_ITEMS, ORDERS, PRODUCTS, UPDATED, Entity
 from shelflake.functions.rows import all_filled, is_active
 from shelflake.functions.times import hour_of
 from shelflake.operators.joins import skew_join
 from shelflake.operators.parts import into_parts, part_of
 from shelflake.operators.totals import Totals
 from shelflake.operators.upsert import Changes, upsert
-from shelflake.session import concurrently, materialize, materialize_and_measure
+from shelflake.session import concurrently, materialize, materialize_and_measure, measure
 from shelflake.sources.feeds import read_current
 from shelflake.sources.lake import GOLD, SILVER, Lake
 from shelflake.sources.tables import Table
@@ -22,7 +24,8 @@ LIVE_ORDERS = "orders_live"
 HOURLY_SALES = "hourly_sales"
 ORDER_LINES = "order_lines"
 
-_LINE_COLUMNS = ("order_item_id", "order_id", "product_id", "quantity", "line_amount")
+_SALE_COLUMNS = ("order_timestamp", "payment_method", "total_amount", ACTIVE)
+_LINE_COLUMNS = ("order_id", "product_id", "quantity", "line_amount")
 _ORDER_COLUMNS = ("customer_id", "store_id", "order_timestamp", "order_status")
 
 
@@ -46,7 +49,7 @@ def hourly_sales_job(lake: Lake) -> StreamJob:
     )
 
     def apply(batch: Batch, _: str) -> None:
-        orders = _keep_current(lake, HOURLY_SALES, ORDERS, batch)
+        orders = _keep_current(lake, HOURLY_SALES, batch, ORDERS, _SALE_COLUMNS)
         totals.catch_up(lake.table(GOLD, HOURLY_SALES), orders, ORDERS.key)
 
     return StreamJob(HOURLY_SALES, lake, [ORDERS], apply)
@@ -57,21 +60,22 @@ def order_lines_job(lake: Lake, products: DataFrame) -> StreamJob:
 
     A line that comes before its order waits for it, and a change on either side updates the row.
     """
-    entities = [ORDERS, ORDER_ITEMS]
+    sides = {ORDERS: _ORDER_COLUMNS, ORDER_ITEMS: _LINE_COLUMNS}
     categories = materialize(products.select("product_id", "category"), "categories")
 
     def apply(batch: Batch, _: str) -> None:
         orders, lines = concurrently(
-            lake.spark, lambda entity: _keep_current(lake, ORDER_LINES, entity, batch), entities
+            lake.spark, lambda side: _keep_current(lake, ORDER_LINES, batch, *side), sides.items()
         )
         _join_changes(lake.table(GOLD, ORDER_LINES), orders, lines, categories)
 
-    return StreamJob(ORDER_LINES, lake, entities, apply)
+    return StreamJob(ORDER_LINES, lake, list(sides), apply)
 
 
-def _keep_current(lake: Lake, job: str, entity: Entity, batch: Batch) -> Table:
-    """Each job upserts into a table of its own, so that no table has two writers."""
-    return upsert(lake.table(SILVER, f"{job}_{entity.name}"), batch[entity], entity.key)
+def _keep_current(lake: Lake, job: str, batch: Batch, entity: Entity, columns: Sequence[str]) -> Table:
+    """Each job upserts the columns it needs into a table of its own, so none has two writers."""
+    rows = batch[entity].select(entity.key, *columns, UPDATED, LOADED)
+    return upsert(lake.table(SILVER, f"{job}_{entity.name}"), rows, entity.key)
 
 
 def _join_changes(joined: Table, orders: Table, lines: Table, categories: DataFrame) -> None:
@@ -85,7 +89,7 @@ def _join_changes(joined: Table, orders: Table, lines: Table, categories: DataFr
     if joined.exists:
         due = due.unionByName(_lines_of(order_changes.added(), line_changes.unchanged()))
     due, parts = materialize_and_measure(
-        due.select(*_LINE_COLUMNS),
+        due.select(ORDER_ITEMS.key, *_LINE_COLUMNS),
         "due-lines",
         lines=F.collect_set(part_of(ORDER_ITEMS.key)),
         orders=F.collect_set(part_of(ORDERS.key)),
@@ -93,7 +97,7 @@ def _join_changes(joined: Table, orders: Table, lines: Table, categories: DataFr
 
     rows = skew_join(due, orders.read(parts["orders"]), "order_id")
     rows = skew_join(rows, categories, "product_id", "left")
-    rows = rows.select(*_LINE_COLUMNS, *_ORDER_COLUMNS, "category")
+    rows = rows.select(ORDER_ITEMS.key, *_LINE_COLUMNS, *_ORDER_COLUMNS, "category")
     if joined.exists:
         rows = rows.unionByName(joined.read(parts["lines"]).join(due, ORDER_ITEMS.key, "left_anti"))
     joined.replace_parts(
@@ -106,8 +110,10 @@ def _join_changes(joined: Table, orders: Table, lines: Table, categories: DataFr
 
 def _lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Changed orders are mostly recent, so their id range lets Parquet skip most files of lines."""
-    first, last = orders.agg(F.min("order_id"), F.max("order_id")).first()
-    return skew_join(lines.where(F.col("order_id").between(first, last)), orders, "order_id", "semi")
+    ids = orders.select("order_id")
+    span = measure(ids, first=F.min("order_id"), last=F.max("order_id"))
+    nearby = lines.where(F.col("order_id").between(span["first"], span["last"]))
+    return skew_join(nearby, ids, "order_id", "left_semi")
 
 
 def stream_silver_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
