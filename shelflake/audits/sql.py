@@ -13,8 +13,9 @@ from shelflake.entities import (
     RELATIONSHIPS,
     STORES,
     TEXT_LIMITS,
+    Entity,
 )
-from shelflake.sql import hours, money, newest, union, with_current, with_runs
+from shelflake.sql import hours, money, newest, union, versions, with_current, with_runs
 
 # Sources
 
@@ -195,6 +196,41 @@ RANGE_VIOLATIONS_SQL = with_current() + union(
     for e, column in ((PRODUCTS, "price"), (ORDER_ITEMS, "line_amount"))
 )
 
+# Revisions
+
+
+def _changed_columns(entity: Entity) -> str:
+    return ", ".join(f"if(a.{c} IS DISTINCT FROM z.{c}, '{c}', NULL)" for c in entity.source_columns)
+
+
+SILENT_EDITS_SQL = union(
+    f"""FROM (
+        SELECT '{e.feed_name}' AS table_name, {e.key} AS entity_id, updated_timestamp,
+               a.loaded_at AS first_loaded_at, z.loaded_at AS last_loaded_at,
+               concat_ws(',', {_changed_columns(e)}) AS changed_columns
+        FROM {e.feed_name} a JOIN {versions(e)} z USING ({e.key}, updated_timestamp)
+        QUALIFY row_number() OVER (PARTITION BY {e.key}, updated_timestamp ORDER BY a.loaded_at) = 1)
+    WHERE length(changed_columns) > 0"""
+    for e in ENTITIES
+)
+
+SALES_RESTATEMENTS_SQL = f"""{with_current()},
+months AS (SELECT DISTINCT order_id, date_trunc('month', order_timestamp) AS closed FROM raw_orders),
+at_close AS (
+    SELECT * FROM months JOIN raw_orders USING (order_id)
+    WHERE date_trunc('month', loaded_at) <= closed
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, closed ORDER BY updated_timestamp DESC NULLS LAST, loaded_at DESC) = 1)
+SELECT store_id, date_trunc('month', order_timestamp)::DATE AS order_month,
+       count(closed) AS closing_orders, {money("if(closed NOTNULL, total_amount, 0)")} AS closing_sales,
+       count(*) - count(closed) AS current_orders,
+       {money("if(closed ISNULL, total_amount, 0)")} AS current_sales,
+       (current_sales - closing_sales)::DECIMAL(22, 2) AS restated_by
+FROM (FROM at_close WHERE closed = date_trunc('month', order_timestamp) UNION ALL BY NAME FROM orders_t)
+WHERE is_active = 'Y' AND order_timestamp IS NOT NULL
+GROUP BY store_id, order_month
+HAVING restated_by != 0 OR closing_orders != current_orders"""
+
 # Inspection
 
 PREVIEW_ORDER_ITEMS_SQL = f"{with_current()} FROM order_items_t ORDER BY order_item_id LIMIT 30"

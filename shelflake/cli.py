@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from shelflake.entities import ENTITIES, LOADED, UPDATED, Entity
+from shelflake.entities import ENTITIES, LOADED, PRODUCTS, UPDATED, Entity
 from shelflake.operators.checks import Severity
 from shelflake.operators.upsert import OnNewColumn
 from shelflake.plans.bronze import Source
@@ -21,18 +22,32 @@ from shelflake.plans.daily import DailyRun, GateClosed
 from shelflake.plans.quality import LAYER_CHECKS, describe_failures, run_checks
 from shelflake.plans.silver import SilverPolicy, repair_silver
 from shelflake.plans.wide_refresh import refresh_wide
+from shelflake.reports import reports
 from shelflake.runs import Run
 from shelflake.session import build_session
 from shelflake.sources.database import DatabaseSource
 from shelflake.sources.extracts import read_extract_files
 from shelflake.sources.feeds import FeedSource
 from shelflake.sources.lake import LAYERS, Lake
+from shelflake.sources.views import create_session_views, publish_views
+from shelflake.streaming.customer_history import customer_history_job
+from shelflake.streaming.lines import line_checks_job, line_versions_job
+from shelflake.streaming.orders import hourly_sales_job, live_orders_job, order_lines_job
+from shelflake.streaming.runner import StreamJob
 
 logger = logging.getLogger(__name__)
 
 Command = Callable[[Lake, argparse.Namespace], None]
 
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
+_STREAMS: dict[str, Callable[[Lake], StreamJob]] = {
+    "live-orders": live_orders_job,
+    "hourly-sales": hourly_sales_job,
+    "order-lines": lambda lake: order_lines_job(lake, lake.silver(PRODUCTS).read()),
+    "customer-history": customer_history_job,
+    "line-versions": line_versions_job,
+    "line-checks": lambda lake: line_checks_job(lake, lake.silver(PRODUCTS).read()),
+}
 _SHOWN_ROWS = 100
 
 
@@ -94,14 +109,31 @@ def _tables(lake: Lake, _: argparse.Namespace) -> None:
     _show(inventory(lake, places).orderBy("layer", "table_name"))
 
 
+def _publish(lake: Lake, _: argparse.Namespace) -> None:
+    """Register the tables as they stand in Spark's catalog, as one database of views per layer."""
+    publish_views(lake)
+
+
 def _sql(lake: Lake, options: argparse.Namespace) -> None:
     """Run a Spark SQL query on the lake's tables, and show its first rows or write them all."""
-    lake.create_views()
-    rows = lake.spark.sql(options.query)
-    if options.output:
-        rows.write.parquet(options.output)
+    create_session_views(lake)
+    if options.publish:
+        publish_views(lake)
+    _show(lake.spark.sql(options.query), options.output)
+
+
+def _report(lake: Lake, options: argparse.Namespace) -> None:
+    """Run a ready-made audit, report or model on the lake's bronze layer, or list them all."""
+    if options.name:
+        _show(reports()[options.name](lake.spark, lake.root), options.output)
     else:
-        _show(rows)
+        for name, report in reports().items():
+            print(f"{name}: {inspect.getdoc(report).splitlines()[0]}")
+
+
+def _stream(lake: Lake, options: argparse.Namespace) -> None:
+    """Follow an inbox of Parquet files with one of the streaming jobs."""
+    _STREAMS[options.job](lake).start(options.inbox, options.every).awaitTermination()
 
 
 def _expired(lake: Lake, options: argparse.Namespace) -> None:
@@ -131,8 +163,11 @@ def _entity(options: argparse.Namespace) -> Entity:
     return _ENTITIES[options.entity]
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(_SHOWN_ROWS, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -174,10 +209,19 @@ def _parser() -> argparse.ArgumentParser:
     command("repair", _repair).add_argument("entity", choices=_ENTITIES)
     command("refresh-wide", _refresh_wide)
     command("tables", _tables)
+    command("publish", _publish)
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("inbox", help="a folder with one subfolder of Parquet files per entity")
+    stream.add_argument("--every", help="such as '10 minutes' (default: catch up once, then stop)")
 
-    sql = command("sql", _sql)
+    sql, report = command("sql", _sql), command("report", _report)
     sql.add_argument("query")
-    sql.add_argument("--output", help="a new folder for the result, as Parquet")
+    sql.add_argument("--publish", action="store_true", help="publish first, to use layer.table names")
+    report.add_argument("name", nargs="?", choices=reports(), metavar="NAME")
+    for query in (sql, report):
+        query.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
     command("expired", _expired).add_argument("--keep-versions", type=int, default=30)
     return parser

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.rows import total
+from shelflake.functions.times import moment
 from shelflake.operators.frames import union_all
+from shelflake.operators.history import OPEN_END
 from shelflake.operators.versions import repeated
 
 Tables = Mapping[str, DataFrame]
@@ -109,6 +111,31 @@ def relationships(table: str, column: str, *, to: str, key: str | None = None) -
     return QueryCheck(table, column, "relationships", orphans, weight="row_count")
 
 
+def unbroken_periods(table: str, key: str) -> QueryCheck:
+    """Each id's versions follow on from each other and end in one open version; an id counts once.
+
+    Then every time is as often a start as an end, but for the first start and the open end. That
+    takes two sums and no sort, however long an id's history is.
+    """
+
+    def broken_ids(tables: Tables) -> DataFrame:
+        bounds = F.stack(F.lit(2), "valid_from", F.lit(1), "valid_to", F.lit(-1))
+        return (
+            tables[table]
+            .select(key, bounds.alias("time", "step"))
+            .groupBy(key, "time")
+            .agg(F.sum("step").alias("net"))
+            .groupBy(key)
+            .agg(
+                F.sum(F.abs("net")).alias("loose_ends"),
+                total(F.when(F.col("time") == moment(OPEN_END), -F.col("net"))).alias("open_versions"),
+            )
+            .where("loose_ends != 2 OR open_versions != 1")
+        )
+
+    return QueryCheck(table, key, "unbroken_periods", broken_ids)
+
+
 def check_report(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """Run all checks in one Spark job. The row checks of a table share a single scan.
 

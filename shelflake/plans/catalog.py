@@ -15,16 +15,16 @@ from shelflake.entities import DIMENSIONS, ENTITIES, ORDER_ITEMS, ORDERS, Entity
 from shelflake.functions.rows import or_zero
 from shelflake.operators.frames import from_records, union_all
 from shelflake.plans import gold
-from shelflake.plans.csv_loads import extract_table
 from shelflake.plans.milestones import ORDER_MILESTONES, order_milestones
-from shelflake.plans.silver import BY_CHANGE, SilverPolicy, update_silver
+from shelflake.plans.silver import BY_CHANGE, SilverPolicy, catch_up_silver, update_silver
 from shelflake.plans.snapshots import take_snapshot
 from shelflake.plans.store_sales import STORE_SALES, update_store_sales
+from shelflake.plans.versioned_sales import VERSIONED_SALES, versioned_sales
 from shelflake.plans.wide import WIDE_TABLE, build_wide
 from shelflake.runs import YEAR_RUNS, Run
 from shelflake.session import concurrently
 from shelflake.sources.feeds import read_feed
-from shelflake.sources.lake import BRONZE, GOLD, SILVER, SNAPSHOTS, WIDE, Lake
+from shelflake.sources.lake import GOLD, SILVER, SNAPSHOTS, WIDE, Lake, deliveries_in
 from shelflake.sources.tables import Table
 
 # A table reads only earlier layers, so this is also the order of dependencies.
@@ -71,26 +71,22 @@ class Build:
             concurrently(self.lake.spark, lambda model: model.write(self), of_layer)
 
     def bronze(self, entity: Entity) -> DataFrame:
-        """The entity's deliveries, from syncs and from CSV extracts."""
+        """All of the entity's deliveries."""
         if self.deliveries:
             return self.deliveries(entity)
-        synced, extracts = self.lake.table(BRONZE, entity.name), extract_table(self.lake, entity)
-        loaded = [table for table in (synced, extracts) if table.exists] or [synced]
-        return union_all((t.read() for t in loaded), fill_missing=True).select(*entity.feed_columns)
-
-    def silver(self, entity: Entity) -> Table:
-        return self.lake.table(SILVER, entity.silver_name)
+        return deliveries_in(self.lake.bronze(entity), entity)
 
     def wide(self) -> Table:
+        """The wide table as it stands."""
         return self.lake.table(WIDE, WIDE_TABLE)
 
 
 def _silver_model(entity: Entity) -> Model:
     def write(build: Build) -> Table:
-        bronze = build.bronze(entity)
-        return update_silver(
-            build.lake, entity, bronze, build.at, build.policy, full_refresh=build.full_refresh
-        )
+        settings = {"at": build.at, "policy": build.policy, "full_refresh": build.full_refresh}
+        if build.deliveries:
+            return update_silver(build.lake, entity, build.deliveries(entity), **settings)
+        return catch_up_silver(build.lake, entity, **settings)
 
     return Model(SILVER, entity.silver_name, write)
 
@@ -107,11 +103,11 @@ def _snapshot_model(entity: Entity) -> Model:
 
 
 def _dimension(entity: Entity, build: Build) -> DataFrame:
-    return gold.dimension(build.silver(entity).read(), entity, build.at)
+    return gold.dimension(build.lake.silver(entity).read(), entity, build.at)
 
 
 def _line_facts(build: Build) -> DataFrame:
-    return gold.line_facts(build.silver(ORDER_ITEMS).read(), build.at)
+    return gold.line_facts(build.lake.silver(ORDER_ITEMS).read(), build.at)
 
 
 def _order_facts(build: Build) -> DataFrame:
@@ -119,14 +115,19 @@ def _order_facts(build: Build) -> DataFrame:
 
 
 def _order_attributes(build: Build) -> DataFrame:
-    return gold.order_attributes(gold.orders_in_wide(build.wide(), build.silver(ORDERS)), build.at)
+    orders = gold.orders_in_wide(build.wide(), build.lake.silver(ORDERS))
+    return gold.order_attributes(orders, build.at)
 
 
 def _clean_order_facts(build: Build) -> DataFrame:
-    orders, lines = build.silver(ORDERS).read(), build.silver(ORDER_ITEMS).read()
+    orders, lines = (build.lake.silver(entity).read() for entity in (ORDERS, ORDER_ITEMS))
     return gold.clean_order_facts(orders, lines, build.at)
 
 
+def _versioned_sales(build: Build) -> DataFrame:
+    return versioned_sales({entity: build.bronze(entity) for entity in ENTITIES})
+
+
 MODELS = (
     *map(_silver_model, ENTITIES),
     Model(WIDE, WIDE_TABLE, lambda build: build_wide(build.lake, build.at)),
@@ -141,6 +142,7 @@ MODELS = (
 ON_REQUEST = (
     _gold_model(gold.CLEAN_ORDER_FACTS, _clean_order_facts),
     _gold_model(ORDER_MILESTONES, lambda build: order_milestones(build.bronze(ORDERS))),
+    _gold_model(VERSIONED_SALES, _versioned_sales),
     Model(GOLD, STORE_SALES, lambda build: update_store_sales(build.lake, build.at)),
 )
 

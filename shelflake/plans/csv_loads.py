@@ -12,7 +12,7 @@ from shelflake.entities import EMPLOYEES, LOADED, STORES, Entity
 from shelflake.functions.times import moment
 from shelflake.runs import YEAR_END
 from shelflake.sources.extracts import LINE_COLUMNS, parse_lines, read_landed_lines
-from shelflake.sources.lake import BRONZE, QUARANTINE, Lake
+from shelflake.sources.lake import QUARANTINE, Lake
 from shelflake.sources.tables import Table
 
 
@@ -24,11 +24,6 @@ class CsvLoad:
     quarantine: Table
 
 
-def extract_table(lake: Lake, entity: Entity) -> Table:
-    """The bronze table that holds the entity's records from CSV extracts."""
-    return lake.table(BRONZE, f"{entity.name}_csv")
-
-
 def load_extract(lake: Lake, entity: Entity, lines: DataFrame, at: datetime) -> CsvLoad:
     """Append good lines to bronze as typed records, and bad ones, with the reason, to quarantine.
 
@@ -39,7 +34,7 @@ def load_extract(lake: Lake, entity: Entity, lines: DataFrame, at: datetime) ->
     rejects = parsed.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason", LOADED)
     try:
         return CsvLoad(
-            extract_table(lake, entity).append_once(records, batch=str(at)),
+            lake.extracts(entity).append_once(records, batch=str(at)),
             lake.table(QUARANTINE, f"{entity.name}_bad_lines").append_once(rejects, batch=str(at)),
         )
     finally:

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelflake.entities import DIMENSIONS, EMPLOYEES, ORDER_ITEMS, ORDERS, PRODUCTS
+from shelflake.entities import DIMENSIONS, EMPLOYEES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
 from shelflake.functions.times import moment
 from shelflake.operators.checks import (
     Check,
@@ -22,6 +22,7 @@ from shelflake.operators.checks import (
     holds,
     not_null,
     relationships,
+    unbroken_periods,
     unique,
 )
 from shelflake.operators.frames import from_records
@@ -29,10 +30,12 @@ from shelflake.operators.versions import repeated
 from shelflake.plans.catalog import Build, select_models
 from shelflake.plans.gold import FACT_KEYS, LINE_FACTS, dimension, line_facts
 from shelflake.plans.silver import SilverPolicy, stamped
+from shelflake.plans.snapshots import snapshot_after
 from shelflake.plans.wide import WIDE_KEY, WIDE_TABLE, wide_rows_from_feeds
 from shelflake.runs import YEAR_END, YEAR_RUNS
+from shelflake.session import concurrently
 from shelflake.sources.feeds import read_current, read_feed
-from shelflake.sources.lake import AUDIT, GOLD, SILVER, WIDE, Lake
+from shelflake.sources.lake import AUDIT, GOLD, SILVER, SNAPSHOTS, WIDE, Lake
 
 logger = logging.getLogger(__name__)
 
@@ -77,7 +80,18 @@ GOLD_CHECKS = tuple(
     )
 )
 
-LAYER_CHECKS = {SILVER: SILVER_CHECKS, WIDE: WIDE_CHECKS, GOLD: GOLD_CHECKS}
+# History can't be rebuilt from silver, so check it after restoring or editing a snapshot.
+SNAPSHOT_CHECKS = tuple(
+    check
+    for entity in DIMENSIONS
+    for check in (
+        unbroken_periods(entity.snapshot_name, entity.key),
+        holds(entity.snapshot_name, "valid_to", "after_start", "valid_to > valid_from"),
+        dataclasses.replace(not_null(entity.snapshot_name, "valid_from"), severity=Severity.WARN),
+    )
+)
+
+LAYER_CHECKS = {SILVER: SILVER_CHECKS, WIDE: WIDE_CHECKS, GOLD: GOLD_CHECKS, SNAPSHOTS: SNAPSHOT_CHECKS}
 
 
 def run_checks(
@@ -128,7 +142,7 @@ def silver_orders_plain_first_build(spark: SparkSession, feed_dir: str) -> DataF
         build = Build.from_feeds(lake, feed_dir, run, policy=policy)
         build.run(select_models(names=[ORDERS.silver_name]))
     run_checks(lake, SILVER, YEAR_END.at, [UNIQUE_ORDERS])
-    return lake.table(SILVER, ORDERS.silver_name).read()
+    return lake.silver(ORDERS).read()
 
 
 def wide_null_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -151,3 +165,13 @@ def gold_check_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     }
     gold[LINE_FACTS] = line_facts(stamped(read_current(spark, feed_dir, ORDER_ITEMS), at), at)
     return check_report(GOLD_CHECKS, gold).drop("severity", "rows_checked")
+
+
+def snapshot_check_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Whether the year's snapshots are safe to join by time: no gaps, overlaps or undated starts."""
+
+    def history(entity: Entity) -> tuple[str, DataFrame]:
+        versions = snapshot_after(read_feed(spark, feed_dir, entity), entity.key, YEAR_RUNS)
+        return entity.snapshot_name, versions
+
+    return check_report(SNAPSHOT_CHECKS, dict(concurrently(spark, history, DIMENSIONS))).drop("severity")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from shelflake.operators.versions import latest
 from shelflake.runs import DAYS_AFTER_YEAR_END, NO_CURSOR, YEAR_RUNS
 from shelflake.session import materialize
 from shelflake.sources.feeds import read_feed
-from shelflake.sources.lake import SILVER, Lake
+from shelflake.sources.lake import Lake, deliveries_in
 from shelflake.sources.tables import Table
 
 
@@ -64,13 +65,14 @@ def update_silver(
     policy: SilverPolicy = BY_CHANGE,
     *,
     full_refresh: bool = False,
+    **state: Any,
 ) -> Table:
     """Upsert the bronze rows beyond the stored cursor; the first run or a full refresh takes all.
 
     Nothing is deleted, and an older version never replaces a newer one. The cursor is a literal, so
     Parquet skips the bronze files that lie wholly behind it.
     """
-    table = lake.table(SILVER, entity.silver_name)
+    table = lake.silver(entity)
     if full_refresh:
         table = table.emptied()
     mark = f"greatest_{policy.cursor}"
@@ -86,16 +88,38 @@ def update_silver(
         on_new_column=policy.on_new_column,
         progress=F.greatest(F.max(policy.cursor), moment(cursor)).cast("string").alias(mark),
         built_at=str(at),
+        **state,
     )
 
 
+def catch_up_silver(
+    lake: Lake,
+    entity: Entity,
+    at: datetime,
+    policy: SilverPolicy = BY_CHANGE,
+    *,
+    full_refresh: bool = False,
+) -> Table:
+    """Update silver from the lake's own bronze layer.
+
+    All that earlier runs have read lies behind the cursor. Unless this run looks back there, it
+    doesn't even list those files, so its cost doesn't grow with the age of the lake.
+    """
+    mark = f"bronze_read_by_{policy.cursor}"
+    read = {} if full_refresh or policy.lookback else lake.silver(entity).state.get(mark, {})
+    bronze = lake.bronze(entity)
+    unread = deliveries_in([table.since(read.get(table.name, 0)) for table in bronze], entity)
+    state = {mark: {table.name: table.version for table in bronze}}
+    return update_silver(lake, entity, unread, at, policy, full_refresh=full_refresh, **state)
+
+
 def repair_silver(lake: Lake, entity: Entity, bronze: DataFrame, at: datetime) -> Table:
     """Upsert the current bronze rows that silver lacks, and leave its cursor where it is.
 
     This gives the values of a full refresh, but compares only ids and times, rewrites only the
     parts that were wrong, and lets later tables catch up from these changes alone.
     """
-    table, delivery = lake.table(SILVER, entity.silver_name), [entity.key, LOADED]
+    table, delivery = lake.silver(entity), [entity.key, LOADED]
     current = latest(bronze, entity.key).select(*delivery)
     missed = materialize(current.join(table.read(), delivery, "left_anti"), "missed-deliveries")
     rows = materialize(bronze.join(missed, delivery, "left_semi"), "missed-rows")

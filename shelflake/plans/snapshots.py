@@ -25,7 +25,7 @@ from shelflake.operators.versions import first_per_group, newest_first
 from shelflake.plans.silver import update_silver
 from shelflake.runs import NO_CURSOR, YEAR_END, YEAR_RUNS, Run
 from shelflake.sources.feeds import read_feed
-from shelflake.sources.lake import SILVER, SNAPSHOTS, Lake
+from shelflake.sources.lake import SNAPSHOTS, Lake
 from shelflake.sources.tables import Table
 
 
@@ -35,8 +35,7 @@ def take_snapshot(lake: Lake, entity: Entity, at: datetime) -> Table:
     Silver holds only an id's latest row, so changes overtaken between two runs leave no version.
     """
     snapshot = lake.table(SNAPSHOTS, entity.snapshot_name)
-    silver = lake.table(SILVER, entity.silver_name)
-    return merge_snapshot(snapshot, silver, entity.key, built_at=str(at))
+    return merge_snapshot(snapshot, lake.silver(entity), entity.key, built_at=str(at))
 
 
 def with_taking_run(feed: DataFrame, runs: Sequence[Run]) -> DataFrame:

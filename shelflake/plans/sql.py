@@ -240,6 +240,16 @@ SELECT order_id, min(order_timestamp) AS placed_at, {_FIRST_TIMES},
        {hours("placed_at", "completed_at")} AS hours_to_complete
 FROM raw_orders GROUP BY order_id"""
 
+_VERSIONS_IN_FORCE = ", ".join(
+    f"""{side}.{e.key}, (SELECT max(updated_timestamp) FROM {e.feed_name} d
+        WHERE d.{e.key} = {side}.{e.key} AND d.updated_timestamp <= order_timestamp)
+    AS {e.singular}_valid_from"""
+    for side, e in (("o", CUSTOMERS), ("o", STORES), ("i", PRODUCTS))
+)
+FACT_SALES_BY_VERSION_SQL = f"""{with_current()}
+SELECT order_item_id, order_id, order_timestamp, {_VERSIONS_IN_FORCE}, quantity, line_amount
+FROM order_items_t i JOIN orders_t o USING (order_id)"""
+
 _GOLD_VIOLATIONS = (
     *((e, e.key, "unique", f"GROUP BY {e.key} HAVING count(*) > 1") for e in DIMENSIONS),
     *((e, e.key, "not_null", f"WHERE {e.key} IS NULL") for e in DIMENSIONS),
@@ -276,6 +286,20 @@ SNAPSHOT_STORES_SQL = snapshot(STORES)
 SNAPSHOT_PRODUCTS_SQL = snapshot(PRODUCTS)
 SNAPSHOT_EMPLOYEES_SQL = snapshot(EMPLOYEES)
 
+SNAPSHOT_CHECK_REPORT_SQL = union(
+    f"""SELECT '{e.snapshot_name}' AS table_name, '{column}' AS column_name, '{check}' AS check_name,
+        count(*) AS rows_checked, {counted} AS violations, if(violations = 0, 'pass', 'fail') AS status
+    FROM (SELECT *, lead(valid_from, 1, {OPEN_END})
+                        OVER (PARTITION BY {e.key} ORDER BY valid_from NULLS FIRST) AS next_start
+          FROM ({snapshot(e)}))"""
+    for e in DIMENSIONS
+    for column, check, counted in (
+        (e.key, "unbroken_periods", f"count(DISTINCT {e.key}) FILTER (valid_to != next_start)"),
+        ("valid_to", "after_start", "count(*) FILTER (valid_to <= valid_from)"),
+        ("valid_from", "not_null", "count(*) - count(valid_from)"),
+    )
+)
+
 PRODUCT_FULL_HISTORY_SQL = f"""
 SELECT product_id, (row_number() OVER w)::INTEGER AS version_no, product_name, category, brand,
        price, is_active, updated_timestamp AS valid_from,

@@ -35,7 +35,7 @@ from shelflake.operators.versions import latest
 from shelflake.plans.silver import stamped
 from shelflake.runs import YEAR_END
 from shelflake.sources.feeds import read_feed
-from shelflake.sources.lake import SILVER, WIDE, Lake
+from shelflake.sources.lake import WIDE, Lake
 from shelflake.sources.tables import Table
 
 WIDE_TABLE = "obt_b"
@@ -112,7 +112,7 @@ def _busy_stores(orders: DataFrame, hot: HotReferences) -> HotKeys:
 
 def silver_tables(lake: Lake) -> dict[Entity, Table]:
     """The six inputs of the wide table, as they stand now."""
-    return {entity: lake.table(SILVER, entity.silver_name) for entity in ENTITIES}
+    return {entity: lake.silver(entity) for entity in ENTITIES}
 
 
 def versions_of(silver: Mapping[Entity, Table]) -> dict[str, int]:

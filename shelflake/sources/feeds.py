@@ -10,16 +10,28 @@ from shelflake.entities import LOADED, Entity
 from shelflake.operators.versions import latest
 from shelflake.runs import Run
 from shelflake.session import prepare
+from shelflake.sources.files import Folder
+from shelflake.sources.lake import BRONZE, Lake, deliveries_in
 from shelflake.sources.tables import require_columns
 
 
 def feed_path(feed_dir: str, entity: Entity) -> str:
     """Where the entity's feed lies; this may be a file or a folder of files."""
-    return f"{feed_dir}/{entity.feed_name}.parquet"
+    return f"{feed_dir}/{_feed_file(entity)}"
+
+
+def _feed_file(entity: Entity) -> str:
+    return f"{entity.feed_name}.parquet"
 
 
 def read_feed(spark: SparkSession, feed_dir: str, entity: Entity) -> DataFrame:
-    """Every delivered row of the entity, with its declared schema."""
+    """Every delivered row of the entity, with its declared schema.
+
+    `feed_dir` may also be the root of a lake, whose bronze layer then stands in for the feeds.
+    """
+    folder = Folder(spark, feed_dir)
+    if folder.exists(BRONZE) and not folder.exists(_feed_file(entity)):
+        return deliveries_in(Lake(spark, feed_dir).bronze(entity), entity)
     return prepare(spark).read.schema(entity.feed_schema).parquet(feed_path(feed_dir, entity))
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from shelflake.entities import Entity
+from shelflake.operators.frames import union_all
 from shelflake.session import prepare, scratch_dir
 from shelflake.sources.files import Folder
 from shelflake.sources.tables import Table
@@ -48,8 +50,20 @@ class Lake:
         names = sorted(folder.names_in(layer)) if folder.exists(layer) else []
         return [table for name in names if (table := self.table(layer, name)).exists]
 
-    def create_views(self) -> None:
-        """Make every built table available to `spark.sql` under its name."""
-        for layer in LAYERS:
-            for table in self.tables(layer):
-                table.read().createOrReplaceTempView(table.name)
+    def extracts(self, entity: Entity) -> Table:
+        """The bronze table that holds the entity's records from CSV extracts."""
+        return self.table(BRONZE, f"{entity.name}_csv")
+
+    def bronze(self, entity: Entity) -> list[Table]:
+        """The tables that hold the entity's deliveries: from syncs, from CSV extracts, or both."""
+        synced = self.table(BRONZE, entity.name)
+        return [table for table in (synced, self.extracts(entity)) if table.exists] or [synced]
+
+    def silver(self, entity: Entity) -> Table:
+        """The table with the entity's current rows."""
+        return self.table(SILVER, entity.silver_name)
+
+
+def deliveries_in(bronze: Iterable[Table], entity: Entity) -> DataFrame:
+    """The rows of the entity's bronze tables, with the columns of its feed."""
+    return union_all((table.read() for table in bronze), fill_missing=True).select(entity.feed_columns)

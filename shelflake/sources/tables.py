@@ -95,6 +95,12 @@ class Table:
         """This version without rows, schema or progress: the next write starts the table anew."""
         return dataclasses.replace(self, schema=None, folders={}, state={})
 
+    def since(self, version: int) -> Table:
+        """This version with only the folders that were written after an earlier one."""
+        earlier = self.as_of(version).folders
+        later = {folder: part for folder, part in self.folders.items() if folder not in earlier}
+        return dataclasses.replace(self, folders=later)
+
     def read(self, parts: Collection[int] | None = None, *, hidden: bool = False) -> DataFrame:
         """The rows, or those stored with `parts`. Columns starting with "_" are hidden."""
         if self.schema is None:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +16,7 @@ from shelflake.plans.bronze import sync, sync_all
 from shelflake.plans.catalog import Build, select_models
 from shelflake.plans.csv_loads import load_extract
 from shelflake.plans.restart import Stopped, stopping_at
+from shelflake.plans.silver import BY_DELIVERY, SilverPolicy, catch_up_silver
 from shelflake.runs import Run
 from shelflake.sources.database import DatabaseSource
 from shelflake.sources.extracts import read_extract_files
@@ -57,6 +60,32 @@ def test_a_table_keeps_the_cursor_that_it_started_with(lake, feed_dir):
         sync(lake, FeedSource(lake.spark, feed_dir, LOADED), STORES, SECOND)
 
 
+def test_silver_does_not_open_the_bronze_files_that_it_has_read(lake, feed_dir):
+    source = FeedSource(lake.spark, feed_dir)
+    first_files = sync(lake, source, STORES, FIRST).read().inputFiles()
+    catch_up_silver(lake, STORES, FIRST.at)
+    for file in first_files:
+        # Made-up damage, so that opening the file would fail the run.
+        Path(urlparse(file).path).write_text("not Parquet")
+    sync(lake, source, STORES, SECOND)
+    assert values(catch_up_silver(lake, STORES, SECOND.at).read(), "store_id") == bag((1,), (2,), (3,))
+
+
+@pytest.mark.parametrize(
+    ("settings", "stored"),
+    [
+        ({"policy": SilverPolicy(lookback=timedelta(days=11))}, 4),
+        ({"policy": BY_DELIVERY}, 5),
+        ({"full_refresh": True}, 5),
+    ],
+)
+def test_silver_reads_old_bronze_files_again_when_it_looks_back(lake, feed_dir, settings, stored):
+    for run in (FIRST, SECOND):
+        sync(lake, FeedSource(lake.spark, feed_dir), STORES, run)
+        catch_up_silver(lake, STORES, run.at)
+    assert catch_up_silver(lake, STORES, day(22), **settings).read().count() == stored
+
+
 def test_a_feed_that_lost_a_column_fails_the_sync(lake, feed_dir):
     path = feed_path(feed_dir, STORES)
     pq.write_table(pq.read_table(path).drop_columns("city"), path)

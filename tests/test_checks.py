@@ -15,8 +15,10 @@ from shelflake.operators.checks import (
     max_length,
     not_null,
     relationships,
+    unbroken_periods,
     unique,
 )
+from shelflake.operators.history import OPEN_END
 from shelflake.plans.freshness import FreshnessLimits
 from tests.support.rows import bag, day, frame, values
 
@@ -57,6 +59,23 @@ def test_every_check_counts_its_own_violations(spark):
     )
 
 
+def test_every_kind_of_broken_history_is_found(spark):
+    one, two, three = map(day, (1, 2, 3))
+    sound = {"single": [(one, OPEN_END)], "undated at first": [(None, one), (one, two), (two, OPEN_END)]}
+    broken = {
+        "gap": [(one, two), (three, OPEN_END)],
+        "overlap": [(one, three), (two, OPEN_END)],
+        "never open": [(one, two)],
+        "twice open": [(one, OPEN_END), (two, OPEN_END)],
+        "repeated": [(one, two), (one, two), (two, OPEN_END)],
+        "no end": [(one, None)],
+    }
+    rows = [(name, *period) for name, periods in (sound | broken).items() for period in periods]
+    history = frame(spark, "id string, valid_from timestamp_ntz, valid_to timestamp_ntz", rows)
+    found = unbroken_periods("history", "id").violations({"history": history})
+    assert values(found, "id") == bag(*((name,) for name in broken))
+
+
 def test_a_range_needs_a_bound():
     with pytest.raises(ValueError, match="at least one bound"):
         accepted_range("t", "c")

@@ -7,15 +7,16 @@ from decimal import Decimal
 import pytest
 
 from shelflake.cli import main
-from shelflake.entities import ORDERS, PRODUCTS
+from shelflake.entities import ORDER_ITEMS, ORDERS, PRODUCTS
 from shelflake.plans.catalog import MODELS, select_models
 from shelflake.plans.daily import RUN_LOG, DailyRun, GateClosed
 from shelflake.plans.quality import CHECK_LOG
 from shelflake.plans.restart import Stopped, stopping_at
 from shelflake.runs import Run
 from shelflake.sources.feeds import FeedSource
-from shelflake.sources.lake import AUDIT, GOLD, SILVER, SNAPSHOTS, WIDE, Lake
-from tests.support.rows import bag, day, delivery, values, write_feeds
+from shelflake.sources.lake import AUDIT, GOLD, QUARANTINE, SILVER, SNAPSHOTS, WIDE, Lake
+from shelflake.streaming.lines import FAILED_LINES
+from tests.support.rows import bag, day, delivery, feed, values, write_feeds
 from tests.support.shop import shop, together
 
 
@@ -75,13 +76,14 @@ def test_models_are_selected_by_layer_tag_or_name():
         select_models(tags=["dims"])
 
 
-class TestCommandLine:
-    @pytest.fixture(scope="class")
-    def shop_lake(self, spark, tmp_path_factory):
-        lake, feed_dir = Lake.scratch(spark), write_feeds(tmp_path_factory.mktemp("shop"), shop(0))
-        assert main(["--lake", lake.root, "--at", "2026-01-02", "daily", "--feeds", feed_dir]) == 0
-        return lake
+@pytest.fixture(scope="module")
+def shop_lake(spark, tmp_path_factory):
+    lake, feed_dir = Lake.scratch(spark), write_feeds(tmp_path_factory.mktemp("shop"), shop(0))
+    assert main(["--lake", lake.root, "--at", "2026-01-02", "daily", "--feeds", feed_dir]) == 0
+    return lake
+
 
+class TestCommandLine:
     @pytest.fixture
     def command(self, shop_lake, capsys):
         def run(*arguments):
@@ -97,9 +99,24 @@ class TestCommandLine:
         assert "|silver_b|obt_b|7|2026-01-0200:00:00|" in command("tables")
 
     def test_sql_reads_every_layer(self, command):
-        query = """SELECT (SELECT count(*) FROM orders), (SELECT count(*) FROM orders_t WHERE is_active = "Y"),
-            (SELECT count(*) FROM obt_b), (SELECT count(*) FROM eph_orders), count(*) FROM dim_stores_snapshot"""
-        assert "|3|3|7|3|2|" in command("sql", query)
+        tables = ["orders", 'orders_t WHERE is_active = "Y"', "obt_b", "eph_orders", "dim_stores_snapshot"]
+        counts = ", ".join(f"(SELECT count(*) FROM {table})" for table in tables)
+        assert "|3|3|7|3|2|" in command("sql", f"SELECT {counts}")
+
+    def test_published_tables_are_named_by_their_layer(self, command):
+        query = "SELECT count(*) FROM silver_b.obt_b JOIN gold.dim_stores USING (store_id)"
+        assert "|7|" in command("sql", "--publish", query)
+
+    def test_reports_are_listed_and_run_on_bronze(self, command, spark, tmp_path):
+        assert "\nitems_per_order:" in command("report")
+        command("report", "items_per_order", "--output", str(tmp_path / "items"))
+        assert values(spark.read.parquet(str(tmp_path / "items"))) == bag((1, 4, 2), (2, 2, 1), (3, 1, 1))
+
+    def test_a_stream_checks_lines_against_the_products_in_silver(self, command, shop_lake, tmp_path):
+        lines = [delivery(ORDER_ITEMS, key, 1, order_id=1, product_id=key) for key in (2, 3)]
+        feed(shop_lake.spark, ORDER_ITEMS, *lines).write.parquet(str(tmp_path / ORDER_ITEMS.name))
+        command("stream", "line-checks", str(tmp_path))
+        assert values(shop_lake.table(QUARANTINE, FAILED_LINES).read(), "product_id") == bag((3,))
 
     def test_a_rebuild_touches_only_its_selection_and_expires_old_folders(self, command, shop_lake):
         before = versions(shop_lake, SILVER, WIDE, GOLD)

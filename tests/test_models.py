@@ -129,6 +129,11 @@ class TestRecommendations:
         found = recommend(frame(spark, "customer_id bigint, product_id bigint", rows), 1)
         assert values(found.where("customer_id = 0"), "product_id") == {(suggested,): 1}
 
+    def test_someone_who_owns_nearly_everything_gets_the_rest(self, spark):
+        walk_in = [(1, product) for product in range(2500)]
+        rows = frame(spark, "customer_id bigint, product_id bigint", [*walk_in, (2, 2500), (2, 2501)])
+        assert set(values(recommend(rows, 10).where("customer_id = 1"))) == {(1, 1, 2500), (1, 2, 2501)}
+
     def test_they_beat_the_bestsellers_on_later_purchases(self, spark, full_year_feeds):
         bought, later = (self.purchases(full_year_feeds, f"{sign} '2026-10-01'") for sign in ("<", ">="))
         suggested = self.checked_suggestions(product_recommendations(spark, full_year_feeds), bought)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import importlib
-import pkgutil
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
@@ -13,7 +13,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflake import analytics, audits, plans, streaming
+from shelflake.reports import queries_in
 from tests.support.compare import assert_matches_sql
+from tests.support.plans import plan_of
 
 # The fixtures with the session and the feeds of each case.
 CASES = {
@@ -22,6 +24,8 @@ CASES = {
     "empty": ("spark", "empty_feeds"),
 }
 
+UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
+
 
 class Query(NamedTuple):
     run: Callable[[SparkSession, str], DataFrame]
@@ -31,12 +35,10 @@ class Query(NamedTuple):
 def stated_queries() -> Iterator[Query]:
     """A package's statement `SOME_NAME_SQL` belongs to its function `some_name`."""
     for package in (plans, audits, analytics, streaming):
-        members = {}
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members.update(vars(importlib.import_module(module.name)))
-        for name, statement in members.items():
+        queries = queries_in(package)
+        for name, statement in vars(importlib.import_module(f"{package.__name__}.sql")).items():
             if name.endswith("_SQL"):
-                yield Query(members[name.removesuffix("_SQL").lower()], statement)
+                yield Query(queries[name.removesuffix("_SQL").lower()], statement)
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +46,9 @@ def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, Query],
     """The selected queries, started side by side: on so few rows, each one mostly waits."""
 
     def result(query: Query, session: SparkSession, feed_dir: str) -> pa.Table:
-        return query.run(session, feed_dir).toArrow()
+        rows = query.run(session, feed_dir)
+        assert UNSCALABLE_STEPS.findall(plan_of(rows)) == []
+        return rows.toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
     pool = ThreadPoolExecutor(5)

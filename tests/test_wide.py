@@ -6,7 +6,15 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from shelflake.entities import CUSTOMERS, EMPLOYEES, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, RELATIONSHIPS
+from shelflake.entities import (
+    CUSTOMERS,
+    EMPLOYEES,
+    ENTITIES,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    RELATIONSHIPS,
+)
 from shelflake.operators.parts import FIRST_PART_IDS
 from shelflake.plans.catalog import Build, select_models
 from shelflake.plans.silver import stamped
