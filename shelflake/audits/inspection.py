@@ -106,7 +106,7 @@ def fact_order_lookup(spark: SparkSession, feed_dir: str, order_id: int = 1) ->
     """All order fact rows of one order, reading from each feed only the ids that it leads to."""
     feeds = {entity: read_feed(spark, feed_dir, entity) for entity in ENTITIES}
     feeds[ORDERS] = feeds[ORDERS].where(F.col(ORDERS.key) == order_id)
-    order = latest(feeds[ORDERS], ORDERS.key).first()
+    order = latest(feeds[ORDERS], ORDERS.key).select(ORDERS.key, CUSTOMERS.key, STORES.key).first()
 
     def refers_to(parent: Entity) -> Column:
         return F.col(parent.key) == F.lit(order[parent.key] if order else None)

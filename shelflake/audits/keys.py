@@ -81,10 +81,11 @@ def dimension_distinct_vs_latest(spark: SparkSession, feed_dir: str) -> DataFram
         (column,) = references.columns
         reached = references.distinct().withColumn("reached", F.lit(True))
         versions = read_feed(spark, feed_dir, entity).select(*entity.source_columns).distinct()
+        counts = versions.groupBy(*dict.fromkeys([entity.key, column])).count()
         per_id = (
-            skew_join(versions, reached, column, "left")
+            skew_join(counts, reached, column, "left")
             .groupBy(entity.key)
-            .agg(F.count("reached").alias("reaching"))
+            .agg(total(F.when(F.col("reached"), F.col("count"))).alias("reaching"))
         )
         return per_id.select(
             F.lit(entity.name).alias("entity"),

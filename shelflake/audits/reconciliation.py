@@ -83,7 +83,8 @@ def silver_run_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
     def stored(entity: Entity) -> DataFrame:
         rows = stored_by_runs(read_feed(spark, feed_dir, entity), entity.key, YEAR_RUNS)
         rows = rows.with_previous("was_active", active).rows()
-        return rows.select(F.lit(entity.silver_name).alias("table_name"), PROCESSED, ACTIVE, "was_active")
+        table_name = F.lit(entity.silver_name).alias("table_name")
+        return rows.select(table_name, PROCESSED, ACTIVE, "was_active")
 
     was_active = F.col("was_active")
     return (

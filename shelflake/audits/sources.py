@@ -21,8 +21,9 @@ _USUAL_DEVIATIONS = 3
 def source_checks(entity: Entity) -> list[RowCheck]:
     """What every delivered row of the entity should satisfy."""
     feed = entity.feed_name
+    texts = [name for name in entity.attributes if name in TEXT_LIMITS]
     return [
-        *(max_length(feed, name, TEXT_LIMITS[name]) for name in entity.attributes if name in TEXT_LIMITS),
+        *(max_length(feed, name, TEXT_LIMITS[name]) for name in texts),
         accepted_values(feed, ACTIVE, ["Y", "N"]),
         holds(feed, UPDATED, "not_before_creation", f"{UPDATED} >= {CREATED}"),
         holds(feed, UPDATED, "not_after_delivery", f"{UPDATED} <= {LOADED}"),

@@ -42,7 +42,8 @@ _LOADS = union(
 DELIVERY_VOLUME_ANOMALIES_SQL = f"""
 WITH loads AS (SELECT table_name, day, count(*) AS n FROM ({_LOADS}) GROUP BY ALL),
 judged AS (
-    SELECT table_name, unnest(generate_series(first_day + 28, last_day, INTERVAL 1 DAY))::DATE AS load_date
+    SELECT table_name,
+           unnest(generate_series(first_day + 28, last_day, INTERVAL 1 DAY))::DATE AS load_date
     FROM (SELECT table_name, min(day) AS first_day, (SELECT max(day) FROM loads) AS last_day
           FROM loads GROUP BY table_name)),
 compared AS (

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.entities import EMPLOYEES, ORDER_ITEMS, ORDERS
-from shelflake.functions.rows import money_total, or_zero
+from shelflake.functions.rows import MONEY, money_total, or_zero
 from shelflake.operators.joins import skew_join
 from shelflake.sources.feeds import read_current
 
@@ -22,8 +22,7 @@ def with_line_count(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def with_fan_out(orders: DataFrame, lines: DataFrame, employees: DataFrame) -> DataFrame:
     """The orders with `line_count`, their store's `staff_count`, and their `wide_rows`."""
-    staff = employees.groupBy("store_id").agg(F.count("*").alias("staff_count"))
-    counted = skew_join(with_line_count(orders, lines), staff, "store_id", "left")
+    counted = skew_join(with_line_count(orders, lines), _staff_counts(employees), "store_id", "left")
     return counted.withColumn("wide_rows", _sides("line_count") * _sides("staff_count"))
 
 
@@ -55,20 +54,33 @@ def items_per_order(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def fact_orders_overcount(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per store, how far summing order totals over the order facts overstates sales."""
+    orders, lines, employees = _current_inputs(spark, feed_dir)
     stores = (
-        _current_fan_out(spark, feed_dir)
+        with_line_count(orders, lines)
         .groupBy("store_id")
         .agg(
             F.count("*").alias("order_count"),
             money_total("total_amount").alias("true_total"),
-            F.sum("wide_rows").alias("fact_rows"),
-            money_total(F.col("total_amount") * F.col("wide_rows")).alias("fact_total"),
+            F.sum(_sides("line_count")).alias("rows_per_employee"),
+            money_total(F.col("total_amount") * _sides("line_count")).alias("total_per_employee"),
+        )
+        .join(_staff_counts(employees), "store_id", "left")
+        .select(
+            "store_id",
+            "order_count",
+            "true_total",
+            (F.col("rows_per_employee") * _sides("staff_count")).alias("fact_rows"),
+            (F.col("total_per_employee") * _sides("staff_count")).cast(MONEY).alias("fact_total"),
         )
     )
     factor = F.try_divide(F.col("fact_total").cast("double"), F.col("true_total").cast("double"))
     return stores.withColumn("overcount_factor", factor)
 
 
+def _staff_counts(employees: DataFrame) -> DataFrame:
+    return employees.groupBy("store_id").agg(F.count("*").alias("staff_count"))
+
+
 def _sides(count: str) -> Column:
     """A side of the wide table without any match still gives one row."""
     return F.greatest(count, F.lit(1))

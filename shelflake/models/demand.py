@@ -15,7 +15,6 @@ from shelflake.analytics.inputs import sold_lines
 from shelflake.entities import PRODUCTS
 from shelflake.functions.rows import or_zero, total
 from shelflake.functions.times import date_of
-from shelflake.operators.joins import skew_join
 from shelflake.session import materialize_and_measure
 from shelflake.sources.feeds import read_current
 
@@ -74,8 +73,10 @@ def category_demand_forecast(
     lines = sold_lines(spark, feed_dir).where("quantity > 0")
     products = read_current(spark, feed_dir, PRODUCTS).select("product_id", "category").dropna()
     demand = (
-        skew_join(lines, products, "product_id")
-        .groupBy("category", date_of("order_timestamp").alias("day"))
+        lines.groupBy("product_id", date_of("order_timestamp").alias("day"))
         .agg(F.sum("quantity").alias("units"))
+        .join(products, "product_id")
+        .groupBy("category", "day")
+        .agg(F.sum("units").alias("units"))
     )
     return forecast_demand(demand, start, days)

@@ -174,4 +174,5 @@ def snapshot_check_report(spark: SparkSession, feed_dir: str) -> DataFrame:
         versions = snapshot_after(read_feed(spark, feed_dir, entity), entity.key, YEAR_RUNS)
         return entity.snapshot_name, versions
 
-    return check_report(SNAPSHOT_CHECKS, dict(concurrently(spark, history, DIMENSIONS))).drop("severity")
+    snapshots = dict(concurrently(spark, history, DIMENSIONS))
+    return check_report(SNAPSHOT_CHECKS, snapshots).drop("severity")

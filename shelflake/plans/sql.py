@@ -164,6 +164,7 @@ def _wide_side(entity: Entity, columns: str) -> str:
     return ", ".join([*named, stamp])
 
 
+_WIDE_CUSTOMER = "customer_id +first_name +last_name +email +phone +city +province +country"
 _WIDE_WITH_DETAILS = "wide " + " ".join(
     f"LEFT JOIN {e.silver_name} ON {e.silver_name}.{e.key} = wide.{e.key}" for e in ENTITIES
 )
@@ -172,7 +173,7 @@ WIDE_ORDER_TABLE_SQL = f"""{with_current()}
 SELECT
     {_wide_side(ORDERS, "order_id store_id order_timestamp payment_method order_status total_amount")},
     {NEW_YEAR} AS obt_b_processed_at,
-    {_wide_side(CUSTOMERS, "customer_id +first_name +last_name +email +phone +city +province +country")},
+    {_wide_side(CUSTOMERS, _WIDE_CUSTOMER)},
     {_wide_side(ORDER_ITEMS, "order_item_id quantity unit_price line_amount")},
     {_wide_side(PRODUCTS, "product_id product_name category brand price")},
     {_wide_side(EMPLOYEES, "employee_id +first_name +last_name +email job_title salary")},

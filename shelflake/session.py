@@ -31,6 +31,8 @@ _JOB_SETTINGS = {
     # The JVM never compiles a longer method. Spark generates one for the wide table's 58 columns,
     # which makes reading them eight times slower than the split code that it falls back to.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Without this, a hot key stays in one task of a join whose rows are next grouped by that key.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 

@@ -40,7 +40,9 @@ def delivery(
     }
 
 
-def frame(spark: SparkSession, schema: StructType | str, records: Iterable[Record | tuple]) -> DataFrame:
+def frame(
+    spark: SparkSession, schema: StructType | str, records: Iterable[Record | tuple]
+) -> DataFrame:
     """Records, given by name or in the order of the columns, as a DataFrame."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -17,7 +17,9 @@ def shop(on: float) -> dict[Entity, list[Record]]:
         CUSTOMERS: [delivery(CUSTOMERS, key, on, city="Perth") for key in (1, 2)],
         STORES: [delivery(STORES, key, on, store_name="Main") for key in (1, 2)],
         PRODUCTS: [delivery(PRODUCTS, key, on, price=Decimal(key)) for key in (1, 2)],
-        EMPLOYEES: [delivery(EMPLOYEES, key, on, store_id=store) for key, store in [(1, 1), (2, 1), (3, 2)]],
+        EMPLOYEES: [
+            delivery(EMPLOYEES, key, on, store_id=store) for key, store in [(1, 1), (2, 1), (3, 2)]
+        ],
         ORDERS: [
             delivery(ORDERS, key, on, customer_id=customer, store_id=store)
             for key, customer, store in [(1, 1, 1), (2, 1, 1), (3, 2, 2)]

@@ -19,7 +19,9 @@ def contents_of(spark, baskets):
 
 
 def brute_force(baskets, sizes, min_baskets):
-    counts = Counter(s for basket in baskets for size in sizes for s in combinations(sorted(basket), size))
+    counts = Counter(
+        items for basket in baskets for size in sizes for items in combinations(sorted(basket), size)
+    )
     return {items: count for items, count in counts.items() if count >= min_baskets}
 
 
@@ -30,7 +32,9 @@ def baskets():
 
 
 @pytest.mark.parametrize(("min_baskets", "largest_ordinary"), [(3, 100), (3, 4), (1, 4), (2, 1)])
-def test_pairs_are_exact_wherever_oversized_baskets_begin(spark, baskets, min_baskets, largest_ordinary):
+def test_pairs_are_exact_wherever_oversized_baskets_begin(
+    spark, baskets, min_baskets, largest_ordinary
+):
     pairs = frequent_pairs(contents_of(spark, baskets), min_baskets, largest_ordinary)
     expected = brute_force(baskets, [2], min_baskets)
     assert values(pairs) == bag(*((*pair, count) for pair, count in expected.items()))
@@ -52,8 +56,12 @@ def test_frequent_sets_of_every_size(spark, baskets):
 
 def test_components_of_a_shuffled_chain_a_hub_and_a_ring(spark):
     chain = random.Random(1).sample(range(100, 400), 300)
-    links = [*pairwise(chain), *((50, spoke) for spoke in range(10, 50)), (1, 2), (2, 3), (3, 1), (1, 2)]
+    star = [(50, spoke) for spoke in range(10, 50)]
+    links = [*pairwise(chain), *star, (1, 2), (2, 3), (3, 1), (1, 2)]
     rows = frame(spark, "high bigint, low bigint", [(max(link), min(link)) for link in links])
     assert values(connected_components(rows)) == bag(
-        *((node, 100) for node in range(101, 400)), *((node, 10) for node in range(11, 51)), (2, 1), (3, 1)
+        *((node, 100) for node in range(101, 400)),
+        *((node, 10) for node in range(11, 51)),
+        (2, 1),
+        (3, 1),
     )

@@ -21,7 +21,7 @@ from shelflake.runs import Run
 from shelflake.sources.database import DatabaseSource
 from shelflake.sources.extracts import read_extract_files
 from shelflake.sources.feeds import FeedSource, feed_path
-from shelflake.sources.lake import BRONZE, SILVER
+from shelflake.sources.lake import BRONZE
 from shelflake.sources.tables import SchemaMismatch
 from tests.support.rows import bag, day, delivery, values, write_feeds
 
@@ -107,8 +107,9 @@ def database(spark):
 def test_a_database_is_read_in_slices_and_then_by_checkpoint(lake, database):
     url, statement = database
     statement.execute(
-        "CREATE TABLE stores (store_id BIGINT, store_name VARCHAR(9), city VARCHAR(9), province VARCHAR(9),"
-        " country VARCHAR(9), created_timestamp TIMESTAMP, updated_timestamp TIMESTAMP, is_active CHAR(1))"
+        "CREATE TABLE stores (store_id BIGINT, store_name VARCHAR(9), city VARCHAR(9),"
+        " province VARCHAR(9), country VARCHAR(9), created_timestamp TIMESTAMP,"
+        " updated_timestamp TIMESTAMP, is_active CHAR(1))"
     )
     rows = ", ".join(f"({key}, '{day(10)}')" for key in range(1, 9))
     statement.execute(f"INSERT INTO stores (store_id, updated_timestamp) VALUES {rows}, (9, NULL)")
@@ -116,10 +117,13 @@ def test_a_database_is_read_in_slices_and_then_by_checkpoint(lake, database):
     assert source.deliveries(STORES, FIRST, None).rdd.getNumPartitions() == 4
     assert sync(lake, source, STORES, FIRST).read().count() == 9
 
-    statement.execute(f"UPDATE stores SET city = 'Perth', updated_timestamp = '{day(20)}' WHERE store_id = 3")
+    statement.execute(
+        f"UPDATE stores SET city = 'Perth', updated_timestamp = '{day(20)}' WHERE store_id = 3"
+    )
     for _ in range(2):
         bronze = sync(lake, source, STORES, SECOND).read()
-    assert values(bronze.where("store_id = 3"), "city", LOADED) == bag((None, day(11)), ("Perth", day(21)))
+    edited = bronze.where("store_id = 3")
+    assert values(edited, "city", LOADED) == bag((None, day(11)), ("Perth", day(21)))
     assert bronze.count() == 10
 
 
@@ -148,6 +152,6 @@ def test_csv_files_reach_silver_and_their_bad_lines_the_quarantine(lake, tmp_pat
         ("staff.csv", lines[6], "malformed created_timestamp"),
     )
     Build(lake, day(6)).run(select_models(names=["employees_t"]))
-    assert values(lake.table(SILVER, "employees_t").read(), "last_name", "job_title", "salary", UPDATED) == bag(
+    assert values(lake.silver(EMPLOYEES).read(), "last_name", "job_title", "salary", UPDATED) == bag(
         (None, 'Clerk, "senior"', Decimal("-10.50"), datetime(2026, 1, 2, 3, 4, 5))
     )

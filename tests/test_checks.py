@@ -61,7 +61,7 @@ def test_every_check_counts_its_own_violations(spark):
 
 def test_every_kind_of_broken_history_is_found(spark):
     one, two, three = map(day, (1, 2, 3))
-    sound = {"single": [(one, OPEN_END)], "undated at first": [(None, one), (one, two), (two, OPEN_END)]}
+    sound = {"single": [(one, OPEN_END)], "undated start": [(None, one), (one, two), (two, OPEN_END)]}
     broken = {
         "gap": [(one, two), (three, OPEN_END)],
         "overlap": [(one, three), (two, OPEN_END)],
@@ -82,7 +82,13 @@ def test_a_range_needs_a_bound():
 
 
 def test_freshness_limits_are_themselves_allowed(spark):
-    loads = [("early", day(11)), ("day", day(9)), ("week", day(3)), ("over", day(2.99)), ("never", None)]
+    loads = [
+        ("early", day(11)),
+        ("day", day(9)),
+        ("week", day(3)),
+        ("over", day(2.99)),
+        ("never", None),
+    ]
     last_loads = frame(spark, "table_name string, last_loaded_at timestamp_ntz", loads)
     assert values(FreshnessLimits().rate(last_loads, [day(10)]), "table_name", "status") == bag(
         ("early", "pass"), ("day", "pass"), ("week", "warn"), ("over", "error"), ("never", "error")

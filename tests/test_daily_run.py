@@ -99,7 +99,8 @@ class TestCommandLine:
         assert "|silver_b|obt_b|7|2026-01-0200:00:00|" in command("tables")
 
     def test_sql_reads_every_layer(self, command):
-        tables = ["orders", 'orders_t WHERE is_active = "Y"', "obt_b", "eph_orders", "dim_stores_snapshot"]
+        active_orders = 'orders_t WHERE is_active = "Y"'
+        tables = ["orders", active_orders, "obt_b", "eph_orders", "dim_stores_snapshot"]
         counts = ", ".join(f"(SELECT count(*) FROM {table})" for table in tables)
         assert "|3|3|7|3|2|" in command("sql", f"SELECT {counts}")
 
@@ -109,8 +110,9 @@ class TestCommandLine:
 
     def test_reports_are_listed_and_run_on_bronze(self, command, spark, tmp_path):
         assert "\nitems_per_order:" in command("report")
-        command("report", "items_per_order", "--output", str(tmp_path / "items"))
-        assert values(spark.read.parquet(str(tmp_path / "items"))) == bag((1, 4, 2), (2, 2, 1), (3, 1, 1))
+        output = str(tmp_path / "items")
+        command("report", "items_per_order", "--output", output)
+        assert values(spark.read.parquet(output)) == bag((1, 4, 2), (2, 2, 1), (3, 1, 1))
 
     def test_a_stream_checks_lines_against_the_products_in_silver(self, command, shop_lake, tmp_path):
         lines = [delivery(ORDER_ITEMS, key, 1, order_id=1, product_id=key) for key in (2, 3)]

@@ -26,8 +26,10 @@ def exact(feed_dir, statement):
 def test_distinct_customers(spark, feed_dir):
     counted = exact(
         feed_dir,
-        """SELECT store_id, date_trunc('month', order_timestamp)::DATE AS month, count(DISTINCT customer_id)
-        FROM orders_t WHERE is_active = 'Y' AND COLUMNS('customer_id|store_id|order_timestamp') IS NOT NULL
+        """SELECT store_id, date_trunc('month', order_timestamp)::DATE AS month,
+            count(DISTINCT customer_id)
+        FROM orders_t
+        WHERE is_active = 'Y' AND COLUMNS('customer_id|store_id|order_timestamp') IS NOT NULL
         GROUP BY CUBE (store_id, month) HAVING count(*) > 0""",
     )
     truth = {(store, month): count for store, month, count in counted}

@@ -9,9 +9,18 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelflake.operators.hot_keys import hot_keys
-from shelflake.operators.joins import Salt, as_of_join, having_keys, left_join_children, salted_left_join
+from shelflake.operators.joins import (
+    Salt,
+    as_of_join,
+    having_keys,
+    left_join_children,
+    salted_left_join,
+    skew_join,
+)
 from shelflake.operators.sequences import Sequences
 from shelflake.operators.versions import latest
+from shelflake.session import prepare
+from tests.support.plans import plan_of
 from tests.support.rows import bag, frame, values
 
 ROWS = 3000
@@ -47,7 +56,8 @@ def test_no_key_is_hot_while_one_task_can_take_it(spark):
 def test_salted_joins_equal_the_plain_join_for_any_hot_keys(skewed, lookup, hot):
     salt = Salt("key", hot, by=["id"])
     assert values(salted_left_join(skewed, lookup, salt)) == values(skewed.join(lookup, "key", "left"))
-    assert values(left_join_children(lookup, skewed, salt)) == values(lookup.join(skewed, "key", "left"))
+    with_children = left_join_children(lookup, skewed, salt)
+    assert values(with_children) == values(lookup.join(skewed, "key", "left"))
 
 
 def test_salted_joins_spread_a_hot_key_over_the_tasks(skewed, lookup):
@@ -57,6 +67,20 @@ def test_salted_joins_spread_a_hot_key_over_the_tasks(skewed, lookup):
     assert largest_task_share(left_join_children(lookup, skewed, salt), "key = 1") < 0.5
 
 
+def test_an_oversized_join_partition_is_split_between_groupings_by_its_key(spark):
+    session = prepare(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    key = "if(id % 3 = 0, -1, id % 1000) AS key"
+    rows = session.range(60_000, numPartitions=4).selectExpr("id", key)
+
+    totals = skew_join(rows, rows.groupBy("key").count(), "key").groupBy("key").sum("id", "count")
+    assert len(totals.collect()) == 1001
+    assert "skew=true" in plan_of(totals)
+
+
 def test_sliced_sequences_equal_plain_windows(skewed):
     value = F.when(F.col("id") % 500 == 0, F.col("id") % 7)
     ordered = Window.partitionBy("key").orderBy("id")
@@ -83,11 +107,13 @@ def test_sliced_sequences_equal_plain_windows(skewed):
 @pytest.mark.parametrize("hot", [(), (1, None)])
 def test_an_as_of_join_takes_the_last_version_at_or_before_each_event(as_if_large, hot):
     chance = random.Random(1)
-    events = [(n, chance.choice([1, 1, 2, 3, None]), chance.choice([None, *range(30)])) for n in range(200)]
+    keys, times = [1, 1, 2, 3, None], [None, *range(30)]
+    events = [(n, chance.choice(keys), chance.choice(times)) for n in range(200)]
     versions = [(key, since) for key in (1, 2) for since in chance.sample(range(3, 30), 6)]
 
     def in_force(key, time):
-        return max((s for k, s in versions if k == key and time is not None and s <= time), default=None)
+        starts = [s for k, s in versions if k == key and time is not None and s <= time]
+        return max(starts, default=None)
 
     joined = as_of_join(
         frame(as_if_large, "id int, key int, time int", events),

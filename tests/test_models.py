@@ -17,7 +17,8 @@ from tests.support.compare import database_of
 from tests.support.rows import day, frame, values
 
 SOLD_LINES = """order_items_t i JOIN orders_t o USING (order_id)
-    WHERE i.is_active = 'Y' AND o.is_active = 'Y' AND product_id IS NOT NULL AND order_timestamp IS NOT NULL"""
+    WHERE i.is_active = 'Y' AND o.is_active = 'Y'
+        AND product_id IS NOT NULL AND order_timestamp IS NOT NULL"""
 
 
 @pytest.fixture(params=["odd_feeds", "empty_feeds"])
@@ -81,7 +82,8 @@ class TestCancellationRisk:
 
         history = orders(*[("Cash", True)] * 160, *[("Cash", False)] * 40, *[("Card", False)] * 200)
         new = orders(("Cash", True), (" CASH", False), ("Card", True), ("Unseen", False), (None, False))
-        cash, shouted_cash, card, unseen, unknown = (r.risk for r in cancellation_risk(history, new).collect())
+        scored = cancellation_risk(history, new).collect()
+        cash, shouted_cash, card, unseen, unknown = (row.risk for row in scored)
         assert cash == shouted_cash > 0.65
         assert card < 0.15
         assert card < unseen == unknown < cash
@@ -123,8 +125,8 @@ class TestRecommendations:
 
     @pytest.mark.parametrize(("like_minded", "suggested"), [(5, 7), (15, 3)])
     def test_taste_beats_popularity_once_enough_customers_share_it(self, spark, like_minded, suggested):
-        gardeners = [(1 + customer, product) for customer in range(like_minded) for product in (1, 2, 3)]
-        cooks = [(100 + customer, product) for customer in range(20) for product in (7, 8)]
+        gardeners = [(1 + n, product) for n in range(like_minded) for product in (1, 2, 3)]
+        cooks = [(100 + n, product) for n in range(20) for product in (7, 8)]
         rows = [*gardeners, *cooks, (0, 1), (0, 2)]
         found = recommend(frame(spark, "customer_id bigint, product_id bigint", rows), 1)
         assert values(found.where("customer_id = 0"), "product_id") == {(suggested,): 1}
@@ -135,7 +137,8 @@ class TestRecommendations:
         assert set(values(recommend(rows, 10).where("customer_id = 1"))) == {(1, 1, 2500), (1, 2, 2501)}
 
     def test_they_beat_the_bestsellers_on_later_purchases(self, spark, full_year_feeds):
-        bought, later = (self.purchases(full_year_feeds, f"{sign} '2026-10-01'") for sign in ("<", ">="))
+        bought = self.purchases(full_year_feeds, "< '2026-10-01'")
+        later = self.purchases(full_year_feeds, ">= '2026-10-01'")
         suggested = self.checked_suggestions(product_recommendations(spark, full_year_feeds), bought)
         buyers = Counter(product for owned in bought.values() for product in owned)
         bestsellers = sorted(buyers, key=lambda product: (-buyers[product], product))
@@ -166,21 +169,24 @@ class TestDemandForecast:
         known = {category for category, when in demand if when < self.START}
         days = [self.START + timedelta(days=ahead) for ahead in range(28)]
         found = category_demand_forecast(as_if_large, awkward_feeds).collect()
-        assert sorted(row[:-1] for row in found) == sorted((c, d, demand[c, d]) for c in known for d in days)
+        expected = [(category, d, demand[category, d]) for category in known for d in days]
+        assert sorted(row[:-1] for row in found) == sorted(expected)
         assert all(0 <= row.forecast_units < float("inf") for row in found)
 
     def test_a_steady_week_is_continued_without_looking_ahead(self, spark):
         days = [self.START - timedelta(days=back) for back in range(1, 29)]
         past = [("Toys", when, 10 * (when.weekday() + 1)) for when in days]
-        demand = frame(spark, "category string, day date, units bigint", [*past, ("Toys", self.START, 10**6)])
+        later_rush = ("Toys", self.START, 10**6)
+        demand = frame(spark, "category string, day date, units bigint", [*past, later_rush])
         for row in forecast_demand(demand, self.START, 7).collect():
             assert row.forecast_units == pytest.approx(10 * (row.forecast_date.weekday() + 1))
 
     def test_it_beats_the_recent_mean_on_later_days(self, spark, full_year_feeds):
-        demand, found = self.demand(full_year_feeds), category_demand_forecast(spark, full_year_feeds).collect()
+        demand = self.demand(full_year_feeds)
+        found = category_demand_forecast(spark, full_year_feeds).collect()
 
         def recent_mean(category):
-            return sum(demand[category, self.START - timedelta(days=back)] for back in range(1, 29)) / 28
+            return sum(demand[category, self.START - timedelta(days=n)] for n in range(1, 29)) / 28
 
         error = sum(abs(row.actual_units - row.forecast_units) for row in found)
         assert error <= 0.8 * sum(abs(row.actual_units - recent_mean(row.category)) for row in found)

@@ -61,9 +61,10 @@ def test_versioned_sales_reach_the_price_of_their_time_by_an_equality_join(as_if
             delivery(PRODUCTS, 1, 5, 50, price=Decimal(2)),
         ],
         ORDERS: [delivery(ORDERS, key, 20, order_timestamp=time) for key, time in placed.items()],
-        ORDER_ITEMS: [delivery(ORDER_ITEMS, key, 20, order_id=key, product_id=1) for key in range(1, 7)],
+        ORDER_ITEMS: [delivery(ORDER_ITEMS, n, 20, order_id=n, product_id=1) for n in range(1, 7)],
     }
     feeds = {entity: feed(as_if_large, entity, *rows.get(entity, ())) for entity in ENTITIES}
-    prices = full_history(feeds[PRODUCTS], PRODUCTS).withColumnRenamed("valid_from", "product_valid_from")
+    history = full_history(feeds[PRODUCTS], PRODUCTS)
+    prices = history.withColumnRenamed("valid_from", "product_valid_from")
     priced = versioned_sales(feeds).join(prices, ["product_id", "product_valid_from"], "left")
     assert values(priced, "order_id", "price") == bag((1, None), (2, 2), (3, 2), (4, 3), (5, None))

@@ -65,7 +65,9 @@ def test_a_replayed_batch_and_an_older_version_change_no_order(lake, deliver):
 
 def test_hourly_sales_catch_up_after_a_stop_between_their_two_tables(lake, deliver):
     def order(updated, method):
-        return delivery(ORDERS, 1, updated, order_timestamp=day(0.51), payment_method=method, total_amount=5)
+        return delivery(
+            ORDERS, 1, updated, order_timestamp=day(0.51), payment_method=method, total_amount=5
+        )
 
     deliver(hourly_sales_job(lake), order(1, "Cash"))
     with pytest.raises(StreamingQueryException):
@@ -91,7 +93,8 @@ def test_a_late_version_shortens_the_period_that_it_falls_into(lake, deliver):
     job = customer_history_job(lake)
     deliver(job, delivery(CUSTOMERS, 1, 1, city="a"), delivery(CUSTOMERS, 1, 9, city="c"))
     deliver(job, delivery(CUSTOMERS, 1, 5, 50, city="b"), delivery(CUSTOMERS, 1, 9, 50, city="d"))
-    assert values(lake.table(SNAPSHOTS, CUSTOMER_HISTORY).read(), "city", "valid_from", "valid_to") == bag(
+    history = lake.table(SNAPSHOTS, CUSTOMER_HISTORY).read()
+    assert values(history, "city", "valid_from", "valid_to") == bag(
         ("a", day(1), day(5)), ("b", day(5), day(9)), ("d", day(9), OPEN_END)
     )
 
