@@ -19,7 +19,7 @@ from shelflake.operators.hot_keys import hot_keys
 from shelflake.operators.joins import skew_join
 from shelflake.operators.sequences import Sequences
 from shelflake.operators.versions import first_per_group, top_per_group
-from shelflake.session import materialize, shuffle_partitions
+from shelflake.session import materialize, materialize_and_measure, task_count
 
 _PROPAGATION_STEPS = 2
 
@@ -27,6 +27,7 @@ _PROPAGATION_STEPS = 2
 _PRIOR_MEMBERS = 10
 
 _PLACES_PER_ROW = 1024
+_PLACES_PER_TASK = 50_000
 
 
 def recommend(purchases: DataFrame, count: int) -> DataFrame:
@@ -36,10 +37,13 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     )
     customers = max(bought.select("customer_id").distinct().count(), 1)
     popularity = bought.groupBy("product_id").agg((F.count("*") / customers).alias("share"))
-    bought = materialize(skew_join(bought, popularity, "product_id"), "bought")
+    bought, size = materialize_and_measure(
+        skew_join(bought, popularity, "product_id"), "bought", rows=F.count("*")
+    )
 
     members = _communities(bought)
-    wanted = _places_to_try(bought, members, count)
+    tasks = task_count(bought.sparkSession, size["rows"] + count * customers, _PLACES_PER_TASK)
+    wanted = _places_to_try(bought, members, count, tasks)
     ranked = _rankings(bought, members, popularity).withColumnRenamed("community", "ranking")
     same_place = [F.col("community").eqNullSafe(F.col("ranking")), wanted.better == ranked.better]
     candidates = (
@@ -74,7 +78,7 @@ def _elect(votes: DataFrame, voter: str, weight: Column) -> DataFrame:
     return first_per_group(tally, [voter], F.desc("votes"), "community").drop("votes")
 
 
-def _places_to_try(bought: DataFrame, members: DataFrame, count: int) -> DataFrame:
+def _places_to_try(bought: DataFrame, members: DataFrame, count: int, tasks: int) -> DataFrame:
     """Per customer, the first places of their community's ranking and of the overall one.
 
     Someone who owns n products finds `count` new ones among the first n + `count`. The walk-in
@@ -86,7 +90,7 @@ def _places_to_try(bought: DataFrame, members: DataFrame, count: int) -> DataFra
     return (
         members.join(depths, "customer_id")
         .withColumn("first_place", F.explode(block_starts))
-        .repartition(shuffle_partitions(bought.sparkSession), "customer_id", "first_place")
+        .repartition(tasks, "customer_id", "first_place")
         .withColumn("community", F.explode(F.array("community", F.lit(None))))
         .withColumn("better", F.explode(F.sequence("first_place", block_end)))
     )

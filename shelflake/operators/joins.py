@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from shelflake.functions.rows import or_zero
 from shelflake.operators.hot_keys import HotKeys, is_among, pieces_of
 from shelflake.operators.sequences import Sequences
-from shelflake.session import shuffle_partitions
 
 _MOST_LISTED_KEYS = 1000
 
@@ -27,8 +26,12 @@ def skew_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -
     key needs none, which would silently leave a hot key in one task. Joining on a computed copy of
     the key gives each side its shuffle.
     """
-    copy = F.when(F.col(key).isNotNull(), F.col(key))
-    return rows.withColumn(key, copy).join(other.withColumn(key, copy), key, how)
+    return _with_copy(rows, key).join(_with_copy(other, key), key, how)
+
+
+def _with_copy(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, of which Spark no longer knows that they are partitioned by the key."""
+    return rows.withColumn(key, F.when(F.col(key).isNotNull(), F.col(key)))
 
 
 @dataclass(frozen=True)
@@ -78,16 +81,14 @@ def left_join_children(
     salt: Salt,
     *,
     on: Sequence[str] | None = None,
-    spread: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Left join in which one key may be on a large share of the `children`.
 
     Spark can't split the right side of a left join. So a parent is repeated once for each piece
     that its children really have: no copy stays unmatched, and a childless parent stays single.
     `on` is for sides that are salted the other way as well; it is the key alone by default.
-
-    Spark merges tasks by the size of their input. `spread` keeps them all, for rows that are about
-    to multiply.
+    `tasks` is the number of tasks to join in, which is otherwise left to Spark.
     """
     on = list(on or [salt.key])
     if salt.hot:
@@ -97,8 +98,8 @@ def left_join_children(
         parents = parents.join(F.broadcast(pieces), salt.key, "left")
         parents = parents.withColumn(salt.piece, or_zero(salt.piece))
         on.append(salt.piece)
-    if spread:
-        parents = parents.repartition(shuffle_partitions(parents.sparkSession), *on)
+    if tasks:
+        parents = _with_copy(parents, salt.key).repartition(tasks, *on)
     return parents.join(children, on, "left").drop(salt.piece)
 
 

@@ -34,6 +34,7 @@ from shelflake.operators.joins import Salt, left_join_children, salted_left_join
 from shelflake.operators.versions import latest
 from shelflake.plans.silver import stamped
 from shelflake.runs import YEAR_END
+from shelflake.session import task_count
 from shelflake.sources.feeds import read_feed
 from shelflake.sources.lake import WIDE, Lake
 from shelflake.sources.tables import Table
@@ -44,6 +45,9 @@ WIDE_KEY = ("order_id", "order_item_id", "employee_id")
 
 HotReferences = Mapping[tuple[Entity, Entity], HotKeys]
 
+# An order becomes some thirty wide rows, so this many are already worth a task.
+_ORDERS_PER_TASK = 5000
+
 # These columns gain their entity's prefix in the wide table; all others keep their names.
 _PREFIXED = frozenset(
     {"first_name", "last_name", "email", "phone", "city", "province", "country"}
@@ -64,12 +68,16 @@ def hot_references(tables: Mapping[Entity, DataFrame]) -> HotReferences:
     return dict(zip(RELATIONSHIPS, hot_keys_of(references), strict=True))
 
 
-def wide_rows(silver: Mapping[Entity, DataFrame], at: datetime, hot: HotReferences) -> DataFrame:
+def wide_rows(
+    silver: Mapping[Entity, DataFrame], at: datetime, hot: HotReferences, order_count: int | None = None
+) -> DataFrame:
     """Join the six silver tables around the orders. No order is lost, and nulls never match.
 
     Customers and products are looked up before orders meet their lines. Stores and employees come
-    last and share one shuffle, so the multiplied rows go straight to the writer.
+    last and share one shuffle, so the multiplied rows go straight to the writer. A rough
+    `order_count` keeps a small table from being multiplied in a single task.
     """
+    tasks = order_count and task_count(silver[ORDERS].sparkSession, order_count, _ORDERS_PER_TASK)
     sides = {entity: wide_side(silver[entity], entity) for entity in ENTITIES}
     sides[ORDERS] = sides[ORDERS].withColumn(WIDE_PROCESSED, moment(at))
 
@@ -86,7 +94,7 @@ def wide_rows(silver: Mapping[Entity, DataFrame], at: datetime, hot: HotReferenc
     large_staffs = Salt(STORES.key, hot[EMPLOYEES, STORES], by=[EMPLOYEES.key])
 
     orders, lines = with_parent(ORDERS, CUSTOMERS), with_parent(ORDER_ITEMS, PRODUCTS)
-    rows = busy_stores.deal(left_join_children(orders, lines, huge_orders, spread=True))
+    rows = busy_stores.deal(left_join_children(orders, lines, huge_orders, tasks=tasks))
     stores, employees = busy_stores.repeat(sides[STORES]), busy_stores.repeat(sides[EMPLOYEES])
     rows = rows.join(stores, busy_stores.columns, "left")
     rows = left_join_children(rows, employees, large_staffs, on=busy_stores.columns)
@@ -124,14 +132,14 @@ def build_wide(lake: Lake, at: datetime) -> Table:
     """Rebuild the wide table in full from the lake's silver tables."""
     tables = silver_tables(lake)
     silver = {entity: table.read() for entity, table in tables.items()}
-    rows = wide_rows(silver, at, hot_references(silver))
+    rows = wide_rows(silver, at, hot_references(silver), silver[ORDERS].count())
     return lake.table(WIDE, WIDE_TABLE).replace(rows, built_at=str(at), inputs=versions_of(tables))
 
 
 def wide_rows_of_deliveries(deliveries: Mapping[Entity, DataFrame], at: datetime) -> DataFrame:
     """The wide rows of each id's current delivery, without any table in between."""
     silver = {entity: stamped(latest(rows, entity.key), at) for entity, rows in deliveries.items()}
-    return wide_rows(silver, at, hot_references(deliveries))
+    return wide_rows(silver, at, hot_references(deliveries), deliveries[ORDERS].count())
 
 
 def wide_rows_from_feeds(spark: SparkSession, feed_dir: str, at: datetime) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -57,6 +58,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """How many tasks should share rows that are about to multiply.
+
+    Spark merges tasks by the size of their input, which can leave all that work to a single one.
+    """
+    return max(1, min(math.ceil(rows / rows_per_task), shuffle_partitions(spark)))
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder that the cluster names in `spark.checkpoint.dir`."""
     context = spark.sparkContext

@@ -28,12 +28,20 @@ def _select(table: Table) -> str:
     """A column that was added later is missing from the older files, and possibly from all."""
     stored, source = [], "range(0)"
     if table.folders:
-        files = f"{table.path}/{{{','.join(table.folders)}}}"
-        has_grown = table.as_of(1).schema.fieldNames() != table.schema.fieldNames()
-        source = f"parquet.`{files}` WITH (mergeSchema = {has_grown})"
+        source = _files(table)
         stored = table.spark.sql(f"SELECT * FROM {source}").columns
     columns = (
         f"`{name}`" if name in stored else f"CAST(NULL AS {kind}) AS `{name}`"
         for name, kind in table.read(parts=()).dtypes
     )
     return f"SELECT {', '.join(columns)} FROM {source}"
+
+
+def _files(table: Table) -> str:
+    """The first folder is named apart, because Spark logs a stack trace if its only path is a glob."""
+    first, *others = table.folders
+    has_grown = table.as_of(1).schema.fieldNames() != table.schema.fieldNames()
+    options = [f"mergeSchema = {has_grown}"]
+    if others:
+        options.append(f"path = '{table.path}/{{{','.join(others)}}}'")
+    return f"parquet.`{table.path}/{first}` WITH ({', '.join(options)})"

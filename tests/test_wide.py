@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelflake.entities import (
@@ -21,7 +22,7 @@ from shelflake.plans.silver import stamped
 from shelflake.plans.wide import WIDE_PROCESSED, build_wide, hot_references, wide_rows
 from shelflake.plans.wide_refresh import refresh_wide
 from shelflake.runs import Run
-from shelflake.sources.feeds import read_feed
+from shelflake.sources.feeds import read_current, read_feed
 from shelflake.sources.lake import SILVER
 from tests.support.rows import bag, day, delivery, feed, values, write_feeds
 from tests.support.shop import shop, together
@@ -49,6 +50,13 @@ def test_a_single_line_at_a_store_with_most_employees_is_still_split(as_if_large
     assert max(rows_per_task) <= 250
 
 
+@pytest.mark.parametrize(("order_count", "tasks"), [(1, 1), (10_000, 2), (10**12, 4)])
+def test_orders_are_multiplied_in_as_many_tasks_as_they_need(spark, sample_feeds, order_count, tasks):
+    silver = {e: stamped(read_current(spark, sample_feeds, e), day(1)) for e in ENTITIES}
+    wide = wide_rows(silver, day(1), dict.fromkeys(RELATIONSHIPS, {}), order_count)
+    assert wide.select(F.spark_partition_id()).distinct().count() == tasks
+
+
 def test_a_refresh_equals_a_rebuild_and_leaves_unaffected_orders_alone(lake, tmp_path):
     far_order = {ORDERS: [delivery(ORDERS, 9 * FIRST_PART_IDS, 0, store_id=7)]}
     changes = {
