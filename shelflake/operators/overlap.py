@@ -14,7 +14,7 @@ from shelflake.sources.tables import PART, Table
 
 # A batch is small if its ids fit in some tens of megabytes, and the table has had far more rows.
 _MOST_BROADCAST_IDS = 1_000_000
-_SMALL_SHARE = 0.25
+_SMALL_SHARE = 0.05
 
 # Small batches add small files, so every so many versions shuffle their parts, which gathers them.
 _GATHER_EVERY = 16

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelflake.entities import EMPLOYEES, LOADED, STORES, Entity
 from shelflake.functions.times import moment
 from shelflake.runs import YEAR_END
+from shelflake.session import materialize
 from shelflake.sources.extracts import LINE_COLUMNS, parse_lines, read_landed_lines
 from shelflake.sources.lake import QUARANTINE, Lake
 from shelflake.sources.tables import Table
@@ -29,16 +30,15 @@ def load_extract(lake: Lake, entity: Entity, lines: DataFrame, at: datetime) ->
 
     `at` identifies the load: if the last load is started again, it writes only what it still owes.
     """
-    parsed = parse_lines(lines, entity).withColumn(LOADED, moment(at)).persist()
+    parsed = parse_lines(lines, entity).withColumn(LOADED, moment(at))
+    bad_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    parsed = materialize(parsed.withColumn("line_text", bad_text), "parsed-lines")
     records = parsed.where("reason IS NULL").drop("line_text", "reason")
     rejects = parsed.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason", LOADED)
-    try:
-        return CsvLoad(
-            lake.extracts(entity).append_once(records, batch=str(at)),
-            lake.table(QUARANTINE, f"{entity.name}_bad_lines").append_once(rejects, batch=str(at)),
-        )
-    finally:
-        parsed.unpersist()
+    return CsvLoad(
+        lake.extracts(entity).append_once(records, batch=str(at)),
+        lake.table(QUARANTINE, f"{entity.name}_bad_lines").append_once(rejects, batch=str(at)),
+    )
 
 
 def csv_load_employees(spark: SparkSession, feed_dir: str) -> DataFrame:

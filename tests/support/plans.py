@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-import io
-from contextlib import redirect_stdout
-
 from pyspark.sql import DataFrame
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The formatted plan: a tree of steps, followed by the details of each."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """The text of `explain("formatted")`. Capturing what that prints would mix up threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

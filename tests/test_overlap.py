@@ -10,7 +10,7 @@ from shelflake.operators.overlap import Overlap
 from shelflake.operators.upsert import Changes, upsert
 from tests.support.rows import bag, delivery, feed, values
 
-STORED_IDS = 40
+STORED_IDS = 200
 
 
 def stores(spark, keys, updated, name=None):
@@ -53,7 +53,7 @@ def test_a_null_id_is_replaced_like_any_other(table):
 def test_the_small_files_of_small_batches_are_gathered_again(table, monkeypatch):
     monkeypatch.setattr(overlap, "_GATHER_EVERY", 3)
     file_counts = []
-    for key in (101, 102, 103):
+    for key in range(STORED_IDS, STORED_IDS + 3):
         table = upsert(table, stores(table.spark, [key], 20), STORES.key)
         file_counts.append(len(table.read().inputFiles()))
     assert min(file_counts[:2]) > file_counts[2] == 1

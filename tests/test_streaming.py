@@ -118,3 +118,18 @@ def test_checked_lines_land_once_after_a_stop_between_their_two_tables(lake, del
     assert lake.table(BRONZE, CHECKED_LINES).read().count() == 2
     (failed,) = lake.table(QUARANTINE, FAILED_LINES).read().collect()
     assert failed.reasons == ["null_order_id", "unknown_product", "negative_amount"]
+
+
+def test_a_trickle_into_a_large_table_still_finds_its_repeats(lake, deliver):
+    job = line_versions_job(lake)
+    deliver(job, *(delivery(ORDER_ITEMS, key, 1) for key in range(100)))
+    deliver(job, delivery(ORDER_ITEMS, 7, 1, 5), delivery(ORDER_ITEMS, 7, 1, 6, quantity=2))
+    assert values(lake.table(BRONZE, LINE_VERSIONS).read(), "quantity") == {(None,): 100, (2,): 1}
+
+
+def test_a_trickle_into_a_large_history_leaves_the_other_customers(lake, deliver):
+    job = customer_history_job(lake)
+    deliver(job, *(delivery(CUSTOMERS, key, 1) for key in range(100)))
+    deliver(job, delivery(CUSTOMERS, 7, 5))
+    periods = values(lake.table(SNAPSHOTS, CUSTOMER_HISTORY).read(), "valid_from", "valid_to")
+    assert periods == {(day(1), OPEN_END): 99, (day(1), day(5)): 1, (day(5), OPEN_END): 1}
