@@ -29,9 +29,9 @@ _JOB_SETTINGS = {
     # Spark 4.1 lets a union keep its inputs' partitioning, and then fails with "Can't zip RDDs with
     # unequal numbers of partitions" when adaptive execution re-plans one of those inputs.
     "spark.sql.unionOutputPartitioning": "false",
-    # The JVM never compiles a longer method. Spark generates one for the wide table's 58 columns,
-    # which makes reading them eight times slower than the split code that it falls back to.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Spark reads the wide table's 58 columns in one generated method of some 4,200 bytes. In a JVM
+    # that has done a daily run, that is nine times slower than the split code it falls back to.
+    "spark.sql.codegen.hugeMethodLimit": "4000",
     # Without this, a hot key stays in one task of a join whose rows are next grouped by that key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
