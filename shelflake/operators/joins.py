@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-None of them forces a broadcast of a table. Spark broadcasts a side whose size is under its
-threshold, and these functions shape the shuffle join that it uses beyond that size.
+None of them broadcasts a table on trust. A side is broadcast once it has been measured as small,
+and these functions shape the shuffle join that is used beyond that size.
 """
 
 from __future__ import annotations
@@ -15,8 +15,19 @@ from pyspark.sql import functions as F
 from shelflake.functions.rows import or_zero
 from shelflake.operators.hot_keys import HotKeys, is_among, pieces_of
 from shelflake.operators.sequences import Sequences
+from shelflake.session import materialize_and_measure
 
 _MOST_LISTED_KEYS = 1000
+_MOST_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, label: str) -> DataFrame:
+    """Store and count rows of a few fixed-width columns, and mark them for broadcast if they are few.
+
+    That spares the wide table that they are joined to a shuffle.
+    """
+    stored, seen = materialize_and_measure(rows, label, rows=F.count("*"))
+    return F.broadcast(stored) if seen["rows"] <= _MOST_BROADCAST_ROWS else stored
 
 
 def skew_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:

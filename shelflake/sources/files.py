@@ -15,6 +15,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which names its file system."""
+        return self._files.makeQualified(self._hadoop_path(self._root)).toString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
@@ -30,11 +35,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._path(name)):
