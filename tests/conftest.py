@@ -59,14 +59,21 @@ def lake(spark: SparkSession) -> Iterator[Lake]:
 
 
 @pytest.fixture(scope="session")
-def sample_feeds() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def test_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def full_year_feeds() -> str:
+def sample_feeds(test_data: str) -> str:
+    return os.path.join(test_data, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def full_year_feeds(test_data: str) -> str:
     """Enough orders for the models to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(test_data, "sf0.1")
 
 
 @pytest.fixture(scope="session")
