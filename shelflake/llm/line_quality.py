@@ -22,10 +22,12 @@ from shelflake.llm.workers import map_column
 
 # Three lines' features, then weights for a first line, a last line, any line, and agreement.
 _WEIGHTS = 3 * len(FEATURES) + 4
-_PRIOR_PRECISION = 0.5
 
-# A labelling of which a share s contradicts the document's label is e^(-8 s) times as plausible.
-_LABEL_STRENGTH = 8.0
+# Features are shares, so their weights must be free to grow until a junk line overrules its neighbours.
+_PRIOR_PRECISION = 0.015
+
+# A labelling of which a share s contradicts the document's label is e^(-16 s) times as plausible.
+_LABEL_STRENGTH = 16.0
 
 _SCORED = "struct<score: double, lines: array<struct<line: int, length: int, good: double>>>"
 _DESCRIBED = "struct<numbers: array<int>, lengths: array<int>, features: array<float>>"
