@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -23,6 +24,7 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 << 20
 
 _supplied_applications: set[str] = set()
+_supplying = threading.Lock()
 
 # Gets a table of whole groups, and the row numbers at which they start, followed by its length.
 GroupWork = Callable[[pa.Table, np.ndarray], Iterable[pa.Table]]
@@ -37,11 +39,12 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
     context = spark.sparkContext
-    if context.applicationId not in _supplied_applications:
-        folder, name = Folder(spark, scratch_dir(spark, "code")), "shelflake-workers.zip"
-        folder.publish(name, _zipped_library())
-        context.addPyFile(f"{folder.uri}/{name}")
-        _supplied_applications.add(context.applicationId)
+    with _supplying:
+        if context.applicationId not in _supplied_applications:
+            folder, name = Folder(spark, scratch_dir(spark, "code")), "shelflake-workers.zip"
+            folder.publish(name, _zipped_library())
+            context.addPyFile(f"{folder.uri}/{name}")
+            _supplied_applications.add(context.applicationId)
 
 
 def _zipped_library() -> bytes:

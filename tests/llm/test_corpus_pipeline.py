@@ -10,7 +10,8 @@ CYRILLIC = str.maketrans("abdefghilnorstwyAEHILNOTRW", "абдефгхилнор
 
 
 def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path, library_ids):
-    clean = [(number, prose(number + 50, 100, name), name, "shop") for number, name in enumerate(["en", "de"] * 50)]
+    languages = enumerate(["en", "de"] * 50)
+    clean = [(number, prose(number + 50, 100, name), name, "shop") for number, name in languages]
     junked = [(number, junk(number), "en", "shop") for number in range(100, 140)]
     foreign = (200, prose(200).translate(CYRILLIC), None, "shop")
     copies = [(300, clean[7][1], "de", None), (301, edited(clean[8][1], 1, 1), "en", "shop")]

@@ -52,7 +52,8 @@ def test_the_traversal_finds_each_close_pair_once(length, threshold):
 
 def test_tight_clusters_are_settled_by_their_radii_alone():
     rng = np.random.default_rng(1)
-    near, same, far = (Siblings.tree(units(np.eye(8)[axis] + rng.normal(0, 0.01, (99, 8)))) for axis in (0, 0, 1))
+    clusters = (units(np.eye(8)[axis] + rng.normal(0, 0.01, (99, 8))) for axis in (0, 0, 1))
+    near, same, far = map(Siblings.tree, clusters)
     assert [links.complete for links in close_pairs(near, same, 0.95)] == [True]
     assert list(close_pairs(near, far, 0.95)) == []
     assert "children" not in vars(near.nodes[0])
@@ -76,9 +77,9 @@ def test_pairs_and_classes_give_every_link(spark):
 
 
 def test_odd_vectors(spark):
-    unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [math.inf, 1.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable), (10, [1e200, 1e199]), (11, [1e-200]), (None, [3.0, 0.0, 0.0])]
-    rows += [(20, [0.0, -1.0])] * 2
+    rows += [(20, [0.0, -1.0])] * 2 + list(enumerate(unusable, start=30))
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
     found = [tuple(row) for row in CosineJoin().groups(frame(spark, rows, schema)).orderBy("vec_id").collect()]
     assert found == [
@@ -87,6 +88,7 @@ def test_odd_vectors(spark):
         (10, 2, 10, True),
         (11, 2, 10, False),
         *[(20, 1, 20, True)] * 2,
+        *((number, 0, number, True) for number in range(30, 30 + len(unusable))),
     ]
 
 

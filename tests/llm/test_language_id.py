@@ -84,11 +84,14 @@ def test_markup_and_addresses(spark):
         suffix_of(host),
         domain_of(F.lit("intranet")),
     )
-    assert tuple(found.first()) == (" one two 1 < 2 ", "de", "fr", None, "www.shop.co.uk", "shop.co.uk", "uk", "intranet")
+    row = found.first()
+    assert row[:4] == (" one two 1 < 2 ", "de", "fr", None)
+    assert row[4:] == ("www.shop.co.uk", "shop.co.uk", "uk", "intranet")
 
 
 def test_accuracy_on_held_out_documents_and_on_pages(spark, small_corpus):
-    found = corpus_languages(spark, small_corpus).join(read_table(spark, small_corpus, "documents"), "doc_id", "left")
+    documents = read_table(spark, small_corpus, "documents")
+    found = corpus_languages(spark, small_corpus).join(documents, "doc_id", "left")
     right = F.expr("int(kept AND language = coalesce(lang, declared))")
     shares = found.where("held_out OR doc_id IS NULL").groupBy("held_out").agg(F.avg(right)).collect()
     assert len(shares) == 2 and all(share > 0.98 for _, share in shares)

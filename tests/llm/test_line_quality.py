@@ -58,7 +58,8 @@ def test_lines_are_labelled_and_weighed_by_their_length(spark, model):
     row = model.score(frame(spark, [(1, text)])).first()
     is_good = [line.good > 0.5 for line in row.lines]
     assert is_good[:4] + is_good[-4:] == [True] * 8 and is_good[5:7] == [False] * 2
-    assert row.score == pytest.approx(np.average([x.good for x in row.lines], weights=[x.length for x in row.lines]))
+    _, lengths, marginals = zip(*row.lines, strict=True)
+    assert row.score == pytest.approx(np.average(marginals, weights=lengths))
 
 
 def test_odd_rows_are_scored_without_a_shuffle(spark, model):
@@ -80,11 +81,12 @@ def test_without_labels_or_documents(spark, model):
 
 def test_held_out_labels_change_no_score(spark):
     flipped = [(n, label if zlib.crc32(str(n).encode()) % 5 else 1 - label) for n, label in TRAINING_LABELS]
-    one, other = (
-        dict(with_quality(frame(spark, TRAINING), frame(spark, labels, LABELS)).select("doc_id", "score").collect())
-        for labels in (TRAINING_LABELS, flipped)
-    )
-    assert flipped != TRAINING_LABELS and one == other
+
+    def scores(labels):
+        scored = with_quality(frame(spark, TRAINING), frame(spark, labels, LABELS))
+        return dict(scored.select("doc_id", "score").collect())
+
+    assert flipped != TRAINING_LABELS and scores(flipped) == scores(TRAINING_LABELS)
 
 
 def test_accuracy_on_held_out_documents(spark, large_corpus):

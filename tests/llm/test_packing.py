@@ -24,8 +24,8 @@ def test_ids_are_those_of_the_library_for_any_characters(tokenizer, library_ids)
     rng = random.Random(3)
     parts = [*"   ab1.'\n\r\t\x0b\x1c\x85  ᠎   　é日", "'s", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(3000)]
-    points = [point for point in range(0x20000) if not 0xD800 <= point <= 0xDFFF]
-    texts += ["".join(f" a{chr(point)}'s" for point in points[at : at + 500]) for at in range(0, len(points), 500)]
+    words = [f" a{chr(point)}'s" for point in range(0x20000) if not 0xD800 <= point <= 0xDFFF]
+    texts += ["".join(words[at : at + 500]) for at in range(0, len(words), 500)]
     ids, offsets = tokenizer.encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(library_ids, texts))
 
@@ -70,7 +70,8 @@ def test_every_id_of_odd_rows_lies_in_one_piece_and_only_long_texts_are_cut(spar
 
 def test_the_result_takes_one_shuffle_and_does_not_depend_on_partitions(spark, tokenizer):
     documents = frame(spark, [(number, prose(number % 50, 40)) for number in range(200)])
-    one, other = (pack_documents(rows, tokenizer, pool_bytes=8000) for rows in (documents, documents.repartition(3)))
+    one = pack_documents(documents, tokenizer, pool_bytes=8000)
+    other = pack_documents(documents.repartition(3), tokenizer, pool_bytes=8000)
     assert plan_of(one).count(") Exchange") == 1
     sequences = one.collect()
     assert sequences == other.collect() == sorted(sequences)

@@ -22,7 +22,8 @@ from tests.support.plans import plan_of
 def test_counts_worked_by_hand(spark):
     text = "a b c d e f\n \nX🙂 #1 |\na b c d e f\n\na b c d e"
     row = text_counts(frame(spark, [(1, text)])).first()
-    assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (19, 23, 2, 1, 17)
+    assert (row.n_words, row.word_chars, row.n_symbols) == (19, 23, 2)
+    assert (row.n_dup_lines, row.n_repeat_words) == (1, 17)
     assert (row.n_lines, row.n_distinct_words, row.n_stop_words, row.n_capitals) == (4, 8, 3, 1)
 
 
@@ -44,10 +45,10 @@ def test_texts_are_split_once_without_python_or_a_shuffle(spark, small_corpus):
 def test_accuracies_are_recovered_without_labels(spark):
     rng, accuracies = np.random.default_rng(4), [0.97, 0.9, 0.85, 0.7, 0.55]
     truth = np.where(rng.random(30_000) < 0.75, 1, -1)
-    votes = {
-        f"vote{number}": np.where(rng.random(len(truth)) < accuracy, truth, -truth) * (rng.random(len(truth)) < 0.8)
-        for number, accuracy in enumerate(accuracies)
-    }
+    votes = {}
+    for number, accuracy in enumerate(accuracies):
+        is_right, has_opinion = rng.random((2, len(truth))) < [[accuracy], [0.8]]
+        votes[f"vote{number}"] = np.where(is_right, truth, -truth) * has_opinion
     rules = [Rule(name, f"{name} = 1", f"{name} = -1") for name in votes]
     model = VoteModel.fit(spark.createDataFrame(pa.table(votes)), rules)
     assert model.good_share == pytest.approx(0.75, abs=0.02)
@@ -73,7 +74,8 @@ def test_all_kinds_of_junk_go_but_one_objection_does_not_decide(spark):
 
 def test_verdicts_agree_with_labels_that_they_never_saw(spark, small_corpus):
     judged = rule_verdicts(spark, small_corpus).join(read_table(spark, small_corpus, "labels"), "doc_id")
-    kept = dict(judged.where("NOT base_failed").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    voted = judged.where("NOT base_failed").selectExpr("quality", "int(kept) AS kept")
+    kept = dict(voted.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.1
 
 

@@ -36,7 +36,7 @@ def unigram_file(scores: dict[str, float]) -> bytes:
 
 
 def best_score(word: str) -> float:
-    cuts = (score + best_score(word[len(piece) :]) for piece, score in UNIGRAMS.items() if word.startswith(piece))
+    cuts = (UNIGRAMS[piece] + best_score(word[len(piece) :]) for piece in UNIGRAMS if word.startswith(piece))
     return max(cuts) if word else 0.0
 
 
@@ -83,7 +83,8 @@ def test_the_corpus_gets_the_library_ids(spark, small_corpus, model_file):
 
 def test_decoding_ids_that_spell_nothing(spark, model_file):
     hello = SentencePieceProcessor(model_proto=model_file).encode("Hello")
-    rows = spark.createDataFrame([(None,), ([],), ([1, *hello, None, -4, 99_999, 2],), ([258],)], "ids array<long>")
+    lists = [None, [], [1, *hello, None, -4, 99_999, 2], [258]]
+    rows = spark.createDataFrame([(ids,) for ids in lists], "ids array<long>")
     assert [row.decoded for row in decode_pieces(rows, model_file).collect()] == ["", "", "Hello", "�"]
 
 

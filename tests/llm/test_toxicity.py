@@ -47,8 +47,9 @@ def test_the_composed_machine_equals_its_transducers_run_in_turn():
 
 def test_clauses_are_scored_and_not_words(spark):
     rows = ToxicityModel.unlearned().score(frame(spark, [(0, text) for text, _, _ in CLAUSES])).collect()
-    found = [(row.text, *([c.pattern for c in row.clauses] or [None]), row.score >= LEAST_SCORE) for row in rows]
-    assert found == CLAUSES
+    for row, (text, pattern, is_toxic) in zip(rows, CLAUSES, strict=True):
+        assert [clause.pattern for clause in row.clauses] == ([pattern] if pattern else []), text
+        assert (row.score >= LEAST_SCORE) == is_toxic, text
     assert rows[3].clauses[0].clause == "you idiot."
     assert rows[1].clauses[0].score == pytest.approx(0.9 * 0.9 * 0.7)
 
@@ -71,7 +72,8 @@ def test_a_stem_is_learned_but_not_the_words_of_a_much_copied_text(spark):
     model = ToxicityModel.fit(frame(spark, enumerate(texts)), frame(spark, labels, LABELS))
     assert model.stems == ("zorg", *KNOWN_STEMS)
     unseen = [insulted(900, "lings"), prose(0), "You are not a zorgast."]
-    assert [row.score > LEAST_SCORE for row in model.score(frame(spark, enumerate(unseen))).collect()] == [True, False, False]
+    scored = model.score(frame(spark, enumerate(unseen))).collect()
+    assert [row.score > LEAST_SCORE for row in scored] == [True, False, False]
 
 
 def test_accuracy_on_held_out_documents(spark, large_corpus):

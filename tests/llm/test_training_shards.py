@@ -20,7 +20,8 @@ SEQUENCES = [None, [], [7], [7], *([number] * (1 + number % 4) for number in ran
 
 
 def write(spark, folder: Path, layout: Layout = LAYOUT, sequences=SEQUENCES, partitions: int = 3, **options):
-    rows = [(place, None if ids is None else np.array(ids, "<u2").tobytes(), "extra") for place, ids in enumerate(sequences)]
+    packed = (None if ids is None else np.array(ids, "<u2").tobytes() for ids in sequences)
+    rows = [(place, ids, "extra") for place, ids in enumerate(packed)]
     given = spark.createDataFrame(rows, "place long, ids binary, slot string").coalesce(partitions)
     return TrainingShards.write(given, str(folder), layout, **options)
 

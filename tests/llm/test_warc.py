@@ -24,8 +24,8 @@ CAPTURED = datetime(2026, 5, 4, 3, 2, 1)
 
 
 def odd_pages() -> list[tuple]:
-    bodies = [None, "", "é" * 50, "é" * 50, "x" * 99, "x" * 99, "\r\n\r\nWARC/1.1\r\n\x00" * 9, prose(1, 100_000)]
-    bodies += [prose(2)] * 40 + [prose(seed) for seed in range(3, 60)]
+    bodies = [None, "", "é" * 50, "é" * 50, "x" * 99, "x" * 99, "\r\n\r\nWARC/1.1\r\n\x00" * 9]
+    bodies += [prose(1, 100_000)] + [prose(2)] * 40 + [prose(seed) for seed in range(3, 60)]
     urls = [None, "", "http://a.example/ü b\r\nWARC-Type: forged", "https://b.example/"]
     return [(200 - place, urls[place % 4], body) for place, body in enumerate(bodies)]
 
@@ -58,7 +58,9 @@ def test_every_payload_is_recovered_from_the_archives(spark, tmp_path):
 
     rows = read_archives(spark, str(folder)).collect()
     stored = {row.record_id: row.payload for row in rows if row.record_type == "response"}
-    found = [(row.headers.get("page-id"), stored[row.headers.get("warc-refers-to", row.record_id)]) for row in rows]
+    found = [
+        (row.headers.get("page-id"), stored[row.headers.get("warc-refers-to", row.record_id)]) for row in rows
+    ]
     expected = [(page_id and str(page_id), (html or "").encode()) for page_id, _, html in pages]
     assert sorted(found, key=str) == sorted(expected, key=str)
     assert {row.payload for row in rows if row.record_type == "revisit"} == {b""}
