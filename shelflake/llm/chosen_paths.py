@@ -66,7 +66,7 @@ class ChosenPaths:
         return sum(total <= (1 - self.recall) / 2 for total in accumulate(chances))
 
     def links(self, sets: DataFrame) -> DataFrame:
-        """Rows of `node` and `root` that connect every candidate pair, directly or through others.
+        """Rows of `node` and `root`, such that every candidate pair shares a root or is such a row.
 
         `sets` has a `node`, `tokens` and `sketch`. A bucket gives fewer links than it has members.
         """

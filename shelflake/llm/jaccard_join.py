@@ -70,13 +70,15 @@ class JaccardJoin:
         rows = materialize(texts.select("key", summary.alias("summary")).select("key", "summary.*"), "sets")
         classes = materialize(classes_of(rows), "distinct-sets")
 
-        candidates = components_of(ChosenPaths(self.threshold, self.recall, self.bucket_size).links(classes))
-        members = candidates.union(candidates.selectExpr("root AS node", "root").distinct())
+        paths = ChosenPaths(self.threshold, self.recall, self.bucket_size)
+        candidates = materialize(paths.links(classes), "candidates")
+        connected = components_of(candidates)
+        members = connected.union(connected.selectExpr("root AS node", "root").distinct())
         members = members.withColumnRenamed("root", "neighbourhood").join(
             classes.select("node", "n_copies", "size"), "node"
         )
         fetched = texts.withColumnRenamed("key", "node").join(broadcast_if_few(members, "members"), "node")
         shingles = map_column(spark, F.col("text"), partial(shingle_lists, width=self.width), "array<long>")
         sets = fetched.dropDuplicates(members.columns).select(*members.columns, shingles.alias("shingles"))
-        tallies = JaccardTiles(self.threshold, self.block_size).tallies(materialize(sets, "candidates"))
-        return linked_groups(rows, classes, tallies)
+        tiles = JaccardTiles(self.threshold, self.block_size)
+        return linked_groups(rows, classes, tiles.tallies(materialize(sets, "shingles"), candidates))

@@ -2,8 +2,9 @@
 
 Most neighbourhoods fit into one task. A larger one gets a centre: the shingles that most sets of one of
 its blocks have. Jaccard distance is a metric, so the sets within half the threshold distance of the
-centre, the *core*, all link with each other, and are counted without being compared. Only the other
-sets, the *rim*, are compared with the rest, block against block.
+centre, the *core*, all link with each other, and are counted without being compared. The other sets
+are the *rim*. Both are cut into blocks, and two sets can meet only in the *tile* of their two blocks.
+A set goes only to the tiles where a candidate awaits it, so a long chain costs no more than its links.
 """
 
 from __future__ import annotations
@@ -32,8 +33,11 @@ class JaccardTiles:
     threshold: float
     block_size: int
 
-    def tallies(self, sets: DataFrame) -> DataFrame:
-        """The links among stored rows of `neighbourhood`, `node`, `n_copies`, `size` and `shingles`."""
+    def tallies(self, sets: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The links among stored rows of `neighbourhood`, `node`, `n_copies`, `size` and `shingles`.
+
+        In `candidates`, a `root` and all rows' `node` with that root may link with each other.
+        """
         sizes = sets.groupBy("neighbourhood").agg(self._blocks(F.lit(True)).alias("blocks"))
         large = materialize(sizes.where("blocks > 1"), "large-neighbourhoods")
         if large.isEmpty():
@@ -42,11 +46,7 @@ class JaccardTiles:
         core = placed.where("is_core").selectExpr(
             "node", "double(core_copies - n_copies) AS n_links", "core_root AS root"
         )
-        tiles = placed.where("rim_blocks > 0").selectExpr(
-            *sets.columns,
-            "block",
-            "explode(sequence(0, rim_blocks + if(is_core, 0, core_blocks) - 1)) AS other_block",
-        )
+        tiles = placed.select(*sets.columns, "block").join(_blocks_to_meet(placed, candidates), "node")
         small = _in_one_tile(skew_join(sets, large, "neighbourhood", "left_anti"))
         return self._compare(tiles.unionByName(small)).unionByName(core)
 
@@ -103,6 +103,17 @@ def _in_one_tile(sets: DataFrame) -> DataFrame:
     return sets.selectExpr("*", "0L AS block", "0L AS other_block")
 
 
+def _blocks_to_meet(placed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each `node` with each `other_block` that has one of its candidates, unless both are in the core."""
+    members = candidates.select(F.explode(F.array("node", "root")).alias("node"), "root").distinct()
+    members = materialize(members.join(placed.select("node", "block", "is_core"), "node"), "members")
+    zones = "explode(if(is_core, array(false), array(false, true))) AS is_core"
+    offers = members.selectExpr("root", "block AS other_block", zones).distinct()
+    wanted = F.struct("root", "is_core").alias("wanted")
+    met = skew_join(members.select(wanted, "node"), offers.select(wanted, "other_block"), "wanted")
+    return met.select("node", "other_block").distinct()
+
+
 def _centre(sample: pa.Table) -> Iterator[pa.Table]:
     shingles, counts = np.unique(flat_values(sample["shingles"])[0], return_counts=True)
     usual = shingles[2 * counts > sample.num_rows]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelflake.llm.chosen_paths import ChosenPaths
 from shelflake.llm.corpus import document_key, read_table
 from shelflake.llm.jaccard_join import JaccardJoin
+from shelflake.llm.jaccard_tiles import JaccardTiles
 from shelflake.llm.queries import near_duplicates
 from shelflake.llm.shingles import SUMMARY, summaries
 from shelflake.llm.workers import map_column
@@ -63,6 +64,22 @@ def test_a_large_group_of_near_copies_gives_few_candidate_links(spark):
     assert 599 <= ChosenPaths(0.8, 0.999, 50).links(sets).count() < 600 * 25
 
 
+def test_neither_a_long_chain_nor_a_tight_group_is_compared_pair_by_pair(spark, monkeypatch):
+    compared, compare = [], JaccardTiles._compare
+
+    def counting(tiles, rows):
+        compared.append(rows.count())
+        return compare(tiles, rows)
+
+    monkeypatch.setattr(JaccardTiles, "_compare", counting)
+    words = numbered("chain", 4100).split()
+    texts = [" ".join(words[10 * step : 10 * step + 100]) for step in range(400)]
+    texts += [edited(prose(1, 200), 1, seed) for seed in range(400)]
+    found = JaccardJoin(block_size=8).groups(frame(spark, enumerate(texts)))
+    assert as_tuples(found) == groups_of(jaccard_links(texts))
+    assert compared[0] < 400 * 20
+
+
 def test_pairs_at_the_threshold_are_found_and_none_below_it(spark):
     at = [numbered(f"a{pair}", words) for pair in range(500) for words in (84, 104)]
     below = [numbered(f"b{pair}", words) for pair in range(200) for words in (83, 104)]

@@ -57,8 +57,10 @@ def test_bytes_that_are_no_utf8_are_replaced(spark):
 
 def test_the_sample_is_bounded_and_has_each_labelled_id_once(spark):
     documents = frame(spark, [(number, "text") for number in range(30)] * 2)
-    labels = frame(spark, [*((number, 1) for number in range(20)), (3, 0), (25, None), (26, 7), (None, 1)], LABELS)
-    assert sorted(row.doc_id for row in labelled_sample(documents, labels, "quality", 99).collect()) == [*range(20)]
+    odd_labels = [(3, 0), (25, None), (26, 7), (None, 1)]
+    labels = frame(spark, [(number, 1) for number in range(20)] + odd_labels, LABELS)
+    sample = labelled_sample(documents, labels, "quality", 99).collect()
+    assert sorted(row.doc_id for row in sample) == list(range(20))
     assert labelled_sample(documents, labels, "quality", 5).count() == 5
 
 
