@@ -17,16 +17,29 @@ _DEFAULT_HOT_ROWS = 25_000
 # A hot value is cut into pieces of at most a quarter of a task's fair share of the rows.
 _PIECES_PER_TASK = 4
 
-# A sketch that tracks 4,096 values miscounts by at most 0.05% of the rows, and finds every value
-# that is on more than 0.1% of them. There can't be more than 1,000 such values.
-_TRACKED_VALUES = 4096
-_REPORTED_VALUES = 1000
+# A sketch that tracks k values finds every value that is on more than 4 / k of the rows, and there
+# can't be more than k / 4 of those. So 16 per shuffle partition find all that fill a quarter of a task.
+_TRACKED_PER_PARTITION = 16
+_FEWEST_TRACKED = 4096
+_MOST_TRACKED_BY_SPARK = 1_000_000
 _MERGE_GROUPS = 256
 
 # Each hot value, possibly None, with the number of pieces that its rows should be cut into.
 HotKeys = Mapping[object, int]
 
 
+class SketchedKeys(dict[object, int]):
+    """A column's `HotKeys`, and its exact number of `rows`, which the same pass has counted."""
+
+    rows = 0
+
+
+def tracked_values(spark: SparkSession) -> int:
+    """How many values a sketch tracks. This grows with the number of tasks that share a shuffle."""
+    wanted = _TRACKED_PER_PARTITION * shuffle_partitions(spark)
+    return min(max(wanted, _FEWEST_TRACKED), _MOST_TRACKED_BY_SPARK)
+
+
 def hot_row_limit(spark: SparkSession) -> int:
     """The number of rows that one task may always take, however unequal that leaves the tasks."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
@@ -39,44 +52,52 @@ def frequent_values(columns: Mapping[str, DataFrame]) -> DataFrame:
     sends one sketch of fixed size, and the sketches are merged in two steps, so no row is shuffled
     and no task reads all sketches.
     """
+    return _sketched(columns).selectExpr(
+        "column_name", "inline(frequent) AS (value, approx_rows)", "total_rows"
+    )
+
+
+def _sketched(columns: Mapping[str, DataFrame]) -> DataFrame:
     values = union_all(
         rows.toDF("value").withColumn("column_name", F.lit(name)) for name, rows in columns.items()
     )
+    tracked = tracked_values(values.sparkSession)
     sketches = (
         values.withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .groupBy("column_name", "merge_group")
         .agg(
-            F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES})").alias("sketch"),
+            F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"),
             F.count("*").alias("total_rows"),
         )
         .groupBy("column_name")
         .agg(
-            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES})").alias("sketch"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("total_rows").alias("total_rows"),
         )
     )
-    return sketches.selectExpr(
-        "column_name",
-        f"inline(approx_top_k_estimate(sketch, {_REPORTED_VALUES})) AS (value, approx_rows)",
-        "total_rows",
-    )
+    frequent = f"approx_top_k_estimate(sketch, {tracked // 4}) AS frequent"
+    return sketches.selectExpr("column_name", frequent, "total_rows")
 
 
-def hot_keys_of(columns: Sequence[DataFrame]) -> list[HotKeys]:
+def hot_keys_of(columns: Sequence[DataFrame]) -> list[SketchedKeys]:
     """For each single-column frame, the values that fill more than half a task, null included.
 
-    A column has at most 1,000 of them, and at most eight pieces per shuffle partition in all. They
-    only decide how work is spread: every operator that takes them gives the same rows for any.
+    A column has about two of them per shuffle partition at most, and eight pieces. They only decide
+    how work is spread: every operator that takes them gives the same rows for any.
     """
     spark = columns[0].sparkSession
-    all_pieces = _PIECES_PER_TASK * shuffle_partitions(spark)
-    frequent = frequent_values({str(place): rows for place, rows in enumerate(columns)})
-    found: list[dict[object, int]] = [{} for _ in columns]
-    for row in frequent.where(F.col("approx_rows") > hot_row_limit(spark)).collect():
-        pieces = all_pieces * row.approx_rows / row.total_rows
-        if pieces > _PIECES_PER_TASK / 2:
-            # Powers of two keep the expression in `pieces_of` short.
-            found[int(row.column_name)][row.value] = 2 ** math.ceil(math.log2(pieces))
+    all_pieces, limit = _PIECES_PER_TASK * shuffle_partitions(spark), hot_row_limit(spark)
+    sketched = _sketched({str(place): rows for place, rows in enumerate(columns)})
+    large = sketched.withColumn("frequent", F.filter("frequent", lambda entry: entry["count"] > limit))
+    found = [SketchedKeys() for _ in columns]
+    for place, frequent, total_rows in large.collect():
+        hot = found[int(place)]
+        hot.rows = total_rows
+        for value, approx_rows in frequent:
+            pieces = all_pieces * approx_rows / total_rows
+            if pieces > _PIECES_PER_TASK / 2:
+                # Powers of two keep the expression in `pieces_of` short.
+                hot[value] = 2 ** math.ceil(math.log2(pieces))
     return found
 
 

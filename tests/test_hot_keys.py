@@ -19,7 +19,7 @@ from shelflake.operators.joins import (
 )
 from shelflake.operators.sequences import Sequences
 from shelflake.operators.versions import latest
-from shelflake.session import prepare
+from shelflake.session import prepare, setting
 from tests.support.plans import plan_of
 from tests.support.rows import bag, frame, values
 
@@ -139,3 +139,10 @@ def test_the_latest_row_is_chosen_before_the_shuffle_as_well(skewed, capsys):
     after_shuffle, before_shuffle = capsys.readouterr().out.split("Exchange")
     assert "WindowGroupLimit" in after_shuffle
     assert "WindowGroupLimit" in before_shuffle
+
+
+def test_with_many_partitions_a_key_on_a_tiny_share_of_the_rows_is_found(as_if_large):
+    keys = as_if_large.range(0, 2_000_000, 1, 4).selectExpr("if(id < 400, -1, id) AS key")
+    with setting(as_if_large, "spark.sql.shuffle.partitions", "10000"):
+        with setting(as_if_large, "spark.sql.adaptive.coalescePartitions.enabled", "true"):
+            assert list(hot_keys("key", keys)) == [-1]
