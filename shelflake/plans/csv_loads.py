@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from shelflake.entities import EMPLOYEES, LOADED, STORES, Entity
 from shelflake.functions.times import moment
+from shelflake.operators.joins import skew_join
 from shelflake.runs import YEAR_END
-from shelflake.session import materialize
+from shelflake.session import concurrently, materialize
 from shelflake.sources.extracts import LINE_COLUMNS, parse_lines, read_landed_lines
 from shelflake.sources.lake import QUARANTINE, Lake
 from shelflake.sources.tables import Table
 
+# A hidden column: a hash of the name and the lines of the file that a row came from.
+_FILE = "_file"
+
 
 @dataclass(frozen=True)
 class CsvLoad:
@@ -28,17 +32,32 @@ class CsvLoad:
 def load_extract(lake: Lake, entity: Entity, lines: DataFrame, at: datetime) -> CsvLoad:
     """Append good lines to bronze as typed records, and bad ones, with the reason, to quarantine.
 
-    `at` identifies the load: if the last load is started again, it writes only what it still owes.
+    A file is known by its name and its lines, and each table takes it once. So a load can be started
+    again at any time, or over a folder that has gained files, and writes only what it still owes.
     """
-    parsed = parse_lines(lines, entity).withColumn(LOADED, moment(at))
     bad_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    parsed = materialize(parsed.withColumn("line_text", bad_text), "parsed-lines")
-    records = parsed.where("reason IS NULL").drop("line_text", "reason")
-    rejects = parsed.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason", LOADED)
-    return CsvLoad(
-        lake.extracts(entity).append_once(records, batch=str(at)),
-        lake.table(QUARANTINE, f"{entity.name}_bad_lines").append_once(rejects, batch=str(at)),
-    )
+    added = {
+        "line_text": bad_text,
+        LOADED: moment(at),
+        "_line_hash": F.xxhash64("line_text"),
+        "_name_hash": F.xxhash64("file_name"),
+    }
+    parsed = materialize(parse_lines(lines, entity).withColumns(added), "parsed-lines")
+    content = F.sum(F.col("_line_hash").cast("decimal(28,0)"))
+    files = parsed.groupBy("_name_hash").agg(F.xxhash64("_name_hash", content).alias(_FILE))
+
+    def append_new_files(target: tuple[Table, DataFrame]) -> Table:
+        table, rows = target
+        new = files
+        if table.exists and _FILE in table.schema.fieldNames():
+            new = files.join(table.read(hidden=True).select(_FILE).distinct(), _FILE, "left_anti")
+        return table.append(skew_join(rows, new, "_name_hash").drop("_name_hash"))
+
+    records = parsed.where("reason IS NULL").drop("line_text", "reason", "_line_hash")
+    rejects = parsed.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason", LOADED, "_name_hash")
+    quarantine = lake.table(QUARANTINE, f"{entity.name}_bad_lines")
+    targets = [(lake.extracts(entity), records), (quarantine, rejects)]
+    return CsvLoad(*concurrently(lake.spark, append_new_files, targets))
 
 
 def csv_load_employees(spark: SparkSession, feed_dir: str) -> DataFrame:

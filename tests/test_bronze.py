@@ -155,3 +155,17 @@ def test_csv_files_reach_silver_and_their_bad_lines_the_quarantine(lake, tmp_pat
     assert values(lake.silver(EMPLOYEES).read(), "last_name", "job_title", "salary", UPDATED) == bag(
         (None, 'Clerk, "senior"', Decimal("-10.50"), datetime(2026, 1, 2, 3, 4, 5))
     )
+
+
+def test_each_csv_file_lands_once_whatever_the_time_of_its_load(lake, tmp_path):
+    def load(name, store_id, at):
+        # These stores are made up, and the second line is broken on purpose.
+        (tmp_path / name).write_text(f"{store_id},Main,Perth,WA,AU,,,Y\nbroken {store_id}")
+        return load_extract(lake, STORES, read_extract_files(lake.spark, str(tmp_path / name)), at)
+
+    load("a.csv", 1, day(5))
+    load("b.csv", 2, day(5))
+    load_extract(lake, STORES, read_extract_files(lake.spark, str(tmp_path)), day(6))
+    last = load("a.csv", 3, day(7))
+    assert values(last.records.read(), "store_id", "loaded_at") == bag((1, day(5)), (2, day(5)), (3, day(7)))
+    assert values(last.quarantine.read(), "line_text") == bag(("broken 1",), ("broken 2",), ("broken 3",))
