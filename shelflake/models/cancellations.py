@@ -2,35 +2,37 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.entities import ORDERS
 from shelflake.functions.rows import total
 from shelflake.functions.text import folded
 from shelflake.functions.times import moment
-from shelflake.session import materialize_and_measure, scratch_dir
+from shelflake.operators.joins import skew_join
+from shelflake.session import materialize, materialize_and_measure, scratch_dir
 from shelflake.sources.feeds import read_current
 
 _CATEGORIES = ("method", "store", "time_of_day")
 _FEATURES = (*_CATEGORIES, "size")
-_FEATURE_SLOTS = 4096
 _HOURS_PER_BAND = 3
 
-# How strongly each weight is pulled to zero, in units of one order's evidence.
+# How strongly a rate is pulled to that of all orders, and a weight to zero, in units of one order.
 _PRIOR_STRENGTH = 10
 
 
 def cancellation_risk(history: DataFrame, new: DataFrame) -> DataFrame:
     """The `new` orders with their `risk`, by logistic regression on orders flagged `cancelled`.
 
-    Categories are hashed, so no list of stores is ever gathered, and null or unseen values simply
-    carry no weight. Orders with equal features are counted first; the solver iterates over the counts.
+    Each store, payment method and time of day stands in by its own smoothed rate of cancellation. The
+    rates are joined, so any number of stores stay apart, and a null or unseen value gets the rate of
+    all orders. Orders with equal features are counted first; the solver iterates over the counts.
     """
     cells, seen = materialize_and_measure(
         _with_features(history).groupBy(*_FEATURES, "cancelled").count(),
@@ -42,21 +44,20 @@ def cancellation_risk(history: DataFrame, new: DataFrame) -> DataFrame:
         # With only one outcome there is nothing to tell apart; use the rule of succession.
         return new.withColumn("risk", F.lit((seen["cancelled"] + 1) / (seen["orders"] + 2)))
 
-    hasher = FeatureHasher(
-        inputCols=_FEATURES,
-        categoricalCols=_CATEGORIES,
-        outputCol="features",
-        numFeatures=_FEATURE_SLOTS,
-    )
+    overall, label = seen["cancelled"] / seen["orders"], F.col("cancelled").cast("int")
+    known = _with_rates(cells, cells, overall, own_outcome=label)
+    known = known.groupBy(*_FEATURES, label.alias("label")).agg(F.sum("count").alias("count"))
+    assemble = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform
     learner = LogisticRegression(
         weightCol="count", regParam=_PRIOR_STRENGTH / seen["orders"], standardization=False, tol=1e-4
     )
-    model = learner.fit(hasher.transform(cells.withColumn("label", F.col("cancelled").cast("int"))))
+    model = learner.fit(assemble(materialize(known, "order-rates")))
     # A fitted model holds its training summary and through it the session, which Spark 4.1 can't
     # send to executors once it has observed any metrics. The saved model has no summary.
     path = scratch_dir(new.sparkSession, "cancellation-model")
     model.save(path)
-    scored = LogisticRegressionModel.load(path).transform(hasher.transform(_with_features(new)))
+    rated = _with_rates(_with_features(new), cells, overall)
+    scored = LogisticRegressionModel.load(path).transform(assemble(rated))
     return scored.select(*new.columns, F.get(vector_to_array("probability"), 1).alias("risk"))
 
 
@@ -65,13 +66,35 @@ def _with_features(orders: DataFrame) -> DataFrame:
     return orders.withColumns(
         {
             "method": folded("payment_method"),
-            "store": F.pmod(F.xxhash64("store_id"), F.lit(_FEATURE_SLOTS)),
+            "store": F.col("store_id"),
             "time_of_day": F.floor(F.hour("order_timestamp") / _HOURS_PER_BAND),
             "size": F.floor(F.log1p(amount), 1).cast("double"),
         }
     )
 
 
+def _with_rates(
+    rows: DataFrame, cells: DataFrame, overall: float, own_outcome: Column | None = None
+) -> DataFrame:
+    """Replace each category by the log-odds of its rate in `cells` over the `overall` rate.
+
+    An order that is learned from is left out of its own rates, as a new order will be.
+    """
+    for name in _CATEGORIES:
+        sums = cells.groupBy(name).agg(
+            total("count").alias("_orders"),
+            total(F.when(F.col("cancelled"), F.col("count"))).alias("_cancelled"),
+        )
+        orders, cancelled = F.col("_orders"), F.col("_cancelled")
+        if own_outcome is not None:
+            orders, cancelled = orders - 1, cancelled - own_outcome
+        rate = (cancelled + _PRIOR_STRENGTH * overall) / (orders + _PRIOR_STRENGTH)
+        lift = F.round(F.log(rate / (1 - rate)) - math.log(overall / (1 - overall)), 2)
+        rows = skew_join(rows, sums, name, "left").withColumn(name, F.coalesce(lift, F.lit(0.0)))
+        rows = rows.drop("_orders", "_cancelled")
+    return rows
+
+
 def order_cancellation_risk(
     spark: SparkSession, feed_dir: str, learn_before: datetime = datetime(2026, 10, 1)
 ) -> DataFrame:

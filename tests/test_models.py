@@ -88,8 +88,24 @@ class TestCancellationRisk:
         assert card < 0.15
         assert card < unseen == unknown < cash
 
-    def test_it_ranks_and_is_calibrated_on_later_orders(self, spark, full_year_feeds):
-        orders = order_cancellation_risk(spark, full_year_feeds).toPandas()
+    def test_tens_of_thousands_of_stores_stay_apart_and_a_new_one_gets_the_usual_risk(self, spark):
+        def orders(count, stores):
+            return spark.range(count).selectExpr(
+                f"id % {stores} AS store_id",
+                "pmod(hash(id), 10) < if(store_id % 2 = 0, 8, 2) AS cancelled",
+                "'Card' AS payment_method",
+                "10 AS total_amount",
+                "TIMESTAMP_NTZ '2026-01-01' AS order_timestamp",
+            )
+
+        risks = cancellation_risk(orders(800_000, 40_000), orders(41_000, 41_000)).toPandas()
+        known, unseen = risks[risks.store_id < 40_000], risks[risks.store_id >= 40_000]
+        assert ((known.risk > 0.5) == (known.store_id % 2 == 0)).mean() > 0.99
+        assert unseen.risk.nunique() == 1 and unseen.risk.mean() == pytest.approx(0.5, abs=0.01)
+
+    @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+    def test_it_ranks_and_is_calibrated_on_later_orders(self, spark, test_data, scale):
+        orders = order_cancellation_risk(spark, f"{test_data}/{scale}").toPandas()
         cancelled, kept = orders.cancelled.sum(), (~orders.cancelled).sum()
         rank_sum = orders.risk.rank()[orders.cancelled].sum()
         area_under_curve = (rank_sum - cancelled * (cancelled + 1) / 2) / (cancelled * kept)
