@@ -36,12 +36,20 @@ def frequent_pairs(
     if not found["count"]:
         return _count_pairs(contents).where(F.col("baskets") >= min_baskets)
 
-    large = materialize(skew_join(contents, oversized, "basket"), "oversized-contents")
-    ordinary = _count_pairs(skew_join(contents, oversized, "basket", "left_anti"))
+    # An item's reach is the number of oversized baskets that hold it. It travels with the item, so that
+    # a pair which can't reach the threshold even with those baskets is never written.
+    sized = skew_join(contents, oversized, "basket", "left")
+    items = sized.groupBy("item").agg(F.count("*").alias("baskets"), F.count("size").alias("reach"))
+    sized = skew_join(sized, items.where(F.col("baskets") >= min_baskets), "item")
+    sized = materialize(sized.selectExpr("basket", "struct(item AS id, reach) AS item", "size"), "contents")
+    large, ordinary = sized.where("size IS NOT NULL"), _count_pairs(sized.where("size IS NULL"))
+    may_qualify = ordinary.where(f"baskets + least(item_a.reach, item_b.reach) >= {min_baskets}")
     only_large = _candidate_pairs(large, min_baskets, largest_ordinary)
-    candidates = materialize(_sum_per_pair(ordinary, only_large), "candidate-pairs")
-    counts = _sum_per_pair(candidates, _occurrences(candidates, large, min_baskets))
-    return counts.where(F.col("baskets") >= min_baskets)
+    candidates = materialize(_sum_per_pair(may_qualify, only_large), "candidate-pairs")
+    counts = _sum_per_pair(candidates, _occurrences(candidates, large))
+    return counts.where(F.col("baskets") >= min_baskets).selectExpr(
+        "item_a.id AS item_a", "item_b.id AS item_b", "baskets"
+    )
 
 
 def _count_pairs(contents: DataFrame) -> DataFrame:
@@ -77,16 +85,13 @@ def _candidate_pairs(large: DataFrame, min_baskets: int, block_size: int) -> Dat
     )
 
 
-def _occurrences(pairs: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
+def _occurrences(pairs: DataFrame, large: DataFrame) -> DataFrame:
     """One row per pair and oversized basket that holds it, found through the pair's rarer item."""
-    counts = item_counts(large)
-    for side in "ab":
-        pairs = skew_join(pairs, counts.toDF(f"item_{side}", f"large_{side}"), f"item_{side}")
-    probes = pairs.where(f"baskets + least(large_a, large_b) >= {min_baskets}").selectExpr(
+    probes = pairs.where("item_a.reach > 0 AND item_b.reach > 0").selectExpr(
         "item_a",
         "item_b",
-        "if(large_a <= large_b, item_a, item_b) AS item",
-        "if(large_a <= large_b, item_b, item_a) AS partner",
+        "if(item_a.reach <= item_b.reach, item_a, item_b) AS item",
+        "if(item_a.reach <= item_b.reach, item_b, item_a) AS partner",
     )
     return (
         skew_join(probes, large, "item")

@@ -10,6 +10,7 @@ import pytest
 
 from shelflake.operators.baskets import frequent_pairs, frequent_sets
 from shelflake.operators.components import connected_components
+from shelflake.session import materialize
 from tests.support.rows import bag, frame, values
 
 
@@ -47,6 +48,19 @@ def test_a_giant_basket_is_searched_and_not_expanded(spark):
     assert values(frequent_pairs(contents, 3)) == bag((1, 2, 3), (2, 3, 3))
 
 
+def test_a_giant_basket_does_not_make_every_ordinary_pair_a_candidate(spark, monkeypatch):
+    written = {}
+
+    def counting(rows, label):
+        written[label] = materialize(rows, label)
+        return written[label]
+
+    monkeypatch.setattr("shelflake.operators.baskets.materialize", counting)
+    ordinary = [*map(list, combinations(range(30), 2)), [0, 1]]
+    assert values(frequent_pairs(contents_of(spark, [*ordinary, range(-300, 3)]), 3)) == bag((0, 1, 3))
+    assert written["candidate-pairs"].count() == 1
+
+
 def test_frequent_sets_of_every_size(spark, baskets):
     baskets = [*baskets, *[[1, 2, 3, 4, 5]] * 3]
     found = frequent_sets(contents_of(spark, baskets), 3).collect()
