@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from typing import Any
 
@@ -65,7 +66,12 @@ class Overlap:
         return self.table.replace_parts(self.parts, rows, observed, **self._tally(), **state)
 
     def append(self, rows: DataFrame) -> Table:
-        """Store rows beside the contested ones."""
+        """Store rows beside the contested ones. Parts that have gained many folders are written anew."""
+        folders = Counter(self.table.folders.values())
+        if any(folders[part] >= _GATHER_EVERY for part in self.parts):
+            rows = rows.unionByName(self.table.read(self.parts, hidden=True), allowMissingColumns=True)
+            gathered = rows.withColumn(PART, part_of(self.key)).hint("rebalance", PART)
+            return self.table.replace_parts(self.parts, gathered, **self._tally())
         return self.table.append(into_parts(rows, part_of(self.key), self.parts), **self._tally())
 
     def _tally(self) -> dict[str, int]:

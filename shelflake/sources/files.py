@@ -20,6 +20,11 @@ class Folder:
         """The folder's full address, which names its file system."""
         return self._files.makeQualified(self._hadoop_path(self._root)).toString()
 
+    @property
+    def is_there(self) -> bool:
+        """Whether the path is that of a folder, and not of a file or of nothing."""
+        return self._files.isDirectory(self._hadoop_path(self._root))
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 

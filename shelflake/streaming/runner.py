@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from shelflake.entities import Entity
 from shelflake.operators.frames import union_all
 from shelflake.runs import YEAR_RUNS, Run, first_seen_by
 from shelflake.session import concurrently, scratch_dir
-from shelflake.sources.feeds import read_feed
+from shelflake.sources.feeds import feed_path, read_feed
+from shelflake.sources.files import Folder
 from shelflake.sources.lake import Lake
 
 Batch = Mapping[Entity, DataFrame]
@@ -44,7 +46,10 @@ class StreamJob:
 
         Without an `interval`, such as "1 minute", the query stops once it has caught up.
         """
-        streams = union_all((self._stream(inbox, e) for e in self.entities), fill_missing=True)
+        return self._follow({entity: f"{inbox}/{entity.name}" for entity in self.entities}, interval)
+
+    def _follow(self, folders: Mapping[Entity, str], interval: str | None = None) -> StreamingQuery:
+        streams = union_all(starmap(self._stream, folders.items()), fill_missing=True)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             streams.writeStream.foreachBatch(self._apply_batch)
@@ -54,8 +59,15 @@ class StreamJob:
         )
 
     def replay(self, feed_dir: str, runs: Sequence[Run] = YEAR_RUNS) -> None:
-        """Backfill from whole feeds: deliver what each run is the first to see, and catch up."""
+        """Backfill from whole feeds. Feeds that are folders of files are streamed where they lie.
+
+        Spark can't follow a single file, so its rows are delivered to an inbox, run by run.
+        """
         spark = self.lake.spark
+        folders = {entity: feed_path(feed_dir, entity) for entity in self.entities}
+        if all(Folder(spark, path).is_there for path in folders.values()):
+            self._follow(folders).awaitTermination()
+            return
         inbox = scratch_dir(spark, "inbox")
 
         def deliver(is_new: Column, entity: Entity) -> None:
@@ -66,11 +78,11 @@ class StreamJob:
             concurrently(spark, partial(deliver, is_new), self.entities)
             self.start(inbox).awaitTermination()
 
-    def _stream(self, inbox: str, entity: Entity) -> DataFrame:
+    def _stream(self, entity: Entity, folder: str) -> DataFrame:
         return (
             self.lake.spark.readStream.schema(entity.feed_schema)
             .option("maxBytesPerTrigger", _BYTES_PER_BATCH)
-            .parquet(f"{inbox}/{entity.name}")
+            .parquet(folder)
             .withColumn("entity", F.lit(entity.name))
         )
 

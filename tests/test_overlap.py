@@ -58,3 +58,14 @@ def test_the_small_files_of_small_batches_are_gathered_again(table, monkeypatch)
         file_counts.append(len(table.read().inputFiles()))
     assert min(file_counts[:2]) > file_counts[2] == 1
     assert table.read().count() == STORED_IDS + 3
+
+
+def test_appended_folders_are_gathered_too(lake, monkeypatch):
+    monkeypatch.setattr(overlap, "_GATHER_EVERY", 3)
+    table, folder_counts = lake.silver(STORES), []
+    for key in range(7):
+        batch = stores(lake.spark, [key], 20)
+        table = Overlap.of(table, batch, STORES.key).append(batch)
+        folder_counts.append(len(table.folders))
+    assert folder_counts == [1, 2, 3, 1, 2, 3, 1]
+    assert values(table.read(), STORES.key) == bag(*((key,) for key in range(7)))

@@ -11,6 +11,7 @@ from shelflake.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from shelflake.operators.history import OPEN_END
 from shelflake.plans.restart import Stopped, stopping_at
 from shelflake.session import scratch_dir
+from shelflake.sources.feeds import feed_path
 from shelflake.sources.lake import BRONZE, GOLD, QUARANTINE, SILVER, SNAPSHOTS
 from shelflake.streaming.customer_history import CUSTOMER_HISTORY, customer_history_job
 from shelflake.streaming.lines import (
@@ -133,3 +134,12 @@ def test_a_trickle_into_a_large_history_leaves_the_other_customers(lake, deliver
     deliver(job, delivery(CUSTOMERS, 7, 5))
     periods = values(lake.table(SNAPSHOTS, CUSTOMER_HISTORY).read(), "valid_from", "valid_to")
     assert periods == {(day(1), OPEN_END): 99, (day(1), day(5)): 1, (day(5), OPEN_END): 1}
+
+
+def test_a_feed_that_is_a_folder_is_replayed_without_a_copy(lake, tmp_path, monkeypatch):
+    monkeypatch.delattr("shelflake.streaming.runner.scratch_dir")
+    for updated in (300, 1):
+        rows = feed(lake.spark, ORDERS, delivery(ORDERS, 1, updated))
+        rows.write.mode("append").parquet(feed_path(str(tmp_path), ORDERS))
+    live_orders_job(lake).replay(str(tmp_path))
+    assert values(lake.table(SILVER, LIVE_ORDERS).read(), "updated_timestamp") == bag((day(300),))
