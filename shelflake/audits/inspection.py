@@ -25,7 +25,7 @@ from shelflake.operators.frames import from_records, union_all
 from shelflake.operators.joins import having_keys
 from shelflake.operators.versions import latest
 from shelflake.plans.gold import order_facts
-from shelflake.plans.wide import wide_rows_of_deliveries
+from shelflake.plans.wide import FACT_INPUTS, wide_rows_of_deliveries
 from shelflake.runs import YEAR_END
 from shelflake.sources.feeds import read_current, read_feed
 
@@ -104,7 +104,7 @@ def describe_silver_tables(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def fact_order_lookup(spark: SparkSession, feed_dir: str, order_id: int = 1) -> DataFrame:
     """All order fact rows of one order, reading from each feed only the ids that it leads to."""
-    feeds = {entity: read_feed(spark, feed_dir, entity) for entity in ENTITIES}
+    feeds = {entity: read_feed(spark, feed_dir, entity) for entity in FACT_INPUTS}
     feeds[ORDERS] = feeds[ORDERS].where(F.col(ORDERS.key) == order_id)
     order = latest(feeds[ORDERS], ORDERS.key).select(ORDERS.key, CUSTOMERS.key, STORES.key).first()
 
@@ -116,7 +116,6 @@ def fact_order_lookup(spark: SparkSession, feed_dir: str, order_id: int = 1) ->
         return having_keys(feeds[child], feeds[child].where(refers_to(parent)), child.key)
 
     feeds[CUSTOMERS] = feeds[CUSTOMERS].where(refers_to(CUSTOMERS))
-    feeds[STORES] = feeds[STORES].where(refers_to(STORES))
     feeds[EMPLOYEES] = ever_of(STORES, EMPLOYEES)
     feeds[ORDER_ITEMS] = ever_of(ORDERS, ORDER_ITEMS)
     feeds[PRODUCTS] = having_keys(feeds[PRODUCTS], feeds[ORDER_ITEMS], PRODUCTS.key)

@@ -18,7 +18,9 @@ from shelflake.operators.sequences import Sequences
 from shelflake.session import materialize_and_measure
 
 _MOST_LISTED_KEYS = 1000
-_MOST_BROADCAST_ROWS = 500_000
+
+# So many rows of a few fixed-width columns take some tens of megabytes on each executor.
+MOST_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_few(rows: DataFrame, label: str) -> DataFrame:
@@ -27,7 +29,7 @@ def broadcast_if_few(rows: DataFrame, label: str) -> DataFrame:
     That spares the wide table that they are joined to a shuffle.
     """
     stored, seen = materialize_and_measure(rows, label, rows=F.count("*"))
-    return F.broadcast(stored) if seen["rows"] <= _MOST_BROADCAST_ROWS else stored
+    return F.broadcast(stored) if seen["rows"] <= MOST_BROADCAST_ROWS else stored
 
 
 def skew_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -21,7 +21,7 @@ from shelflake.functions.rows import money_total, or_zero, total
 from shelflake.functions.times import moment
 from shelflake.operators.versions import latest
 from shelflake.plans.silver import stamped
-from shelflake.plans.wide import WIDE_PROCESSED, wide_rows_from_feeds, wide_side
+from shelflake.plans.wide import FACT_INPUTS, WIDE_PROCESSED, wide_rows_from_feeds, wide_side
 from shelflake.runs import YEAR_END
 from shelflake.sources.feeds import read_current, read_feed
 from shelflake.sources.lake import GOLD, Lake
@@ -50,6 +50,11 @@ _ORDER_LEVEL_COLUMNS = (
 )
 
 
+def gold_name(entity: Entity) -> str:
+    """The gold table that has one row for each of the entity's ids."""
+    return {ORDERS: ORDER_ATTRIBUTES, ORDER_ITEMS: LINE_FACTS}.get(entity, entity.dimension_name)
+
+
 def dimension(silver: DataFrame, entity: Entity, at: datetime) -> DataFrame:
     """Exactly one row per id, the latest, even if silver repeats some."""
     gold_stamp = moment(at).alias(f"{entity.singular}_gold_processed_at")
@@ -136,7 +141,7 @@ def fact_order_items(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The order facts at the end of the year: one row per order, line and store employee."""
-    wide = wide_rows_from_feeds(spark, feed_dir, YEAR_END.at)
+    wide = wide_rows_from_feeds(spark, feed_dir, YEAR_END.at, FACT_INPUTS)
     return publish_at_year_end(ORDER_FACTS, order_facts(wide))
 
 

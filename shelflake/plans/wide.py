@@ -6,11 +6,13 @@ therefore has (lines, at least 1) x (employees, at least 1) rows, and its amount
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.entities import (
@@ -29,20 +31,27 @@ from shelflake.entities import (
     Entity,
 )
 from shelflake.functions.times import moment
-from shelflake.operators.hot_keys import HotKeys, hot_keys_of
+from shelflake.operators.hot_keys import HotKeys, SketchedKeys, hot_keys_of
 from shelflake.operators.joins import Salt, left_join_children, salted_left_join
+from shelflake.operators.parts import into_parts, part_of
 from shelflake.operators.versions import latest
 from shelflake.plans.silver import stamped
 from shelflake.runs import YEAR_END
-from shelflake.session import task_count
+from shelflake.session import setting, task_count
 from shelflake.sources.feeds import read_feed
 from shelflake.sources.lake import WIDE, Lake
-from shelflake.sources.tables import Table
+from shelflake.sources.tables import PART, Table
 
 WIDE_TABLE = "obt_b"
 WIDE_PROCESSED = "obt_b_processed_at"
 WIDE_KEY = ("order_id", "order_item_id", "employee_id")
 
+# A hidden column: the version of the table whose refresh changed a watched value of the row, or null.
+CHANGED_IN = "_changed_in"
+
+# The inputs of the keys and measures. Stores add only their names and addresses.
+FACT_INPUTS = tuple(entity for entity in ENTITIES if entity != STORES)
+
 HotReferences = Mapping[tuple[Entity, Entity], HotKeys]
 
 # An order becomes some thirty wide rows, so this many are already worth a task.
@@ -55,57 +64,96 @@ _PREFIXED = frozenset(
 )
 
 
+def wide_name(entity: Entity, column: str) -> str:
+    """What the wide table calls a column of the entity."""
+    return f"{entity.singular}_{column}" if column in _PREFIXED else column
+
+
 def wide_side(rows: DataFrame, entity: Entity) -> DataFrame:
-    """An entity's silver rows under the column names of the wide table."""
-    columns = [*entity.source_columns, PROCESSED]
-    names = [f"{entity.singular}_{name}" if name in _PREFIXED else name for name in columns]
-    return rows.select(*columns).toDF(*names)
+    """An entity's silver rows under the column names of the wide table. Hidden columns come along."""
+    hidden = [name for name in rows.columns if name.startswith("_")]
+    columns = [*entity.source_columns, PROCESSED, *hidden]
+    return rows.select(*columns).toDF(*(wide_name(entity, name) for name in columns))
 
 
-def hot_references(tables: Mapping[Entity, DataFrame]) -> HotReferences:
+def hot_references(tables: Mapping[Entity, DataFrame]) -> dict[tuple[Entity, Entity], SketchedKeys]:
     """For each pair of child and parent, the parent ids that very many children refer to."""
     references = [tables[child].select(parent.key) for child, parent in RELATIONSHIPS]
     return dict(zip(RELATIONSHIPS, hot_keys_of(references), strict=True))
 
 
+def with_parent(
+    sides: Mapping[Entity, DataFrame], child: Entity, parent: Entity, hot: HotReferences
+) -> DataFrame:
+    """Swap a side's reference for the parent's columns; an unknown one leaves even the id null."""
+    return salted_left_join(
+        sides[child].withColumnRenamed(parent.key, "_parent"),
+        sides[parent].withColumn("_parent", F.col(parent.key)),
+        Salt("_parent", hot[child, parent], by=[child.key]),
+    ).drop("_parent")
+
+
 def wide_rows(
-    silver: Mapping[Entity, DataFrame], at: datetime, hot: HotReferences, order_count: int | None = None
+    silver: Mapping[Entity, DataFrame],
+    at: datetime,
+    hot: HotReferences,
+    order_count: int | None = None,
+    parts: Collection[int] | None = None,
 ) -> DataFrame:
-    """Join the six silver tables around the orders. No order is lost, and nulls never match.
+    """Join the silver tables around the orders. No order is lost, and nulls never match.
 
-    Customers and products are looked up before orders meet their lines. Stores and employees come
-    last and share one shuffle, so the multiplied rows go straight to the writer. A rough
-    `order_count` keeps a small table from being multiplied in a single task.
+    Customers and products are looked up before orders meet their lines. Stores, which may be left
+    out, and employees come last and share one shuffle, so the multiplied rows go straight to the
+    writer. A rough `order_count` sizes the tasks by the rows that they will make. Given the `parts`
+    of the orders, rows are labelled with theirs, and each task makes the rows of only a few.
     """
     tasks = order_count and task_count(silver[ORDERS].sparkSession, order_count, _ORDERS_PER_TASK)
-    sides = {entity: wide_side(silver[entity], entity) for entity in ENTITIES}
+    sides = {entity: wide_side(rows, entity) for entity, rows in silver.items()}
     sides[ORDERS] = sides[ORDERS].withColumn(WIDE_PROCESSED, moment(at))
 
-    def with_parent(child: Entity, parent: Entity) -> DataFrame:
-        """Swap a reference for the parent's columns; an unknown one leaves even the id null."""
-        return salted_left_join(
-            sides[child].withColumnRenamed(parent.key, "_parent"),
-            sides[parent].withColumn("_parent", F.col(parent.key)),
-            Salt("_parent", hot[child, parent], by=[child.key]),
-        ).drop("_parent")
-
     huge_orders = Salt(ORDERS.key, hot[ORDER_ITEMS, ORDERS], by=[ORDER_ITEMS.key])
     busy_stores = Salt(STORES.key, _busy_stores(silver[ORDERS], hot), by=[ORDERS.key, ORDER_ITEMS.key])
     large_staffs = Salt(STORES.key, hot[EMPLOYEES, STORES], by=[EMPLOYEES.key])
 
-    orders, lines = with_parent(ORDERS, CUSTOMERS), with_parent(ORDER_ITEMS, PRODUCTS)
+    orders = with_parent(sides, ORDERS, CUSTOMERS, hot)
+    lines = with_parent(sides, ORDER_ITEMS, PRODUCTS, hot)
     rows = busy_stores.deal(left_join_children(orders, lines, huge_orders, tasks=tasks))
-    stores, employees = busy_stores.repeat(sides[STORES]), busy_stores.repeat(sides[EMPLOYEES])
-    rows = rows.join(stores, busy_stores.columns, "left")
-    rows = left_join_children(rows, employees, large_staffs, on=busy_stores.columns)
-    return rows.select(
+    by_store = {e: busy_stores.repeat(sides[e]) for e in (STORES, EMPLOYEES) if e in sides}
+    on, in_lanes = busy_stores.columns, len(parts or ()) > 1 and not large_staffs.hot
+    if in_lanes:
+        rows, by_store = _into_lanes(rows, by_store, on, parts, tasks or 1)
+        on = [*on, PART, "_lane"]
+    if STORES in by_store:
+        rows = rows.join(by_store[STORES], on, "left")
+    rows = left_join_children(rows, by_store[EMPLOYEES], large_staffs, on=on).select(
         *sides[ORDERS].drop("customer_id").columns,
         *sides[CUSTOMERS].columns,
         *sides[ORDER_ITEMS].drop("order_id", "product_id").columns,
         *sides[PRODUCTS].columns,
         *sides[EMPLOYEES].drop("store_id").columns,
-        *sides[STORES].drop("store_id").columns,
+        *(sides[STORES].drop("store_id").columns if STORES in sides else ()),
     )
+    return rows if parts is None else into_parts(rows, part_of(ORDERS.key), () if in_lanes else parts)
+
+
+def _into_lanes(
+    rows: DataFrame,
+    by_store: Mapping[Entity, DataFrame],
+    on: Sequence[str],
+    parts: Collection[int],
+    tasks: int,
+) -> tuple[DataFrame, dict[Entity, DataFrame]]:
+    """Shuffle lines by their part and a lane of stores, and the stores' rows to that lane in every part."""
+    lanes = math.ceil(tasks / len(parts))
+    lane = F.pmod(F.xxhash64(*on), F.lit(lanes))
+
+    def shuffled(side: DataFrame, part: Column) -> DataFrame:
+        placed = side.withColumn(PART, part).withColumn("_lane", lane)
+        return placed.repartition(lanes * len(parts), PART, "_lane")
+
+    every_part = F.explode(F.lit(sorted(parts)))
+    others = {entity: shuffled(side, every_part) for entity, side in by_store.items()}
+    return shuffled(rows, part_of(ORDERS.key)), others
 
 
 def _busy_stores(orders: DataFrame, hot: HotReferences) -> HotKeys:
@@ -128,23 +176,34 @@ def versions_of(silver: Mapping[Entity, Table]) -> dict[str, int]:
     return {entity.name: table.version for entity, table in silver.items()}
 
 
+def joining_in_lanes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this, `wide_rows` reach their parts' files without a further shuffle."""
+    return setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+
 def build_wide(lake: Lake, at: datetime) -> Table:
-    """Rebuild the wide table in full from the lake's silver tables."""
+    """Rebuild the wide table in full from the lake's silver tables, in the parts of its orders."""
     tables = silver_tables(lake)
     silver = {entity: table.read() for entity, table in tables.items()}
-    rows = wide_rows(silver, at, hot_references(silver), silver[ORDERS].count())
-    return lake.table(WIDE, WIDE_TABLE).replace(rows, built_at=str(at), inputs=versions_of(tables))
+    hot, parts = hot_references(silver), set(tables[ORDERS].folders.values())
+    rows = wide_rows(silver, at, hot, hot[ORDERS, STORES].rows, parts)
+    rows = rows.withColumn(CHANGED_IN, F.lit(None).cast("int"))
+    with joining_in_lanes(lake.spark):
+        return lake.table(WIDE, WIDE_TABLE).replace(rows, built_at=str(at), inputs=versions_of(tables))
 
 
 def wide_rows_of_deliveries(deliveries: Mapping[Entity, DataFrame], at: datetime) -> DataFrame:
     """The wide rows of each id's current delivery, without any table in between."""
     silver = {entity: stamped(latest(rows, entity.key), at) for entity, rows in deliveries.items()}
-    return wide_rows(silver, at, hot_references(deliveries), deliveries[ORDERS].count())
+    hot = hot_references(deliveries)
+    return wide_rows(silver, at, hot, hot[ORDERS, STORES].rows)
 
 
-def wide_rows_from_feeds(spark: SparkSession, feed_dir: str, at: datetime) -> DataFrame:
-    """The wide rows of everything that the feeds have delivered."""
-    return wide_rows_of_deliveries({e: read_feed(spark, feed_dir, e) for e in ENTITIES}, at)
+def wide_rows_from_feeds(
+    spark: SparkSession, feed_dir: str, at: datetime, entities: Sequence[Entity] = ENTITIES
+) -> DataFrame:
+    """The wide rows of everything that the entities' feeds have delivered."""
+    return wide_rows_of_deliveries({e: read_feed(spark, feed_dir, e) for e in entities}, at)
 
 
 def wide_order_table(spark: SparkSession, feed_dir: str) -> DataFrame:

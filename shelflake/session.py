@@ -35,6 +35,8 @@ _JOB_SETTINGS = {
     "spark.sql.unionOutputPartitioning": "false",
     # Without this, a hot key stays in one task of a join whose rows are next grouped by that key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With this, a task keeps a file open for each of its few parts, and needn't sort its rows by part.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 

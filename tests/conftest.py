@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 from shelflake.operators.hot_keys import HOT_ROWS_SETTING
 from shelflake.session import build_session, prepare
 from shelflake.sources.lake import Lake
+from shelflake.sources.tables import Table
 from tests.support.odd_feeds import odd_rows
+from tests.support.plans import plan_of
 from tests.support.rows import write_feeds
 
 pytest.register_assert_rewrite("tests.support.compare")
@@ -58,6 +60,19 @@ def lake(spark: SparkSession) -> Iterator[Lake]:
         query.stop()
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plan of each write to a table, in order."""
+    plans, append = [], Table.append
+
+    def recording(table, rows, *others, **state):
+        plans.append(plan_of(rows))
+        return append(table, rows, *others, **state)
+
+    monkeypatch.setattr(Table, "append", recording)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def test_data() -> str:
     if "TEST_DATA_DIR" not in os.environ:

@@ -15,15 +15,16 @@ from shelflake.entities import (
     ORDERS,
     PRODUCTS,
     RELATIONSHIPS,
+    STORES,
 )
 from shelflake.operators.parts import FIRST_PART_IDS
 from shelflake.plans.catalog import Build, select_models
 from shelflake.plans.silver import stamped
-from shelflake.plans.wide import WIDE_PROCESSED, build_wide, hot_references, wide_rows
+from shelflake.plans.wide import CHANGED_IN, WIDE_PROCESSED, build_wide, hot_references, wide_rows
 from shelflake.plans.wide_refresh import refresh_wide
 from shelflake.runs import Run
 from shelflake.sources.feeds import read_current, read_feed
-from shelflake.sources.lake import SILVER
+from shelflake.sources.lake import SILVER, Lake
 from tests.support.rows import bag, day, delivery, feed, values, write_feeds
 from tests.support.shop import shop, together
 
@@ -69,13 +70,31 @@ def test_a_refresh_equals_a_rebuild_and_leaves_unaffected_orders_alone(lake, tmp
 
     def refreshed_on(number):
         Build.from_feeds(lake, feed_dir, Run.past(day(number))).run(select_models([SILVER]))
-        return refresh_wide(lake, day(number))
+        return refresh_wide(lake, day(number), watched=["customer_city", "price"])
 
     first, second = refreshed_on(1), refreshed_on(3)
     assert refresh_wide(lake, day(4)).version == second.version
     assert second.read({3}).inputFiles() == first.read({3}).inputFiles() != []
 
-    untouched = second.read().where(F.col(WIDE_PROCESSED) == "2026-01-02")
-    assert values(untouched, "order_item_id", "employee_id") == bag((1, 1), (None, None))
+    assert len(second.read().columns) == 58
+    assert values(second.read().where(F.col(WIDE_PROCESSED) == "2026-01-02"), "store_id") == bag((7,))
+    unchanged = second.read(hidden=True).where(F.col(CHANGED_IN).isNull())
+    assert values(unchanged, "order_item_id", "employee_id") == bag((1, 1), (None, None))
     rebuilt = build_wide(lake, day(3))
     assert values(second.read().drop(WIDE_PROCESSED)) == values(rebuilt.read().drop(WIDE_PROCESSED))
+
+
+def test_builds_and_refreshes_in_parts_neither_shuffle_nor_sort_multiplied_rows(
+    as_if_large, tmp_path, written_plans
+):
+    far_orders = {ORDERS: [delivery(ORDERS, n * n * FIRST_PART_IDS, 0, store_id=n) for n in range(1, 12)]}
+    changes = {STORES: [delivery(STORES, key, 2) for key in range(1, 11)]}
+    lake, feed_dir = Lake.scratch(as_if_large), write_feeds(tmp_path, together(shop(0), far_orders, changes))
+    for number, write in ((1, build_wide), (3, refresh_wide)):
+        Build.from_feeds(lake, feed_dir, Run.past(day(number))).run(select_models([SILVER]))
+        wide = write(lake, day(number))
+        assert len(wide.folders) == len(wide.read().inputFiles()) == 12
+        above_last_join, *_ = written_plans[-1].split("SortMergeJoin")
+        assert "Exchange" not in above_last_join and "Sort" not in above_last_join
+    assert "BroadcastHashJoin LeftAnti" in written_plans[-1]
+    assert sum("/obt_b/" in line for line in written_plans[-1].splitlines()) == 1
