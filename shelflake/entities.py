@@ -25,6 +25,7 @@ CREATED = "created_timestamp"
 UPDATED = "updated_timestamp"
 ACTIVE = "is_active"
 LOADED = "loaded_at"
+LISTED = "listed_at"
 PROCESSED = "processed_at"
 
 _ID = LongType()
@@ -62,6 +63,19 @@ class Entity:
     def snapshot_name(self) -> str:
         return f"dim_{self.name}_snapshot"
 
+    @property
+    def history_name(self) -> str:
+        return f"dim_{self.name}_history"
+
+    @property
+    def listing_name(self) -> str:
+        return f"listed_{self.name}"
+
+    @property
+    def listing_schema(self) -> StructType:
+        """An id that the source held at the time of a sync."""
+        return StructType([StructField(self.key, _ID), StructField(LISTED, _TIME)])
+
     @property
     def source_schema(self) -> StructType:
         """The columns as the operational database has them."""

@@ -23,6 +23,9 @@ from shelflake.sources.tables import Table
 
 OPEN_END = datetime(9999, 12, 31)
 
+# In a snapshot that records deletes: why a version ended, 'change' or 'delete', or null while it is open.
+CLOSED_BY = "closed_by"
+
 # Closed versions are added to a part of their own, which no merge reads or replaces.
 _CLOSED_PART = -1
 
@@ -48,6 +51,8 @@ def merge_snapshot(snapshot: Table, source: Table, key: str, **state: Any) -> Ta
     no attribute differs. A row that is not newer changes nothing, and an id that has vanished from
     the source stays open. Only changed source rows and the open versions beside them are read.
     """
+    if snapshot.exists and CLOSED_BY in snapshot.schema.fieldNames():
+        raise ValueError(f"{snapshot.path} records deletes, so it needs the source's list of ids")
     changes = Changes(source, key, since=snapshot.state.get("source_version", 0))
     if snapshot.exists and not changes.any:
         return snapshot
@@ -69,6 +74,53 @@ def merge_snapshot(snapshot: Table, source: Table, key: str, **state: Any) -> Ta
     return snapshot.replace_parts(parts, written, source_version=source.version, **state)
 
 
+def merge_snapshot_with_deletes(
+    snapshot: Table, source: Table, key: str, gone: DataFrame, at: datetime, **state: Any
+) -> Table:
+    """Like `merge_snapshot`, but the open versions of the ids in `gone` end at the time `at`.
+
+    Such an id opens nothing while it is gone. When it returns, changed or not, its next version starts
+    at that run's time, so its history has a gap. Versions gain `opened_at` and `closed_by`. Each id's
+    last version is compared with the source, and earlier ones are neither read nor written again.
+    """
+    parts = {*source.folders.values(), *snapshot.folders.values()} - {_CLOSED_PART}
+    opened = {
+        "opened_at": moment(at),
+        "valid_from": F.col(UPDATED),
+        "valid_to": moment(OPEN_END),
+        CLOSED_BY: F.lit(None).cast("string"),
+    }
+    current = latest(source.read(), key).join(gone.withColumn("_gone", F.lit(True)), key, "left")
+    rows = current.withColumns({**opened, "_incoming": F.lit(True)})
+    if snapshot.exists:
+        rows = rows.unionByName(snapshot.read(parts).withColumn("_incoming", F.lit(False)), True)
+
+    # An id has at most two rows here: its last version, then the source's row.
+    pair, change = Window.partitionBy(key).orderBy("_incoming"), F.struct(UPDATED)
+    is_newer = F.coalesce(change > F.lag(change).over(pair), F.lit(True))
+    returns = F.lag(CLOSED_BY).over(pair).eqNullSafe("delete")
+    versions = rows.withColumns(
+        {
+            "_keep": F.col("_gone").isNull() & (is_newer | returns),
+            "_gone": F.lead("_gone").over(pair).isNotNull(),
+            "valid_from": F.when(returns, moment(at)).otherwise(F.col("valid_from")),
+        }
+    ).where("_keep")
+    successor, closed_by = F.lead("valid_from").over(pair), F.col(CLOSED_BY)
+    ends = F.when(F.col("_gone"), moment(at)).otherwise(F.coalesce(successor, "valid_to"))
+    reason = F.when(F.col("_gone"), "delete").when(successor.isNotNull(), "change")
+    versions = versions.withColumns(
+        {
+            "valid_to": F.when(closed_by.isNull(), ends).otherwise(F.col("valid_to")),
+            CLOSED_BY: F.coalesce(closed_by, reason),
+            "_is_last": successor.isNull(),
+        }
+    )
+    part = F.when(F.col("_is_last"), part_of(key)).otherwise(_CLOSED_PART)
+    written = into_parts(versions, part, parts).drop("_incoming", "_keep", "_gone", "_is_last")
+    return snapshot.replace_parts(parts, written, source_version=source.version, **state)
+
+
 def _ending_at(versions: DataFrame, end: str) -> DataFrame:
     return versions.withColumns(
         {"valid_from": F.col(UPDATED), "valid_to": F.coalesce(end, moment(OPEN_END))}

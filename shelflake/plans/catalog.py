@@ -19,7 +19,7 @@ from shelflake.plans.milestones import ORDER_MILESTONES, order_milestones
 from shelflake.plans.silver import BY_CHANGE, SilverPolicy, catch_up_silver, update_silver
 from shelflake.plans.snapshots import take_snapshot
 from shelflake.plans.store_sales import STORE_SALES, update_store_sales
-from shelflake.plans.versioned_sales import VERSIONED_SALES, versioned_sales
+from shelflake.plans.versioned_sales import VERSIONED_SALES, write_versioned_sales
 from shelflake.plans.wide import WIDE_TABLE, build_wide
 from shelflake.runs import YEAR_RUNS, Run
 from shelflake.session import concurrently
@@ -47,6 +47,7 @@ class Build:
 
     `full_refresh` rebuilds silver from all of bronze; it never discards snapshot history.
     `deliveries` replaces the lake's bronze layer as silver's input.
+    With `listings` of the ids that each source holds, snapshots also record hard deletes.
     """
 
     lake: Lake
@@ -54,6 +55,7 @@ class Build:
     policy: SilverPolicy = BY_CHANGE
     full_refresh: bool = False
     deliveries: Callable[[Entity], DataFrame] | None = None
+    listings: Callable[[Entity], DataFrame] | None = None
 
     @classmethod
     def from_feeds(cls, lake: Lake, feed_dir: str, run: Run, **settings: Any) -> Build:
@@ -99,7 +101,11 @@ def _gold_model(name: str, rows: Callable[[Build], DataFrame], *tags: str) -> Mo
 
 
 def _snapshot_model(entity: Entity) -> Model:
-    return Model(SNAPSHOTS, entity.snapshot_name, lambda b: take_snapshot(b.lake, entity, b.at))
+    def write(build: Build) -> Table:
+        listings = build.listings(entity) if build.listings else None
+        return take_snapshot(build.lake, entity, build.at, listings)
+
+    return Model(SNAPSHOTS, entity.snapshot_name, write)
 
 
 def _dimension(entity: Entity, build: Build) -> DataFrame:
@@ -124,8 +130,8 @@ def _clean_order_facts(build: Build) -> DataFrame:
     return gold.clean_order_facts(orders, lines, build.at)
 
 
-def _versioned_sales(build: Build) -> DataFrame:
-    return versioned_sales({entity: build.bronze(entity) for entity in ENTITIES})
+def _versioned_sales(build: Build) -> Table:
+    return write_versioned_sales(build.lake, {e: build.bronze(e) for e in ENTITIES}, build.at)
 
 
 MODELS = (
@@ -142,7 +148,7 @@ MODELS = (
 ON_REQUEST = (
     _gold_model(gold.CLEAN_ORDER_FACTS, _clean_order_facts),
     _gold_model(ORDER_MILESTONES, lambda build: order_milestones(build.bronze(ORDERS))),
-    _gold_model(VERSIONED_SALES, _versioned_sales),
+    Model(GOLD, VERSIONED_SALES, _versioned_sales),
     Model(GOLD, STORE_SALES, lambda build: update_store_sales(build.lake, build.at)),
 )
 

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from shelflake.entities import (
     ACTIVE,
     CUSTOMERS,
+    DIMENSIONS,
     EMPLOYEES,
+    LISTED,
+    LOADED,
     PROCESSED,
     PRODUCTS,
     STORES,
@@ -19,23 +22,43 @@ from shelflake.entities import (
     Entity,
 )
 from shelflake.functions.times import moment
-from shelflake.operators.history import merge_snapshot, version_sequences, with_periods
+from shelflake.operators.frames import union_all
+from shelflake.operators.history import (
+    CLOSED_BY,
+    merge_snapshot,
+    merge_snapshot_with_deletes,
+    version_sequences,
+    with_periods,
+)
 from shelflake.operators.sequences import Sequences
 from shelflake.operators.versions import first_per_group, newest_first
 from shelflake.plans.silver import update_silver
 from shelflake.runs import NO_CURSOR, YEAR_END, YEAR_RUNS, Run
-from shelflake.sources.feeds import read_feed
+from shelflake.session import concurrently
+from shelflake.sources.feeds import read_feed, read_listings
 from shelflake.sources.lake import SNAPSHOTS, Lake
 from shelflake.sources.tables import Table
 
 
-def take_snapshot(lake: Lake, entity: Entity, at: datetime) -> Table:
+def take_snapshot(lake: Lake, entity: Entity, at: datetime, listings: DataFrame | None = None) -> Table:
     """Merge the entity's silver table into its snapshot.
 
     Silver holds only an id's latest row, so changes overtaken between two runs leave no version.
+    With `listings` of the ids that the source held at each sync, hard deletes are recorded too.
     """
-    snapshot = lake.table(SNAPSHOTS, entity.snapshot_name)
-    return merge_snapshot(snapshot, lake.silver(entity), entity.key, built_at=str(at))
+    snapshot, silver = lake.snapshot(entity), lake.silver(entity)
+    if listings is None:
+        return merge_snapshot(snapshot, silver, entity.key, built_at=str(at))
+    gone = vanished_ids(silver.read(), listings, entity.key)
+    return merge_snapshot_with_deletes(snapshot, silver, entity.key, gone, at, built_at=str(at))
+
+
+def vanished_ids(silver: DataFrame, listings: DataFrame, key: str) -> DataFrame:
+    """The ids that the latest list lacks. A row delivered after that list proves its id alive."""
+    listed_at = moment(listings.agg(F.max(LISTED).cast("string")).first()[0])
+    listed = listings.where(F.col(LISTED) == listed_at).select(key).distinct()
+    known = silver.groupBy(key).agg(F.max(LOADED).alias(LOADED)).where(F.col(LOADED) <= listed_at)
+    return known.select(key).join(listed, key, "left_anti")
 
 
 def with_taking_run(feed: DataFrame, runs: Sequence[Run]) -> DataFrame:
@@ -85,22 +108,22 @@ def full_history(deliveries: DataFrame, entity: Entity) -> DataFrame:
 
 def snapshot_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The customer snapshot after the year's runs."""
-    return _after_year_runs(spark, feed_dir, CUSTOMERS)
+    return replayed_snapshot(spark, feed_dir, CUSTOMERS)
 
 
 def snapshot_stores(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The store snapshot after the year's runs."""
-    return _after_year_runs(spark, feed_dir, STORES)
+    return replayed_snapshot(spark, feed_dir, STORES)
 
 
 def snapshot_products(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The product snapshot after the year's runs."""
-    return _after_year_runs(spark, feed_dir, PRODUCTS)
+    return replayed_snapshot(spark, feed_dir, PRODUCTS)
 
 
 def snapshot_employees(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The employee snapshot after the year's runs."""
-    return _after_year_runs(spark, feed_dir, EMPLOYEES)
+    return replayed_snapshot(spark, feed_dir, EMPLOYEES)
 
 
 def product_full_history(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -110,9 +133,25 @@ def product_full_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     return table.replace(history, built_at=str(YEAR_END.at)).read()
 
 
-def _after_year_runs(spark: SparkSession, feed_dir: str, entity: Entity) -> DataFrame:
+def snapshot_hard_deletes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The versions of all four snapshots after the year's runs, when vanished ids are closed."""
+    columns = ("opened_at", UPDATED, ACTIVE, LOADED, "valid_from", "valid_to", CLOSED_BY)
+
+    def versions(entity: Entity) -> DataFrame:
+        snapshot = replayed_snapshot(spark, feed_dir, entity, hard_deletes=True)
+        label = F.lit(entity.name).alias("entity"), F.col(entity.key).alias("entity_id")
+        return snapshot.select(*label, *columns)
+
+    return union_all(concurrently(spark, versions, DIMENSIONS))
+
+
+def replayed_snapshot(
+    spark: SparkSession, feed_dir: str, entity: Entity, *, hard_deletes: bool = False
+) -> DataFrame:
+    """The stored snapshot that the year's runs write into a new lake."""
     lake, feed = Lake.scratch(spark), read_feed(spark, feed_dir, entity)
     for run in YEAR_RUNS:
         update_silver(lake, entity, feed.where(run.sees()), run.at)
-        snapshot = take_snapshot(lake, entity, run.at)
+        listings = read_listings(spark, feed_dir, run, entity) if hard_deletes else None
+        snapshot = take_snapshot(lake, entity, run.at, listings)
     return snapshot.read()

@@ -32,11 +32,11 @@ class Run:
         """A run replayed later, which must not see what was delivered after its time."""
         return cls(at, delivered_before=at)
 
-    def sees(self) -> Column:
+    def sees(self, delivered_at: str = LOADED) -> Column:
         """Whether this run sees a row."""
         if self.delivered_before is None:
             return F.lit(True)
-        return F.col(LOADED) < moment(self.delivered_before)
+        return F.col(delivered_at) < moment(self.delivered_before)
 
 
 # The calendar of the ready-made queries: the business year 2026, loaded in three runs.

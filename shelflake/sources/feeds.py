@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.entities import LOADED, Entity
+from shelflake.entities import ENTITIES, LISTED, LOADED, Entity
 from shelflake.operators.versions import latest
 from shelflake.runs import Run
 from shelflake.session import prepare
@@ -14,6 +16,8 @@ from shelflake.sources.files import Folder
 from shelflake.sources.lake import BRONZE, Lake, deliveries_in
 from shelflake.sources.tables import require_columns
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 
 def feed_path(feed_dir: str, entity: Entity) -> str:
     """Where the entity's feed lies; this may be a file or a folder of files."""
@@ -24,17 +28,42 @@ def _feed_file(entity: Entity) -> str:
     return f"{entity.feed_name}.parquet"
 
 
+def lake_at(spark: SparkSession, feed_dir: str) -> Lake | None:
+    """The lake whose root is `feed_dir`, or None if that is a folder of feeds."""
+    folder = Folder(spark, feed_dir)
+    is_lake = folder.exists(BRONZE) and not any(folder.exists(_feed_file(e)) for e in ENTITIES)
+    return Lake(spark, feed_dir) if is_lake else None
+
+
+def feeds_only(query: Query) -> Query:
+    """Mark a query that replays the year's runs, so that it refuses a lake, whose runs are its own."""
+
+    @wraps(query)
+    def guarded(spark: SparkSession, feed_dir: str) -> DataFrame:
+        if lake_at(spark, feed_dir):
+            raise ValueError(f"{query.__name__} needs a folder of feeds, but {feed_dir} is a lake")
+        return query(spark, feed_dir)
+
+    guarded.needs_feeds = True
+    return guarded
+
+
 def read_feed(spark: SparkSession, feed_dir: str, entity: Entity) -> DataFrame:
     """Every delivered row of the entity, with its declared schema.
 
     `feed_dir` may also be the root of a lake, whose bronze layer then stands in for the feeds.
     """
-    folder = Folder(spark, feed_dir)
-    if folder.exists(BRONZE) and not folder.exists(_feed_file(entity)):
-        return deliveries_in(Lake(spark, feed_dir).bronze(entity), entity)
+    if lake := lake_at(spark, feed_dir):
+        return deliveries_in(lake.bronze(entity), entity)
     return prepare(spark).read.schema(entity.feed_schema).parquet(feed_path(feed_dir, entity))
 
 
+def read_listings(spark: SparkSession, feed_dir: str, run: Run, entity: Entity) -> DataFrame:
+    """The lists of the entity's ids in `listed_<entity>.parquet` that the run sees."""
+    listings = spark.read.schema(entity.listing_schema).parquet(f"{feed_dir}/{entity.listing_name}.parquet")
+    return listings.where(run.sees(LISTED))
+
+
 def read_current(spark: SparkSession, feed_dir: str, entity: Entity) -> DataFrame:
     """The current row of each id: what silver holds after a full refresh."""
     return latest(read_feed(spark, feed_dir, entity), entity.key)

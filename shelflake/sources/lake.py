@@ -63,6 +63,17 @@ class Lake:
         """The table with the entity's current rows."""
         return self.table(SILVER, entity.silver_name)
 
+    def snapshot(self, entity: Entity) -> Table:
+        """The table with the versions that runs have seen of a dimension's rows."""
+        return self.table(SNAPSHOTS, entity.snapshot_name)
+
+    def named(self, name: str) -> Table:
+        """The built table of that name, in whichever layer it lies."""
+        for layer in LAYERS:
+            if (table := self.table(layer, name)).exists:
+                return table
+        raise FileNotFoundError(f"{self.root} has no table {name}")
+
 
 def deliveries_in(bronze: Iterable[Table], entity: Entity) -> DataFrame:
     """The rows of the entity's bronze tables, with the columns of its feed."""

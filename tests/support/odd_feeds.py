@@ -14,7 +14,9 @@ from shelflake.entities import (
     ACTIVE,
     CREATED,
     CUSTOMERS,
+    DIMENSIONS,
     EMPLOYEES,
+    LISTED,
     LOADED,
     ORDER_ITEMS,
     ORDERS,
@@ -70,10 +72,18 @@ _GOOD_LINES = {
 
 
 def odd_rows(seed: int) -> dict[Entity | str, list[Record]]:
-    """The rows of all six feeds and of the CSV lines."""
+    """The rows of all six feeds, of the lists of ids, and of the CSV lines."""
     chance = random.Random(seed)
     feeds = {entity: _deliveries(entity, chance) for entity in _ID_COUNTS}
-    return {**feeds, CSV_LINES: _csv_lines()}
+    listings = {entity.listing_name: _listings(entity, chance) for entity in DIMENSIONS}
+    return {**feeds, **listings, CSV_LINES: _csv_lines()}
+
+
+def _listings(entity: Entity, chance: random.Random) -> list[Record]:
+    """Ids vanish and return at random, some are listed twice, and so is one that never has a row."""
+    keys = [*_ids(entity), _UNKNOWN_ID]
+    times = chance.sample(_BOUNDARIES, 6)
+    return [{entity.key: key, LISTED: at} for at in times for key in chance.choices(keys, k=len(keys))]
 
 
 def _ids(entity: Entity) -> list[int]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelflake.entities import ACTIVE, ENTITIES, LOADED, UPDATED, Entity
+from shelflake.entities import ACTIVE, DIMENSIONS, ENTITIES, LOADED, UPDATED, Entity
 from shelflake.sources.extracts import LANDED_SCHEMA
 
 Record = Mapping[str, Any]
@@ -56,10 +56,13 @@ def feed(spark: SparkSession, entity: Entity, *deliveries: Record) -> DataFrame:
 
 
 def write_feeds(folder: Path, records: Mapping[Entity | str, Iterable[Record]]) -> str:
-    """Write all six feeds and the CSV lines, empty where no records are given."""
+    """Write all six feeds, the lists of ids and the CSV lines, empty where no records are given."""
     for entity in ENTITIES:
         table = _arrow_table(entity.feed_schema, records.get(entity, ()))
         pq.write_table(table, folder / f"{entity.feed_name}.parquet")
+    for entity in DIMENSIONS:
+        table = _arrow_table(entity.listing_schema, records.get(entity.listing_name, ()))
+        pq.write_table(table, folder / f"{entity.listing_name}.parquet")
     lines = _arrow_table(LANDED_SCHEMA, records.get(CSV_LINES, ()))
     pq.write_table(lines, folder / f"{CSV_LINES}.parquet")
     return str(folder)
