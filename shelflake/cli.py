@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -19,16 +20,18 @@ from shelflake.plans.bronze import Source
 from shelflake.plans.catalog import BUILD_ORDER, Build, inventory, select_models
 from shelflake.plans.csv_loads import load_extract
 from shelflake.plans.daily import DailyRun, GateClosed
-from shelflake.plans.quality import LAYER_CHECKS, describe_failures, run_checks
+from shelflake.plans.gates import USUAL_GATES, Gates
+from shelflake.plans.quality import CHECK_STAGES, LAYER_CHECKS, describe_failures, run_checks
 from shelflake.plans.silver import SilverPolicy, repair_silver
+from shelflake.plans.versioned_sales import VERSION_CHECKS, VERSIONED_SALES
 from shelflake.plans.wide_refresh import refresh_wide
 from shelflake.reports import reports
 from shelflake.runs import Run
 from shelflake.session import build_session
 from shelflake.sources.database import DatabaseSource
 from shelflake.sources.extracts import read_extract_files
-from shelflake.sources.feeds import FeedSource
-from shelflake.sources.lake import LAYERS, Lake
+from shelflake.sources.feeds import FeedSource, read_listings
+from shelflake.sources.lake import GOLD, LAYERS, WIDE, Lake
 from shelflake.sources.views import create_session_views, publish_views
 from shelflake.streaming.customer_history import customer_history_job
 from shelflake.streaming.lines import line_checks_job, line_versions_job
@@ -67,7 +70,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _daily(lake: Lake, options: argparse.Namespace) -> None:
     """Sync bronze, then build and check every layer in order."""
     run = Run.past(options.at) if options.replay else Run(options.at)
-    DailyRun(lake, _source(lake, options), run, _policy(options), options.full_refresh).execute()
+    DailyRun(
+        lake,
+        _source(lake, options),
+        run,
+        _policy(options),
+        options.full_refresh,
+        gates=_declared_gates(options) or USUAL_GATES,
+        publish=options.publish,
+        listings=options.id_lists and partial(read_listings, lake.spark, options.id_lists, run),
+    ).execute()
 
 
 def _build(lake: Lake, options: argparse.Namespace) -> None:
@@ -79,7 +91,11 @@ def _build(lake: Lake, options: argparse.Namespace) -> None:
 
 def _check(lake: Lake, options: argparse.Namespace) -> None:
     """Run and log the checks of one layer."""
-    failures = run_checks(lake, options.layer, options.at)
+    declared = _declared_gates(options)
+    checks = (declared.checks if declared else LAYER_CHECKS).get(options.layer, ())
+    if not declared and options.layer == GOLD and lake.table(GOLD, VERSIONED_SALES).exists:
+        checks = (*checks, *VERSION_CHECKS)
+    failures = run_checks(lake, options.layer, options.at, checks)
     for severity in (Severity.REPORT, Severity.WARN):
         if found := describe_failures(failures, severity):
             logger.warning("%s", found)
@@ -123,7 +139,7 @@ def _sql(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def _report(lake: Lake, options: argparse.Namespace) -> None:
-    """Run a ready-made audit, report or model on the lake's bronze layer, or list them all."""
+    """Run a ready-made audit, report or model on the lake, or list them all."""
     if options.name:
         _show(reports()[options.name](lake.spark, lake.root), options.output)
     else:
@@ -139,8 +155,10 @@ def _stream(lake: Lake, options: argparse.Namespace) -> None:
 def _expired(lake: Lake, options: argparse.Namespace) -> None:
     """List the data folders that only old table versions use. Nothing is deleted."""
     for layer in LAYERS:
+        # Nothing catches up from an old version of these two layers, and each is a full copy.
+        keep_versions = options.keep_versions or (2 if layer in (WIDE, GOLD) else 30)
         for table in lake.tables(layer):
-            for folder in table.expired_folders(options.keep_versions):
+            for folder in table.expired_folders(keep_versions):
                 print(folder)
 
 
@@ -151,6 +169,10 @@ def _source(lake: Lake, options: argparse.Namespace) -> Source:
     return DatabaseSource(lake.spark, settings.pop("url"), settings, options.connections)
 
 
+def _declared_gates(options: argparse.Namespace) -> Gates | None:
+    return options.gates and Gates.declared(json.loads(options.gates.read_text()))
+
+
 def _policy(options: argparse.Namespace) -> SilverPolicy:
     return SilverPolicy(
         cursor=options.cursor,
@@ -192,6 +214,8 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--database", type=Path, help="a JSON file with a JDBC url and reader options")
     daily.add_argument("--connections", type=int, default=8, help="parallel reads per database table")
     daily.add_argument("--replay", action="store_true", help="ignore feed rows delivered from --at on")
+    daily.add_argument("--publish", action="store_true", help="name each written table in the catalog")
+    daily.add_argument("--id-lists", help="a folder with listed_<entity>.parquet, to record hard deletes")
     _add_silver_options(daily)
 
     build = command("build", _build)
@@ -200,7 +224,10 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--table", action="append", default=[])
     _add_silver_options(build)
 
-    command("check", _check).add_argument("layer", choices=LAYER_CHECKS)
+    check = command("check", _check)
+    check.add_argument("layer", choices=CHECK_STAGES)
+    for gated in (daily, check):
+        gated.add_argument("--gates", type=Path, help="a JSON file of checks and freshness limits")
 
     load_csv = command("load-csv", _load_csv)
     load_csv.add_argument("entity", choices=_ENTITIES)
@@ -223,7 +250,8 @@ def _parser() -> argparse.ArgumentParser:
     for query in (sql, report):
         query.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
-    command("expired", _expired).add_argument("--keep-versions", type=int, default=30)
+    expired = command("expired", _expired)
+    expired.add_argument("--keep-versions", type=int, help="default: 2 of wide and gold tables, else 30")
     return parser
 
 

@@ -1,4 +1,7 @@
-"""Data checks. A check describes its violations, and passes if there are none."""
+"""Data checks. A check describes its violations, and passes if there are none.
+
+It only warns while they are at most its `tolerated` share of the table's rows.
+"""
 
 from __future__ import annotations
 
@@ -35,6 +38,7 @@ class RowCheck:
     name: str
     failing: str
     severity: Severity = Severity.ERROR
+    tolerated: float = 0
 
     def violations(self, tables: Tables) -> DataFrame:
         return tables[self.table].where(self.failing)
@@ -50,6 +54,7 @@ class QueryCheck:
     violations: Callable[[Tables], DataFrame]
     severity: Severity = Severity.ERROR
     weight: str | None = None
+    tolerated: float = 0
 
 
 Check = RowCheck | QueryCheck
@@ -87,13 +92,13 @@ def max_length(table: str, column: str, characters: int) -> RowCheck:
     return holds(table, column, "max_length", f"length({column}) <= {characters}")
 
 
-def unique(table: str, column: str) -> QueryCheck:
-    """No value is on several rows. Each such value is one violation; nulls pass."""
+def unique(table: str, column: str, *, count_rows: bool = False) -> QueryCheck:
+    """No value is on several rows. Each such value is one violation, or each such row; nulls pass."""
 
     def repeated_values(tables: Tables) -> DataFrame:
         return repeated(tables[table].select(column).dropna(), column)
 
-    return QueryCheck(table, column, "unique", repeated_values)
+    return QueryCheck(table, column, "unique", repeated_values, weight="row_count" if count_rows else None)
 
 
 def relationships(table: str, column: str, *, to: str, key: str | None = None) -> QueryCheck:
@@ -140,7 +145,7 @@ def check_report(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """Run all checks in one Spark job. The row checks of a table share a single scan.
 
     Returns one row per check: `table_name`, `column_name`, `check_name`, `severity`,
-    `rows_checked`, `violations`, and `status`, which is 'pass' or 'fail'.
+    `rows_checked`, `violations`, and `status`, which is 'pass', 'warn' or 'fail'.
     """
     tallies = []
     for table in dict.fromkeys(check.table for check in checks):
@@ -152,12 +157,15 @@ def check_report(checks: Sequence[Check], tables: Tables) -> DataFrame:
             tally = F.array(_tally(check, F.lit(0), found)).alias("tallies")
             tallies.append(check.violations(tables).agg(tally))
 
+    violations = F.col("violations")
+    is_tolerated = violations <= F.col("tolerated") * F.col("rows_checked")
     return (
         union_all(tallies)
         .select(F.inline("tallies"))
-        .groupBy("table_name", "column_name", "check_name", "severity")
+        .groupBy("table_name", "column_name", "check_name", "severity", "tolerated")
         .agg(total("rows_checked").alias("rows_checked"), total("violations").alias("violations"))
-        .withColumn("status", F.when(F.col("violations") == 0, "pass").otherwise("fail"))
+        .withColumn("status", F.when(violations == 0, "pass").when(is_tolerated, "warn").otherwise("fail"))
+        .drop("tolerated")
     )
 
 
@@ -171,6 +179,7 @@ def _tally(check: Check, rows_checked: Column, violations: Column) -> Column:
         F.lit(check.column).alias("column_name"),
         F.lit(check.name).alias("check_name"),
         F.lit(check.severity.value).alias("severity"),
+        F.lit(check.tolerated).cast("decimal(13,12)").alias("tolerated"),
         rows_checked.cast("bigint").alias("rows_checked"),
         violations.cast("bigint").alias("violations"),
     )

@@ -4,28 +4,46 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.entities import ENTITIES
+from shelflake.entities import ENTITIES, LOADED, UPDATED, Entity
+from shelflake.functions.times import moment
 from shelflake.operators.checks import Severity
-from shelflake.operators.frames import from_records
+from shelflake.operators.frames import from_records, union_all
 from shelflake.plans.bronze import Source, sync_all
 from shelflake.plans.catalog import MODELS, Build, inventory, select_models
-from shelflake.plans.freshness import FreshnessLimits, last_bronze_loads
-from shelflake.plans.quality import describe_failures, run_checks
+from shelflake.plans.freshness import stale_sources
+from shelflake.plans.gates import EXAMPLE_DECLARATION, USUAL_GATES, Gates
+from shelflake.plans.quality import (
+    CHECK_LOG,
+    SILVER_CHECKS,
+    Outcome,
+    check_outcomes,
+    describe_failures,
+    log_outcomes,
+    skipped_outcomes,
+)
 from shelflake.plans.silver import BY_CHANGE, SilverPolicy
 from shelflake.runs import DAYS_AFTER_YEAR_END, YEAR_END, YEAR_RUNS, Run
+from shelflake.session import materialize
 from shelflake.sources.feeds import FeedSource
 from shelflake.sources.lake import AUDIT, BRONZE, GOLD, SILVER, SNAPSHOTS, WIDE, Lake
+from shelflake.sources.views import publish_views
 
 logger = logging.getLogger(__name__)
 
 RUN_LOG = "run_log"
 _RUN_LOG_SCHEMA = "run_at timestamp_ntz, stage_no int, stage string, status string, detail string"
 
+# The stage that writes each layer.
+_WRITTEN_BY = {BRONZE: "ingest", SILVER: "silver", WIDE: "wide", GOLD: "gold", SNAPSHOTS: "snapshots"}
+
+_FRESHNESS = "freshness"
+
 # A stage returns a warning, if it has one, and fails by raising.
 Stage = Callable[[], str | None]
 
@@ -36,21 +54,30 @@ class GateClosed(Exception):
 
 @dataclass(frozen=True)
 class DailyRun:
-    """One run of the daily job. After any failure, the same run can simply be executed again."""
+    """One run of the daily job. After any failure, the same run can simply be executed again.
+
+    `gates` has the checks and freshness limits that can stop it. With `publish`, each layer's tables
+    get their names in Spark's catalog as soon as they are written. With `listings` of the ids that the
+    sources hold, the snapshots also record hard deletes.
+    """
 
     lake: Lake
     source: Source
     run: Run
     policy: SilverPolicy = BY_CHANGE
     full_refresh: bool = False
-    freshness: FreshnessLimits = field(default_factory=FreshnessLimits)
+    gates: Gates = USUAL_GATES
+    publish: bool = False
+    listings: Callable[[Entity], DataFrame] | None = None
 
     def execute(self) -> None:
         """Run the stages in order, and log each as 'ok', 'warned', 'failed' or 'skipped'.
 
-        A failure is raised once it is logged. Skipped stages leave their tables as they were.
+        Every check is logged too, reached or not. A failure is raised once it is logged. Skipped
+        stages leave their tables as they were.
         """
-        stages = self._stages()
+        outcomes = {layer: skipped_outcomes(layer, checks) for layer, checks in self.gates.checks.items()}
+        stages = self._stages(outcomes)
         log = [
             {"run_at": self.run.at, "stage_no": number, "stage": name, "status": "skipped"}
             for number, name in enumerate(stages, start=1)
@@ -67,40 +94,64 @@ class DailyRun:
         finally:
             entries = from_records(self.lake.spark, log, _RUN_LOG_SCHEMA)
             self.lake.table(AUDIT, RUN_LOG).append(entries)
+            log_outcomes(self.lake, self.run.at, chain.from_iterable(outcomes.values()))
+            self._publish(AUDIT)
+
+    def _stages(self, outcomes: dict[str, list[Outcome]]) -> Mapping[str, Stage]:
+        """The stages by name. Those that check something note what they found in `outcomes`."""
+
+        def check_sources() -> str | None:
+            stale = stale_sources(self.lake, self.gates.freshness, self.run.at)
+            outcomes[_FRESHNESS] = [_freshness_outcome(e, e in stale) for e in self.gates.freshness]
+            if stale:
+                raise GateClosed(f"stale sources: {', '.join(entity.feed_name for entity in stale)}")
+            return check(BRONZE)
+
+        def check(layer: str) -> str | None:
+            outcomes[layer] = check_outcomes(self.lake, layer, self.gates.checks.get(layer, ()))
+            if errors := describe_failures(outcomes[layer], Severity.ERROR):
+                raise GateClosed(errors)
+            return describe_failures(outcomes[layer], Severity.WARN) or None
+
+        def build_and_check(layer: str) -> str | None:
+            self._build(layer)
+            return check(layer)
 
-    def _stages(self) -> Mapping[str, Stage]:
         return {
             "ingest": self._ingest,
-            "freshness": self._check_freshness,
+            _FRESHNESS: check_sources,
             "silver": lambda: self._build(SILVER),
-            "silver_checks": lambda: self._check(SILVER),
+            "silver_checks": lambda: check(SILVER),
             "wide": lambda: self._build(WIDE),
-            "wide_checks": lambda: self._check(WIDE),
-            "gold": self._publish_gold,
-            "snapshots": lambda: self._build(SNAPSHOTS),
+            "wide_checks": lambda: check(WIDE),
+            "gold": lambda: build_and_check(GOLD),
+            "snapshots": lambda: build_and_check(SNAPSHOTS),
         }
 
     def _ingest(self) -> None:
         sync_all(self.lake, self.source, self.run)
-
-    def _check_freshness(self) -> None:
-        """Stop on a stale source. One that is merely overdue is usual for slowly changing tables."""
-        rated = self.freshness.rate(last_bronze_loads(self.lake), [self.run.at])
-        if stale := [row.table_name for row in rated.where("status = 'error'").collect()]:
-            raise GateClosed(f"stale sources: {', '.join(stale)}")
+        self._publish(BRONZE)
 
     def _build(self, layer: str) -> None:
-        Build(self.lake, self.run.at, self.policy, self.full_refresh).run(select_models([layer]))
+        build = Build(self.lake, self.run.at, self.policy, self.full_refresh, listings=self.listings)
+        build.run(select_models([layer]))
+        self._publish(layer)
+
+    def _publish(self, layer: str) -> None:
+        if self.publish:
+            publish_views(self.lake, [layer])
 
-    def _check(self, layer: str) -> str | None:
-        failures = run_checks(self.lake, layer, self.run.at)
-        if errors := describe_failures(failures, Severity.ERROR):
-            raise GateClosed(errors)
-        return describe_failures(failures, Severity.WARN) or None
 
-    def _publish_gold(self) -> str | None:
-        self._build(GOLD)
-        return self._check(GOLD)
+def _freshness_outcome(entity: Entity, is_stale: bool) -> Outcome:
+    return {
+        "stage": _FRESHNESS,
+        "table_name": entity.name,
+        "column_name": LOADED,
+        "check_name": entity.feed_name,
+        "severity": Severity.ERROR.value,
+        "violations": int(is_stale),
+        "status": "fail" if is_stale else "pass",
+    }
 
 
 def daily_lake_run(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -120,6 +171,44 @@ def gated_lake_runs(spark: SparkSession, feed_dir: str) -> DataFrame:
     return lake.table(AUDIT, RUN_LOG).read().drop("detail")
 
 
+def declared_checks_run(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The check log of three daily runs on one lake, whose gates are a user's declaration."""
+    lake, source = Lake.scratch(spark), FeedSource(spark, feed_dir)
+    gates = Gates.declared(EXAMPLE_DECLARATION)
+    for run in (*YEAR_RUNS[:2], DAYS_AFTER_YEAR_END):
+        _execute_or_report(DailyRun(lake, source, run, full_refresh=True, gates=gates))
+    return lake.table(AUDIT, CHECK_LOG).read().select("run_at", "stage", "check_name", "violations", "status")
+
+
+def publish_lake_layers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """What readers find under each published name after each of the year's runs.
+
+    Bronze is synced by time of change, and only the silver checks can stop a run.
+    """
+    lake, source, seen = Lake.scratch(spark), FeedSource(spark, feed_dir, cursor=UPDATED), []
+    gates = Gates(checks={SILVER: SILVER_CHECKS}, freshness={})
+    for run in YEAR_RUNS:
+        _execute_or_report(DailyRun(lake, source, run, gates=gates, publish=True))
+        tables = published_tables(lake).select(moment(run.at).alias("run_at"), "*")
+        seen.append(materialize(tables, "published"))
+    return union_all(seen)
+
+
+def published_tables(lake: Lake) -> DataFrame:
+    """Each `layer.table` with its rows as read through that name, and the last run that wrote its layer."""
+    counts = union_all(
+        lake.spark.table(f"{layer}.{table.name}").select(
+            F.lit(stage).alias("stage"),
+            F.lit(f"{layer}.{table.name}").alias("table_name"),
+            F.count("*").alias("row_count"),
+        )
+        for layer, stage in _WRITTEN_BY.items()
+        for table in lake.tables(layer)
+    )
+    finished = lake.table(AUDIT, RUN_LOG).read().where("status IN ('ok', 'warned')")
+    return counts.join(finished.groupBy("stage").agg(F.max("run_at").alias("built_at")), "stage").drop("stage")
+
+
 def _execute_or_report(daily: DailyRun) -> None:
     try:
         daily.execute()

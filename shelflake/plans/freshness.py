@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.entities import ENTITIES, LOADED
+from shelflake.entities import ENTITIES, LOADED, Entity
 from shelflake.functions.times import hours_between, moment
-from shelflake.operators.frames import from_records, union_all
+from shelflake.operators.frames import union_all
 from shelflake.runs import DAYS_AFTER_YEAR_END, YEAR_END
 from shelflake.sources.feeds import read_feed
 from shelflake.sources.lake import BRONZE, Lake
@@ -40,16 +40,15 @@ class FreshnessLimits:
         )
 
 
-def last_bronze_loads(lake: Lake) -> DataFrame:
-    """When each source last delivered, as its syncs recorded it; no rows are read."""
-    loads = [
-        {
-            "table_name": entity.feed_name,
-            "last_loaded_at": lake.table(BRONZE, entity.name).state.get("last_loaded_at"),
-        }
-        for entity in ENTITIES
-    ]
-    return from_records(lake.spark, loads, "table_name string, last_loaded_at timestamp_ntz")
+def stale_sources(lake: Lake, limits: Mapping[Entity, FreshnessLimits], at: datetime) -> list[Entity]:
+    """The sources beyond their own limit, by what their syncs recorded; no rows are read."""
+
+    def is_stale(entity: Entity) -> bool:
+        last_load = lake.table(BRONZE, entity.name).state.get("last_loaded_at")
+        oldest_allowed = at - timedelta(hours=limits[entity].error_after_hours)
+        return last_load is None or datetime.fromisoformat(last_load) < oldest_allowed
+
+    return list(filter(is_stale, limits))
 
 
 def source_freshness(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import dataclasses
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelflake.entities import DIMENSIONS, EMPLOYEES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
-from shelflake.functions.times import moment
 from shelflake.operators.checks import (
     Check,
     QueryCheck,
@@ -28,18 +28,28 @@ from shelflake.operators.checks import (
 from shelflake.operators.frames import from_records
 from shelflake.operators.versions import repeated
 from shelflake.plans.catalog import Build, select_models
-from shelflake.plans.gold import FACT_KEYS, LINE_FACTS, dimension, line_facts
-from shelflake.plans.silver import SilverPolicy, stamped
-from shelflake.plans.snapshots import snapshot_after
-from shelflake.plans.wide import WIDE_KEY, WIDE_TABLE, wide_rows_from_feeds
+from shelflake.plans.gold import FACT_KEYS, LINE_FACTS
+from shelflake.plans.silver import SilverPolicy
+from shelflake.plans.snapshots import replayed_snapshot
+from shelflake.plans.wide import FACT_INPUTS, WIDE_KEY, WIDE_TABLE, wide_rows_from_feeds
 from shelflake.runs import YEAR_END, YEAR_RUNS
-from shelflake.session import concurrently
-from shelflake.sources.feeds import read_current, read_feed
-from shelflake.sources.lake import AUDIT, GOLD, SILVER, SNAPSHOTS, WIDE, Lake
+from shelflake.session import concurrently, materialize
+from shelflake.sources.feeds import lake_at, read_current
+from shelflake.sources.lake import AUDIT, BRONZE, GOLD, SILVER, SNAPSHOTS, WIDE, Lake
 
 logger = logging.getLogger(__name__)
 
 CHECK_LOG = "check_log"
+_CHECK_LOG_SCHEMA = (
+    "run_at timestamp_ntz, table_name string, column_name string, check_name string, severity string, "
+    "rows_checked bigint, violations bigint, status string, stage string"
+)
+
+# What the log calls the checks of each layer.
+CHECK_STAGES = {BRONZE: "bronze", SILVER: "silver", WIDE: "wide", GOLD: "gold", SNAPSHOTS: "snapshots"}
+
+# An entry of the check log, without the time of its run.
+Outcome = Mapping[str, Any]
 
 UNIQUE_ORDERS = unique(ORDERS.silver_name, ORDERS.key)
 SILVER_CHECKS = (
@@ -94,25 +104,59 @@ SNAPSHOT_CHECKS = tuple(
 LAYER_CHECKS = {SILVER: SILVER_CHECKS, WIDE: WIDE_CHECKS, GOLD: GOLD_CHECKS, SNAPSHOTS: SNAPSHOT_CHECKS}
 
 
+class _StoredTables(dict[str, DataFrame]):
+    """A lake's tables by name, opened when a check first asks for them."""
+
+    def __init__(self, lake: Lake) -> None:
+        self._lake = lake
+
+    def __missing__(self, name: str) -> DataFrame:
+        return self.setdefault(name, self._lake.named(name).read())
+
+
+def check_outcomes(lake: Lake, layer: str, checks: Sequence[Check]) -> list[Outcome]:
+    """Run all checks of a layer on the written tables. They may refer to tables of other layers."""
+    report = check_report(checks, _StoredTables(lake)).collect() if checks else []
+    return [{**row.asDict(), "stage": CHECK_STAGES[layer]} for row in report]
+
+
+def skipped_outcomes(layer: str, checks: Sequence[Check]) -> list[Outcome]:
+    """The entries for checks that a run didn't reach."""
+    skipped = {"stage": CHECK_STAGES[layer], "status": "skipped"}
+    return [
+        dict(skipped, table_name=c.table, column_name=c.column, check_name=c.name, severity=c.severity.value)
+        for c in checks
+    ]
+
+
+def log_outcomes(lake: Lake, at: datetime, outcomes: Iterable[Outcome]) -> None:
+    entries = ({**outcome, "run_at": at} for outcome in outcomes)
+    lake.table(AUDIT, CHECK_LOG).append(from_records(lake.spark, entries, _CHECK_LOG_SCHEMA))
+
+
 def run_checks(
     lake: Lake, layer: str, at: datetime, checks: Sequence[Check] | None = None
-) -> list[Row]:
-    """Run a layer's checks on its written tables, log every outcome, and return the failed ones."""
-    checks = LAYER_CHECKS[layer] if checks is None else checks
-    tables = {table.name: table.read() for table in lake.tables(layer)}
-    report = check_report(checks, tables).select(moment(at).alias("run_at"), "*")
-    outcomes = report.collect()
-    entries = from_records(lake.spark, (row.asDict() for row in outcomes), report.schema)
-    lake.table(AUDIT, CHECK_LOG).append(entries)
-    return [row for row in outcomes if row.violations]
-
-
-def describe_failures(failures: Sequence[Row], severity: Severity) -> str:
-    """The failed checks of one severity in a line of text, which is empty if there are none."""
+) -> list[Outcome]:
+    """Run and log the given checks of a layer, or else its usual ones."""
+    outcomes = check_outcomes(lake, layer, LAYER_CHECKS[layer] if checks is None else checks)
+    log_outcomes(lake, at, outcomes)
+    return outcomes
+
+
+def describe_failures(outcomes: Iterable[Outcome], severity: Severity) -> str:
+    """The violated checks of one severity in a line of text, which is empty if there are none.
+
+    An error within its tolerance counts as a warning.
+    """
+
+    def severity_of(outcome: Outcome) -> Severity:
+        declared = Severity(outcome["severity"])
+        return Severity.WARN if (declared, outcome["status"]) == (Severity.ERROR, "warn") else declared
+
     return "; ".join(
-        f"{row.table_name}.{row.column_name} {row.check_name}: {row.violations} violations"
-        for row in failures
-        if row.severity == severity.value
+        "{table_name}.{column_name} {check_name}: {violations} violations".format_map(outcome)
+        for outcome in outcomes
+        if outcome["violations"] and severity_of(outcome) is severity
     )
 
 
@@ -147,7 +191,7 @@ def silver_orders_plain_first_build(spark: SparkSession, feed_dir: str) -> DataF
 
 def wide_null_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The keys of the wide rows that lack one. They are stored and warned about; nothing fails."""
-    wide = wide_rows_from_feeds(spark, feed_dir, YEAR_END.at)
+    wide = wide_rows_from_feeds(spark, feed_dir, YEAR_END.at, FACT_INPUTS)
     keys = COMPLETE_WIDE_KEYS.violations({WIDE_TABLE: wide})
     keys = keys.select(*WIDE_KEY, "store_id", "customer_id", "product_id")
     stored = Lake.scratch(spark).table(AUDIT, "wide_null_keys").replace(keys).read()
@@ -157,22 +201,29 @@ def wide_null_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def gold_check_report(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The outcome of every gold check on the dimensions and line facts of the end of the year."""
-    at = YEAR_END.at
-    gold = {
-        entity.dimension_name: dimension(stamped(read_feed(spark, feed_dir, entity), at), entity, at)
-        for entity in DIMENSIONS
-    }
-    gold[LINE_FACTS] = line_facts(stamped(read_current(spark, feed_dir, ORDER_ITEMS), at), at)
+    """The outcome of every gold check on the dimensions and line facts of the end of the year.
+
+    Those tables hold each id's current row. Their checked columns are written once, for all checks.
+    """
+    entities = {LINE_FACTS: ORDER_ITEMS, **{entity.dimension_name: entity for entity in DIMENSIONS}}
+
+    def checked_columns(table: str) -> DataFrame:
+        columns = dict.fromkeys(check.column for check in GOLD_CHECKS if check.table == table)
+        return materialize(read_current(spark, feed_dir, entities[table]).select(*columns), table)
+
+    gold = dict(zip(entities, concurrently(spark, checked_columns, entities), strict=True))
     return check_report(GOLD_CHECKS, gold).drop("severity", "rows_checked")
 
 
 def snapshot_check_report(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Whether the year's snapshots are safe to join by time: no gaps, overlaps or undated starts."""
+    """Whether the stored snapshots are safe to join by time: no gaps, overlaps or undated starts.
+
+    A lake's own snapshots are checked. For a folder of feeds, the year's runs first write them.
+    """
+    lake = lake_at(spark, feed_dir)
 
-    def history(entity: Entity) -> tuple[str, DataFrame]:
-        versions = snapshot_after(read_feed(spark, feed_dir, entity), entity.key, YEAR_RUNS)
+    def stored(entity: Entity) -> tuple[str, DataFrame]:
+        versions = lake.snapshot(entity).read() if lake else replayed_snapshot(spark, feed_dir, entity)
         return entity.snapshot_name, versions
 
-    snapshots = dict(concurrently(spark, history, DIMENSIONS))
-    return check_report(SNAPSHOT_CHECKS, snapshots).drop("severity")
+    return check_report(SNAPSHOT_CHECKS, dict(concurrently(spark, stored, DIMENSIONS))).drop("severity")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
+from shelflake.session import concurrently
 from shelflake.sources.lake import LAYERS, Lake
 from shelflake.sources.tables import Table
 
@@ -13,15 +17,18 @@ def create_session_views(lake: Lake) -> None:
             table.read().createOrReplaceTempView(table.name)
 
 
-def publish_views(lake: Lake) -> None:
+def publish_views(lake: Lake, layers: Sequence[str] = LAYERS) -> None:
     """Register each layer as a database in Spark's catalog, with views such as `gold.dim_stores`.
 
     Whoever shares that catalog can then query the lake without this library.
     """
-    for layer in LAYERS:
+
+    def publish(layer: str, table: Table) -> None:
+        lake.spark.sql(f"CREATE OR REPLACE VIEW {layer}.`{table.name}` AS {_select(table)}")
+
+    for layer in layers:
         lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        for table in lake.tables(layer):
-            lake.spark.sql(f"CREATE OR REPLACE VIEW {layer}.`{table.name}` AS {_select(table)}")
+        concurrently(lake.spark, partial(publish, layer), lake.tables(layer))
 
 
 def _select(table: Table) -> str:

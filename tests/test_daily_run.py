@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from decimal import Decimal
 
 import pytest
 
 from shelflake.cli import main
-from shelflake.entities import ORDER_ITEMS, ORDERS, PRODUCTS
+from shelflake.entities import ORDER_ITEMS, ORDERS, PRODUCTS, STORES
 from shelflake.plans.catalog import MODELS, select_models
 from shelflake.plans.daily import RUN_LOG, DailyRun, GateClosed
+from shelflake.plans.gates import Gates
 from shelflake.plans.quality import CHECK_LOG
 from shelflake.plans.restart import Stopped, stopping_at
 from shelflake.runs import Run
@@ -64,6 +66,43 @@ def test_gates_keep_bad_data_out_of_later_layers_until_it_is_corrected(lake, tmp
     assert versions(lake, SILVER, WIDE, GOLD, SNAPSHOTS) == built
 
 
+def test_a_users_own_gates_decide_and_published_names_follow_each_run(lake, tmp_path):
+    def order(key, on, amount):
+        return {ORDERS: [delivery(ORDERS, key, on, store_id=2, total_amount=Decimal(amount))]}
+
+    silent_stores = {**shop(10), STORES: []}
+    feed_dir = write_feeds(tmp_path, together(shop(0), silent_stores, order(8, 10, 900), order(9, 12, 900)))
+    modest = {"on": "orders_t.total_amount", "rule": "accepted_range", "highest": 500, "tolerated": 0.25}
+    named = {"on": "dim_stores.store_name", "rule": "not_null", "name": "named"}
+    declaration = {"stale_after_days": {"stores": 30}, "checks": [modest, named]}
+    (tmp_path / "gates.json").write_text(json.dumps(declaration))
+
+    def run_on(number):
+        options = ["--feeds", feed_dir, "--replay", "--publish", "--gates", str(tmp_path / "gates.json")]
+        status = main(["--lake", lake.root, "--at", day(number).isoformat(), "daily", *options])
+        return status, *(lake.spark.table(name).count() for name in ("silver_t.orders_t", "gold.eph_orders"))
+
+    assert [run_on(number) for number in (1, 11, 13)] == [(0, 3, 3), (0, 4, 4), (1, 5, 4)]
+    log = lake.spark.table("audit.check_log").where("stage != 'freshness'").orderBy("run_at", "check_name")
+    assert [row.status for row in log.collect()] == ["pass", "pass", "warn", "pass", "fail", "skipped"]
+
+
+@pytest.mark.parametrize(
+    "declaration",
+    [
+        {"check": []},
+        {"stale_after_days": {"shops": 3}},
+        {"checks": [{"on": "order_t.order_id", "rule": "unique"}]},
+        {"checks": [{"on": "orders_t.order_id", "rule": "uniq"}]},
+        {"checks": [{"on": "orders_t.order_id", "rule": "unique", "tolerated": 5}]},
+        {"checks": [{"on": "orders_t.order_id", "rule": "unique"}] * 2},
+    ],
+)
+def test_a_mistaken_declaration_is_refused(declaration):
+    with pytest.raises(ValueError):
+        Gates.declared(declaration)
+
+
 def test_models_are_selected_by_layer_tag_or_name():
     def names(**selection):
         return {model.name for model in select_models(**selection)}

@@ -4,31 +4,17 @@ from __future__ import annotations
 
 import re
 
-import pytest
-
 from shelflake.analytics.sales import top_products_per_category
 from shelflake.audits.wide_grain import items_per_order
 from shelflake.entities import ORDERS, UPDATED
+from shelflake.plans.gold import fact_orders
+from shelflake.plans.quality import gold_check_report
 from shelflake.plans.silver import update_silver
 from shelflake.runs import YEAR_RUNS
 from shelflake.sources.feeds import read_current, read_feed
-from shelflake.sources.tables import Table
 from tests.support.plans import plan_of
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plan of each write to a table, in order."""
-    plans, append = [], Table.append
-
-    def recording(table, rows, *others, **state):
-        plans.append(plan_of(rows))
-        return append(table, rows, *others, **state)
-
-    monkeypatch.setattr(Table, "append", recording)
-    return plans
-
-
 def test_the_silver_cursor_reaches_the_scan(lake, sample_feeds, written_plans):
     orders = read_feed(lake.spark, sample_feeds, ORDERS)
     for run in YEAR_RUNS[:2]:
@@ -49,3 +35,13 @@ def test_counting_wide_rows_reads_only_ids_and_times(spark, sample_feeds):
 
 def test_a_ranking_keeps_only_the_best_of_each_task(spark, sample_feeds):
     assert "row_number(), 10, Partial" in plan_of(top_products_per_category(spark, sample_feeds))
+
+
+def test_order_facts_do_not_read_the_stores(spark, odd_feeds, written_plans):
+    fact_orders(spark, odd_feeds)
+    assert "raw_employees" in written_plans[0] and "raw_stores" not in written_plans[0]
+
+
+def test_gold_checks_read_written_columns_and_choose_no_current_rows_again(spark, odd_feeds):
+    plan = plan_of(gold_check_report(spark, odd_feeds))
+    assert "Window" not in plan and "raw_" not in plan
