@@ -24,23 +24,26 @@ from shelflake.operators.versions import (
 )
 from shelflake.plans.snapshots import snapshot_after
 from shelflake.runs import YEAR_RUNS
-from shelflake.sources.feeds import read_feed
+from shelflake.sources.feeds import lake_at, read_feed
 
 _MONTHS = 12
 
 
 def active_customer_versions(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The versions in the year's customer snapshot, open or closed, in which they were active."""
+    """The versions in the customer snapshot, open or closed, in which they were active."""
     return _customer_snapshot(spark, feed_dir).where(is_active())
 
 
 def customers_with_many_versions(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The customers that have more than one version in the year's snapshot."""
+    """The customers that have more than one version in the snapshot."""
     counts = repeated(_customer_snapshot(spark, feed_dir), CUSTOMERS.key)
     return counts.withColumnRenamed("row_count", "version_count")
 
 
 def _customer_snapshot(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """A lake's stored snapshot, or for a folder of feeds the one that the year's runs would leave."""
+    if lake := lake_at(spark, feed_dir):
+        return lake.snapshot(CUSTOMERS).read()
     return snapshot_after(read_feed(spark, feed_dir, CUSTOMERS), CUSTOMERS.key, YEAR_RUNS)
 
 

@@ -25,12 +25,16 @@ from shelflake.operators.versions import newness
 from shelflake.plans.snapshots import with_taking_run
 from shelflake.runs import YEAR_RUNS
 from shelflake.session import concurrently, materialize_and_measure
-from shelflake.sources.feeds import read_feed
+from shelflake.sources.feeds import lake_at, read_feed
 
 
 def cursor_missed_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The orders that the year's silver runs leave 'missing' or 'stale'."""
-    deliveries = with_taking_run(read_feed(spark, feed_dir, ORDERS), YEAR_RUNS)
+    """The orders that are 'missing' or 'stale' in a lake's silver, or in that of the year's runs."""
+    deliveries = read_feed(spark, feed_dir, ORDERS)
+    if lake := lake_at(spark, feed_dir):
+        deliveries = deliveries.unionByName(lake.silver(ORDERS).read(), allowMissingColumns=True)
+    else:
+        deliveries = with_taking_run(deliveries, YEAR_RUNS)
     row = F.struct(UPDATED, LOADED, F.struct(*ORDERS.source_columns).alias("values"))
     orders = deliveries.groupBy("order_id").agg(
         F.max(F.when(F.col(PROCESSED).isNotNull(), row)).alias("stored"), F.max(row).alias("newest")
@@ -45,10 +49,15 @@ def cursor_missed_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def snapshot_lost_versions(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Per dimension id, the versions that the year's snapshots missed as late or overtaken."""
+    """Per dimension id, the versions that a lake's snapshots, or the year's, missed as late or overtaken."""
+    lake = lake_at(spark, feed_dir)
 
     def dated(entity: Entity) -> DataFrame:
-        deliveries = with_taking_run(read_feed(spark, feed_dir, entity), YEAR_RUNS)
+        deliveries = read_feed(spark, feed_dir, entity)
+        if lake:
+            deliveries = deliveries.unionByName(lake.snapshot(entity).read(), allowMissingColumns=True)
+        else:
+            deliveries = with_taking_run(deliveries, YEAR_RUNS)
         return deliveries.select(*row_label(entity), UPDATED, PROCESSED).dropna(subset=UPDATED)
 
     entity_key = ["table_name", "entity_id"]

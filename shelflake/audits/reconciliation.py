@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shelflake.entities import (
     ACTIVE,
-    DIMENSIONS,
     ENTITIES,
     LOADED,
     ORDER_ITEMS,
@@ -23,12 +23,13 @@ from shelflake.functions.rows import MONEY, is_active, money_total, or_zero, row
 from shelflake.operators.frames import from_records, union_all
 from shelflake.operators.joins import skew_join
 from shelflake.operators.versions import latest
-from shelflake.plans.gold import as_wide_orders, dimension, line_facts, order_attributes
-from shelflake.plans.silver import stamped
+from shelflake.plans.gold import as_wide_orders, dimension, gold_name, line_facts, order_attributes
+from shelflake.plans.silver import update_silver
 from shelflake.plans.snapshots import stored_by_runs
 from shelflake.runs import YEAR_END, YEAR_RUNS
 from shelflake.session import concurrently
-from shelflake.sources.feeds import read_current, read_feed
+from shelflake.sources.feeds import feeds_only, lake_at, read_current, read_feed
+from shelflake.sources.lake import GOLD, Lake
 
 
 class Layers(NamedTuple):
@@ -63,16 +64,32 @@ def reconcile_counts(entities: Mapping[str, Layers]) -> DataFrame:
 
 
 def layer_count_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Row counts of all six entities through a full build at the end of the year."""
-    at = YEAR_END.at
-    bronze = {entity: stamped(read_feed(spark, feed_dir, entity), at) for entity in ENTITIES}
-    silver = {entity: latest(rows, entity.key) for entity, rows in bronze.items()}
-    gold = {entity: dimension(silver[entity], entity, at) for entity in DIMENSIONS}
-    gold[ORDERS] = order_attributes(as_wide_orders(silver[ORDERS], at), at)
-    gold[ORDER_ITEMS] = line_facts(silver[ORDER_ITEMS], at)
-    return reconcile_counts({e.name: Layers(bronze[e], silver[e], gold[e]) for e in ENTITIES})
+    """The stored rows of all six entities in bronze, silver and gold.
+
+    A lake's own tables are counted, and one that was never built has no rows. For a folder of feeds,
+    silver and gold are first written from them in full.
+    """
+    stored = lake_at(spark, feed_dir)
+    lake = stored or Lake.scratch(spark)
+
+    def layers(entity: Entity) -> tuple[str, Layers]:
+        bronze = read_feed(spark, feed_dir, entity)
+        if not stored:
+            silver = update_silver(lake, entity, bronze, YEAR_END.at).read()
+            lake.table(GOLD, gold_name(entity)).replace(_gold_rows(silver, entity, YEAR_END.at))
+        tables = lake.silver(entity), lake.table(GOLD, gold_name(entity))
+        return entity.name, Layers(bronze, *(t.read() if t.exists else bronze.limit(0) for t in tables))
+
+    return reconcile_counts(dict(concurrently(spark, layers, ENTITIES)))
+
+
+def _gold_rows(silver: DataFrame, entity: Entity, at: datetime) -> DataFrame:
+    if entity == ORDERS:
+        return order_attributes(as_wide_orders(silver, at), at)
+    return line_facts(silver, at) if entity == ORDER_ITEMS else dimension(silver, entity, at)
 
 
+@feeds_only
 def silver_run_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per silver table and run of the year: the ids it inserted, updated, deactivated and revived.
 

@@ -14,23 +14,16 @@ from shelflake.sources.feeds import read_feed
 
 
 def edits_without_new_time(deliveries: DataFrame, entity: Entity) -> DataFrame:
-    """The dated versions whose last delivery differs from their first, and the columns that do."""
+    """The dated versions of which any two deliveries differ, and the columns that do."""
     columns = [name for name in entity.source_columns if name not in (entity.key, UPDATED)]
-    row = F.struct(LOADED, *columns)
-    differing = [F.when(F.expr(f"first.{name} IS DISTINCT FROM last.{name}"), name) for name in columns]
-    return (
-        deliveries.where(F.col(UPDATED).isNotNull())
-        .groupBy(entity.key, UPDATED)
-        .agg(F.min(row).alias("first"), F.max(row).alias("last"))
-        .select(
-            *row_label(entity),
-            UPDATED,
-            F.col(f"first.{LOADED}").alias("first_loaded_at"),
-            F.col(f"last.{LOADED}").alias("last_loaded_at"),
-            F.concat_ws(",", *differing).alias("changed_columns"),
-        )
-        .where("changed_columns != ''")
-    )
+    # Inside a struct, a null counts as a value.
+    differing = [F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in columns]
+    versions = deliveries.where(F.col(UPDATED).isNotNull()).groupBy(*row_label(entity), UPDATED)
+    return versions.agg(
+        F.min(LOADED).alias("first_loaded_at"),
+        F.max(LOADED).alias("last_loaded_at"),
+        F.concat_ws(",", *differing).alias("changed_columns"),
+    ).where("changed_columns != ''")
 
 
 def silent_edits(spark: SparkSession, feed_dir: str) -> DataFrame:

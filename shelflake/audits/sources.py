@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelflake.entities import ACTIVE, CREATED, ENTITIES, LOADED, TEXT_LIMITS, UPDATED, Entity
 from shelflake.functions.rows import or_zero
 from shelflake.functions.times import date_of
-from shelflake.operators.checks import RowCheck, accepted_values, check_report, holds, max_length
+from shelflake.operators.checks import RowCheck, check_report, holds, max_length
 from shelflake.operators.frames import union_all
 from shelflake.session import materialize_and_measure
 from shelflake.sources.feeds import read_feed
@@ -24,7 +24,7 @@ def source_checks(entity: Entity) -> list[RowCheck]:
     texts = [name for name in entity.attributes if name in TEXT_LIMITS]
     return [
         *(max_length(feed, name, TEXT_LIMITS[name]) for name in texts),
-        accepted_values(feed, ACTIVE, ["Y", "N"]),
+        RowCheck(feed, ACTIVE, "accepted_values", f"{ACTIVE} IS NULL OR {ACTIVE} NOT IN ('Y', 'N')"),
         holds(feed, UPDATED, "not_before_creation", f"{UPDATED} >= {CREATED}"),
         holds(feed, UPDATED, "not_after_delivery", f"{UPDATED} <= {LOADED}"),
     ]
@@ -43,9 +43,10 @@ def source_constraint_report(spark: SparkSession, feed_dir: str) -> DataFrame:
 def unusual_loads(deliveries: DataFrame) -> DataFrame:
     """For rows of `table_name` and `load_date`: the days with far 'fewer' or 'more' than usual.
 
-    Usual is the mean of the same weekday in the four weeks before, so a feed's first four weeks are
-    not judged. A day must differ by a factor of two, and by three standard deviations of a random
-    count. Days without rows count as zero, up to the last day on which any feed delivered.
+    Usual is the median of the same weekday in the four weeks before, which one backfill or outage
+    doesn't move. A feed's first four weeks are not judged. A day must differ by a factor of two, and
+    by three standard deviations of a random count. Days without rows count as zero, up to the last
+    day on which any feed delivered.
     """
     counts, seen = materialize_and_measure(
         deliveries.groupBy("table_name", "load_date").agg(F.count("*").alias("row_count")),
@@ -63,11 +64,12 @@ def unusual_loads(deliveries: DataFrame) -> DataFrame:
     beyond_factor = (rows > usual * _USUAL_FACTOR) | (rows * _USUAL_FACTOR < usual)
     beyond_chance = F.abs(rows - usual) > _USUAL_DEVIATIONS * F.sqrt(F.greatest(usual, F.lit(1)))
     has_history = F.count("*").over(earlier_weeks) == _COMPARED_WEEKS
+    median = F.percentile(rows, 0.5).over(earlier_weeks)
     return (
         calendar.select("table_name", F.explode("days").alias("load_date"))
         .join(counts, ["table_name", "load_date"], "left")
         .withColumn("row_count", or_zero(rows))
-        .withColumn("usual_rows", F.when(has_history, F.avg(rows).over(earlier_weeks)))
+        .withColumn("usual_rows", F.when(has_history, median))
         .where(beyond_factor & beyond_chance)
         .withColumn("direction", F.when(rows < usual, "fewer").otherwise("more"))
     )

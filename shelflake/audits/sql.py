@@ -15,13 +15,13 @@ from shelflake.entities import (
     TEXT_LIMITS,
     Entity,
 )
-from shelflake.sql import hours, money, newest, union, versions, with_current, with_runs
+from shelflake.sql import CURSOR, DECEMBER, hours, money, newest, union, with_current, with_runs
 
 # Sources
 
 _SOURCE_VIOLATIONS = (
     *((name, "max_length", f"length({name}) > {limit}") for name, limit in TEXT_LIMITS.items()),
-    ("is_active", "accepted_values", "is_active NOT IN ('Y', 'N')"),
+    ("is_active", "accepted_values", "coalesce(is_active, '') NOT IN ('Y', 'N')"),
     ("updated_timestamp", "not_before_creation", "updated_timestamp < created_timestamp"),
     ("updated_timestamp", "not_after_delivery", "updated_timestamp > loaded_at"),
 )
@@ -46,10 +46,12 @@ judged AS (
            unnest(generate_series(first_day + 28, last_day, INTERVAL 1 DAY))::DATE AS load_date
     FROM (SELECT table_name, min(day) AS first_day, (SELECT max(day) FROM loads) AS last_day
           FROM loads GROUP BY table_name)),
+weeks AS (SELECT *, unnest([0, 7, 14, 21, 28]) AS days_back FROM judged),
 compared AS (
-    SELECT table_name, load_date, sum(if(day = load_date, n, 0))::BIGINT AS row_count,
-           sum(if(load_date - day IN (7, 14, 21, 28), n, 0)) / 4 AS usual_rows
-    FROM judged JOIN loads USING (table_name) GROUP BY ALL)
+    SELECT weeks.table_name, load_date, max(coalesce(n, 0)) FILTER (days_back = 0) AS row_count,
+           median(coalesce(n, 0)) FILTER (days_back > 0) AS usual_rows
+    FROM weeks LEFT JOIN loads ON loads.table_name = weeks.table_name AND day = load_date - days_back
+    GROUP BY ALL)
 SELECT *, if(row_count < usual_rows, 'fewer', 'more') AS direction FROM compared
 WHERE row_count NOT BETWEEN usual_rows / 2 AND usual_rows * 2
   AND pow(row_count - usual_rows, 2) > 9 * greatest(usual_rows, 1)"""
@@ -201,16 +203,17 @@ RANGE_VIOLATIONS_SQL = with_current() + union(
 
 
 def _changed_columns(entity: Entity) -> str:
-    return ", ".join(f"if(a.{c} IS DISTINCT FROM z.{c}, '{c}', NULL)" for c in entity.source_columns)
+    columns = entity.source_columns
+    return ", ".join(f"if(bool_or(a.{c} IS DISTINCT FROM z.{c}), '{c}', NULL)" for c in columns)
 
 
 SILENT_EDITS_SQL = union(
     f"""FROM (
         SELECT '{e.feed_name}' AS table_name, {e.key} AS entity_id, updated_timestamp,
-               a.loaded_at AS first_loaded_at, z.loaded_at AS last_loaded_at,
+               min(a.loaded_at) AS first_loaded_at, max(z.loaded_at) AS last_loaded_at,
                concat_ws(',', {_changed_columns(e)}) AS changed_columns
-        FROM {e.feed_name} a JOIN {versions(e)} z USING ({e.key}, updated_timestamp)
-        QUALIFY row_number() OVER (PARTITION BY {e.key}, updated_timestamp ORDER BY a.loaded_at) = 1)
+        FROM {e.feed_name} a JOIN {e.feed_name} z USING ({e.key}, updated_timestamp)
+        GROUP BY ALL)
     WHERE length(changed_columns) > 0"""
     for e in ENTITIES
 )
@@ -247,3 +250,45 @@ DESCRIBE_SILVER_TABLES_SQL = with_current() + union(
     for e in ENTITIES
     for n, column in enumerate(e.source_schema, start=1)
 )
+
+# Stored tables
+
+_AUDITED_LAKE = ",\n".join(
+    f"""{e.name}_built AS (FROM {e.feed_name} WHERE loaded_at < {DECEMBER} {newest(e)}),
+    {e.name}_bronze AS (FROM {e.feed_name} {newest(e)}),
+    {e.silver_name} AS (
+        FROM {e.feed_name}
+        WHERE loaded_at < {DECEMBER} OR updated_timestamp > (SELECT {CURSOR} FROM {e.name}_built)
+        {newest(e)})"""
+    for e in ENTITIES
+)
+_MULTIPLIED_ORDERS = """(SELECT o.* FROM orders_built o
+    LEFT JOIN order_items_built USING (order_id) LEFT JOIN employees_built USING (store_id))"""
+_ORDER_ATTRIBUTES = [c for c in ORDERS.source_columns if c not in ("customer_id", "store_id", "total_amount")]
+
+
+def _audit(name: str, entity: Entity, stored: str, upstream: str, columns: list[str]) -> str:
+    differs = " OR ".join(f"s.{column} IS DISTINCT FROM u.{column}" for column in columns)
+    key = entity.key
+    return f"""SELECT '{name}' AS table_name, count(s.{key}) AS row_count,
+        (SELECT count(*) FROM (SELECT 1 FROM {stored} GROUP BY {key} HAVING count(*) > 1)) AS repeated_ids,
+        count(*) FILTER (s.{key} IS NULL) AS missing_ids,
+        count(DISTINCT s.{key}) FILTER (u.{key} IS NULL) AS extra_ids,
+        count(DISTINCT s.{key}) FILTER (u.{key} IS NOT NULL AND ({differs})) AS stale_ids
+    FROM {stored} s FULL JOIN {upstream} u ON s.{key} = u.{key}"""
+
+
+_BUILT_FROM_SILVER = (
+    *((e.dimension_name, e, f"{e.name}_built", e.source_columns) for e in DIMENSIONS),
+    *((e.snapshot_name, e, f"{e.name}_built", e.source_columns) for e in DIMENSIONS),
+    ("fact_order_items", ORDER_ITEMS, "order_items_built", ORDER_ITEMS.source_columns),
+    ("obt_b", ORDERS, _MULTIPLIED_ORDERS, [*_ORDER_ATTRIBUTES, "store_id", "total_amount"]),
+    ("fact_orders", ORDERS, _MULTIPLIED_ORDERS, ["store_id", "total_amount"]),
+    ("eph_orders", ORDERS, "orders_built", _ORDER_ATTRIBUTES),
+)
+STORED_LAKE_AUDIT_SQL = f"WITH {_AUDITED_LAKE}" + union(
+    [
+        *(_audit(e.silver_name, e, e.silver_name, f"{e.name}_bronze", e.source_columns) for e in ENTITIES),
+        *(_audit(name, e, stored, e.silver_name, columns) for name, e, stored, columns in _BUILT_FROM_SILVER),
+    ]
+)

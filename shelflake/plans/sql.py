@@ -155,30 +155,57 @@ SELECT *, sum(violations) OVER (PARTITION BY run_at) = 0 AS gate_open FROM ({_SI
 # The wide table
 
 
-def _wide_side(entity: Entity, columns: str) -> str:
-    """The entity's columns in the wide table; a leading "+" marks those that gain its prefix."""
-    table, prefix = entity.silver_name, entity.singular
-    listed = [*columns.split(), "+created_timestamp", "+updated_timestamp", "+is_active"]
-    named = [f"{table}.{name.lstrip('+')} AS {name.replace('+', f'{prefix}_')}" for name in listed]
-    stamp = f"if({table}.{entity.key} IS NULL, NULL, {NEW_YEAR}) AS {prefix}_processed_at"
-    return ", ".join([*named, stamp])
-
-
-_WIDE_CUSTOMER = "customer_id +first_name +last_name +email +phone +city +province +country"
-_WIDE_WITH_DETAILS = "wide " + " ".join(
-    f"LEFT JOIN {e.silver_name} ON {e.silver_name}.{e.key} = wide.{e.key}" for e in ENTITIES
-)
-
-WIDE_ORDER_TABLE_SQL = f"""{with_current()}
-SELECT
-    {_wide_side(ORDERS, "order_id store_id order_timestamp payment_method order_status total_amount")},
-    {NEW_YEAR} AS obt_b_processed_at,
-    {_wide_side(CUSTOMERS, _WIDE_CUSTOMER)},
-    {_wide_side(ORDER_ITEMS, "order_item_id quantity unit_price line_amount")},
-    {_wide_side(PRODUCTS, "product_id product_name category brand price")},
-    {_wide_side(EMPLOYEES, "employee_id +first_name +last_name +email job_title salary")},
-    {_wide_side(STORES, "store_name +city +province +country")}
-FROM {_WIDE_WITH_DETAILS}"""
+def _wide_table(seen: str) -> str:
+    return f"""{with_current(seen)}
+    SELECT
+        o.order_id, o.store_id, o.order_timestamp, o.payment_method, o.order_status, o.total_amount,
+        o.created_timestamp AS order_created_timestamp,
+        o.updated_timestamp AS order_updated_timestamp,
+        o.is_active AS order_is_active,
+        {NEW_YEAR} AS order_processed_at,
+        {NEW_YEAR} AS obt_b_processed_at,
+
+        c.customer_id, c.first_name AS customer_first_name, c.last_name AS customer_last_name,
+        c.email AS customer_email, c.phone AS customer_phone, c.city AS customer_city,
+        c.province AS customer_province, c.country AS customer_country,
+        c.created_timestamp AS customer_created_timestamp,
+        c.updated_timestamp AS customer_updated_timestamp,
+        c.is_active AS customer_is_active,
+        if(c.customer_id IS NULL, NULL, {NEW_YEAR}) AS customer_processed_at,
+
+        i.order_item_id, i.quantity, i.unit_price, i.line_amount,
+        i.created_timestamp AS order_item_created_timestamp,
+        i.updated_timestamp AS order_item_updated_timestamp,
+        i.is_active AS order_item_is_active,
+        if(i.order_item_id IS NULL, NULL, {NEW_YEAR}) AS order_item_processed_at,
+
+        p.product_id, p.product_name, p.category, p.brand, p.price,
+        p.created_timestamp AS product_created_timestamp,
+        p.updated_timestamp AS product_updated_timestamp,
+        p.is_active AS product_is_active,
+        if(p.product_id IS NULL, NULL, {NEW_YEAR}) AS product_processed_at,
+
+        e.employee_id, e.first_name AS employee_first_name, e.last_name AS employee_last_name,
+        e.email AS employee_email, e.job_title, e.salary,
+        e.created_timestamp AS employee_created_timestamp,
+        e.updated_timestamp AS employee_updated_timestamp,
+        e.is_active AS employee_is_active,
+        if(e.employee_id IS NULL, NULL, {NEW_YEAR}) AS employee_processed_at,
+
+        s.store_name, s.city AS store_city, s.province AS store_province, s.country AS store_country,
+        s.created_timestamp AS store_created_timestamp,
+        s.updated_timestamp AS store_updated_timestamp,
+        s.is_active AS store_is_active,
+        if(s.store_id IS NULL, NULL, {NEW_YEAR}) AS store_processed_at
+    FROM orders_t o
+    LEFT JOIN order_items_t i USING (order_id)
+    LEFT JOIN products_t p USING (product_id)
+    LEFT JOIN customers_t c USING (customer_id)
+    LEFT JOIN stores_t s USING (store_id)
+    LEFT JOIN employees_t e USING (store_id)"""
+
+
+WIDE_ORDER_TABLE_SQL = _wide_table("true")
 
 _INCOMPLETE = """order_item_id IS NULL OR employee_id IS NULL OR store_id IS NULL
     OR customer_id IS NULL OR product_id IS NULL"""
@@ -189,10 +216,10 @@ FROM wide WHERE {_INCOMPLETE}"""
 
 
 def _narrow_wide(seen: str) -> str:
-    return f"""({with_current(seen)}
-    SELECT wide.order_id, wide.order_item_id, wide.employee_id, order_status,
-           customers_t.city AS customer_city, store_name, wide.quantity, price, salary
-    FROM {_WIDE_WITH_DETAILS})"""
+    return f"""(
+    SELECT order_id, order_item_id, employee_id,
+           order_status, customer_city, store_name, quantity, price, salary
+    FROM ({_wide_table(seen)}))"""
 
 
 WIDE_INCREMENTAL_REFRESH_SQL = f"""
@@ -235,11 +262,11 @@ _FIRST_TIMES = ", ".join(
     f"min(updated_timestamp) FILTER ({folded('order_status')} = '{status}') AS {status}_at"
     for status in ("shipped", "completed", "cancelled", "returned")
 )
-FACT_ORDER_MILESTONES_SQL = f"""
-SELECT order_id, min(order_timestamp) AS placed_at, {_FIRST_TIMES},
-       {hours("placed_at", "shipped_at")} AS hours_to_ship,
+FACT_ORDER_MILESTONES_SQL = f"""{with_current()}
+SELECT *, {hours("placed_at", "shipped_at")} AS hours_to_ship,
        {hours("placed_at", "completed_at")} AS hours_to_complete
-FROM raw_orders GROUP BY order_id"""
+FROM (SELECT order_id, order_timestamp AS placed_at FROM orders_t)
+JOIN (SELECT order_id, {_FIRST_TIMES} FROM raw_orders GROUP BY order_id) USING (order_id)"""
 
 _VERSIONS_IN_FORCE = ", ".join(
     f"""{side}.{e.key}, (SELECT max(updated_timestamp) FROM {e.feed_name} d
@@ -248,7 +275,8 @@ _VERSIONS_IN_FORCE = ", ".join(
     for side, e in (("o", CUSTOMERS), ("o", STORES), ("i", PRODUCTS))
 )
 FACT_SALES_BY_VERSION_SQL = f"""{with_current()}
-SELECT order_item_id, order_id, order_timestamp, {_VERSIONS_IN_FORCE}, quantity, line_amount
+SELECT order_item_id, order_id, order_timestamp, {_VERSIONS_IN_FORCE}, quantity, line_amount,
+       o.is_active AS order_is_active, i.is_active AS order_item_is_active
 FROM order_items_t i JOIN orders_t o USING (order_id)"""
 
 _GOLD_VIOLATIONS = (
@@ -301,6 +329,39 @@ SNAPSHOT_CHECK_REPORT_SQL = union(
     )
 )
 
+
+def _snapshot_with_deletes(entity: Entity) -> str:
+    steps = [
+        f"""state_{n} AS (
+            SELECT {entity.key} AS entity_id, {at} AS run_at, updated_timestamp, is_active, loaded_at,
+                processed_at = {at} AS upserted,
+                coalesce(loaded_at <= last_list, false) AND NOT EXISTS (
+                    FROM {entity.listing_name} l WHERE l.{entity.key} = s.{entity.key} AND listed_at = last_list
+                ) AS gone
+            FROM (SELECT *, (SELECT max(listed_at) FROM {entity.listing_name}
+                             WHERE {seen.replace("loaded_at", "listed_at")}) AS last_list
+                  FROM silver_{n}) s)"""
+        for n, at, seen in RUNS
+    ]
+    return f"""{with_runs(entity)}, {", ".join(steps)},
+    states AS (
+        SELECT *, lag(gone, 1, true) OVER runs AS was_absent,
+               bool_or(NOT gone) OVER (runs ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS was_known
+        FROM (FROM state_1 UNION ALL FROM state_2 UNION ALL FROM state_3)
+        WINDOW runs AS (PARTITION BY entity_id ORDER BY run_at)),
+    events AS (
+        SELECT *, if(gone OR was_absent AND was_known, run_at, updated_timestamp) AS valid_from
+        FROM states WHERE if(gone, NOT was_absent, upserted OR was_absent))
+    SELECT '{entity.name}' AS entity, entity_id, run_at AS opened_at, updated_timestamp, is_active,
+           loaded_at, valid_from, lead(valid_from, 1, {OPEN_END}) OVER runs AS valid_to,
+           lead(if(gone, 'delete', 'change')) OVER runs AS closed_by
+    FROM events
+    WINDOW runs AS (PARTITION BY entity_id ORDER BY run_at)
+    QUALIFY NOT gone"""
+
+
+SNAPSHOT_HARD_DELETES_SQL = union(map(_snapshot_with_deletes, DIMENSIONS))
+
 PRODUCT_FULL_HISTORY_SQL = f"""
 SELECT product_id, (row_number() OVER w)::INTEGER AS version_no, product_name, category, brand,
        price, is_active, updated_timestamp AS valid_from,
@@ -383,3 +444,97 @@ LAKE_RUN_RESTART_SQL = union(
         *((e, e.snapshot_name, "captured") for e in DIMENSIONS),
     )
 )
+
+# Each declared check's stage, name, table, tolerated share and violating rows.
+_DECLARED_CHECKS = (
+    ("silver", "price_positive", "products_t", "0.005", "price <= 0"),
+    (
+        "silver",
+        "status_known",
+        "orders_t",
+        "0.01",
+        "order_status NOT IN ('Pending', 'Shipped', 'Completed', 'Cancelled', 'Returned')",
+    ),
+    (
+        "silver",
+        "customer_exists",
+        "orders_t",
+        "1",
+        "customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers_t)",
+    ),
+    (
+        "gold",
+        "email_unique",
+        "customers_t",
+        "1",
+        "email IN (SELECT email FROM customers_t GROUP BY email HAVING count(*) > 1)",
+    ),
+    ("gold", "amount_matches", "order_items_t", "0.01", "line_amount != quantity::HUGEINT * unit_price"),
+)
+
+
+def _declared_outcomes(at: str, seen: str) -> str:
+    freshness = (
+        f"""SELECT 'freshness' AS stage, '{e.feed_name}' AS check_name, (count(*) = 0)::BIGINT AS found,
+            0 AS allowed
+        FROM {e.feed_name} WHERE {seen} AND loaded_at >= {at} - INTERVAL {30 if e == STORES else 7} DAY"""
+        for e in ENTITIES
+    )
+    checks = (
+        f"SELECT '{stage}', '{name}', count(*) FILTER ({violating}), {share} * count(*) FROM {table}"
+        for stage, name, table, share, violating in _DECLARED_CHECKS
+    )
+    return f"""{with_current(seen)}
+    SELECT {at} AS run_at, list_position(['freshness', 'silver', 'gold'], stage) AS stage_no, *
+    FROM ({union([*freshness, *checks])})"""
+
+
+_DECLARED_RUNS = [*_GATED_RUNS[:2], _GATED_RUNS[-1]]
+DECLARED_CHECKS_RUN_SQL = f"""
+SELECT run_at, stage, check_name, if(skipped, NULL, found) AS violations,
+       CASE WHEN skipped THEN 'skipped' WHEN found = 0 THEN 'pass'
+            WHEN found > allowed THEN 'fail' ELSE 'warn' END AS status
+FROM (SELECT *, stage_no > min(stage_no) FILTER (found > allowed) OVER (PARTITION BY run_at) AS skipped
+      FROM ({union(_declared_outcomes(at, seen) for at, seen in _DECLARED_RUNS)}))"""
+
+
+def _synced(entity: Entity, run: int) -> str:
+    return f"({_with_syncs(entity)} FROM bronze_{run})"
+
+
+def _synced_silver(entity: Entity, run: int) -> str:
+    return f"(FROM {_synced(entity, run)} {newest(entity)})"
+
+
+def _passed(run: int) -> str:
+    return f"NOT EXISTS (FROM {_synced_silver(PRODUCTS, run)} WHERE price < 0)"
+
+
+def _built_by(run: int, at: str) -> str:
+    """The tables that a run on synced bronze reaches, with their rows."""
+    relations = {
+        **{e.feed_name: _synced(e, run) for e in ENTITIES},
+        **{e.silver_name: _synced_silver(e, run) for e in ENTITIES},
+        "wide": f"""{_synced_silver(ORDERS, run)}
+            LEFT JOIN {_synced_silver(ORDER_ITEMS, run)} USING (order_id)
+            LEFT JOIN {_synced_silver(EMPLOYEES, run)} USING (store_id)""",
+    }
+    for entity in DIMENSIONS:
+        merged = (
+            f"SELECT {entity.key}, loaded_at FROM {_synced_silver(entity, n)} WHERE {_passed(n)}"
+            for n in range(1, run + 1)
+        )
+        relations[entity.snapshot_name] = f"({' UNION '.join(merged)})"
+    return union(
+        f"""SELECT '{layer}.{name}' AS table_name, count(*) AS row_count, {at} AS built_at
+        FROM {relations[name if layer == "snapshots" else rows]}
+        HAVING {"true" if layer in ("bronze", "silver_t") else _passed(run)}"""
+        for layer, name, rows in _LAKE_SIZES
+    )
+
+
+PUBLISH_LAKE_LAYERS_SQL = f"""
+FROM (SELECT unnest([{JULY}, {DECEMBER}, {NEW_YEAR}]) AS run_at, *
+      FROM ({union(_built_by(n, at) for n, at, _ in RUNS)}))
+WHERE built_at <= run_at
+QUALIFY built_at = max(built_at) OVER (PARTITION BY run_at, table_name)"""

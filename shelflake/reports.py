@@ -1,18 +1,14 @@
-"""The ready-made queries that only look at deliveries, and so can run on any lake's bronze layer."""
+"""The ready-made queries that can run on any lake."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
 from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
-
 from shelflake import analytics, audits, models
-
-Query = Callable[[SparkSession, str], DataFrame]
+from shelflake.sources.feeds import Query
 
 
 def queries_in(*packages: ModuleType) -> dict[str, Query]:
@@ -25,8 +21,9 @@ def queries_in(*packages: ModuleType) -> dict[str, Query]:
 
 
 def reports() -> dict[str, Query]:
-    """All audits, business reports and models."""
-    return queries_in(audits, analytics, models)
+    """All audits, business reports and models, but those that are tied to the runs of one year."""
+    found = queries_in(audits, analytics, models)
+    return {name: query for name, query in found.items() if not hasattr(query, "needs_feeds")}
 
 
 def _is_query(member: object) -> bool:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import dataclasses
 from datetime import date, timedelta
 
 import pytest
 
-from shelflake.audits.sources import unusual_loads
+from shelflake.audits.sources import source_constraint_report, unusual_loads
+from shelflake.entities import STORES
 from shelflake.operators.checks import (
     accepted_range,
     accepted_values,
@@ -20,7 +22,7 @@ from shelflake.operators.checks import (
 )
 from shelflake.operators.history import OPEN_END
 from shelflake.plans.freshness import FreshnessLimits
-from tests.support.rows import bag, day, frame, values
+from tests.support.rows import bag, day, delivery, frame, values, write_feeds
 
 
 def test_every_check_counts_its_own_violations(spark):
@@ -102,3 +104,33 @@ def test_loads_are_judged_against_their_own_weekday(spark):
     rows = [(name, when) for name in loads for when, count in loads[name].items() for _ in range(count)]
     found = unusual_loads(frame(spark, "table_name string, load_date date", rows))
     assert values(found) == bag(("a", days[35], 60, 20, "more"), ("b", days[41], 0, 20, "fewer"))
+
+
+def test_a_first_backfill_does_not_make_a_later_day_look_short(spark):
+    counts = {date(2026, 1, 1) + timedelta(days=number): 20 if number else 5000 for number in range(35)}
+    rows = [("a", when) for when, count in counts.items() for _ in range(count)]
+    assert unusual_loads(frame(spark, "table_name string, load_date date", rows)).collect() == []
+
+
+def test_a_tolerated_share_is_itself_allowed(spark):
+    checks = [
+        dataclasses.replace(holds("t", "id", str(bad), f"id >= {bad}"), tolerated=0.29) for bad in (0, 29, 30)
+    ]
+    report = check_report(checks, {"t": spark.range(100)})
+    assert values(report, "violations", "status") == bag((0, "pass"), (29, "warn"), (30, "fail"))
+
+
+def test_source_constraints_worked_by_hand(spark, tmp_path):
+    flags = [delivery(STORES, key, 1, is_active=flag) for key, flag in enumerate(["Y", "N", "y", None])]
+    others = [
+        delivery(STORES, 5, 1, city="x" * 101, country="x" * 100),
+        delivery(STORES, 6, 2, 1),
+        delivery(STORES, 7, 1, created_timestamp=day(2)),
+    ]
+    report = source_constraint_report(spark, write_feeds(tmp_path, {STORES: flags + others}))
+    assert values(report.where("status = 'fail'"), "column_name", "check_name", "violations") == bag(
+        ("is_active", "accepted_values", 2),
+        ("city", "max_length", 1),
+        ("updated_timestamp", "not_after_delivery", 1),
+        ("updated_timestamp", "not_before_creation", 1),
+    )

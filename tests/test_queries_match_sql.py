@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shelflake import analytics, audits, plans, streaming
 from shelflake.reports import queries_in
@@ -41,6 +41,21 @@ def stated_queries() -> Iterator[Query]:
                 yield Query(queries[name.removesuffix("_SQL").lower()], statement)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def guarded_writes() -> Iterator[None]:
+    """Most work is done by writes on the way, so their plans for large tables must scale as well."""
+    write = DataFrameWriter.parquet
+
+    def guarded(writer: DataFrameWriter, path: str) -> None:
+        if writer._df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+            assert UNSCALABLE_STEPS.findall(plan_of(writer._df)) == [], path
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", guarded)
+        yield
+
+
 @pytest.fixture(scope="module")
 def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, Query], Future[pa.Table]]]:
     """The selected queries, started side by side: on so few rows, each one mostly waits."""

@@ -5,11 +5,16 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
+from shelflake.audits.reconciliation import silver_run_changes
 from shelflake.audits.revisions import edits_without_new_time, restated_sales
 from shelflake.entities import ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
+from shelflake.plans.milestones import order_milestones
+from shelflake.plans.quality import check_outcomes
 from shelflake.plans.snapshots import full_history
-from shelflake.plans.versioned_sales import versioned_sales
-from tests.support.rows import bag, day, delivery, feed, values
+from shelflake.plans.versioned_sales import VERSION_CHECKS, versioned_sales, write_versioned_sales
+from shelflake.sources.feeds import read_feed
+from shelflake.sources.lake import GOLD
+from tests.support.rows import bag, day, delivery, feed, values, write_feeds
 
 FEBRUARY_1 = 31
 
@@ -26,9 +31,13 @@ def test_only_an_edit_that_keeps_its_time_is_silent(spark):
         delivery(STORES, 3, 8, 9, city="changed"),
         delivery(STORES, 4, None, 6, city="never"),
         delivery(STORES, 4, None, 9, city="dated"),
+        *(delivery(STORES, 5, 5, loaded, country=text) for loaded, text in ((6, "A"), (7, None), (8, "A"))),
     )
     found = values(edits_without_new_time(stores, STORES))
-    assert found == bag(("raw_stores", 1, day(5), day(6), day(9), "store_name,city"))
+    assert found == bag(
+        ("raw_stores", 1, day(5), day(6), day(9), "store_name,city"),
+        ("raw_stores", 5, day(5), day(6), day(8), "country"),
+    )
 
 
 def test_a_month_is_restated_only_by_what_arrives_after_its_close(spark):
@@ -68,3 +77,39 @@ def test_versioned_sales_reach_the_price_of_their_time_by_an_equality_join(as_if
     prices = history.withColumnRenamed("valid_from", "product_valid_from")
     priced = versioned_sales(feeds).join(prices, ["product_id", "product_valid_from"], "left")
     assert values(priced, "order_id", "price") == bag((1, None), (2, 2), (3, 2), (4, 3), (5, None))
+
+
+def test_every_version_that_a_sale_names_is_in_a_written_history(lake, odd_feeds):
+    def orphans():
+        outcomes = check_outcomes(lake, GOLD, VERSION_CHECKS)
+        return {outcome["column_name"] for outcome in outcomes if outcome["violations"]}
+
+    sales = write_versioned_sales(lake, {e: read_feed(lake.spark, odd_feeds, e) for e in ENTITIES}, day(400))
+    assert {("Y", "N"), ("N", "Y")} <= set(values(sales.read(), "order_is_active", "order_item_is_active"))
+    assert orphans() == set()
+    history = lake.table(GOLD, STORES.history_name)
+    history.replace(history.read().where("is_current"))
+    assert orphans() == {"store_valid_from"}
+
+
+def test_milestones_worked_by_hand(spark):
+    def order(key, updated, loaded, status, placed):
+        return delivery(ORDERS, key, updated, loaded, order_status=status, order_timestamp=day(placed))
+
+    orders = feed(
+        spark,
+        ORDERS,
+        *(order(1, 1, 1, "Pending", 0), order(1, 4, 4, "Completed", 1), order(1, 3, 3, "Shipped", 0)),
+        *(order(1, 2, 50, " SHIPPED ", 0), order(2, None, 1, "Cancelled", 0)),
+    )
+    assert values(order_milestones(orders)) == bag(
+        (1, day(1), day(2), day(4), None, None, 24, 72), (2, day(0), *[None] * 6)
+    )
+
+
+def test_changes_per_run_worked_by_hand(spark, tmp_path):
+    first = [delivery(STORES, 1, 10), delivery(STORES, 2, 20, is_active="N"), delivery(STORES, 3, 30)]
+    second = [delivery(STORES, 1, 200, is_active=None), delivery(STORES, 2, 210), delivery(STORES, 4, 220)]
+    too_late = delivery(STORES, 3, 25, 230, is_active="N")
+    found = silver_run_changes(spark, write_feeds(tmp_path, {STORES: [*first, *second, too_late]}))
+    assert values(found) == bag(("stores_t", day(181), 3, 0, 0, 0), ("stores_t", day(334), 1, 2, 1, 1))
