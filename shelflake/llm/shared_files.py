@@ -10,6 +10,17 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from shelflake.sources.files import Folder
+
+
+def unused_folder(spark: SparkSession, path: str) -> Folder:
+    """The folder at `path`. Raises if anything is in it, so that no earlier file is ever replaced."""
+    folder = Folder(spark, path)
+    if folder.exists("") and folder.names_in(""):
+        raise FileExistsError(f"{path} isn't empty")
+    return folder
 
 
 def open_shared(uri: str) -> pa.NativeFile:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelflake.llm.arrays import as_binaries, flat_bytes, offsets_of
 from shelflake.llm.feistel import FeistelPermutation
-from shelflake.llm.shared_files import open_shared, publishing
+from shelflake.llm.shared_files import open_shared, publishing, unused_folder
 from shelflake.llm.workers import map_column, map_partitions
 from shelflake.session import materialize, setting
 from shelflake.sources.files import Folder
@@ -78,9 +78,7 @@ class TrainingShards:
         more than `window` ids raise. Columns named like those that the index adds are replaced.
         An empty table gives a folder without shards.
         """
-        spark, folder = sequences.sparkSession, Folder(sequences.sparkSession, path)
-        if folder.exists("") and folder.names_in(""):
-            raise FileExistsError(f"{path} isn't empty")
+        spark, folder = sequences.sparkSession, unused_folder(sequences.sparkSession, path)
         with setting(spark, _FREE_SHUFFLES, "true"):
             slotted, count = _with_slots(sequences, layout)
             shards = cls(folder.uri, layout, count)

@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.llm.corpus import whole_text
-from shelflake.llm.shared_files import publishing
+from shelflake.llm.shared_files import publishing, unused_folder
 from shelflake.llm.workers import map_partitions
 from shelflake.llm.zstd_frames import FrameWriter
 from shelflake.operators.hot_keys import hot_keys
 from shelflake.operators.joins import Salt, salted_left_join
 from shelflake.session import materialize, prepare
-from shelflake.sources.files import Folder
 
 # Extension headers: the id of a record's page, and that of the page which a revisit refers to.
 PAGE_ID = "Page-ID"
@@ -42,9 +41,7 @@ def write_archives(
     greatest. Repeated rows each get a record of the same type. Other columns are ignored, and an
     empty table gives a folder without archives.
     """
-    folder = Folder(prepare(pages.sparkSession), path)
-    if folder.exists("") and folder.names_in(""):
-        raise FileExistsError(f"{path} isn't empty")
+    folder = unused_folder(prepare(pages.sparkSession), path)
     uri = folder.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
