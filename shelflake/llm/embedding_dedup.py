@@ -1,10 +1,13 @@
 """Near-duplicate embeddings: an exact cosine threshold join by dual traversal of cover trees.
 
-Equal vectors are compared once. The top level of the tree is spread over the cluster: each vector
-*resides* in the cell of its nearest pivot. If two close vectors reside in different cells, one of them
-lies within half the threshold distance of the plane between those pivots. So a vector *visits* its own
-cell and every cell whose plane is that near, and no pair is missed. A task then traverses the tree of
-a bounded slice of a cell's visitors against that of a slice of its residents.
+Equal vectors are compared once. The top of the tree is spread over the cluster. Each vector belongs to
+its nearest pivot, and *resides* in one of its two cells: the *core*, within half the threshold distance,
+or the *rim* around that. A core's members all link with each other, and are only counted.
+
+If two close vectors belong to different pivots, one of them lies within half the threshold distance of
+the plane between those. So a vector *visits* the cells of its own pivot and of those whose plane is that
+near, except cores beyond its reach, and no pair is missed. A task then traverses the tree of a bounded
+slice of a cell's visitors against that of a slice of its residents.
 """
 
 from __future__ import annotations
@@ -58,7 +61,13 @@ class CosineJoin:
 
     def groups(self, embeddings: DataFrame) -> DataFrame:
         """For each `vec_id`: `n_links`, the least id reachable by links, and whether that is its own."""
-        rows, classes, tallies = self._compare(embeddings, self._tally, TALLIES)
+        rows, classes, routed = self._routed(embeddings)
+        totals = F.sum("n_copies").alias("all_copies"), F.min("node").alias("root")
+        core = routed.where("is_core")
+        # This has at most one row per pivot.
+        core = core.join(F.broadcast(core.groupBy("home").agg(*totals).where("all_copies > 1")), "home")
+        counted = core.selectExpr("node", "double(all_copies - n_copies) AS n_links", "root")
+        tallies = self._compare(routed, self._tally, TALLIES).unionByName(counted)
         return linked_groups(rows, classes, tallies).select(
             id_in("key").alias("vec_id"), "n_links", id_in("root").alias("component_id"), "kept"
         )
@@ -69,7 +78,9 @@ class CosineJoin:
         Equal vectors are named by their least id, which the second frame gives as each `vec_id`'s
         `class_id`. Unlike `groups`, the pairs grow with the square of a group of near copies.
         """
-        rows, classes, found = self._compare(embeddings, self._list_pairs, f"one {NODE}, other {NODE}")
+        rows, classes, routed = self._routed(embeddings)
+        visiting_home = routed.withColumn("visits", F.array_union("visits", F.array("home")))
+        found = self._compare(visiting_home, self._list_pairs, f"one {NODE}, other {NODE}")
         ends = F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")
         pairs = found.where("one != other").select(*ends).distinct()
         members = skew_join(rows, classes.select("content", "node"), "content", "left")
@@ -80,10 +91,8 @@ class CosineJoin:
             ),
         )
 
-    def _compare(
-        self, embeddings: DataFrame, report: Callable[[pa.Table], Iterator[pa.Table]], schema: str
-    ) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The keyed rows, their classes of equal vectors, and what each tile of the join reports."""
+    def _routed(self, embeddings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The keyed rows, their classes of equal vectors, and those with their `home` and `visits`."""
         spark, rows = prepare(embeddings.sparkSession), _keyed(embeddings)
         classes, seen = materialize_and_measure(
             classes_of(rows), "vectors", count=F.count("*"), length=F.max(F.size("vector"))
@@ -91,25 +100,45 @@ class CosineJoin:
         length = seen["length"] or 1
         count = min(math.ceil(seen["count"] / self.cell_size), _MOST_PIVOT_VALUES // length, _MOST_PIVOTS)
         drawn = classes.orderBy("content").limit(max(1, count)).select("vector").toArrow()
-        pivots = spark.sparkContext.broadcast(_unit_vectors(drawn["vector"], length))
+        pivots = spark.sparkContext.broadcast(self._spread_out(_unit_vectors(drawn["vector"], length)))
         vectors = classes.drop("content")
-        routed_schema = f"{vectors.schema.toDDL()}, home int, visits array<int>"
-        routed = materialize(map_partitions(vectors, partial(self._route, pivots), routed_schema), "routed")
-        tile = ["cell", "resident_slice", "visitor_slice"]
-        return rows, classes, map_groups(self._tiles(routed), tile, each_group(report), schema)
+        schema = f"{vectors.schema.toDDL()}, is_core boolean, home int, visits array<int>"
+        routed = map_partitions(vectors, partial(self._route, pivots), schema)
+        return rows, classes, materialize(routed, "routed")
+
+    def _spread_out(self, pivots: np.ndarray) -> np.ndarray:
+        """Without those that link with an earlier one, so that a tight group falls into a single core."""
+        is_apart, step = np.ones(len(pivots), bool), _MATRIX_VALUES // _MOST_PIVOTS
+        for start in range(0, len(pivots), step):
+            linked = pivots[start : start + step] @ pivots[: start + step].T >= self.threshold
+            is_apart[start : start + step] = ~np.tril(linked, start - 1).any(axis=1)
+        return pivots[is_apart]
 
     def _route(self, shared_pivots: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        pivots = shared_pivots.value
+        """The rim of pivot p is cell 2p, and its core is cell 2p + 1."""
+        pivots, half = shared_pivots.value, chord(self.threshold) / 2
         for whole in batches:
             for batch in pa.table(whole).to_batches(max(1, _MATRIX_VALUES // max(pivots.shape))):
                 cosines = _unit_vectors(batch["vector"], pivots.shape[1]) @ pivots.T
-                homes = cosines.argmax(axis=1)
-                # The distance to the plane between two pivots is this lead, divided by their distance.
-                lead = cosines.max(axis=1, keepdims=True) - cosines
-                near = lead <= chord(pivots[homes] @ pivots.T) * chord(self.threshold) / 2 + SLACK
-                visits = as_lists(np.nonzero(near)[1].astype(np.int32), offsets_of(near.sum(axis=1)))
-                placed = batch.append_column("home", pa.array(homes, pa.int32()))
-                yield pa.table(placed.append_column("visits", visits))
+                nearest, best = cosines.argmax(axis=1), cosines.max(axis=1)
+                is_core = chord(best) <= half - SLACK
+                # The distance to the plane between two pivots is the lead in cosine over their distance.
+                rims = best[:, None] - cosines <= chord(pivots[nearest] @ pivots.T) * half + SLACK
+                cores = rims & (chord(cosines) <= 3 * half + SLACK)
+                cores[is_core, nearest[is_core]] = False
+                cells = np.stack([rims, cores], axis=2).reshape(len(rims), -1)
+                added = {
+                    "is_core": is_core,
+                    "home": (2 * nearest + is_core).astype(np.int32),
+                    "visits": as_lists(np.nonzero(cells)[1].astype(np.int32), offsets_of(cells.sum(axis=1))),
+                }
+                yield pa.table([*batch.columns, *added.values()], [*batch.schema.names, *added])
+
+    def _compare(
+        self, routed: DataFrame, report: Callable[[pa.Table], Iterator[pa.Table]], schema: str
+    ) -> DataFrame:
+        tile = ["cell", "resident_slice", "visitor_slice"]
+        return map_groups(self._tiles(routed), tile, each_group(report), schema)
 
     def _tiles(self, routed: DataFrame) -> DataFrame:
         """Each slice of a cell's residents with each slice of its visitors, whose `visits` is null."""
@@ -117,12 +146,13 @@ class CosineJoin:
         visitors = routed.withColumn("cell", F.explode("visits")).drop("visits")
         stays = residents.unionByName(visitors, allowMissingColumns=True)
         resides, most = F.col("visits").isNotNull(), 1.5 * self.cell_size
-        # This has one row per pivot.
+        # This has at most two rows per pivot.
         slices = stays.groupBy("cell").agg(
             F.ceil(F.count_if(resides) / most).alias("resident_slices"),
             F.ceil(F.count_if(~resides) / (most * _VISITORS_PER_RESIDENT)).alias("visitor_slices"),
         )
-        stays = stays.join(F.broadcast(slices.where("resident_slices > 0")), "cell").selectExpr(
+        busy = slices.where("resident_slices > 0 AND visitor_slices > 0")
+        stays = stays.join(F.broadcast(busy), "cell").selectExpr(
             *residents.columns,
             "pmod(xxhash64(node), nvl2(visits, resident_slices, visitor_slices)) AS own",
             "explode(sequence(0, nvl2(visits, visitor_slices, resident_slices) - 1)) AS other",
@@ -154,9 +184,9 @@ class CosineJoin:
     def _tally(self, tile: pa.Table) -> Iterator[pa.Table]:
         """Two vectors that visit each other's cells meet twice, so each meeting counts half a link."""
         tally, copies, homes = Tally(tile.num_rows), np.asarray(tile["n_copies"]), np.asarray(tile["home"])
-        # Every vector also meets itself, in one of its cell's tiles.
+        # A vector of a rim also meets itself, in one of its cell's tiles.
         is_first = np.asarray(tile["visits"].is_valid()) & (np.asarray(tile["visitor_slice"]) == 0)
-        tally.n_links -= copies * is_first
+        tally.n_links -= copies * (is_first & ~np.asarray(tile["is_core"]))
         for visitors, residents, found in self._traversals(tile):
             cells, origins = np.unique(homes[visitors], return_inverse=True)
             shares = 1 - _visits_to(cells, tile["visits"].take(residents)) / np.float32(2)

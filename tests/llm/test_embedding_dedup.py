@@ -66,6 +66,13 @@ def test_groups_equal_those_of_all_pairs(as_if_large, length, cell_size):
     assert sorted(map(tuple, found.collect())) == groups_of(cosine_links(vectors))
 
 
+def test_a_tight_group_of_any_size_is_counted_without_being_compared(spark):
+    vectors = np.eye(8)[0] + np.random.default_rng(2).normal(0, 0.01, (3000, 8))
+    join, rows = CosineJoin(cell_size=20), frame(spark, enumerate(vectors.tolist()), EMBEDDINGS)
+    assert join._tiles(join._routed(rows)[2]).count() == 0
+    assert {tuple(row) for row in join.groups(rows).select("n_links", "component_id").collect()} == {(2999, 0)}
+
+
 def test_pairs_and_classes_give_every_link(spark):
     vectors = clustered(8)[:400]
     pairs, members = CosineJoin(cell_size=50).pairs(frame(spark, enumerate(vectors.tolist()), EMBEDDINGS))
