@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelflake.llm.arrays import flat_bytes, offsets_of
 from shelflake.llm.byte_pairs import BytePairTokenizer
-from shelflake.llm.corpus import id_in, in_fold, read_table, whole_text
+from shelflake.llm.corpus import id_in, in_fold, read_table
 from shelflake.llm.embedding_dedup import CosineJoin
 from shelflake.llm.jaccard_join import JaccardJoin
 from shelflake.llm.language_id import document_evidence, identify_languages, page_evidence
@@ -25,7 +25,7 @@ from shelflake.llm.language_model import LanguageModel
 from shelflake.llm.line_quality import LineQualityModel
 from shelflake.llm.packing import pack_documents
 from shelflake.llm.quality_rules import judge_by_rules
-from shelflake.llm.sentence_pieces import decode_pieces, encode_pieces
+from shelflake.llm.sentence_pieces import encode_pieces
 from shelflake.llm.toxicity import ToxicityModel
 from shelflake.llm.training_shards import Layout, TrainingShards
 from shelflake.llm.vocabularies import BYTE_PAIRS, SENTENCE_PIECES, read_vocabulary
@@ -81,14 +81,9 @@ def archived_pages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text again."""
-    model_file = read_vocabulary(SENTENCE_PIECES)
-    encoded = encode_pieces(read_table(spark, table_dir, "documents"), model_file)
-    return decode_pieces(encoded, model_file).select(
-        "doc_id",
-        "ids",
-        F.size("ids").alias("n_pieces"),
-        (F.col("decoded") == whole_text()).alias("decodes_to_text"),
-    )
+    documents = read_table(spark, table_dir, "documents")
+    encoded = encode_pieces(documents, read_vocabulary(SENTENCE_PIECES), verify=True)
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), "decodes_to_text")
 
 
 def training_order(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -15,24 +15,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from shelflake.llm.arrays import as_lists, flat_values
-from shelflake.llm.corpus import whole_text
+from shelflake.llm.arrays import as_lists, as_structs, flat_values
+from shelflake.llm.corpus import whole_text, with_fields
 from shelflake.llm.piece_model import SPACE_MARK, PieceModel
 from shelflake.llm.words import WordEncoder, Words
 from shelflake.llm.workers import map_column
 
 
-def encode_pieces(documents: DataFrame, model_file: bytes) -> DataFrame:
+def encode_pieces(documents: DataFrame, model_file: bytes, *, verify: bool = False) -> DataFrame:
     """The documents with the `ids` of their whole `text`, which replace any column of that name.
 
-    A null or empty text has no ids. Each row is encoded on its own, repeated or not. Between cuts
-    that a unigram model scores alike, the one with the longer last piece wins.
+    With `verify`, the same task decodes the ids again, and `decodes_to_text` tells whether that gave
+    the text. A null or empty text has no ids. Each row is encoded on its own, repeated or not. Between
+    cuts that a unigram model scores alike, the one with the longer last piece wins.
     """
     _codec(model_file)
-    ids = map_column(
-        documents.sparkSession, whole_text(), lambda texts: _codec(model_file).encode(texts), "array<int>"
-    )
-    return documents.withColumn("ids", ids)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = _codec(model_file).encode(texts)
+        if not verify:
+            return as_structs(ids=ids)
+        decoded = _codec(model_file).decode(ids)
+        return as_structs(ids=ids, decodes_to_text=pc.equal(decoded, texts.cast(pa.binary())))
+
+    fields = "ids: array<int>, decodes_to_text: boolean" if verify else "ids: array<int>"
+    return with_fields(documents, map_column(documents.sparkSession, whole_text(), encode, f"struct<{fields}>"))
 
 
 def decode_pieces(rows: DataFrame, model_file: bytes) -> DataFrame:
