@@ -14,12 +14,15 @@ from shelflake.operators.joins import skew_join
 from shelflake.session import materialize, materialize_and_measure
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, *, stored: bool = False) -> DataFrame:
     """For links between a `high` and a lower `low` id: each `node` with its component's least id.
 
-    The least id of a component, its `root`, gets no row of its own.
+    The least id of a component, its `root`, gets no row of its own. The links are read several times,
+    so they are written first, unless they are `stored` already.
     """
-    links = materialize(links.select("high", "low").distinct(), "links")
+    links = links.select("high", "low")
+    if not stored:
+        links = materialize(links.distinct(), "links")
     while True:
         stepped = _small_star(_large_star(links))
         merged = stepped.groupBy("high", "low").agg(F.max("moved").alias("moved"))

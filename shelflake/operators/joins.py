@@ -44,7 +44,7 @@ def skew_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -
 
 def _with_copy(rows: DataFrame, key: str) -> DataFrame:
     """The same rows, of which Spark no longer knows that they are partitioned by the key."""
-    return rows.withColumn(key, F.when(F.col(key).isNotNull(), F.col(key)))
+    return rows.withColumn(key, F.greatest(key, key))
 
 
 @dataclass(frozen=True)
