@@ -13,13 +13,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from shelflake.entities import ENTITIES, LOADED, PRODUCTS, UPDATED, Entity
+from shelflake.entities import CUSTOMERS, ENTITIES, LOADED, PRODUCTS, UPDATED, Entity
 from shelflake.operators.checks import Severity
 from shelflake.operators.upsert import OnNewColumn
 from shelflake.plans.bronze import Source
 from shelflake.plans.catalog import BUILD_ORDER, Build, inventory, select_models
 from shelflake.plans.csv_loads import load_extract
 from shelflake.plans.daily import DailyRun, GateClosed
+from shelflake.plans.erasure import erase_customers
 from shelflake.plans.gates import USUAL_GATES, Gates
 from shelflake.plans.quality import CHECK_STAGES, LAYER_CHECKS, describe_failures, run_checks
 from shelflake.plans.silver import SilverPolicy, repair_silver
@@ -119,6 +120,13 @@ def _refresh_wide(lake: Lake, options: argparse.Namespace) -> None:
     refresh_wide(lake, options.at)
 
 
+def _erase(lake: Lake, options: argparse.Namespace) -> None:
+    """Erase the details of customers deleted at the source, and list the folders to delete afterwards."""
+    listings = read_listings(lake.spark, options.id_lists, Run(options.at), CUSTOMERS)
+    for folder in erase_customers(lake, listings):
+        print(folder)
+
+
 def _tables(lake: Lake, _: argparse.Namespace) -> None:
     """List the built tables with their rows and the time of their last build."""
     places = [(layer, table.name) for layer in LAYERS for table in lake.tables(layer)]
@@ -235,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("repair", _repair).add_argument("entity", choices=_ENTITIES)
     command("refresh-wide", _refresh_wide)
+    command("erase", _erase).add_argument("id_lists", help="a folder with listed_customers.parquet")
     command("tables", _tables)
     command("publish", _publish)
 

@@ -538,3 +538,29 @@ FROM (SELECT unnest([{JULY}, {DECEMBER}, {NEW_YEAR}]) AS run_at, *
       FROM ({union(_built_by(n, at) for n, at, _ in RUNS)}))
 WHERE built_at <= run_at
 QUALIFY built_at = max(built_at) OVER (PARTITION BY run_at, table_name)"""
+
+_TWO_SYNCS = ",\n".join(
+    f"""{e.name}_1 AS (FROM {e.feed_name} WHERE loaded_at < {JULY}),
+    {e.name}_2 AS (FROM {e.feed_name} WHERE updated_timestamp > (SELECT {CURSOR} FROM {e.name}_1)),
+    {e.silver_name} AS (FROM (FROM {e.name}_1 UNION ALL FROM {e.name}_2) {newest(e)})"""
+    for e in (CUSTOMERS, EMPLOYEES, ORDERS, ORDER_ITEMS)
+)
+ERASE_DELETED_CUSTOMERS_SQL = f"""WITH {_TWO_SYNCS},
+last_list AS (FROM listed_customers WHERE listed_at = (SELECT max(listed_at) FROM listed_customers)),
+stored AS (
+    SELECT 'customers' AS table_name, * FROM (FROM customers_1 UNION ALL FROM customers_2)
+    UNION ALL SELECT 'customers_t', * FROM customers_t
+    UNION ALL SELECT 'dim_customers', * FROM customers_t
+    UNION ALL (SELECT 'dim_customers_snapshot', * FROM customers_1 {newest(CUSTOMERS)})
+    UNION ALL (SELECT 'dim_customers_snapshot', * FROM customers_2 {newest(CUSTOMERS)})
+    UNION ALL SELECT 'obt_b', c.* FROM customers_t c JOIN orders_t USING (customer_id)
+        LEFT JOIN order_items_t USING (order_id) LEFT JOIN employees_t USING (store_id)),
+verdicts AS (
+    SELECT customer_id, coalesce(loaded_at <= (SELECT max(listed_at) FROM last_list), false)
+        AND customer_id NOT IN (SELECT customer_id FROM last_list) AS erased
+    FROM customers_t)
+SELECT table_name, customer_id, erased, count(*) AS row_count,
+       if(erased, 0, count(first_name) + count(last_name) + count(email) + count(phone) + count(city))
+           AS personal_values
+FROM stored JOIN verdicts USING (customer_id)
+GROUP BY table_name, customer_id, erased"""
