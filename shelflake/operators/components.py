@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.operators.joins import skew_join
+from shelflake.operators.joins import MOST_BROADCAST_ROWS, skew_join
 from shelflake.session import materialize, materialize_and_measure
 
 
@@ -23,27 +23,30 @@ def connected_components(links: DataFrame, *, stored: bool = False) -> DataFrame
     links = links.select("high", "low")
     if not stored:
         links = materialize(links.distinct(), "links")
+    # There are never more nodes with a least neighbour than there are links now.
+    are_few = links.count() <= MOST_BROADCAST_ROWS
     while True:
-        stepped = _small_star(_large_star(links))
+        stepped = _small_star(_large_star(links, are_few), are_few)
         merged = stepped.groupBy("high", "low").agg(F.max("moved").alias("moved"))
         links, seen = materialize_and_measure(merged, "links", moved=F.max("moved"))
         if not seen["moved"]:
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _least_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
+def _least_neighbours(links: DataFrame, node: str, are_few: bool) -> DataFrame:
+    least = links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
+    return F.broadcast(least) if are_few else least
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, are_few: bool) -> DataFrame:
     """Move the low end of each link on to that node's own least neighbour."""
-    return skew_join(links, _least_neighbours(links, "low"), "low", "left").selectExpr(
+    return skew_join(links, _least_neighbours(links, "low", are_few), "low", "left").selectExpr(
         "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, are_few: bool) -> DataFrame:
     """Keep each node's link to its least neighbour, and attach its other lower neighbours there."""
-    return skew_join(links, _least_neighbours(links, "high"), "high").selectExpr(
+    return skew_join(links, _least_neighbours(links, "high", are_few), "high").selectExpr(
         "if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
     )

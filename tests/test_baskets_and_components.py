@@ -68,7 +68,9 @@ def test_frequent_sets_of_every_size(spark, baskets):
     assert sorted((tuple(row.item_set), row.baskets) for row in found) == sorted(expected.items())
 
 
-def test_components_of_a_shuffled_chain_a_hub_and_a_ring(spark):
+@pytest.mark.parametrize("most_broadcast_rows", [0, 1000])
+def test_components_of_a_shuffled_chain_a_hub_and_a_ring(spark, monkeypatch, most_broadcast_rows):
+    monkeypatch.setattr("shelflake.operators.components.MOST_BROADCAST_ROWS", most_broadcast_rows)
     chain = random.Random(1).sample(range(100, 400), 300)
     star = [(50, spoke) for spoke in range(10, 50)]
     links = [*pairwise(chain), *star, (1, 2), (2, 3), (3, 1), (1, 2)]
