@@ -4,6 +4,7 @@ A run puts all sets into buckets by one sampled token. A bucket that is too larg
 tokens sampled for that very bucket, 1 / threshold of them on average, so a pair at the threshold
 expects to stay together on one path. Small buckets are compared by brute force on their sketches.
 A large bucket whose members are alike on average would never shrink, and is a candidate as a whole.
+Spark splits buckets until they fit into a task, which then does the rest without further shuffles.
 Runs are repeated until, at the depth that they reached, a pair at the threshold is found often enough.
 See Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (ICDE 2018).
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, count
 
 import numpy as np
@@ -20,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.llm.arrays import flat_bytes, owners
-from shelflake.llm.link_groups import NODE, TALLIES, Tally
-from shelflake.llm.shingles import TOKENS
+from shelflake.llm.arrays import flat_bytes, offsets_of, owners
+from shelflake.llm.link_groups import NODE, Tally
+from shelflake.llm.shingles import TOKENS, WIDE_TOKENS
 from shelflake.llm.workers import map_groups
 from shelflake.operators.frames import union_all
 from shelflake.operators.joins import skew_join
@@ -35,6 +37,9 @@ _GREATEST_DEPTH = 32
 # The number of tokens from which a bucket's mean similarity is estimated.
 _PROBES = 32
 
+# A task takes a bucket of up to this many times the size that is compared by brute force.
+_BUCKETS_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class ChosenPaths:
@@ -56,7 +61,7 @@ class ChosenPaths:
         misses = max(1 - self.threshold * survives, 1e-300)
         return math.ceil(math.log((1 - self.recall) / 2) / math.log(misses))
 
-    @property
+    @cached_property
     def least_shared_tokens(self) -> int:
         """So many tokens are shared by all but the allowed few of the pairs at the threshold."""
         chances = (
@@ -66,40 +71,43 @@ class ChosenPaths:
         return sum(total <= (1 - self.recall) / 2 for total in accumulate(chances))
 
     def links(self, sets: DataFrame) -> DataFrame:
-        """Rows of `node` and `root`, such that every candidate pair shares a root or is such a row.
+        """Stored rows of `node` and `root`, such that every candidate pair shares a root or is such a row.
 
         `sets` has a `node`, `tokens` and `sketch`. A bucket gives fewer links than it has members.
         """
-        levels, runs, depth = [], 0, _USUAL_DEPTH
+        found, runs, depth = [], 0, _USUAL_DEPTH
         while runs < (needed := self.runs_needed(depth)):
-            reached = list(self._levels(sets, range(runs, needed)))
-            levels, runs, depth = levels + reached, needed, max(depth, len(reached))
-        placed = union_all(levels)
-        small = placed.where("is_small").select("path", "node").join(sets.select("node", "sketch"), "node")
-        compared = map_groups(small, ["path"], self._brute_force, TALLIES).drop("n_links")
-        return compared.unionByName(placed.where("root IS NOT NULL").select("node", "root"))
+            levels = list(self._levels(sets, range(runs, needed)))
+            placed, schema = union_all(levels), f"node {NODE}, root {NODE}, depth long"
+            searched = map_groups(placed.where("fits").drop("root"), ["path"], self._search, schema, "node")
+            links = searched.unionByName(placed.where("root IS NOT NULL").select(searched.columns))
+            links, seen = materialize_and_measure(links, "candidates", depth=F.max("depth"))
+            found.append(links.select("node", "root").dropna())
+            runs, depth = needed, max(depth, len(levels), seen["depth"] or 0)
+        return union_all(found)
 
     def _levels(self, sets: DataFrame, runs: range) -> Iterator[DataFrame]:
         """For each depth, the nodes that share their `path`. Buckets are counted, and never gathered."""
-        starts = F.array(*(F.xxhash64(F.lit(run), F.col("tokens")[run % TOKENS]) for run in runs))
+        starts = F.array(*(F.xxhash64(F.lit(run), F.col("tokens")[run % WIDE_TOKENS]) for run in runs))
         rows = sets.select("node", F.explode(starts).alias("path"))
-        is_small, is_open = F.count("*") <= self.bucket_size, F.expr("NOT is_small AND root IS NULL")
+        fits = F.count("*") <= _BUCKETS_PER_TASK * self.bucket_size
+        is_open = F.expr("NOT fits AND root IS NULL")
         for depth in count(1):
             root = F.lit(None).cast(NODE)
             if depth > 1:
-                root = F.when(~is_small & (self._is_dense() | (depth == _GREATEST_DEPTH)), F.min("node"))
+                root = F.when(~fits & (self._is_dense() | (depth == _GREATEST_DEPTH)), F.min("node"))
             buckets = rows.groupBy("path").agg(
-                F.count("*").alias("members"), is_small.alias("is_small"), root.alias("root")
+                F.count("*").alias("members"), fits.alias("fits"), root.alias("root")
             )
             shared = skew_join(rows, buckets.where("members > 1").drop("members"), "path")
+            if depth == 1:
+                # Most sets are alone in their buckets, so sketches are fetched only now.
+                shared = shared.join(sets.select("node", "sketch"), "node")
             level, seen = materialize_and_measure(shared, "paths", open=F.count_if(is_open))
-            yield level.drop("tokens")
+            yield level.withColumn("depth", F.lit(depth))
             if not seen["open"]:
                 return
-            rows = level.where(is_open)
-            if depth == 1:
-                rows = rows.join(sets.select("node", "tokens"), "node")
-            rows = rows.select("node", "tokens", F.explode(self._children()).alias("path"))
+            rows = level.where(is_open).select("node", "sketch", F.explode(self._children()).alias("path"))
 
     def _children(self) -> Column:
         """The paths that extend this one. All members of a bucket sample the same positions."""
@@ -108,24 +116,64 @@ class ChosenPaths:
 
         def extended(branch: Column) -> Column:
             position = F.pmod(F.xxhash64("path", branch), F.lit(TOKENS)).cast("int")
-            return F.xxhash64("path", branch, F.get("tokens", position))
+            return F.xxhash64("path", branch, F.substring("sketch", position + 1, 1))
 
         return F.transform(branches, extended)
 
     def _is_dense(self) -> Column:
         """Different tokens have independent signs, so a mean sign's square estimates mean similarity."""
-        squares = (F.avg(F.signum(F.col("tokens")[TOKENS - 1 - probe])) ** 2 for probe in range(_PROBES))
+        is_negative = (F.substring("sketch", TOKENS - probe, 1) >= F.lit(b"\x80") for probe in range(_PROBES))
+        squares = (F.avg(F.when(negative, -1).otherwise(1)) ** 2 for negative in is_negative)
         return sum(squares) / _PROBES >= self.least_shared_tokens / TOKENS
 
-    def _brute_force(self, buckets: pa.Table, offsets: np.ndarray) -> Iterator[pa.Table]:
-        """Compare each row with the one `gap` rows on, in all buckets at once."""
+    def _search(self, buckets: pa.Table, offsets: np.ndarray) -> Iterator[pa.Table]:
+        """The links within some buckets, and a row without nodes, all with the greatest depth reached."""
         sketches = flat_bytes(buckets["sketch"].chunk(0))[0].reshape(-1, TOKENS)
-        tally, ends, least = Tally(buckets.num_rows), offsets[1:][owners(offsets)], self.least_shared_tokens
-        rows = np.arange(buckets.num_rows)
-        for gap in range(1, np.diff(offsets).max()):
-            rows = rows[rows + gap < ends[rows]]
-            apart = rows[tally.roots[rows] != tally.roots[rows + gap]]
-            agree = (sketches[apart] == sketches[apart + gap]).view(np.uint64)
-            alike = apart[np.bitwise_count(agree).sum(axis=1, dtype=np.uint8) >= least]
-            tally.connect(alike, alike + gap)
-        yield tally.table(buckets["node"])
+        paths, depths = np.asarray(buckets["path"]).view(np.uint64), np.asarray(buckets["depth"])
+        tally, deepest, sizes = Tally(buckets.num_rows), int(depths.max()), np.diff(offsets)
+        is_small = sizes <= self.bucket_size
+        small, small_sizes = [np.flatnonzero(is_small[owners(offsets)])], sizes[is_small].tolist()
+        for start, size in zip(offsets[:-1][~is_small], sizes[~is_small], strict=True):
+            chance = np.random.default_rng(paths[start])
+            for members, depth in self._split(sketches, start + np.arange(size), depths.item(start), chance):
+                deepest = max(deepest, depth)
+                if len(members) > self.bucket_size:
+                    tally.connect(members[1:], members[:-1])
+                elif len(members) > 1:
+                    small.append(members)
+                    small_sizes.append(len(members))
+        self._brute_force(sketches, np.concatenate(small), offsets_of(np.array(small_sizes)), tally)
+        links = tally.table(buckets["node"]).drop_columns("n_links")
+        links = pa.concat_tables([links, pa.Table.from_pylist([{}], links.schema)])
+        yield links.append_column("depth", pa.repeat(deepest, links.num_rows))
+
+    def _split(
+        self, sketches: np.ndarray, members: np.ndarray, depth: int, chance: np.random.Generator
+    ) -> Iterator[tuple[np.ndarray, int]]:
+        """The small or dense buckets that a bucket falls into, each with its depth."""
+        if len(members) <= self.bucket_size or depth >= _GREATEST_DEPTH or self._are_alike(sketches[members]):
+            yield members, depth
+            return
+        for position in chance.integers(TOKENS, size=int(1 / self.threshold + chance.random())):
+            tokens = sketches[members, position]
+            for token in np.unique(tokens):
+                yield from self._split(sketches, members[tokens == token], depth + 1, chance)
+
+    def _are_alike(self, sketches: np.ndarray) -> bool:
+        """Whether each member shares enough tokens with the one half the bucket away, on average."""
+        shared = sketches == np.roll(sketches, len(sketches) // 2, axis=0)
+        return shared.sum() >= self.least_shared_tokens * len(sketches)
+
+    def _brute_force(
+        self, sketches: np.ndarray, members: np.ndarray, offsets: np.ndarray, tally: Tally
+    ) -> None:
+        """Compare each member with the one `gap` places on, in all buckets at once."""
+        places, ends = np.arange(len(members)), offsets[1:][owners(offsets)]
+        for gap in range(1, np.diff(offsets).max(initial=0)):
+            places = places[places + gap < ends[places]]
+            left, right = members[places], members[places + gap]
+            apart = tally.roots[left] != tally.roots[right]
+            left, right = left[apart], right[apart]
+            agree = (sketches[left] == sketches[right]).view(np.uint64)
+            alike = np.bitwise_count(agree).sum(axis=1, dtype=np.uint8) >= self.least_shared_tokens
+            tally.connect(left[alike], right[alike])

@@ -70,15 +70,23 @@ class JaccardJoin:
         rows = materialize(texts.select("key", summary.alias("summary")).select("key", "summary.*"), "sets")
         classes = materialize(classes_of(rows), "distinct-sets")
 
-        paths = ChosenPaths(self.threshold, self.recall, self.bucket_size)
-        candidates = materialize(paths.links(classes), "candidates")
+        candidates = ChosenPaths(self.threshold, self.recall, self.bucket_size).links(classes)
+        sets = self._candidate_sets(texts, classes, candidates)
+        tallies = JaccardTiles(self.threshold, self.block_size).tallies(sets, candidates)
+        return linked_groups(rows, classes, tallies)
+
+    def _candidate_sets(self, texts: DataFrame, classes: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Each class that has a candidate, with its neighbourhood and its shingles, as a stored table."""
         connected = components_of(candidates)
-        members = connected.union(connected.selectExpr("root AS node", "root").distinct())
-        members = members.withColumnRenamed("root", "neighbourhood").join(
-            classes.select("node", "n_copies", "size"), "node"
+        ends = connected.selectExpr("explode(array(node, root)) AS node", "root AS neighbourhood")
+        members = broadcast_if_few(ends.distinct(), "members")
+        fetched = texts.withColumnRenamed("key", "node").join(members, "node")
+        counts = classes.select("node", "n_copies", "size").join(members, "node")
+        described = (
+            fetched.unionByName(counts, allowMissingColumns=True)
+            .groupBy(members.columns)
+            .agg(*(F.max(name).alias(name) for name in ("n_copies", "size", "text")))
         )
-        fetched = texts.withColumnRenamed("key", "node").join(broadcast_if_few(members, "members"), "node")
-        shingles = map_column(spark, F.col("text"), partial(shingle_lists, width=self.width), "array<long>")
-        sets = fetched.dropDuplicates(members.columns).select(*members.columns, shingles.alias("shingles"))
-        tiles = JaccardTiles(self.threshold, self.block_size)
-        return linked_groups(rows, classes, tiles.tallies(materialize(sets, "shingles"), candidates))
+        as_shingles = partial(shingle_lists, width=self.width)
+        shingles = map_column(texts.sparkSession, F.col("text"), as_shingles, "array<long>")
+        return materialize(described.withColumn("shingles", shingles).drop("text"), "shingles")

@@ -79,7 +79,7 @@ class JaccardTiles:
     def _compare(self, tiles: DataFrame) -> DataFrame:
         ends = "least(block, other_block) AS low", "greatest(block, other_block) AS high"
         tiles = tiles.selectExpr("neighbourhood", *ends, "block", "node", "n_copies", "shingles")
-        return map_groups(tiles, ["neighbourhood", "low", "high"], self._tally, TALLIES)
+        return map_groups(tiles, ["neighbourhood", "low", "high"], self._tally, TALLIES, "node")
 
     def _tally(self, tiles: pa.Table, offsets: np.ndarray) -> Iterator[pa.Table]:
         """A tile of two blocks reports only links between them, so every link is counted once."""

@@ -51,9 +51,9 @@ def classes_of(rows: DataFrame) -> DataFrame:
 
 
 def components_of(links: DataFrame) -> DataFrame:
-    """For links between a `node` and a `root`: each node but a component's least, with that least."""
+    """For stored links between a `node` and a `root`: each node but a component's least, with that least."""
     ends = F.greatest("node", "root").alias("high"), F.least("node", "root").alias("low")
-    return connected_components(links.where("node != root").select(*ends))
+    return connected_components(links.where("node != root").select(*ends), stored=True)
 
 
 def linked_groups(rows: DataFrame, classes: DataFrame, tallies: DataFrame) -> DataFrame:

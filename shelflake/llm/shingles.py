@@ -16,6 +16,9 @@ from shelflake.llm.words import Words
 # Token i of a set is its least shingle under the i-th hash function. Two sets share that token with
 # a probability equal to their Jaccard similarity.
 TOKENS = 128
+
+# A summary keeps 32 bits of the first so many tokens, and as its sketch one byte of each token.
+WIDE_TOKENS = 32
 SUMMARY = "struct<content: binary, size: long, tokens: array<int>, sketch: binary>"
 
 _MULTIPLIERS = scrambled(np.arange(1, TOKENS + 1, dtype=np.uint64))[:, None] | np.uint64(1)
@@ -30,7 +33,7 @@ def shingle_lists(texts: pa.Array, width: int) -> pa.Array:
 
 
 def summaries(texts: pa.Array, width: int) -> pa.Array:
-    """Each set's 128-bit hash, or null if it is empty, its size, its tokens, and a byte of each token."""
+    """Each set's 128-bit hash, or null if it is empty, its size, its wide tokens, and its sketch."""
     least = np.full((len(texts), TOKENS), np.iinfo(np.uint64).max)
     contents, sizes = [], []
     for row, shingles in zip(least, _shingle_sets(texts, width), strict=True):
@@ -43,7 +46,7 @@ def summaries(texts: pa.Array, width: int) -> pa.Array:
     return as_structs(
         content=pa.array(contents, pa.binary()),
         size=np.array(sizes),
-        tokens=rows_as_lists(tokens),
+        tokens=rows_as_lists(tokens[:, :WIDE_TOKENS]),
         sketch=as_binaries(tokens.astype(np.uint8).ravel(), np.arange(len(texts) + 1) * TOKENS),
     )
 

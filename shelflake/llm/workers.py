@@ -86,13 +86,13 @@ def map_partitions(
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], work: GroupWork, schema: StructType | str
+    rows: DataFrame, keys: Sequence[str], work: GroupWork, schema: StructType | str, *order: str
 ) -> DataFrame:
     """Shuffle by `keys` and run `work` on the groups, whose size the caller must have bounded.
 
-    Unlike `applyInArrow`, this hands over many small groups in one call.
+    Unlike `applyInArrow`, this hands over many small groups in one call, each sorted by `order`.
     """
-    return map_sorted_groups(rows.repartition(*keys).sortWithinPartitions(*keys), keys, work, schema)
+    return map_sorted_groups(rows.repartition(*keys).sortWithinPartitions(*keys, *order), keys, work, schema)
 
 
 def map_sorted_groups(

@@ -13,6 +13,7 @@ from shelflake.llm.chosen_paths import ChosenPaths
 from shelflake.llm.corpus import document_key, read_table
 from shelflake.llm.jaccard_join import JaccardJoin
 from shelflake.llm.jaccard_tiles import JaccardTiles
+from shelflake.llm.link_groups import components_of
 from shelflake.llm.queries import near_duplicates
 from shelflake.llm.shingles import SUMMARY, summaries
 from shelflake.llm.workers import map_column
@@ -57,11 +58,14 @@ def test_large_tight_and_loose_groups_chains_and_a_shared_passage(as_if_large):
     assert as_tuples(found) == groups_of(jaccard_links(texts))
 
 
-def test_a_large_group_of_near_copies_gives_few_candidate_links(spark):
+@pytest.mark.parametrize("bucket_size", [50, 10], ids=["split within a task", "split by shuffles"])
+def test_a_large_group_of_near_copies_gives_few_candidate_links(spark, bucket_size):
     documents = frame(spark, enumerate(edited(prose(1, 200), 1, seed) for seed in range(600)))
     summary = map_column(spark, F.col("text"), partial(summaries, width=5), SUMMARY)
     sets = documents.select(document_key().alias("node"), summary.alias("summary")).select("node", "summary.*")
-    assert 599 <= ChosenPaths(0.8, 0.999, 50).links(sets).count() < 600 * 25
+    links = ChosenPaths(0.8, 0.999, bucket_size).links(sets)
+    assert links.count() < 600 * 25
+    assert [row.root.id for row in components_of(links).collect()] == [0] * 599
 
 
 def test_neither_a_long_chain_nor_a_tight_group_is_compared_pair_by_pair(spark, monkeypatch):
