@@ -32,13 +32,18 @@ _SEQUENCES = f"sequence_id long, n_tokens long, ids binary, pieces array<struct<
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: BytePairTokenizer, *, window: int = 1024, pool_bytes: int = 8 << 20
+    documents: DataFrame,
+    tokenizer: BytePairTokenizer,
+    *,
+    window: int = 1024,
+    dtype: str | None = None,
+    pool_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Sequences of at most `window` ids, in the order of their unique `sequence_id`.
 
-    `ids` holds `n_tokens` ids of the tokenizer's `dtype`, without padding. `pieces` tells where they
-    come from: `length` ids from `start` among the `doc_tokens` of `doc_id`, placed at `offset`.
-    A pool holds the ids of about `pool_bytes` of text.
+    `ids` holds `n_tokens` ids without padding, as the NumPy `dtype`, by default the tokenizer's. `pieces`
+    tells where they come from: `length` ids from `start` among the `doc_tokens` of `doc_id`, placed at
+    `offset`. A pool holds the ids of about `pool_bytes` of text.
 
     Every id lies in exactly one piece. A null or empty `text` is the end id alone, a null `doc_id`
     stays null, and a repeated row is packed again. Pieces of equal length are placed in the order of
@@ -46,7 +51,7 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("a window must hold at least one id")
-    width = np.dtype(tokenizer.dtype).itemsize
+    pack = partial(_pack, window, np.dtype(tokenizer.dtype), np.dtype(dtype or tokenizer.dtype))
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     pools = math.ceil((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / pool_bytes)
     tasks = min(pools, shuffle_partitions(documents.sparkSession))
@@ -56,7 +61,7 @@ def pack_documents(
         .repartitionById(tasks, F.expr(f"int(pool * {tasks} div {pools})"))
         .sortWithinPartitions("pool", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
     )
-    return map_sorted_groups(pieces, ["pool"], each_group(partial(_pack, window, width)), _SEQUENCES)
+    return map_sorted_groups(pieces, ["pool"], each_group(pack), _SEQUENCES)
 
 
 class OpenWindows:
@@ -127,19 +132,20 @@ def _cut(
         )
 
 
-def _pack(window: int, width: int, pool: pa.Table) -> Iterator[pa.Table]:
+def _pack(window: int, given: np.dtype, wanted: np.dtype, pool: pa.Table) -> Iterator[pa.Table]:
     numbers = np.array(best_fit(np.asarray(pool["length"]).tolist(), window))
     (pieces,) = pool.take(np.argsort(numbers, kind="stable")).combine_chunks().to_batches()
     piece_offsets = offsets_of(np.bincount(numbers))
     positions = offsets_of(np.asarray(pieces["length"]))
     id_offsets = positions[piece_offsets]
     offsets = pa.array(positions[:-1] - id_offsets[owners(piece_offsets)])
+    ids = flat_bytes(pieces["ids"])[0].view(given).astype(wanted, casting="safe", copy=False)
     described = pieces.drop_columns(["ids", "pool"]).append_column("offset", offsets)
     yield pa.table(
         {
             "sequence_id": (pool["pool"][0].as_py() << 32) + np.arange(len(id_offsets) - 1),
             "n_tokens": np.diff(id_offsets),
-            "ids": as_binaries(flat_bytes(pieces["ids"])[0], id_offsets * width),
+            "ids": as_binaries(ids, id_offsets),
             "pieces": as_lists(described.to_struct_array(), piece_offsets),
         }
     )

@@ -6,16 +6,9 @@ Every query takes a session and a folder with the Parquet tables `documents`, `l
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.llm.arrays import flat_bytes, offsets_of
 from shelflake.llm.byte_pairs import BytePairTokenizer
 from shelflake.llm.corpus import id_in, in_fold, read_table
 from shelflake.llm.embedding_dedup import CosineJoin
@@ -31,7 +24,6 @@ from shelflake.llm.training_shards import Layout, TrainingShards
 from shelflake.llm.vocabularies import BYTE_PAIRS, SENTENCE_PIECES, read_vocabulary
 from shelflake.llm.warc_reader import read_archives
 from shelflake.llm.warc_writer import PAGE_ID, REFERS_TO_PAGE_ID, write_archives
-from shelflake.llm.workers import map_partitions
 from shelflake.runs import YEAR_END
 from shelflake.session import scratch_dir
 
@@ -116,22 +108,10 @@ def packed_pieces(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def pieces_when_packed(documents: DataFrame) -> DataFrame:
     """`ids_crc32` is taken from the packed sequence, over the piece's ids as little-endian 32 bits."""
-    tokenizer = BytePairTokenizer(read_vocabulary(BYTE_PAIRS))
-    dtype = tokenizer.dtype
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-
-    def list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for batch in batches:
-            pieces = pa.Table.from_struct_array(batch["pieces"].flatten())
-            ids = flat_bytes(batch["ids"])[0].view(dtype).astype("<u4")
-            spans = pairwise(offsets_of(np.asarray(pieces["length"])))
-            checksums = pa.array([zlib.crc32(ids[start:end]) for start, end in spans], pa.int64())
-            sequence_ids = batch["sequence_id"].take(batch["pieces"].value_parent_indices())
-            pieces = pieces.append_column("ids_crc32", checksums)
-            yield pieces.append_column("sequence_id", sequence_ids).select(names)
-
-    schema = ", ".join(f"{name} long" for name in names)
-    return map_partitions(pack_documents(documents, tokenizer), list_pieces, schema)
+    sequences = pack_documents(documents, BytePairTokenizer(read_vocabulary(BYTE_PAIRS)), dtype="<u4")
+    checksum = "crc32(substring(ids, int(4 * offset + 1), int(4 * length))) AS ids_crc32"
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
+    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def embedding_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
