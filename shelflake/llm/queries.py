@@ -85,9 +85,10 @@ def training_order(spark: SparkSession, table_dir: str) -> DataFrame:
     sequences = pack_documents(read_table(spark, table_dir, "documents"), tokenizer, window=layout.window)
     shards = TrainingShards.write(sequences, scratch_dir(spark, "shards"), layout)
     read_back = shards.read(spark).select("slot", F.crc32("record").alias("read_crc32"))
+    # Spark takes the records for as few as the shards that they are read from, and would broadcast them.
     return (
         shards.index(spark)
-        .join(read_back, "slot", "left")
+        .join(read_back.hint("merge"), "slot", "left")
         .selectExpr(
             "slot",
             f"slot div {layout.shard_sequences} AS shard",
