@@ -19,7 +19,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def most_probable_weights(objective: Objective, prior: np.ndarray, precision: float) -> np.ndarray:
+def most_probable_weights(objective: Objective, prior: np.ndarray, precision: np.ndarray | float) -> np.ndarray:
     """Minimise a negative log-likelihood plus a Gaussian penalty around `prior`, by L-BFGS."""
 
     def penalised(weights: np.ndarray) -> tuple[float, np.ndarray]:

@@ -23,8 +23,9 @@ from shelflake.llm.workers import map_column
 # Three lines' features, then weights for a first line, a last line, any line, and agreement.
 _WEIGHTS = 3 * len(FEATURES) + 4
 
-# Features are shares, so their weights must be free to grow until a junk line overrules its neighbours.
-_PRIOR_PRECISION = 0.015
+# Features are shares, so their weights must be freer to grow than the bonus for agreement. Otherwise
+# no junk line could overrule its neighbours.
+_PRIOR_PRECISION = np.append(np.full(_WEIGHTS - 1, 0.015), 10.0)
 
 # A labelling of which a share s contradicts the document's label is e^(-16 s) times as plausible.
 _LABEL_STRENGTH = 16.0
