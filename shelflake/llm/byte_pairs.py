@@ -6,7 +6,7 @@ import json
 import re
 from array import array
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,14 +62,21 @@ def _word_encoder(tokenizer: BytePairTokenizer) -> WordEncoder:
     """A worker keeps its encoder, and so the words that it remembers, from task to task.
 
     `tiktoken` does the same merges several times as fast, provided that ids are in the order of the
-    merges. It gets all words but very long ones, and those with an added token.
+    merges. It gets all words but very long ones and those with an added token, so most workers never
+    have to load the general tokenizer.
     """
-    general = Tokenizer.from_buffer(tokenizer.definition)
-    general.no_truncation()
-    general.no_padding()
-    general.encode_special_tokens = tokenizer.special_as_text
-    ranked = _ranked_encoding(json.loads(tokenizer.definition)["model"])
-    added = [re.escape(token.content) for token in general.get_added_tokens_decoder().values()]
+
+    @cache
+    def general() -> Tokenizer:
+        loaded = Tokenizer.from_buffer(tokenizer.definition)
+        loaded.no_truncation()
+        loaded.no_padding()
+        loaded.encode_special_tokens = tokenizer.special_as_text
+        return loaded
+
+    parts = json.loads(tokenizer.definition)
+    ranked = _ranked_encoding(parts["model"])
+    added = [re.escape(token["content"]) for token in parts["added_tokens"]]
     has_added_token = re.compile("|".join(added) or "(?!)").search
     item_type = np.dtype(tokenizer.dtype).char
 
@@ -77,7 +84,7 @@ def _word_encoder(tokenizer: BytePairTokenizer) -> WordEncoder:
         word = raw.decode()
         if ranked and len(raw) <= _LONGEST_ORDINARY_WORD and not has_added_token(word):
             return array(item_type, ranked.encode_ordinary(word)).tobytes()
-        return array(item_type, general.encode(word, add_special_tokens=False).ids).tobytes()
+        return array(item_type, general().encode(word, add_special_tokens=False).ids).tobytes()
 
     return WordEncoder(lambda words: map(encode_word, words), tokenizer.dtype)
 

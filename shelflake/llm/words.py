@@ -42,14 +42,7 @@ class Words:
         A word starts at each of the `separators` that surely doesn't follow other white space.
         """
         content, text_offsets = flat_bytes(texts)
-        cuts = np.flatnonzero(np.logical_or.reduce([content == byte for byte in separators]))
-        before = content[cuts - 1]
-        after_space = before <= ord(" ")
-        wide = np.flatnonzero(before >= 0x80)
-        after_space[wide] = np.isin(content[cuts[wide] - 2], _WIDE_SPACE_BYTES)
-        is_edge = np.zeros(len(content) + 1, bool)
-        is_edge[cuts[~after_space]] = is_edge[text_offsets] = True
-        edges = np.flatnonzero(is_edge)
+        edges = _word_edges(content, text_offsets, separators)
         return cls._of(as_binaries(content, edges), np.searchsorted(edges, text_offsets))
 
     @classmethod
@@ -58,6 +51,17 @@ class Words:
         return cls(encoded.dictionary, np.asarray(encoded.indices), offsets)
 
 
+def _word_edges(content: np.ndarray, text_offsets: np.ndarray, separators: bytes) -> np.ndarray:
+    is_edge = np.zeros(len(content) + 1, bool)
+    for byte in separators:
+        is_edge[:-1] |= content == byte
+    is_edge[1:] &= content > ord(" ")
+    after_wide = np.flatnonzero(is_edge[1:] & (content >= 0x80)) + 1
+    is_edge[after_wide] = ~np.isin(content[after_wide - 2], _WIDE_SPACE_BYTES)
+    is_edge[text_offsets] = True
+    return np.flatnonzero(is_edge)
+
+
 class WordEncoder:
     """Turns words into ids, and remembers a bounded number of them from batch to batch.
 

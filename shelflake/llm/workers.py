@@ -79,6 +79,9 @@ def map_partitions(
     prepare_workers(rows.sparkSession)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker is reused, and both allocators keep what earlier stages have freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
         for table in work(batch for batch in batches if batch.num_rows):
             yield from table.to_batches()
 
