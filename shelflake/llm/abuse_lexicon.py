@@ -6,7 +6,6 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelflake.llm.abuse_grammar import Symbol
 from shelflake.llm.words import WordEncoder
+from shelflake.llm.workers import kept_during_stage
 
 # The cues of the grammar in English, German, French and Spanish.
 _CUES = {
@@ -56,7 +56,7 @@ _LEAST_GAIN = 3.0
 _CANDIDATES_PER_STEM = 16
 
 
-@lru_cache(maxsize=1)
+@kept_during_stage
 def lexer(stems: tuple[str, ...]) -> WordEncoder:
     """Turns spaced words into ids. A worker keeps it from task to task."""
     by_start = defaultdict(list)

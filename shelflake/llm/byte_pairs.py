@@ -6,7 +6,7 @@ import json
 import re
 from array import array
 from dataclasses import dataclass
-from functools import cache, cached_property, lru_cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from shelflake.llm.words import WordEncoder, Words
+from shelflake.llm.workers import kept_during_stage
 
 # How a byte-level tokenizer splits text before it merges bytes.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -57,7 +58,7 @@ class BytePairTokenizer:
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
-@lru_cache(maxsize=1)
+@kept_during_stage
 def _word_encoder(tokenizer: BytePairTokenizer) -> WordEncoder:
     """A worker keeps its encoder, and so the words that it remembers, from task to task.
 

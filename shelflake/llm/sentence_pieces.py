@@ -6,8 +6,6 @@ that it doesn't remember, sharing the search among their common prefixes. Nothin
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,7 +17,7 @@ from shelflake.llm.arrays import as_lists, as_structs, flat_values
 from shelflake.llm.corpus import whole_text, with_fields
 from shelflake.llm.piece_model import SPACE_MARK, PieceModel
 from shelflake.llm.words import WordEncoder, Words
-from shelflake.llm.workers import map_column
+from shelflake.llm.workers import kept_during_stage, map_column
 
 
 def encode_pieces(documents: DataFrame, model_file: bytes, *, verify: bool = False) -> DataFrame:
@@ -79,7 +77,7 @@ class _Codec:
         return pc.if_else(pc.starts_with(spelled, " "), unspaced, spelled)
 
 
-@lru_cache(maxsize=1)
+@kept_during_stage
 def _codec(model_file: bytes) -> _Codec:
     """Raises for a model that isn't supported. A worker keeps its codec from task to task."""
     return _Codec(model_file)

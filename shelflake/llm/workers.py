@@ -6,12 +6,15 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,6 +29,12 @@ _BATCH_BYTES = 8 << 20
 _supplied_applications: set[str] = set()
 _supplying = threading.Lock()
 
+# A worker that alternates between up to so many running stages keeps its caches.
+_CONCURRENT_STAGES = 16
+_forgetters: list[Callable[[], None]] = []
+
+Built = TypeVar("Built")
+
 # Gets a table of whole groups, and the row numbers at which they start, followed by its length.
 GroupWork = Callable[[pa.Table, np.ndarray], Iterable[pa.Table]]
 
@@ -55,6 +64,26 @@ def _zipped_library() -> bytes:
     return content.getvalue()
 
 
+def kept_during_stage(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Let a worker keep what it last built from task to task, until it goes on to another stage."""
+    cached = lru_cache(maxsize=1)(build)
+    _forgetters.append(cached.cache_clear)
+    return cached
+
+
+def _enter_stage() -> None:
+    _free_memory_once(TaskContext.get().stageId())
+
+
+@lru_cache(maxsize=_CONCURRENT_STAGES)
+def _free_memory_once(_stage_id: int) -> None:
+    """A worker is reused, and would hold on to the caches and the freed memory of all earlier stages."""
+    for forget in _forgetters:
+        forget()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_column(
     spark: SparkSession, column: Column, work: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
@@ -65,6 +94,7 @@ def map_column(
     prepare_workers(spark)
 
     def on_batch(values: pa.Array) -> pa.Array:
+        _enter_stage()
         return work(values)
 
     return F.arrow_udf(on_batch, result_type).asNondeterministic()(column)
@@ -79,9 +109,7 @@ def map_partitions(
     prepare_workers(rows.sparkSession)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker is reused, and both allocators keep what earlier stages have freed.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        _enter_stage()
         for table in work(batch for batch in batches if batch.num_rows):
             yield from table.to_batches()
 
