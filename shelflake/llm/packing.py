@@ -5,8 +5,8 @@ longest piece to the shortest, each then goes into the open window that it fills
 See Ding et al., "Fewer Truncations Improve Language Modeling" (ICML 2024).
 
 Pieces are dealt by a hash into pools of a few million tokens, which are packed independently. So the
-ids are computed once and shuffled once, no source or long document can overload a task, and the
-result doesn't depend on how the input is partitioned.
+ids are computed once and shuffled once, no source, long document or repeated row can overload a task,
+and the result doesn't depend on how the input is partitioned.
 """
 
 from __future__ import annotations
@@ -25,11 +25,18 @@ from shelflake.llm.arrays import as_binaries, as_lists, flat_bytes, offsets_of,
 from shelflake.llm.byte_pairs import BytePairTokenizer
 from shelflake.llm.corpus import whole_text
 from shelflake.llm.workers import each_group, map_partitions, map_sorted_groups
+from shelflake.operators.joins import broadcast_if_few
 from shelflake.session import shuffle_partitions
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long"
 _SEQUENCES = f"sequence_id long, n_tokens long, ids binary, pieces array<struct<{_PIECE}, offset long>>"
 
+# What a row takes up in a pool besides its text, so that a pool of empty texts is bounded too.
+_ROW_BYTES = 64
+
+# The rows of one id are spread once they would take up this share of a pool.
+_CROWDED_SHARE = 1 / 8
+
 
 def pack_documents(
     documents: DataFrame,
@@ -53,11 +60,13 @@ def pack_documents(
         raise ValueError("a window must hold at least one id")
     pack = partial(_pack, window, np.dtype(tokenizer.dtype), np.dtype(dtype or tokenizer.dtype))
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    pools = math.ceil((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / pool_bytes)
+    texts, total_bytes = _with_copy_numbers(texts, pool_bytes)
+    pools = max(1, math.ceil(total_bytes / pool_bytes))
     tasks = min(pools, shuffle_partitions(documents.sparkSession))
     pieces = (
-        map_partitions(texts, partial(_cut, tokenizer, window), f"{_PIECE}, ids binary")
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
+        map_partitions(texts, partial(_cut, tokenizer, window), f"{_PIECE}, ids binary, copy long")
+        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids", "copy"), F.lit(pools)))
+        .drop("copy")
         .repartitionById(tasks, F.expr(f"int(pool * {tasks} div {pools})"))
         .sortWithinPartitions("pool", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
     )
@@ -112,6 +121,35 @@ def best_fit(lengths: Iterable[int], window: int) -> list[int]:
     return numbers
 
 
+def _with_copy_numbers(texts: DataFrame, pool_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with a `copy` number if their id is on very many, else with null, and their total size.
+
+    Equal rows hash alike. They are counted and then repeated, and not numbered as they come, so that
+    a retried task gives the same numbers.
+    """
+    row_bytes = F.octet_length("text").cast("long") + _ROW_BYTES
+    by_id = texts.groupBy("doc_id").agg(F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
+    is_crowded = (F.col("rows") > 1) & (F.col("bytes") > _CROWDED_SHARE * pool_bytes)
+    total_bytes, crowded_ids = by_id.agg(F.sum("bytes"), F.count_if(is_crowded)).first()
+    unnumbered = texts.withColumn("copy", F.lit(None).cast("long"))
+    if not crowded_ids:
+        return unnumbered, total_bytes or 0
+
+    crowded = broadcast_if_few(by_id.where(is_crowded).selectExpr("doc_id AS crowded_id"), "crowded-ids")
+    is_listed = F.expr("doc_id <=> crowded_id")
+    lots = (
+        texts.join(crowded, is_listed, "left_semi")
+        .groupBy("doc_id", "text")
+        .count()
+        .withColumn("lot_size", F.ceil(pool_bytes / row_bytes))
+        .selectExpr("*", "explode(sequence(0L, count - 1, lot_size)) AS lot")
+        .repartition(shuffle_partitions(texts.sparkSession), "doc_id", "text", "lot")
+    )
+    numbers = "explode(sequence(lot, least(lot + lot_size, count) - 1)) AS copy"
+    others = unnumbered.join(crowded, is_listed, "left_anti")
+    return others.unionByName(lots.selectExpr("doc_id", "text", numbers)), total_bytes
+
+
 def _cut(
     tokenizer: BytePairTokenizer, window: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.Table]:
@@ -128,6 +166,7 @@ def _cut(
                 "length": lengths,
                 "doc_tokens": doc_tokens,
                 "ids": as_binaries(ids, offsets_of(lengths)),
+                "copy": batch["copy"].take(documents),
             }
         )
 

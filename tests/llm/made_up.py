@@ -28,7 +28,7 @@ _LANGUAGES = {
 # Names that the operators use for results or along the way.
 _CLASHING_NAMES = (
     "score lines clauses label key node root content ids decoded words windows count size path pool start "
-    "length offset slot digest payload original record vector votes host kept n_words n_links summary"
+    "length offset slot digest payload original record vector votes host kept n_words n_links summary copy"
 )
 
 

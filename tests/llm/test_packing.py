@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -78,6 +79,17 @@ def test_the_result_takes_one_shuffle_and_does_not_depend_on_partitions(spark, t
     assert len({row.sequence_id for row in sequences}) == len(sequences)
 
 
+@pytest.mark.parametrize("repeated", [(7, prose(7, 20)), (None, "")], ids=["text", "empty without id"])
+def test_a_row_that_repeats_very_often_is_spread_over_all_pools(spark, tokenizer, repeated):
+    rows = [repeated] * 3000 + [(number, prose(number, 20)) for number in range(300)]
+    documents = frame(spark, rows)
+    sequences = pack_documents(documents, tokenizer, pool_bytes=20_000).collect()
+    pieces = [(sequence.sequence_id >> 32, piece.doc_id) for sequence in sequences for piece in sequence.pieces]
+    assert Counter(doc_id for _, doc_id in pieces) == Counter(doc_id for doc_id, _ in rows)
+    assert max(Counter(pool for pool, _ in pieces).values()) < len(rows) / 8
+    assert pack_documents(documents.repartition(3), tokenizer, pool_bytes=20_000).collect() == sequences
+
+
 def test_the_corpus_is_packed_with_little_padding(spark, small_corpus, library_ids):
     ids = {row.doc_id: library_ids(row.text) for row in read_table(spark, small_corpus, "documents").collect()}
     pieces, total = packed_pieces(spark, small_corpus).collect(), sum(map(len, ids.values()))
