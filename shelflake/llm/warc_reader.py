@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import math
 import re
 from collections.abc import Iterable, Iterator
 from datetime import datetime
@@ -12,11 +13,12 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelflake.llm.shared_files import open_shared
 from shelflake.llm.workers import map_partitions
-from shelflake.llm.zstd_frames import DamagedArchive, Frame, read_frames
+from shelflake.llm.zstd_frames import DamagedArchive, Frame, Stretch, find_stretches, read_frames
 
 _RECORDS = pa.schema(
     {
@@ -32,6 +34,7 @@ _RECORDS = pa.schema(
         "fault": pa.string(),
     }
 )
+_STRETCHES = pa.schema({"path": pa.string(), **dict.fromkeys(Stretch._fields, pa.int64())})
 _VERSIONS = (b"WARC/1.0", b"WARC/1.1")
 _REQUIRED_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _REQUIRED_BY_TYPE = {
@@ -48,9 +51,17 @@ _BATCH_BYTES = 4 << 20
 
 
 def read_archives(
-    spark: SparkSession, path: str, *, strict: bool = True, largest_record: int = 256 << 20
+    spark: SparkSession,
+    path: str,
+    *,
+    strict: bool = True,
+    largest_record: int = 256 << 20,
+    split_bytes: int = 128 << 20,
 ) -> DataFrame:
-    """A row for each record of the `*.warc.zst` files at `path`, which tasks stream file by file.
+    """A row for each record of the `*.warc.zst` files at `path`.
+
+    Tasks stream the files. One of more than twice `split_bytes` is shared among several tasks, which
+    doesn't change the rows.
 
     `headers` has lower-case names. `payload` is the record's block without any HTTP headers.
     `payload_bytes` and `payload_digest` describe the full payload, so for a revisit they are those
@@ -61,16 +72,40 @@ def read_archives(
     `archive`, `offset` and `fault`. A record of more than `largest_record` bytes counts as one.
     An empty file or folder gives no rows.
     """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be positive")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(path)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for archive in (name for batch in batches for name in batch["path"].to_pylist()):
-            with io.BufferedReader(open_shared(archive), 1 << 20) as stream:
-                for frames in _batched(read_frames(stream, largest_record)):
+        for stretch in (row for batch in batches for row in batch.to_pylist()):
+            archive = stretch.pop("path")
+            with _opened(archive) as stream:
+                for frames in _batched(read_frames(stream, largest_record, Stretch(**stretch))):
                     rows = [_row(archive, frame, strict) for frame in frames]
                     yield pa.Table.from_pylist(rows, _RECORDS)
 
-    return map_partitions(files.select("path"), read, from_arrow_schema(_RECORDS))
+    return map_partitions(_stretches(files, largest_record, split_bytes), read, from_arrow_schema(_RECORDS))
+
+
+def _stretches(files: DataFrame, largest_record: int, split_bytes: int) -> DataFrame:
+    """A row for each small file, and for each stretch of a large one, with about a task for each of those."""
+    is_large = F.col("length") > 2 * split_bytes
+    whole = files.where(~is_large).selectExpr("path", "0L AS start")
+    if not (large_bytes := files.where(is_large).agg(F.sum("length")).first()[0]):
+        return whole
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for archive in (name for batch in batches for name in batch["path"].to_pylist()):
+            with _opened(archive) as stream:
+                found = find_stretches(stream, largest_record, split_bytes)
+                yield pa.Table.from_pylist([{"path": archive, **one._asdict()} for one in found], _STRETCHES)
+
+    parts = map_partitions(files.where(is_large).select("path"), cut, from_arrow_schema(_STRETCHES))
+    return parts.repartition(math.ceil(large_bytes / split_bytes)).unionByName(whole, allowMissingColumns=True)
+
+
+def _opened(archive: str) -> io.BufferedReader:
+    return io.BufferedReader(open_shared(archive), 1 << 20)
 
 
 def _batched(frames: Iterable[Frame]) -> Iterator[list[Frame]]:

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import zstandard
 
 _DICTIONARY_MAGIC = 0x184D2A5D
 _SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
+_SKIPPABLE_HEADER = struct.Struct("<II")
 _RUN_LENGTH_BLOCK = 1
 _CHECKSUM_FLAG = 0b100
 
@@ -36,6 +38,17 @@ class Frame:
     fault: str | None = None
 
 
+class Stretch(NamedTuple):
+    """The frames from byte `start` up to `end`, or all the rest, and where their dictionary's frame is."""
+
+    start: int = 0
+    end: int | None = None
+    dictionary_at: int | None = None
+
+
+WHOLE_FILE = Stretch()
+
+
 class FrameWriter:
     """Compresses records with a dictionary learned from `examples`, or without one if they are few."""
 
@@ -44,7 +57,7 @@ class FrameWriter:
         dictionary = _trained_dictionary(examples)
         if dictionary is not None:
             stored = zstandard.compress(dictionary.as_bytes())
-            stream.write(struct.pack("<II", _DICTIONARY_MAGIC, len(stored)) + stored)
+            stream.write(_SKIPPABLE_HEADER.pack(_DICTIONARY_MAGIC, len(stored)) + stored)
         self._compressor = zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
 
     def write(self, record: bytes) -> None:
@@ -60,31 +73,63 @@ def _trained_dictionary(examples: list[bytes]) -> zstandard.ZstdCompressionDict
         return None
 
 
-def read_frames(stream: BinaryIO, largest: int) -> Iterator[Frame]:
-    """The data frames of a stream, one in memory at a time, none of more than `largest` bytes.
+def read_frames(stream: BinaryIO, largest: int, stretch: Stretch = WHOLE_FILE) -> Iterator[Frame]:
+    """The data frames of a stretch, one in memory at a time, none of more than `largest` bytes.
 
     A frame's end is found from its block headers, so one that can't be decoded doesn't hide the
     next. Where the framing itself or the dictionary is broken, a last fault ends the stream.
     """
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
+    decompressor, offset = zstandard.ZstdDecompressor(), stretch.start
     try:
-        while start := stream.read(4):
-            magic = int.from_bytes(start, "little")
-            if start == zstandard.FRAME_HEADER:
-                frame = _rest_of_frame(stream, largest)
+        if stretch.dictionary_at is not None:
+            stream.seek(stretch.dictionary_at)
+            decompressor = _with_dictionary(_next_frame(stream, largest), largest)
+        stream.seek(offset)
+        while offset != stretch.end and (frame := _next_frame(stream, largest)):
+            if frame.startswith(zstandard.FRAME_HEADER):
                 yield _decoded(frame, offset, decompressor, largest)
-                offset += len(frame)
-            elif magic in _SKIPPABLE_MAGICS:
-                skipped = _take(stream, _within(int.from_bytes(_take(stream, 4), "little"), largest))
-                if magic == _DICTIONARY_MAGIC:
-                    decompressor = _with_dictionary(skipped, largest)
-                offset += 8 + len(skipped)
-            else:
-                raise DamagedArchive("no Zstandard frame starts here")
+            elif _magic(frame) == _DICTIONARY_MAGIC:
+                decompressor = _with_dictionary(frame, largest)
+            offset += len(frame)
     except (DamagedArchive, zstandard.ZstdError) as fault:
         yield Frame(offset, fault=str(fault))
 
 
+def find_stretches(stream: BinaryIO, largest: int, size: int) -> Iterator[Stretch]:
+    """Cut a file between frames into stretches of about `size` bytes, without decoding any record.
+
+    Searching for a frame's first bytes would be misled by an archive within a record, so this follows
+    the block headers. The cutting stops at any damage, which the last stretch's reader then reports.
+    """
+    stretch, offset, dictionary_at = WHOLE_FILE, 0, None
+    with suppress(DamagedArchive, zstandard.ZstdError):
+        while frame := _next_frame(stream, largest):
+            if offset - stretch.start >= size:
+                yield stretch._replace(end=offset)
+                stretch = Stretch(offset, None, dictionary_at)
+            if _magic(frame) == _DICTIONARY_MAGIC:
+                _with_dictionary(frame, largest)
+                dictionary_at = offset
+            offset += len(frame)
+    yield stretch
+
+
+def _magic(frame: bytes) -> int:
+    return int.from_bytes(frame[:4], "little")
+
+
+def _next_frame(stream: BinaryIO, largest: int) -> bytes:
+    """A data frame or a skippable one as it is stored, or no bytes at the end of the file."""
+    if not (start := stream.read(4)):
+        return b""
+    if start == zstandard.FRAME_HEADER:
+        return _rest_of_frame(stream, largest)
+    if _magic(start) not in _SKIPPABLE_MAGICS:
+        raise DamagedArchive("no Zstandard frame starts here")
+    header = start + _take(stream, 4)
+    return header + _take(stream, _within(_SKIPPABLE_HEADER.unpack(header)[1], largest))
+
+
 def _rest_of_frame(stream: BinaryIO, largest: int) -> bytearray:
     frame = bytearray(zstandard.FRAME_HEADER + _take(stream, 1))
     has_checksum = frame[-1] & _CHECKSUM_FLAG
@@ -106,7 +151,8 @@ def _decoded(frame: bytes, offset: int, decompressor: zstandard.ZstdDecompressor
         return Frame(offset, fault=str(fault))
 
 
-def _with_dictionary(stored: bytes, largest: int) -> zstandard.ZstdDecompressor:
+def _with_dictionary(frame: bytes, largest: int) -> zstandard.ZstdDecompressor:
+    stored = frame[_SKIPPABLE_HEADER.size :]
     if stored.startswith(zstandard.FRAME_HEADER):
         stored = _decompress(stored, zstandard.ZstdDecompressor(), largest)
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(stored))

@@ -11,12 +11,13 @@ from datetime import datetime
 import pytest
 import zstandard
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from shelflake.llm.queries import archived_pages
 from shelflake.llm.sql import ARCHIVED_PAGES_SQL
 from shelflake.llm.warc_reader import read_archives
 from shelflake.llm.warc_writer import write_archives
-from shelflake.llm.zstd_frames import read_frames
+from shelflake.llm.zstd_frames import FrameWriter, find_stretches, read_frames
 from tests.llm.made_up import PAGES, frame, prose, write_tables
 from tests.support.compare import assert_matches_sql
 
@@ -43,6 +44,17 @@ def record(block: bytes = b"hello", version: str = "WARC/1.0", **changed: str |
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def archive(language: str) -> bytes:
+    """A hundred records with a dictionary of their own. Every tenth holds a Zstandard frame itself."""
+    blocks = [prose(seed, language=language).encode() for seed in range(100)]
+    records = [record(block if at % 10 else zstandard.compress(block)) for at, block in enumerate(blocks)]
+    stream = io.BytesIO()
+    frames = FrameWriter(stream, records, 3)
+    for one in records:
+        frames.write(one)
+    return stream.getvalue()
+
+
 def test_query_matches_its_statement(spark, as_if_large, small_corpus, tmp_path_factory):
     odd = write_tables(tmp_path_factory.mktemp("odd"), pages=odd_pages())
     for session, folder in ((spark, small_corpus), (as_if_large, odd)):
@@ -117,5 +129,25 @@ def test_frames_of_other_writers():
     assert all(found.fault for found in read_frames(io.BytesIO(frames + b"junk"), 1 << 20))
 
 
+@pytest.mark.parametrize("size", [1, 5000, 10**9])
+@pytest.mark.parametrize("between", [b"", b"junk", struct.pack("<II", 0x184D2A5D, 4) + zstandard.FRAME_HEADER])
+def test_stretches_add_up_to_the_file_across_dictionaries_and_damage(size, between):
+    content, largest = archive("en") + between + archive("de"), 1 << 20
+    whole = list(read_frames(io.BytesIO(content), largest))
+    assert [found.fault is None for found in whole] == [True] * 100 + ([False] if between else [True] * 100)
+    stretches = find_stretches(io.BytesIO(content), largest, size)
+    assert [found for one in stretches for found in read_frames(io.BytesIO(content), largest, one)] == whole
+
+
+def test_a_large_archive_is_shared_among_tasks(spark, tmp_path):
+    (tmp_path / "large.warc.zst").write_bytes(archive("en") + archive("de"))
+    (tmp_path / "small.warc.zst").write_bytes(zstandard.compress(record()))
+    (tmp_path / "empty.warc.zst").touch()
+    split = read_archives(spark, str(tmp_path), split_bytes=10_000)
+    rows = split.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 201 and len({row.task for row in rows}) > 5
+    assert sorted(row[:-1] for row in rows) == sorted(read_archives(spark, str(tmp_path)).collect())
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert archived_pages(spark, write_tables(tmp_path)).collect() == []
