@@ -24,7 +24,7 @@ from shelflake.session import prepare, scratch_dir
 from shelflake.sources.files import Folder
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 2 << 20
 
 _supplied_applications: set[str] = set()
 _supplying = threading.Lock()
