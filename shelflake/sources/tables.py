@@ -30,6 +30,10 @@ from shelflake.sources.files import Folder
 # Rows written with this column are kept in one folder per value, to be read and replaced apart.
 PART = "id_part"
 
+# Zstd finds the values that joins have repeated. Large dictionaries would only hide those repeats from it,
+# so they are kept to columns with few values.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.dictionary.page.size": str(64 * 1024)}
+
 
 class SchemaMismatch(Exception):
     """Rows don't have the columns or types that were declared or stored."""
@@ -189,10 +193,11 @@ class Table:
 
     def _write(self, rows: DataFrame) -> dict[str, int | None]:
         target = f"data/{uuid.uuid4().hex}"
+        writer = rows.write.options(**_PARQUET_OPTIONS)
         if PART not in rows.columns:
-            rows.write.parquet(f"{self.path}/{target}")
+            writer.parquet(f"{self.path}/{target}")
             return {target: None}
-        rows.write.partitionBy(PART).parquet(f"{self.path}/{target}")
+        writer.partitionBy(PART).parquet(f"{self.path}/{target}")
         return {
             f"{target}/{name}": int(name.removeprefix(f"{PART}="))
             for name in Folder(self.spark, self.path).names_in(target)
