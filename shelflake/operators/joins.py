@@ -83,9 +83,10 @@ class Salt:
         return other.withColumn(self.piece, F.explode(pieces))
 
 
-def salted_left_join(rows: DataFrame, other: DataFrame, salt: Salt) -> DataFrame:
-    """Left join in which one key may be on a large share of the `rows`."""
-    return salt.deal(rows).join(salt.repeat(other), salt.columns, "left").drop(salt.piece)
+def salted_left_join(rows: DataFrame, other: DataFrame, salt: Salt, tasks: int | None = None) -> DataFrame:
+    """Left join in which one key may be on a large share of the `rows`, in so many `tasks` if given."""
+    dealt = salt.deal(rows).repartition(tasks, *salt.columns) if tasks else salt.deal(rows)
+    return dealt.join(salt.repeat(other), salt.columns, "left").drop(salt.piece)
 
 
 def left_join_children(

@@ -30,8 +30,9 @@ from shelflake.entities import (
     UPDATED,
     Entity,
 )
+from shelflake.functions.rows import or_zero
 from shelflake.functions.times import moment
-from shelflake.operators.hot_keys import HotKeys, SketchedKeys, hot_keys_of
+from shelflake.operators.hot_keys import HotKeys, SketchedKeys, hot_keys_of, is_among
 from shelflake.operators.joins import Salt, left_join_children, salted_left_join
 from shelflake.operators.parts import into_parts, part_of
 from shelflake.operators.versions import latest
@@ -57,6 +58,12 @@ HotReferences = Mapping[tuple[Entity, Entity], HotKeys]
 # An order becomes some thirty wide rows, so this many are already worth a task.
 _ORDERS_PER_TASK = 5000
 
+# A task sorts so many orders and their lines in some tens of megabytes, and so doesn't spill.
+_ORDERS_PER_LANE = 50_000
+
+# Rows are narrower while they look up their parents, so a task can take those of several lanes.
+_LANES_PER_LOOKUP = 5
+
 # These columns gain their entity's prefix in the wide table; all others keep their names.
 _PREFIXED = frozenset(
     {"first_name", "last_name", "email", "phone", "city", "province", "country"}
@@ -83,13 +90,18 @@ def hot_references(tables: Mapping[Entity, DataFrame]) -> dict[tuple[Entity, Ent
 
 
 def with_parent(
-    sides: Mapping[Entity, DataFrame], child: Entity, parent: Entity, hot: HotReferences
+    sides: Mapping[Entity, DataFrame],
+    child: Entity,
+    parent: Entity,
+    hot: HotReferences,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Swap a side's reference for the parent's columns; an unknown one leaves even the id null."""
     return salted_left_join(
         sides[child].withColumnRenamed(parent.key, "_parent"),
         sides[parent].withColumn("_parent", F.col(parent.key)),
         Salt("_parent", hot[child, parent], by=[child.key]),
+        tasks,
     ).drop("_parent")
 
 
@@ -99,41 +111,96 @@ def wide_rows(
     hot: HotReferences,
     order_count: int | None = None,
     parts: Collection[int] | None = None,
+    *,
+    in_lanes: bool = False,
 ) -> DataFrame:
     """Join the silver tables around the orders. No order is lost, and nulls never match.
 
-    Customers and products are looked up before orders meet their lines. Stores, which may be left
-    out, and employees come last and share one shuffle, so the multiplied rows go straight to the
-    writer. A rough `order_count` sizes the tasks by the rows that they will make. Given the `parts`
-    of the orders, rows are labelled with theirs, and each task makes the rows of only a few.
+    Stores, which may be left out, and employees come last and share one shuffle, so the multiplied rows
+    go straight to the writer. A rough `order_count` sizes the tasks by the rows that they will make.
+    Given the `parts` of the orders, rows are labelled with theirs, and each task makes the rows of only
+    a few. They are then joined `in_lanes`, which shuffles less, and belongs within `joining_in_lanes`.
     """
     tasks = order_count and task_count(silver[ORDERS].sparkSession, order_count, _ORDERS_PER_TASK)
     sides = {entity: wide_side(rows, entity) for entity, rows in silver.items()}
     sides[ORDERS] = sides[ORDERS].withColumn(WIDE_PROCESSED, moment(at))
 
+    has_huge_groups = any(key is not None for key in (*hot[ORDER_ITEMS, ORDERS], *hot[EMPLOYEES, STORES]))
+    if (parts or in_lanes) and not has_huge_groups:
+        tasks = max(tasks or 1, math.ceil((order_count or 0) / _ORDERS_PER_LANE))
+        rows, gathered = _joined_in_lanes(sides, hot, tasks, parts or ()), True
+    else:
+        gathered = len(parts or ()) > 1 and not hot[EMPLOYEES, STORES]
+        rows = _joined_line_by_line(sides, hot, tasks, parts if gathered else ())
+    rows = rows.select(
+        *sides[ORDERS].drop("customer_id").columns,
+        *sides[CUSTOMERS].columns,
+        *sides[ORDER_ITEMS].drop("order_id", "product_id").columns,
+        *sides[PRODUCTS].columns,
+        *sides[EMPLOYEES].drop("store_id").columns,
+        *(sides[STORES].drop("store_id").columns if STORES in sides else ()),
+    )
+    return rows if parts is None else into_parts(rows, part_of(ORDERS.key), () if gathered else parts)
+
+
+def _joined_in_lanes(
+    sides: Mapping[Entity, DataFrame], hot: HotReferences, tasks: int, parts: Collection[int]
+) -> DataFrame:
+    """Send orders, lines, stores and employees to their lanes apart, and only there put them side by side.
+
+    A lane holds some stores' orders of one part, and a busy store uses all. No shuffled line carries
+    its order's or customer's columns, and employees go only to lanes in which their store has orders.
+    """
+    part_count = max(len(parts), 1)
+    lanes = math.ceil(tasks / part_count)
+    lookups = max(task_count(sides[ORDERS].sparkSession, tasks, 1), math.ceil(tasks / _LANES_PER_LOOKUP))
+
+    is_busy = is_among(STORES.key, hot[ORDERS, STORES])
+    lane = F.pmod(F.xxhash64(STORES.key, F.when(is_busy, F.col(ORDERS.key))), F.lit(lanes))
+    if part_count > 1:
+        lane += lanes * F.array_position(F.lit(sorted(parts)), part_of(ORDERS.key))
+    # Orders without a store meet their lines in lanes of their own, which no store or employee reaches.
+    lane = F.when(F.isnull(STORES.key), -1 - lane).otherwise(lane)
+    place = {"_lane": lane.cast("int"), "_store": or_zero(STORES.key)}
+    placed = sides[ORDERS].withColumns(place)
+
+    def in_lane(side: DataFrame) -> DataFrame:
+        # Spark would shuffle a single partition anew for the joins.
+        return side.repartitionById(max(lanes * part_count, 2), "_lane")
+
+    of_orders = placed.select(ORDERS.key, *place).repartition(lookups, ORDERS.key).distinct()
+    lines = sides[ORDER_ITEMS].join(of_orders.hint("shuffle_hash"), ORDERS.key)
+    lines = with_parent({**sides, ORDER_ITEMS: lines}, ORDER_ITEMS, PRODUCTS, hot, lookups)
+    orders = with_parent(sides, ORDERS, CUSTOMERS, hot, lookups).withColumns(place)
+    rows = in_lane(orders).join(in_lane(lines).hint("merge"), [*place, ORDERS.key], "left")
+
+    of_stores = placed.where(F.isnotnull(STORES.key)).select(*place).distinct()
+    for entity in (STORES, EMPLOYEES):
+        if entity in sides:
+            side = sides[entity].withColumnRenamed(STORES.key, "_store").join(of_stores, "_store")
+            rows = rows.join(in_lane(side).hint("merge"), list(place), "left")
+    return rows
+
+
+def _joined_line_by_line(
+    sides: Mapping[Entity, DataFrame], hot: HotReferences, tasks: int | None, parts: Collection[int]
+) -> DataFrame:
+    """Give each line its order's columns first, so that even one order or one store's staff can be split."""
     huge_orders = Salt(ORDERS.key, hot[ORDER_ITEMS, ORDERS], by=[ORDER_ITEMS.key])
-    busy_stores = Salt(STORES.key, _busy_stores(silver[ORDERS], hot), by=[ORDERS.key, ORDER_ITEMS.key])
+    busy_stores = Salt(STORES.key, _busy_stores(sides[ORDERS], hot), by=[ORDERS.key, ORDER_ITEMS.key])
     large_staffs = Salt(STORES.key, hot[EMPLOYEES, STORES], by=[EMPLOYEES.key])
 
     orders = with_parent(sides, ORDERS, CUSTOMERS, hot)
     lines = with_parent(sides, ORDER_ITEMS, PRODUCTS, hot)
     rows = busy_stores.deal(left_join_children(orders, lines, huge_orders, tasks=tasks))
     by_store = {e: busy_stores.repeat(sides[e]) for e in (STORES, EMPLOYEES) if e in sides}
-    on, in_lanes = busy_stores.columns, len(parts or ()) > 1 and not large_staffs.hot
-    if in_lanes:
+    on = busy_stores.columns
+    if parts:
         rows, by_store = _into_lanes(rows, by_store, on, parts, tasks or 1)
         on = [*on, PART, "_lane"]
     if STORES in by_store:
         rows = rows.join(by_store[STORES], on, "left")
-    rows = left_join_children(rows, by_store[EMPLOYEES], large_staffs, on=on).select(
-        *sides[ORDERS].drop("customer_id").columns,
-        *sides[CUSTOMERS].columns,
-        *sides[ORDER_ITEMS].drop("order_id", "product_id").columns,
-        *sides[PRODUCTS].columns,
-        *sides[EMPLOYEES].drop("store_id").columns,
-        *(sides[STORES].drop("store_id").columns if STORES in sides else ()),
-    )
-    return rows if parts is None else into_parts(rows, part_of(ORDERS.key), () if in_lanes else parts)
+    return left_join_children(rows, by_store[EMPLOYEES], large_staffs, on=on)
 
 
 def _into_lanes(
