@@ -29,6 +29,7 @@ class _Audited(NamedTuple):
     table: Table
     entity: Entity
     upstream: DataFrame
+    has_deliveries: bool = False
 
 
 def audit_lake(lake: Lake) -> DataFrame:
@@ -67,7 +68,7 @@ def _audited_tables(lake: Lake) -> Iterator[_Audited]:
     for entity in ENTITIES:
         bronze, silver = lake.bronze(entity), lake.silver(entity)
         delivered = deliveries_in(bronze, entity) if bronze[0].exists else _rows(bronze[0], entity)
-        yield _Audited(silver, entity, latest(delivered, entity.key))
+        yield _Audited(silver, entity, delivered, has_deliveries=True)
         derived = [lake.table(GOLD, gold_name(entity))]
         if entity in DIMENSIONS:
             derived.append(lake.snapshot(entity))
@@ -82,7 +83,7 @@ def _rows(table: Table, entity: Entity) -> DataFrame:
 
 def _fingerprints(audited: _Audited) -> DataFrame:
     """The stored and the upstream rows as an id and a 64-bit hash of the columns that they share."""
-    table, entity, upstream = audited
+    table, entity, upstream, has_deliveries = audited
     stored = _rows(table, entity)
     shared = {
         column: name
@@ -100,7 +101,10 @@ def _fingerprints(audited: _Audited) -> DataFrame:
         return labelled.toDF("table_name", "id", "is_stored", "fingerprint")
 
     stored = side(stored, True, F.when(is_open, _hash_of(*shared.values())))
-    return stored.union(side(upstream, False, _hash_of(*shared)))
+    # Hashing comes first, so that choosing among an id's deliveries shuffles none of their values.
+    hashed = upstream.withColumn("fingerprint", _hash_of(*shared))
+    current = latest(hashed, entity.key) if has_deliveries else hashed
+    return stored.union(side(current, False, F.col("fingerprint")))
 
 
 def _hash_of(*columns: str) -> Column:

@@ -5,13 +5,15 @@ from __future__ import annotations
 import re
 
 from shelflake.analytics.sales import top_products_per_category
+from shelflake.audits.stored import audit_lake
 from shelflake.audits.wide_grain import items_per_order
 from shelflake.entities import ORDERS, UPDATED
+from shelflake.plans.bronze import sync
 from shelflake.plans.gold import fact_orders
 from shelflake.plans.quality import gold_check_report
 from shelflake.plans.silver import update_silver
 from shelflake.runs import YEAR_RUNS
-from shelflake.sources.feeds import read_current, read_feed
+from shelflake.sources.feeds import FeedSource, read_current, read_feed
 from tests.support.plans import plan_of
 
 
@@ -45,3 +47,9 @@ def test_order_facts_do_not_read_the_stores(spark, odd_feeds, written_plans):
 def test_gold_checks_read_written_columns_and_choose_no_current_rows_again(spark, odd_feeds):
     plan = plan_of(gold_check_report(spark, odd_feeds))
     assert "Window" not in plan and "raw_" not in plan
+
+
+def test_the_audit_shuffles_hashes_of_deliveries_and_not_their_values(lake, odd_feeds):
+    sync(lake, FeedSource(lake.spark, odd_feeds), ORDERS, YEAR_RUNS[-1])
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(audit_lake(lake)))
+    assert shuffled and not any("payment_method" in columns for columns in shuffled)
