@@ -259,11 +259,13 @@ def build_wide(lake: Lake, at: datetime) -> Table:
         return lake.table(WIDE, WIDE_TABLE).replace(rows, built_at=str(at), inputs=versions_of(tables))
 
 
-def wide_rows_of_deliveries(deliveries: Mapping[Entity, DataFrame], at: datetime) -> DataFrame:
+def wide_rows_of_deliveries(
+    deliveries: Mapping[Entity, DataFrame], at: datetime, *, in_lanes: bool = False
+) -> DataFrame:
     """The wide rows of each id's current delivery, without any table in between."""
     silver = {entity: stamped(latest(rows, entity.key), at) for entity, rows in deliveries.items()}
     hot = hot_references(deliveries)
-    return wide_rows(silver, at, hot, hot[ORDERS, STORES].rows)
+    return wide_rows(silver, at, hot, hot[ORDERS, STORES].rows, in_lanes=in_lanes)
 
 
 def wide_rows_from_feeds(
@@ -275,6 +277,8 @@ def wide_rows_from_feeds(
 
 def wide_order_table(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The wide table at the end of the year, as written to its layer."""
-    rows = wide_rows_from_feeds(spark, feed_dir, YEAR_END.at)
+    feeds = {entity: read_feed(spark, feed_dir, entity) for entity in ENTITIES}
+    rows = wide_rows_of_deliveries(feeds, YEAR_END.at, in_lanes=True)
     table = Lake.scratch(spark).table(WIDE, WIDE_TABLE)
-    return table.replace(rows, built_at=str(YEAR_END.at)).read()
+    with joining_in_lanes(spark):
+        return table.replace(rows, built_at=str(YEAR_END.at)).read()

@@ -9,10 +9,10 @@ import pytest
 from shelflake.entities import EMPLOYEES, ENTITIES, ORDER_ITEMS, ORDERS, RELATIONSHIPS, STORES
 from shelflake.operators.parts import FIRST_PART_IDS
 from shelflake.plans.silver import stamped
-from shelflake.plans.wide import joining_in_lanes, wide_rows
+from shelflake.plans.wide import joining_in_lanes, wide_order_table, wide_rows
 from shelflake.sources.tables import PART
 from tests.support.plans import plan_of
-from tests.support.rows import day, delivery, feed, values
+from tests.support.rows import day, delivery, feed, values, write_feeds
 from tests.support.shop import shop, together
 
 NOTHING_HOT = dict.fromkeys(RELATIONSHIPS, {})
@@ -41,3 +41,8 @@ def test_lanes_give_the_same_rows_for_missing_stores_and_repeated_orders(as_if_l
         assert_inputs_are_shuffled_apart(plan_of(wide))
         assert wide.rdd.getNumPartitions() == 6
         assert values(wide.drop(PART)) == expected
+
+
+def test_the_wide_table_of_the_feeds_is_joined_in_lanes_too(as_if_large, tmp_path, written_plans):
+    assert wide_order_table(as_if_large, write_feeds(tmp_path, shop(0))).count() == 7
+    assert_inputs_are_shuffled_apart(written_plans[-1])
