@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import dataclass
 from typing import Any
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelflake.operators.parts import into_parts, part_of
-from shelflake.session import measure
+from shelflake.session import measure, shuffle_partitions
 from shelflake.sources.tables import PART, Table
 
 # A batch is small if its ids fit in some tens of megabytes, and the table has had far more rows.
@@ -20,6 +21,9 @@ _SMALL_SHARE = 0.05
 # Small batches add small files, so every so many versions shuffle their parts, which gathers them.
 _GATHER_EVERY = 16
 
+# A task sorts so many rows in memory.
+_ROWS_PER_RANGE = 500_000
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -50,12 +54,23 @@ class Overlap:
             contested = contested.join(F.broadcast(ids), key, "left_semi").select(contested.columns)
         return cls(table, key, found["rows"], parts, contested, unaffected)
 
-    def replace(self, rows: DataFrame, progress: Column | None = None, **state: Any) -> Table:
-        """Store rows in place of the contested ones.
+    def in_id_ranges(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the batch and the contested rows so that both an id's rows and a part's come together."""
+        stored = self.table.state.get("rows_received", 0) if self.unaffected is None else 0
+        all_parts = self.parts | set(self.table.folders.values())
+        tasks = math.ceil((self.batch_rows + stored * len(self.parts) / len(all_parts)) / _ROWS_PER_RANGE)
+        if tasks > shuffle_partitions(rows.sparkSession):
+            return rows.repartitionByRange(tasks, self.key)
+        return rows.repartitionByRange(self.key)
+
+    def replace(
+        self, rows: DataFrame, progress: Column | None = None, *, gathered: bool = False, **state: Any
+    ) -> Table:
+        """Store rows in place of the contested ones. If they are `gathered` by part, they aren't shuffled.
 
         `progress` is a named aggregate over all written rows. It is committed with them, as is `state`.
         """
-        rows = into_parts(rows, part_of(self.key), self.parts)
+        rows = into_parts(rows, part_of(self.key), () if gathered else self.parts)
         if self.unaffected is not None:
             unaffected = self.unaffected.withColumn(PART, part_of(self.key))
             rows = rows.unionByName(unaffected, allowMissingColumns=True)

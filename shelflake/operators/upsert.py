@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflake.operators.hot_keys import hot_keys
 from shelflake.operators.joins import skew_join
 from shelflake.operators.overlap import Overlap
 from shelflake.operators.versions import latest
@@ -34,8 +35,11 @@ def keep_newest(stored: DataFrame | None, incoming: DataFrame, key: str) -> Data
 
     A row that comes again leaves the stored one as it is.
     """
-    rows = incoming if stored is None else stored.unionByName(incoming, allowMissingColumns=True)
-    return latest(rows, key, _ADDED_IN)
+    return latest(_together(stored, incoming), key, _ADDED_IN)
+
+
+def _together(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    return incoming if stored is None else stored.unionByName(incoming, allowMissingColumns=True)
 
 
 def replace_matched(stored: DataFrame | None, incoming: DataFrame, key: str) -> DataFrame:
@@ -70,9 +74,14 @@ def upsert(
     overlap = Overlap.of(table, incoming, key)
     if table.exists and not overlap.batch_rows and len(incoming.columns) == len(table.schema):
         return table
-    merged = merge(overlap.contested, incoming, key)
+    # One shuffle by ranges of ids both merges rows and gathers parts. A hot id must shrink before any shuffle.
+    gathered = merge is keep_newest and len(overlap.parts) > 1 and not hot_keys(key, incoming)
+    if gathered:
+        merged = merge(None, overlap.in_id_ranges(_together(overlap.contested, incoming)), key)
+    else:
+        merged = merge(overlap.contested, incoming, key)
     started_in = table.state.get("started_in", table.version + 1)
-    return overlap.replace(merged, progress, started_in=started_in, **state)
+    return overlap.replace(merged, progress, gathered=gathered, started_in=started_in, **state)
 
 
 def _fit(incoming: DataFrame, table: Table, on_new_column: OnNewColumn) -> DataFrame:
