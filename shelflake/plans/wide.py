@@ -64,6 +64,9 @@ _ORDERS_PER_LANE = 50_000
 # Rows are narrower while they look up their parents, so a task can take those of several lanes.
 _LANES_PER_LOOKUP = 5
 
+# Orders with neighbouring ids travel together, as their lines are alike and so compress well.
+_BLOCK_BITS = 5
+
 # These columns gain their entity's prefix in the wide table; all others keep their names.
 _PREFIXED = frozenset(
     {"first_name", "last_name", "email", "phone", "city", "province", "country"}
@@ -90,18 +93,13 @@ def hot_references(tables: Mapping[Entity, DataFrame]) -> dict[tuple[Entity, Ent
 
 
 def with_parent(
-    sides: Mapping[Entity, DataFrame],
-    child: Entity,
-    parent: Entity,
-    hot: HotReferences,
-    tasks: int | None = None,
+    sides: Mapping[Entity, DataFrame], child: Entity, parent: Entity, hot: HotReferences
 ) -> DataFrame:
     """Swap a side's reference for the parent's columns; an unknown one leaves even the id null."""
     return salted_left_join(
         sides[child].withColumnRenamed(parent.key, "_parent"),
         sides[parent].withColumn("_parent", F.col(parent.key)),
         Salt("_parent", hot[child, parent], by=[child.key]),
-        tasks,
     ).drop("_parent")
 
 
@@ -146,10 +144,10 @@ def wide_rows(
 def _joined_in_lanes(
     sides: Mapping[Entity, DataFrame], hot: HotReferences, tasks: int, parts: Collection[int]
 ) -> DataFrame:
-    """Send orders, lines, stores and employees to their lanes apart, and only there put them side by side.
+    """Send the six inputs to their lanes apart, and only there put them side by side.
 
-    A lane holds some stores' orders of one part, and a busy store uses all. No shuffled line carries
-    its order's or customer's columns, and employees go only to lanes in which their store has orders.
+    A lane holds some stores' orders of one part, and a busy store uses all. No shuffled row carries
+    another input's columns. A customer, product, store or employee goes once to each lane that needs it.
     """
     part_count = max(len(parts), 1)
     lanes = math.ceil(tasks / part_count)
@@ -168,11 +166,22 @@ def _joined_in_lanes(
         # Spark would shuffle a single partition anew for the joins.
         return side.repartitionById(max(lanes * part_count, 2), "_lane")
 
-    of_orders = placed.select(ORDERS.key, *place).repartition(lookups, ORDERS.key).distinct()
-    lines = sides[ORDER_ITEMS].join(of_orders.hint("shuffle_hash"), ORDERS.key)
-    lines = with_parent({**sides, ORDER_ITEMS: lines}, ORDER_ITEMS, PRODUCTS, hot, lookups)
-    orders = with_parent(sides, ORDERS, CUSTOMERS, hot, lookups).withColumns(place)
-    rows = in_lane(orders).join(in_lane(lines).hint("merge"), [*place, ORDERS.key], "left")
+    def by_order(side: DataFrame) -> DataFrame:
+        return side.withColumn("_block", F.shiftright(ORDERS.key, _BLOCK_BITS)).repartition(lookups, "_block")
+
+    def in_lane_with_parent(children: DataFrame, child: Entity, parent: Entity) -> DataFrame:
+        children = children.withColumnRenamed(parent.key, "_parent")
+        parents = sides[parent].withColumn("_parent", F.col(parent.key))
+        salt, on = Salt("_parent", hot[child, parent], by=["_lane"]), ["_lane", "_parent"]
+        wanted = salt.deal(children.select(*on)).repartition(lookups, *salt.columns).distinct()
+        parents = salt.repeat(parents).join(wanted.hint("merge"), salt.columns).drop(salt.piece)
+        return in_lane(children).join(in_lane(parents).hint("shuffle_hash"), on, "left").drop("_parent")
+
+    of_orders = by_order(placed.select(ORDERS.key, *place)).distinct()
+    lines = by_order(sides[ORDER_ITEMS]).join(of_orders.hint("shuffle_hash"), ["_block", ORDERS.key])
+    lines = in_lane_with_parent(lines.drop("_block"), ORDER_ITEMS, PRODUCTS)
+    orders = in_lane_with_parent(placed, ORDERS, CUSTOMERS)
+    rows = orders.join(lines.hint("merge"), [*place, ORDERS.key], "left")
 
     of_stores = placed.where(F.isnotnull(STORES.key)).select(*place).distinct()
     for entity in (STORES, EMPLOYEES):

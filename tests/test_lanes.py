@@ -6,7 +6,16 @@ import re
 
 import pytest
 
-from shelflake.entities import EMPLOYEES, ENTITIES, ORDER_ITEMS, ORDERS, RELATIONSHIPS, STORES
+from shelflake.entities import (
+    CUSTOMERS,
+    EMPLOYEES,
+    ENTITIES,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    RELATIONSHIPS,
+    STORES,
+)
 from shelflake.operators.parts import FIRST_PART_IDS
 from shelflake.plans.silver import stamped
 from shelflake.plans.wide import joining_in_lanes, wide_order_table, wide_rows
@@ -46,3 +55,24 @@ def test_lanes_give_the_same_rows_for_missing_stores_and_repeated_orders(as_if_l
 def test_the_wide_table_of_the_feeds_is_joined_in_lanes_too(as_if_large, tmp_path, written_plans):
     assert wide_order_table(as_if_large, write_feeds(tmp_path, shop(0))).count() == 7
     assert_inputs_are_shuffled_apart(written_plans[-1])
+
+
+@pytest.mark.parametrize("popular", [{}, {1: 4, 99: 2, None: 4}])
+def test_customers_and_products_are_not_shuffled_with_each_order_and_line(as_if_large, popular):
+    references = list(zip(range(-100, 400, 50), 2 * [1, 2, 0, 99, None], strict=True))
+    odd = {
+        CUSTOMERS: [delivery(CUSTOMERS, key, 0, city="Odd") for key in (0, 2, None)],
+        PRODUCTS: [delivery(PRODUCTS, key, 0, brand="Odd") for key in (0, 2, None)],
+        ORDERS: [delivery(ORDERS, key, 0, store_id=key % 3, customer_id=to) for key, to in references],
+        ORDER_ITEMS: [delivery(ORDER_ITEMS, key, 0, order_id=key, product_id=to) for key, to in 2 * references],
+    }
+    rows = together(shop(0), odd)
+    silver = {e: stamped(feed(as_if_large, e, *rows[e]), day(1)) for e in ENTITIES}
+    expected = values(wide_rows(silver, day(1), NOTHING_HOT))
+    hot = {**NOTHING_HOT, (ORDERS, CUSTOMERS): popular, (ORDER_ITEMS, PRODUCTS): popular}
+    with joining_in_lanes(as_if_large):
+        wide = wide_rows(silver, day(1), hot, 300_000, in_lanes=True)
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(wide))
+        for of_parent, of_child in (("customer_city", "order_status"), ("brand", "quantity")):
+            assert {of_child in columns for columns in shuffled if of_parent in columns} == {False}
+        assert values(wide) == expected
