@@ -19,6 +19,9 @@ from shelflake.sources.tables import SchemaMismatch, Table, require_columns
 # A hidden column: the version of the table that brought the row in.
 _ADDED_IN = "_added_in"
 
+# In a table's state: the id column, and the last version that is known to have each id once.
+_UNIQUE_IDS = "unique_ids"
+
 Merge = Callable[[DataFrame | None, DataFrame, str], DataFrame]
 
 
@@ -80,10 +83,17 @@ def upsert(
         merged = merge(None, overlap.in_id_ranges(_together(overlap.contested, incoming)), key)
     else:
         merged = merge(overlap.contested, incoming, key)
+    if merge is keep_newest and (not table.exists or has_unique_ids(table, key)):
+        state[_UNIQUE_IDS] = {key: table.version + 1}
     started_in = table.state.get("started_in", table.version + 1)
     return overlap.replace(merged, progress, gathered=gathered, started_in=started_in, **state)
 
 
+def has_unique_ids(table: Table, key: str) -> bool:
+    """Whether no id can repeat, as only `keep_newest` has written the table since it was last empty."""
+    return table.state.get(_UNIQUE_IDS) == {key: table.version}
+
+
 def _fit(incoming: DataFrame, table: Table, on_new_column: OnNewColumn) -> DataFrame:
     require_columns(table.schema, incoming.schema, table.path)
     new = [name for name in incoming.columns if name not in table.schema.fieldNames()]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelflake.entities import DIMENSIONS, ENTITIES, ORDER_ITEMS, ORDERS, Entity
 from shelflake.functions.rows import or_zero
 from shelflake.operators.frames import from_records, union_all
+from shelflake.operators.upsert import has_unique_ids
 from shelflake.plans import gold
 from shelflake.plans.milestones import ORDER_MILESTONES, order_milestones
 from shelflake.plans.silver import BY_CHANGE, SilverPolicy, catch_up_silver, update_silver
@@ -109,7 +110,8 @@ def _snapshot_model(entity: Entity) -> Model:
 
 
 def _dimension(entity: Entity, build: Build) -> DataFrame:
-    return gold.dimension(build.lake.silver(entity).read(), entity, build.at)
+    silver = build.lake.silver(entity)
+    return gold.dimension(silver.read(), entity, build.at, unique_ids=has_unique_ids(silver, entity.key))
 
 
 def _line_facts(build: Build) -> DataFrame:

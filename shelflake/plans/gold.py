@@ -19,6 +19,7 @@ from shelflake.entities import (
 )
 from shelflake.functions.rows import money_total, or_zero, total
 from shelflake.functions.times import moment
+from shelflake.operators.upsert import has_unique_ids
 from shelflake.operators.versions import latest
 from shelflake.plans.silver import stamped
 from shelflake.plans.wide import FACT_INPUTS, WIDE_PROCESSED, wide_rows_from_feeds, wide_side
@@ -55,10 +56,11 @@ def gold_name(entity: Entity) -> str:
     return {ORDERS: ORDER_ATTRIBUTES, ORDER_ITEMS: LINE_FACTS}.get(entity, entity.dimension_name)
 
 
-def dimension(silver: DataFrame, entity: Entity, at: datetime) -> DataFrame:
-    """Exactly one row per id, the latest, even if silver repeats some."""
+def dimension(silver: DataFrame, entity: Entity, at: datetime, *, unique_ids: bool = False) -> DataFrame:
+    """Exactly one row per id, the latest. That takes a shuffle unless silver is known to have `unique_ids`."""
     gold_stamp = moment(at).alias(f"{entity.singular}_gold_processed_at")
-    return latest(silver, entity.key).select(*entity.source_columns, PROCESSED, gold_stamp)
+    current = silver if unique_ids else latest(silver, entity.key)
+    return current.select(*entity.source_columns, PROCESSED, gold_stamp)
 
 
 def line_facts(lines: DataFrame, at: datetime) -> DataFrame:
@@ -103,8 +105,8 @@ def orders_in_wide(wide: Table, orders: Table) -> DataFrame:
     from, which has a small fraction of its rows.
     """
     built_from = orders.as_of(wide.state["inputs"][ORDERS.name])
-    rows = as_wide_orders(built_from.read(), wide.state["built_at"])
-    return rows.select(*_ORDER_LEVEL_COLUMNS).distinct()
+    rows = as_wide_orders(built_from.read(), wide.state["built_at"]).select(*_ORDER_LEVEL_COLUMNS)
+    return rows if has_unique_ids(built_from, ORDERS.key) else rows.distinct()
 
 
 def publish_at_year_end(name: str, rows: DataFrame) -> DataFrame:
