@@ -31,8 +31,13 @@ from shelflake.sources.files import Folder
 PART = "id_part"
 
 # Zstd finds the values that joins have repeated. Large dictionaries would only hide those repeats from it,
-# so they are kept to columns with few values.
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.dictionary.page.size": str(64 * 1024)}
+# so they are kept to columns with few values. Long pages show it more of them.
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.dictionary.page.size": str(64 * 1024),
+    "parquet.page.row.count.limit": "100000",
+    "parquet.size.statistics.enabled": "false",
+}
 
 
 class SchemaMismatch(Exception):
@@ -193,7 +198,10 @@ class Table:
 
     def _write(self, rows: DataFrame) -> dict[str, int | None]:
         target = f"data/{uuid.uuid4().hex}"
-        writer = rows.write.options(**_PARQUET_OPTIONS)
+        # Rows lie by id and time, so the least and greatest text of a page would let readers skip little.
+        texts = (name for name, kind in rows.dtypes if kind == "string")
+        without_bounds = {f"parquet.column.statistics.enabled#{name}": "false" for name in texts}
+        writer = rows.write.options(**_PARQUET_OPTIONS, **without_bounds)
         if PART not in rows.columns:
             writer.parquet(f"{self.path}/{target}")
             return {target: None}

@@ -18,3 +18,14 @@ def test_tables_are_written_with_zstd_in_any_session(lake, second_column):
     files = Path(table.path).rglob("*.parquet")
     assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files} == {"ZSTD"}
     assert table.read().count() == 100
+
+
+def test_texts_are_stored_without_bounds_and_can_still_be_searched(lake):
+    rows = lake.spark.range(0, 100, numPartitions=1).selectExpr("id", "if(id < 90, string(id), null) AS name")
+    table = lake.table(GOLD, "numbers").replace(rows)
+    (path,) = Path(table.path).rglob("*.parquet")
+    ids, names = map(pq.read_metadata(path).row_group(0).column, range(2))
+    assert (ids.statistics.min, ids.statistics.max) == (0, 99)
+    assert not (names.is_stats_set and names.statistics.has_min_max)
+    found = {"name = '7'": 1, "name > '85'": 5, "name IS NULL": 10, "name IS NOT NULL": 90}
+    assert {condition: table.read().where(condition).count() for condition in found} == found
